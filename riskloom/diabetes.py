@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.scores import ClassNames
 from riskloom.operators.retrieval import FeatureCatalog
 from riskloom.operators.views import FeatureView
+from riskloom.sources.registry import REGISTRY_SCHEMA
 from riskloom.sources.tables import read_parquet
 
 KEY = "patient_id"
@@ -74,9 +75,7 @@ SCHEMAS = {
         example_id bigint, patient_id bigint, event_timestamp timestamp_ntz, outcome bigint,
         diabetes_pedigree_function double, bmi double, skin_thickness bigint, insulin bigint,
         glucose bigint""",
-    "model_versions": """
-        model_id string, model_name string, model_version bigint, registered_at timestamp_ntz,
-        feature_names array<string>, coefficients array<double>, intercept double""",
+    "model_versions": REGISTRY_SCHEMA,
     "prediction_history": """
         patient_id bigint, bmi double, diabetes_pedigree_function double, glucose bigint,
         insulin bigint, skin_thickness bigint, prediction bigint, probability_class_0 double,

@@ -20,6 +20,12 @@ class ClassNames(NamedTuple):
     positive: str
 
 
+def weighted_score(values: Column, coefficients: Column, intercept: Column) -> Column:
+    """The logistic score where each row brings its own model; null if a value is."""
+    terms = F.zip_with(coefficients, values, lambda weight, value: weight * value)
+    return 1 / (1 + F.exp(-(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) + intercept)))
+
+
 def predicted_class(score: Column) -> Column:
     """The class written to tables: 1 only above the threshold."""
     return (score > DECISION_THRESHOLD).cast("bigint")

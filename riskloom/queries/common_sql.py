@@ -19,6 +19,16 @@ DAILY_RUNS = """(
            AS run_time)"""
 
 
+def stripped(text: str) -> str:
+    return rf"regexp_replace({text}, '^[\s\v\x85\p{{Z}}]+|[\s\v\x85\p{{Z}}]+$', '', 'g')"
+
+
+def finite_decimal(text: str) -> str:
+    return rf"""CASE
+        WHEN regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"""
+
+
 def without_nan(table: str) -> str:
     # A comparison with NaN would be optimised away: Parquet statistics leave NaN out.
     return f"(SELECT * REPLACE ({each('if(isnan({0}), NULL, {0}) AS {0}')}) FROM {table})"

@@ -13,9 +13,9 @@ from riskloom.diabetes import FEATURES, KEY, LABEL, MEASURES, TIME, load
 from riskloom.functions.times import instant, micros_between
 from riskloom.operators import feature_audits
 from riskloom.operators.retrieval import FeatureCatalog, FeatureSelection
-from riskloom.operators.views import FeatureView
 from riskloom.plans.snapshots import Snapshot
 from riskloom.plans.training_set import build_training_set
+from riskloom.queries.inputs import predictors
 from riskloom.queries.run_times import DAILY_RUNS, DECEMBER, EARLIER_BUILD_TIME, RUN_TIME
 from riskloom.session import new_workspace, run_together
 from riskloom.sources.tables import SavedDatasets
@@ -46,7 +46,7 @@ def multi_view_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def point_in_time_no_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each label with the last reading however old, and its age, to help choose a lifetime."""
-    everlasting = replace(_predictors(spark, sf_dir).only(FEATURES), ttl=None)
+    everlasting = replace(predictors(spark, sf_dir).only(FEATURES), ttl=None)
     labels = load(spark, sf_dir, "patient_outcomes")
     matched = FeatureSelection([everlasting], provenance=True).historical(labels, TIME)
     age = micros_between(F.col("predictors_timestamp"), F.col(TIME))
@@ -107,7 +107,7 @@ def materialize_range(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def materialize_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Catch a snapshot up to the day before the run time, then resume it for the last day."""
-    snapshot = Snapshot(new_workspace(spark, "snapshots"), _predictors(spark, sf_dir))
+    snapshot = Snapshot(new_workspace(spark, "snapshots"), predictors(spark, sf_dir))
     snapshot.catch_up(replace(DAILY_RUNS, last=RUN_TIME - DAILY_RUNS.every))
     snapshot.catch_up(DAILY_RUNS)
     return snapshot.read().select(KEY, "reading_id", TIME, *MEASURES)
@@ -115,7 +115,7 @@ def materialize_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def materialize_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repair the daily snapshot with the late readings it missed, and tell what changed."""
-    view = _predictors(spark, sf_dir)
+    view = predictors(spark, sf_dir)
     snapshot = Snapshot(new_workspace(spark, "snapshots"), view)
     snapshot.catch_up(DAILY_RUNS)
     changes = snapshot.backfill(view.lifetime_start(DAILY_RUNS.first), RUN_TIME)
@@ -126,25 +126,25 @@ def materialize_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_set_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, how many labels get usable features and why the others don't."""
     labels = load(spark, sf_dir, "patient_outcomes")
-    return feature_audits.label_coverage(labels, TIME, _predictors(spark, sf_dir).only(FEATURES))
+    return feature_audits.label_coverage(labels, TIME, predictors(spark, sf_dir).only(FEATURES))
 
 
 def dataset_version_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which days of the training set are new, modified or unchanged since its earlier build."""
     labels = load(spark, sf_dir, "patient_outcomes")
-    view = _predictors(spark, sf_dir).only(FEATURES)
+    view = predictors(spark, sf_dir).only(FEATURES)
     return feature_audits.training_set_changes(labels, TIME, view, EARLIER_BUILD_TIME)
 
 
 def serving_skew_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per batch, whether the served features agree with historical retrieval."""
     history = load(spark, sf_dir, "prediction_history")
-    return feature_audits.serving_skew(history, _predictors(spark, sf_dir).only(FEATURES))
+    return feature_audits.serving_skew(history, predictors(spark, sf_dir).only(FEATURES))
 
 
 def snapshot_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day by day, the patients in the snapshot and how many are fresh and complete."""
-    view = _predictors(spark, sf_dir).only(FEATURES)
+    view = predictors(spark, sf_dir).only(FEATURES)
     return feature_audits.snapshot_freshness(view, DAILY_RUNS).select(
         F.to_date("run_time").alias("snapshot_day"),
         F.col("n_entities").alias("n_patients"),
@@ -154,10 +154,6 @@ def snapshot_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _predictors(spark: SparkSession, sf_dir: str) -> FeatureView:
-    return diabetes.predictors_view(load(spark, sf_dir, "patient_features"))
-
-
 def _catalog(spark: SparkSession, sf_dir: str) -> FeatureCatalog:
     return diabetes.feature_catalog(
         load(spark, sf_dir, "patient_features"), load(spark, sf_dir, "patient_outcomes")

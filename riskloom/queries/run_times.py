@@ -1,12 +1,14 @@
 """The fixed times at which the ready-made queries run their jobs."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from riskloom.functions.times import Cadence
 
 RUN_TIME = datetime(2025, 2, 1)
 DAILY_RUNS = Cadence(first=datetime(2024, 11, 2), last=RUN_TIME)
 LAST_EXPORT_TIME = datetime(2025, 1, 31)
+# A day per line would run out of calendar at under a million lines.
+EXPORT_STEP = timedelta(seconds=1)
 EARLIER_BUILD_TIME = datetime(2025, 1, 15)
 DECEMBER = (datetime(2024, 12, 1), datetime(2025, 1, 1))
 AUDIT_START = datetime(2025, 1, 1)

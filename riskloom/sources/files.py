@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small metadata file."""
     system, location = _locate(spark, path)
