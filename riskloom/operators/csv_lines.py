@@ -35,23 +35,25 @@ def split_cells(text: Column) -> Column:
 
 
 def check_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Judge every line against ``columns``, a mapping of names to types in file order.
+    """Judge every line of a lines table: :func:`parse_lines`, then :func:`mark_headers`."""
+    return mark_headers(parse_lines(lines, columns))
 
-    Adds ``status`` (header, wrong_header, blank, rejected or accepted), a rejected line's
-    ``reason`` and ``column_name``, and an accepted line's typed ``values`` as a struct.
+
+def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Read each ``line_text`` as data for ``columns``, a mapping of names to types in file order.
+
+    Adds ``status`` (blank, rejected or accepted), a rejected line's ``reason`` and
+    ``column_name``, an accepted line's typed ``values`` as a struct, and ``spells_header``.
     """
     unsupported = sorted(set(columns.values()) - set(CELL_TYPES))
     if unsupported:
         raise ValueError(f"cells can't be read as {', '.join(unsupported)}")
     names, types = F.lit(list(columns)), F.lit(list(columns.values()))
-    cells, parsed, bad = F.col("_cells"), F.col("_parsed"), F.col("_bad")
+    cells, bad = F.col("_cells"), F.col("_bad")
 
     is_too_long = F.size(cells) > len(columns)
     status = (
-        F.when(F.col("line_no") == 1, F.when(cells == names, "header").otherwise("wrong_header"))
-        .when(_is_blank(), "blank")
-        .when(is_too_long | (bad >= 0), "rejected")
-        .otherwise("accepted")
+        F.when(_is_blank(), "blank").when(is_too_long | (bad >= 0), "rejected").otherwise("accepted")
     )
     reason = (
         F.when(is_too_long, "too_many_cells")
@@ -66,19 +68,26 @@ def check_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return (
         lines.withColumn("_cells", split_cells(F.col("line_text")))
         .withColumn("_parsed", F.zip_with(cells, types, _parse_cell))
-        .withColumn("_bad", F.array_position(F.transform(parsed, _has_failed), True) - 1)
+        .withColumn("_bad", F.array_position(F.transform("_parsed", _has_failed), True) - 1)
         .withColumn("status", evaluated_once(status))
         .withColumns(
             {
                 "reason": F.when(is_rejected, reason),
                 "column_name": F.when(is_rejected & ~is_too_long, F.get(names, bad)),
                 "values": F.expr(f"if(status = 'accepted', struct({values}), NULL)"),
+                "spells_header": cells == names,
             }
         )
         .drop("_cells", "_parsed", "_bad")
     )
 
 
+def mark_headers(parsed: DataFrame) -> DataFrame:
+    """Give line 1 of each file the status header, or wrong_header if it names other columns."""
+    status = "if(line_no > 1, status, if(spells_header, 'header', 'wrong_header'))"
+    return parsed.withColumn("status", F.expr(status)).drop("spells_header")
+
+
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that can't be loaded, with what a sender needs to correct them."""
     return checked.where("status = 'rejected'").select(

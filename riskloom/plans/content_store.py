@@ -10,8 +10,6 @@ from riskloom.operators.skew import lookup_join
 from riskloom.session import checkpoint
 from riskloom.sources.versioned import VersionedFolder
 
-_CONTENTS_SCHEMA = "content_md5 string, chunk_no bigint, text string"
-
 
 class ContentStore:
     """Each :meth:`add` publishes a manifest of its files and the contents not stored before.
@@ -20,7 +18,6 @@ class ContentStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
         self.folder = VersionedFolder(spark, root)
 
     def add(self, lines: DataFrame) -> DataFrame:
@@ -45,7 +42,7 @@ class ContentStore:
         draft = self.folder.draft()
         unseen = originals.withColumnRenamed("first_file", "file_name")
         if draft.previous:
-            stored = self._contents().select("content_md5").distinct()
+            stored = self.folder.accumulated("contents").select("content_md5").distinct()
             unseen = unseen.join(stored, "content_md5", "left_anti")
         contents = (
             lookup_join(chunks, unseen, ["file_name"])
@@ -61,7 +58,7 @@ class ContentStore:
 
     def content(self, content_md5: str) -> DataFrame:
         """The pieces of a content in order; joined by line feeds they are the file."""
-        pieces = self._contents().where(F.col("content_md5") == content_md5)
+        pieces = self.folder.accumulated("contents").where(F.col("content_md5") == content_md5)
         return pieces.select("chunk_no", "text").orderBy("chunk_no")
 
     def status(self, lines: DataFrame) -> DataFrame:
@@ -75,7 +72,3 @@ class ContentStore:
             .otherwise("unchanged")
         )
         return present.join(recorded, "file_name", "full").withColumn("file_status", file_status)
-
-    def _contents(self) -> DataFrame:
-        paths = [f"{version.path}/contents" for version in self.folder.versions()]
-        return self.spark.read.schema(_CONTENTS_SCHEMA).parquet(*paths)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import diabetes
-from riskloom.operators.csv_lines import check_lines, rejected_lines
+from riskloom.operators.csv_lines import mark_headers, parse_lines, rejected_lines
 from riskloom.operators.positions import assign_row_ids, event_time
 from riskloom.operators.preparation import split_target
-from riskloom.session import stage
-from riskloom.sources.csv_files import read_lines
+from riskloom.session import cached
+from riskloom.sources import files
+from riskloom.sources.csv_files import number_lines, scan_lines
 from riskloom.sources.versioned import Version, VersionedFolder
 
 
@@ -45,35 +46,28 @@ def ingest_exports(
     The exports carry neither ids nor times. Accepted lines are numbered from 0 in delivery order
     and dated one ``step`` apart, the last at ``end``. A rerun replaces the three tables at once.
     """
-    checked, n_lines = checked_exports(read_lines(spark, input_dir), layout)
+    files.require(spark, input_dir)
+    checked = check_exports(scan_lines(spark.read, input_dir), input_dir, layout)
+    n_lines = dict(checked.groupBy("status").count().collect())
+    if "wrong_header" in n_lines:
+        wrong = checked.where("status = 'wrong_header'").first()
+        raise ValueError(f"the header of {wrong.file_name} is not {','.join(layout.columns)}")
     if not n_lines.keys() & {"accepted", "rejected"}:
         raise ValueError(f"the input {input_dir} is empty")
 
     accepted = checked.where("status = 'accepted'").select("line_id", "values")
     time = event_time(F.col(layout.key), n_lines.get("accepted", 0), end, step)
-    keyed = stage(
-        assign_row_ids(accepted, "line_id", layout.key).select(
-            layout.key, time.alias(layout.time), "values.*"
-        )
+    keyed = assign_row_ids(accepted, "line_id", layout.key).select(
+        layout.key, time.alias(layout.time), "values.*"
     )
-    features, labels = split_target(keyed, layout.label, [layout.key, layout.time])
-    tables = {"features": features, "labels": labels, "quarantine": rejected_lines(checked)}
-    return VersionedFolder(spark, output_dir).draft().write(tables).publish(n_lines=n_lines)
+    with cached(keyed):
+        features, labels = split_target(keyed, layout.label, [layout.key, layout.time])
+        tables = {"features": features, "labels": labels, "quarantine": rejected_lines(checked)}
+        return VersionedFolder(spark, output_dir).draft().write(tables).publish(n_lines=n_lines)
 
 
-def checked_exports(lines: DataFrame, layout: ExportLayout) -> tuple[DataFrame, dict[str, int]]:
-    """Check the lines once, and count them by status. A wrong header is a ``ValueError``."""
-    needs_text = F.col("status").isin("rejected", "wrong_header")
-    checked = stage(
-        check_lines(lines, layout.columns).withColumn(
-            "line_text", F.when(needs_text, F.col("line_text"))
-        )
-    )
-    n_lines = dict(checked.groupBy("status").count().collect())
-    if "wrong_header" in n_lines:
-        wrong = checked.where("status = 'wrong_header'").first()
-        raise ValueError(
-            f"the header of {wrong.file_name} is {wrong.line_text!r}, "
-            f"not {','.join(layout.columns)!r}"
-        )
-    return checked, n_lines
+def check_exports(scanned: DataFrame, folder: str, layout: ExportLayout) -> DataFrame:
+    """Judge and number scanned lines. The files are read once; only rejected text is kept."""
+    parsed = parse_lines(scanned, layout.columns)
+    slim = parsed.withColumn("line_text", F.expr("if(status = 'rejected', line_text, NULL)"))
+    return mark_headers(number_lines(slim, folder))

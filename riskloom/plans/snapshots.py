@@ -33,12 +33,12 @@ class Snapshot:
         """The time up to which rows have been loaded."""
         return _end_time(self.folder.current())
 
-    def materialize(self, start: datetime, end: datetime) -> None:
-        """Load the rows dated from ``start`` up to, not including, ``end``."""
+    def materialize(self, start: datetime | None, end: datetime) -> None:
+        """Load the rows dated from ``start``, or the beginning, up to, not including, ``end``."""
         rows = self.view.dated(start, end).rows()
         draft = self.folder.draft()
         reached = max(end, _end_time(draft.previous) or end)
-        self.upsert(draft, rows, end_time=reached.isoformat())
+        self._upsert(draft, rows, end_time=reached.isoformat())
 
     def refresh(self, end: datetime) -> None:
         """Load only the rows dated since the stored end time; at first, one lifetime's worth."""
@@ -63,7 +63,7 @@ class Snapshot:
         ``change_kind``: inserted, updated or unchanged.
         """
         before = self.read()
-        after = self.upsert(self.folder.draft(), self.view.dated(start, end).rows()).table("rows")
+        after = self._upsert(self.folder.draft(), self.view.dated(start, end).rows()).table("rows")
         identity = F.struct(*self.view.order)
         change_kind = (
             F.when(F.col("old").isNull(), "inserted")
@@ -73,13 +73,14 @@ class Snapshot:
         old = before.select(*self.view.keys, identity.alias("old"))
         return after.join(old, list(self.view.keys), "left").withColumn("change_kind", change_kind)
 
-    def upsert(self, draft: Draft, rows: DataFrame, **facts: Any) -> Version:
-        """Publish ``draft`` as its predecessor merged with ``rows``, updating the given facts."""
-        if draft.previous:
-            rows = rows.unionByName(draft.previous.table("rows"), allowMissingColumns=True)
-            facts = {**draft.previous.facts, **facts}
-        merged = latest_per_key(rows, self.view.keys, self.view.order)
-        return draft.write({"rows": merged}).publish(**facts)
+    def merged(self, stored: Version | None, rows: DataFrame) -> DataFrame:
+        """The stored snapshot, if any, with ``rows`` upserted."""
+        if stored:
+            rows = rows.unionByName(stored.table("rows"), allowMissingColumns=True)
+        return latest_per_key(rows, self.view.keys, self.view.order)
+
+    def _upsert(self, draft: Draft, rows: DataFrame, **facts: Any) -> Version:
+        return draft.write({"rows": self.merged(draft.previous, rows)}).publish(**facts)
 
     def _advance(self, view: FeatureView, first_end: datetime, end: datetime) -> None:
         draft = self.folder.draft()
@@ -88,7 +89,7 @@ class Snapshot:
             raise ValueError(f"the end {end} lies before the stored end time {stored}")
         if end != stored:
             rows = view.dated(stored or view.lifetime_start(first_end), end).rows()
-            self.upsert(draft, rows, end_time=end.isoformat())
+            self._upsert(draft, rows, end_time=end.isoformat())
 
 
 def _end_time(version: Version | None) -> datetime | None:

@@ -29,6 +29,26 @@ def finite_decimal(text: str) -> str:
         AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"""
 
 
+def standard_json(text: str, lenient: str = "nan|inf") -> str:
+    """The text as JSON, or null. DuckDB itself also takes trailing commas, NaN and Infinity."""
+    outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
+    return rf"""CASE WHEN json_valid({text})
+        AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|{lenient}')
+        THEN TRY_CAST({text} AS JSON) END"""
+
+
+def json_field(value: str, key: str) -> str:
+    """The last value of a key in a JSON object. DuckDB's own lookup takes the first."""
+    position = f"list_position(list_reverse(json_keys({value})), {key})"
+    return f"json_extract({value}, '$.*')[-{position}]"
+
+
+def json_number(value: str, *other_types: str) -> str:
+    types = each("'{0}'", ["BIGINT", "UBIGINT", "DOUBLE", *other_types])
+    return f"""CASE WHEN json_type({value}) IN ({types})
+        THEN TRY_CAST(replace(replace({value}, 'true', '1'), 'false', '0') AS DOUBLE) END"""
+
+
 def without_nan(table: str) -> str:
     # A comparison with NaN would be optimised away: Parquet statistics leave NaN out.
     return f"(SELECT * REPLACE ({each('if(isnan({0}), NULL, {0}) AS {0}')}) FROM {table})"

@@ -25,11 +25,12 @@ CSV_OPTIONS = {
     **FULL_PRECISION,
 }
 _LINES_PER_PART = 250_000
+_PART_FOLDER = r"\Aexport=\d+-(\d+)-([^/]+)/[^/]+\z"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read clean headed CSV files. Without a schema, types are inferred and integers are bigint."""
-    _require_input(spark, path)
+    files.require(spark, path)
     if spark.read.text(path).isEmpty():
         raise ValueError(f"the input {path} is empty")
     reader = spark.read.options(**CSV_OPTIONS)
@@ -49,7 +50,7 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines table of all files under ``folder``, taken in the order of their paths."""
-    _require_input(spark, folder)
+    files.require(spark, folder)
     return number_lines(scan_lines(spark.read, folder), folder)
 
 
@@ -64,65 +65,49 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     """Turn scanned lines into a lines table without sorting them or giving a file to one task.
 
     A task reads a block in order, so a line's number is its place in the block plus the sizes of
-    the earlier blocks. The scan is written down first: a second one might cut other blocks.
+    the earlier blocks. ``scanned`` may have gained columns, but must have lost or moved no row.
+    It is written down first, as a second scan might cut other blocks.
     """
     rows = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
-    root = files.absolute_path(scanned.sparkSession, folder)
+    path = files.relative_path(scanned.sparkSession, F.col("path"), folder)
+    part_of = F.try_url_decode(files.unescape(F.regexp_extract(path, _PART_FOLDER, 2)))
+    skipped = F.coalesce(F.regexp_extract(path, _PART_FOLDER, 1).try_cast("bigint"), F.lit(0))
     # These windows see one row per block, the same list that Spark plans the scan with.
-    earlier = Window.orderBy("path", "block")
-    earlier_in_file = earlier.partitionBy("file_name")
+    lines_so_far = F.sum("n").over(Window.orderBy("path", "block"))
+    lines_in_file = F.sum("n").over(Window.partitionBy("path").orderBy("block"))
     blocks = stage(
         rows.groupBy("path", "block")
         .agg(F.count("*").alias("n"), F.max("row").alias("last_row"))
-        .withColumn("file_name", _file_name(F.col("path"), root))
         .select(
             "path",
             "block",
-            "file_name",
-            (F.sum("n").over(earlier) - F.col("last_row")).alias("id_offset"),
-            (F.sum("n").over(earlier_in_file) - F.col("last_row")).alias("no_offset"),
+            F.when(part_of != "", part_of).otherwise(path).alias("file_name"),
+            (lines_so_far - F.col("last_row")).alias("id_offset"),
+            (skipped + lines_in_file - F.col("last_row")).alias("no_offset"),
         )
     )
     return rows.join(blocks, ["path", "block"], "left").selectExpr(
-        "row + id_offset AS line_id", "file_name", "row + no_offset AS line_no", "line_text"
+        "row + id_offset AS line_id",
+        "file_name",
+        "row + no_offset AS line_no",
+        *(quoted(name) for name in scanned.columns if name not in ("path", "block")),
     )
 
 
 def write_lines(lines: DataFrame, folder: str, lines_per_part: int = _LINES_PER_PART) -> None:
     """Restore an archived lines table as files, from which :func:`read_lines` recovers it.
 
-    Each part of a file lies in ``position=<first line>/file_name=<name>/``. So paths sort in
-    delivery order, and a long file is written by many tasks.
+    Each part of a file lies in ``export=<first line id>-<lines before it>-<file name>/``. So paths
+    sort in delivery order, and a long file is written by many tasks.
     """
-    part = F.floor((F.col("line_no") - 1) / lines_per_part)
-    first_line = F.min("line_id").over(Window.partitionBy("file_name", "part"))
-    unsigned = first_line + F.expr(f"{2**63}BD")
+    first_line = F.min("line_id").over(Window.partitionBy("file_name", "skipped"))
+    position = F.lpad((first_line + F.expr(f"{2**63}BD")).cast("string"), 20, "0")
     (
-        lines.withColumn("part", part)
-        .repartition(task_count(lines.sparkSession), "file_name", "part")
-        .withColumn("position", F.lpad(unsigned.cast("string"), 20, "0"))
-        .sortWithinPartitions("position", "file_name", "line_no")
-        .select("position", "file_name", "line_text")
-        .write.partitionBy("position", "file_name")
+        lines.withColumn("skipped", F.expr(f"(line_no - 1) div {lines_per_part} * {lines_per_part}"))
+        .repartition(task_count(lines.sparkSession), "file_name", "skipped")
+        .withColumn("export", F.concat_ws("-", position, "skipped", F.url_encode("file_name")))
+        .sortWithinPartitions("export", "line_no")
+        .select("export", "line_text")
+        .write.partitionBy("export")
         .text(folder)
     )
-
-
-def _file_name(uri: Column, root: str) -> Column:
-    """The name that a part's folder gives, or else the file's path below ``root``."""
-    path = _unescape(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", ""))
-    candidates = [
-        _unescape(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)),
-        F.substr(path, F.lit(len(root.rstrip("/")) + 2)),
-        F.substring_index(path, "/", -1),
-    ]
-    return F.coalesce(*(F.when(name != "", name) for name in candidates))
-
-
-def _unescape(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _require_input(spark: SparkSession, path: str) -> None:
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"no input at {path}")

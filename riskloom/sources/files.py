@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -13,10 +14,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+def require(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is nothing at {path}")
+
+
+def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
+    """A scanned file's path below ``folder``, or its name if ``folder`` is that very file."""
+    system, location = _locate(spark, folder)
+    root = system.makeQualified(location).toUri().getPath().rstrip("/")
+    path = unescape(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", ""))
+    below = F.substr(path, F.lit(len(root) + 2))
+    return F.when(below != "", below).otherwise(F.substring_index(path, "/", -1))
+
+
+def unescape(text: Column) -> Column:
+    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,7 +6,7 @@ written to a new subfolder and counts only once its numbered marker file exists:
     <root>/_versions/3.json         the subfolder's name, its schemas and a few facts
     <root>/v3-<random>/<table>/     ordinary Parquet
 
-Nothing is deleted here; :meth:`VersionedFolder.superseded` tells what may be.
+Earlier versions stay readable until the folder's owner removes their subfolders.
 """
 
 from __future__ import annotations
@@ -58,7 +58,11 @@ class Draft(Version):
         return self
 
     def publish(self, **facts: Any) -> Version:
-        """Make this the current version; ``FileExistsError`` if another writer came first."""
+        """Make this the current version; ``FileExistsError`` if another writer came first.
+
+        Facts of the previous version carry over unless they are given anew.
+        """
+        facts = {**(self.previous.facts if self.previous else {}), **facts}
         marker = {"folder": self.folder, "schemas": self.schemas, "facts": facts}
         files.create_text(self.spark, _marker(self.root, self.number), json.dumps(marker))
         return Version(self.spark, self.root, self.number, **marker)
@@ -83,9 +87,11 @@ class VersionedFolder:
     def versions(self) -> list[Version]:
         return [self._version(number) for number in range(1, self._latest_number() + 1)]
 
-    def superseded(self) -> list[str]:
-        """The folders of all versions but the current one, for the owner's clean-up."""
-        return [version.path for version in self.versions()[:-1]]
+    def accumulated(self, name: str) -> DataFrame:
+        """A table to which each version adds its part, instead of replacing it."""
+        schema = self.require().table(name).schema
+        parts = [f"{version.path}/{name}" for version in self.versions() if name in version.schemas]
+        return self.spark.read.schema(schema).parquet(*parts)
 
     def draft(self) -> Draft:
         previous = self.current()
