@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import quoted
 from riskloom.functions.times import instant
 
 # 2**14 registers: a standard error of 0.8% from sketches of 8 KB.
@@ -38,6 +40,18 @@ def batch_totals(history: DataFrame) -> DataFrame:
     return totals.withColumn("total_historical_predictions", F.sum("n_predictions").over(_so_far()))
 
 
+def batch_inventory(history: DataFrame, key: str, control_sums: Sequence[str]) -> DataFrame:
+    """Per batch, what a stored history can be reconciled by: counts, sums and empty columns."""
+    columns = sorted(name for name in history.columns if name != "batch_id")
+    empty = [F.when(F.expr(f"count({quoted(name)}) = 0"), name) for name in columns]
+    return history.groupBy("batch_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(key).alias("n_entities"),
+        *(F.sum(quoted(name)).alias(f"sum_{name}") for name in control_sums),
+        F.array_compact(F.array(*empty)).alias("absent_columns"),
+    )
+
+
 def predictions_since(history: DataFrame, moment: datetime) -> DataFrame:
     """The predictions made strictly after ``moment``."""
     return history.where(F.col("prediction_timestamp") > instant(moment))

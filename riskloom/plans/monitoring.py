@@ -15,6 +15,7 @@ from riskloom.operators.distribution import bin_index
 from riskloom.operators.drift import drift_report
 from riskloom.operators.history import batch_totals, history_summary
 from riskloom.session import cached, checkpoint, run_together, stage
+from riskloom.sources.batches import replacing_batches
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.json_files import BatchLog
 from riskloom.sources.versioned import Version, VersionedFolder
@@ -56,11 +57,7 @@ def log_drift(
     per_feature = drift_report(log.unlogged(history), ["batch_id"], baseline, features)
     entries = F.sort_array(F.collect_list(F.struct(*per_feature.drop("batch_id").columns)))
     reports = checkpoint(per_feature.groupBy("batch_id").agg(entries.alias("features")))
-    (
-        reports.write.partitionBy("batch_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .json(f"{monitoring_dir}/drift_reports", mode="overwrite", ignoreNullFields=False)
-    )
+    replacing_batches(reports).json(f"{monitoring_dir}/drift_reports", ignoreNullFields=False)
     log.append(reports)
     return log.read()
 

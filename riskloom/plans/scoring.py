@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom import diabetes
 from riskloom.functions.columns import quoted
-from riskloom.functions.times import Cadence, instant
+from riskloom.functions.times import Cadence, batch_label, instant
 from riskloom.operators.history import history_summary
 from riskloom.operators.latest import complete_rows, top_complete_entities
 from riskloom.operators.model import LogisticModel, score_table, stamp_batch
@@ -58,13 +58,11 @@ def run_daily_scoring(
     class_sizes = dict(batch.groupBy("prediction").count().collect())
     if not class_sizes:
         raise ValueError(f"no entity has all of {', '.join(model.features)} at {run_time}")
-    [batch_id] = history.write(batch, gather=False)
+    history.write(batch, gather=False)
 
     stored = history.read()
-    report = ScoringReport(
-        stored.where(F.col(BATCH) == batch_id), class_sizes, history_summary(stored).first()
-    )
-    _log.info("scored batch %s, rows per class %s; %s", batch_id, class_sizes, report.history)
+    report = ScoringReport(_batch_of(stored, run_time), class_sizes, history_summary(stored).first())
+    _log.info("scored at %s, rows per class %s; %s", run_time, class_sizes, report.history)
     return report
 
 
@@ -73,18 +71,21 @@ def score_population(
 ) -> DataFrame:
     """Score every entity whose newest row before ``run_time`` is complete, however old it is."""
     complete = complete_rows(view.dated(end=run_time).newest(), model.features)
-    written = output.write(_scored_batch(complete, view, model, run_time), gather=False)
-    return output.read().where(F.col(BATCH).isin(written))
+    output.write(_scored_batch(complete, view, model, run_time), gather=False)
+    return _batch_of(output.read(), run_time)
 
 
 def rescore_runs(
     view: FeatureView, model: LogisticModel, history: BatchFolder, runs: Cadence
-) -> DataFrame:
+) -> None:
     """Score past runs again in one pass, each from the rows valid then and as its own batch."""
     valid = complete_rows(view.valid_at_each(runs), model.features).drop(view.time)
     batches = stamp_batch(score_table(valid, model), F.col("run_time")).drop("run_time")
-    written = history.write(batches)
-    return history.read().where(F.col(BATCH).isin(written))
+    history.write(batches)
+
+
+def _batch_of(batches: DataFrame, run_time: datetime) -> DataFrame:
+    return batches.where(F.col(BATCH) == batch_label(instant(run_time)))
 
 
 def _scored_batch(

@@ -69,8 +69,8 @@ def daily_scoring_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rescore every past daily run with the latest model, from the features valid on its day."""
     view = predictors(spark, sf_dir).only(FEATURES)
     stored = BatchFolder(spark, new_workspace(spark, "history"))
-    batches = scoring.rescore_runs(view, served_model(spark, sf_dir), stored, DAILY_RUNS)
-    return batches.select("batch_id", KEY, "reading_id", "prediction", "probability_class_1")
+    scoring.rescore_runs(view, served_model(spark, sf_dir), stored, DAILY_RUNS)
+    return stored.read().select("batch_id", KEY, "reading_id", "prediction", "probability_class_1")
 
 
 def history_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RESIZE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -70,7 +71,9 @@ def spread(scan: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors inside the block; lost partitions are computed again."""
-    df.persist()
+    # Without this, caching would switch off the adaptive sizing of the last shuffle's partitions.
+    with settings(df.sparkSession, {_RESIZE_CACHED_SETTING: "true"}):
+        df.persist()
     try:
         yield df
     finally:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riskloom.functions.columns import quoted, require_columns
-from riskloom.session import small_table
+from riskloom.session import cached, run_together, small_table
 from riskloom.sources import files
 from riskloom.sources.csv_files import CSV_OPTIONS
-from riskloom.sources.versioned import VersionedFolder
+from riskloom.sources.versioned import Version, VersionedFolder
 
 BATCH = "batch_id"
 
@@ -19,35 +19,37 @@ class BatchFolder:
     """``<root>/parquet`` and ``<root>/csv``, each with one partition per ``batch_id``.
 
     Writing costs only the new batches, however long the history. The union of all batches' columns
-    is kept beside them, so that no reader has to merge the footers of every file.
+    is kept beside them, so that no reader has to merge the footers of every file. A new folder
+    starts with the ``declared`` columns, if any.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, declared: StructType | None = None) -> None:
         self.spark = spark
         self.root = root
+        self._declared = declared or StructType()
         self._columns = VersionedFolder(spark, f"{root}/columns")
 
-    def exists(self) -> bool:
-        return self._columns.current() is not None
-
-    def write(self, batches: DataFrame, gather: bool = True) -> list[str]:
-        """Add batches, replacing those of the same id and no others; returns their ids.
+    def write(self, batches: DataFrame, gather: bool = True) -> None:
+        """Add batches, replacing those of the same id and no others.
 
         Columns are matched by name, and may be absent or new. ``gather`` shuffles the rows so that
         each batch gets few files; a single batch has no need of it.
         """
         require_columns(batches, [BATCH])
-        self._admit(batches.schema)
-        if gather:
-            # Unlike a repartition, a rebalance also splits a batch that is too large for a task.
-            batches = batches.hint("rebalance", BATCH)
-        seen = Observation()
-        observed = batches.observe(seen, F.collect_set(BATCH).alias("ids"))
-        _replacing(observed).parquet(f"{self.root}/parquet")
-        written = sorted(seen.get["ids"])
-        copy = self.read().where(F.col(BATCH).isin(written))
-        _replacing(copy).options(**CSV_OPTIONS).csv(f"{self.root}/csv")
-        return written
+        schema = self._admit(batches.schema)
+        # Unlike a repartition, a rebalance also splits a batch that is too large for one task.
+        gathered = batches.hint("rebalance", BATCH) if gather else batches
+        absent = {
+            field.name: F.lit(None).cast(field.dataType)
+            for field in schema
+            if field.name not in batches.columns
+        }
+        with cached(gathered.withColumns(absent).select(*map(quoted, schema.names))) as rows:
+            run_together(
+                self.spark,
+                lambda: replacing_batches(rows).parquet(f"{self.root}/parquet"),
+                lambda: replacing_batches(rows).options(**CSV_OPTIONS).csv(f"{self.root}/csv"),
+            )
 
     def read(self) -> DataFrame:
         """All batches; a column that a batch lacks is null in its rows."""
@@ -55,29 +57,37 @@ class BatchFolder:
 
     def read_csv(self) -> DataFrame:
         """The CSV copy. New columns are only ever appended, so older files just end earlier."""
-        return self._read("csv", multiLine=True, **CSV_OPTIONS)
+        return self._read("csv", **CSV_OPTIONS)
 
-    def _read(self, file_format: str, **options: str | bool) -> DataFrame:
-        schema = StructType.fromJson(self._columns.require().facts["schema"])
+    def _read(self, file_format: str, **options: str) -> DataFrame:
+        schema = self._schema(self._columns.current())
+        if not schema:
+            raise FileNotFoundError(f"no batch has been written to {self.root}")
         path = f"{self.root}/{file_format}"
         if not files.exists(self.spark, path):
             return small_table(self.spark, [], schema.toDDL())
         table = self.spark.read.load(path, file_format, schema, **options)
         return table.select(*map(quoted, schema.names))
 
-    def _admit(self, incoming: StructType) -> None:
+    def _admit(self, incoming: StructType) -> StructType:
+        """Add the new columns to the known ones, and return them all."""
         draft = self._columns.draft()
-        known = StructType.fromJson(draft.previous.facts["schema"]) if draft.previous else []
+        known = self._schema(draft.previous)
         types = {field.name: field.dataType for field in known}
         for field in incoming:
             stored = types.setdefault(field.name, field.dataType).simpleString()
             if stored != field.dataType.simpleString():
                 raise ValueError(f"column {field.name} is stored as {stored}")
-        if len(types) > len(known):
-            schema = StructType([StructField(name, kind) for name, kind in types.items()])
+        schema = StructType([StructField(name, kind) for name, kind in types.items()])
+        if draft.previous is None or len(schema) > len(known):
             draft.publish(schema=schema.jsonValue())
+        return schema
+
+    def _schema(self, version: Version | None) -> StructType:
+        return StructType.fromJson(version.facts["schema"]) if version else self._declared
 
 
-def _replacing(batches: DataFrame) -> DataFrameWriter:
+def replacing_batches(batches: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the partitions of these batches and leaves all others alone."""
     writer = batches.write.partitionBy(BATCH).mode("overwrite")
     return writer.option("partitionOverwriteMode", "dynamic")
