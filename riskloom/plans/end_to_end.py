@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import diabetes
 from riskloom.operators.retrieval import FeatureCatalog
@@ -26,10 +26,14 @@ FIRST_RUN = "first-training-run"
 
 @dataclass(frozen=True)
 class Deployment:
-    """Where the jobs of one diabetes deployment find each other's output, under one folder."""
+    """Where the jobs of one diabetes deployment find each other's output, under one folder.
+
+    Readings and labels are the ingested tables, or those in ``tables_dir`` if that is given.
+    """
 
     spark: SparkSession
     root: str
+    tables_dir: str | None = None
 
     @property
     def ingested(self) -> VersionedFolder:
@@ -51,12 +55,21 @@ class Deployment:
     def history(self) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.root}/history")
 
+    def readings(self) -> DataFrame:
+        if self.tables_dir:
+            return diabetes.load(self.spark, self.tables_dir, "patient_features")
+        return self.ingested.require().table("features")
+
+    def labels(self) -> DataFrame:
+        if self.tables_dir:
+            return diabetes.load(self.spark, self.tables_dir, "patient_outcomes")
+        return self.ingested.require().table("labels")
+
     def catalog(self) -> FeatureCatalog:
-        tables = self.ingested.require()
-        return diabetes.feature_catalog(tables.table("features"), tables.table("labels"))
+        return diabetes.feature_catalog(self.readings(), self.labels())
 
     def snapshot(self) -> Snapshot:
-        [view] = self.catalog().select("model_inputs").views
+        view = diabetes.predictors_view(self.readings()).only(diabetes.FEATURES)
         return Snapshot(f"{self.root}/snapshots", view)
 
 
@@ -68,13 +81,12 @@ def bootstrap(
     Each stage reads what the one before wrote, and is skipped or changes nothing if its own output
     is there. So after a stop, the same call resumes without a second dataset, version or batch.
     """
-    tables = deployment.ingested.current() or ingest_exports(
-        deployment.spark, input_dir, deployment.ingested.root, end, step
-    )
+    if not deployment.ingested.current():
+        ingest_exports(deployment.spark, input_dir, deployment.ingested.root, end, step)
     datasets, registry = deployment.datasets, deployment.registry
     if not datasets.exists(FIRST_DATASET):
-        labels = tables.table("labels")
-        build_training_set(labels, deployment.catalog(), "model_inputs", datasets, FIRST_DATASET)
+        labels, catalog = deployment.labels(), deployment.catalog()
+        build_training_set(labels, catalog, "model_inputs", datasets, FIRST_DATASET)
     run = train_model(datasets, FIRST_DATASET, deployment.runs, FIRST_RUN)
     registry.register(diabetes.MODEL_NAME, run.model, run.run_id, run_time)
     return run_daily_scoring(

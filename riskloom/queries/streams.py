@@ -76,7 +76,7 @@ def stream_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     view = predictors_view(replay(load(spark, sf_dir, "patient_features"))).only(FEATURES)
     features.maintain_training_set(labels, ["label_id"], TIME, view, output).awaitTermination()
     matched = [f"features.{name}" for name in ("reading_id", *FEATURES)]
-    return output.versions.require().table("labels").select("label_id", KEY, TIME, LABEL, *matched)
+    return features.training_set(output).select("label_id", KEY, TIME, LABEL, *matched)
 
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

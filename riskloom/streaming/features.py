@@ -81,6 +81,11 @@ def maintain_training_set(
     return output.publish_each(events, write)
 
 
+def training_set(output: StreamOutput) -> DataFrame:
+    """The labels that :func:`maintain_training_set` holds now."""
+    return output.versions.require().table("labels")
+
+
 def _overlaps(
     time: Column,
     first: datetime | None,

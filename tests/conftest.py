@@ -32,6 +32,13 @@ def small_hot_keys(spark):
         yield
 
 
+@pytest.fixture(params=["plain", "sliced"])
+def either_plan(request):
+    """Run a test once with the ordinary plans and once with those for hot keys."""
+    if request.param == "sliced":
+        request.getfixturevalue("small_hot_keys")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,9 +1,15 @@
-"""Comparing tables regardless of row order and of the last digits of doubles."""
+"""Building small tables, comparing them whatever their row order, and a plain NumPy fit."""
 
+import json
 import math
+from datetime import datetime, timedelta
 
+import numpy as np
 import pyarrow as pa
 
+from riskloom.diabetes import EXPORT_COLUMNS
+from riskloom.session import small_table
+
 
 def plain(value):
     """Rows, structs and maps as nested tuples and lists."""
@@ -59,3 +65,49 @@ def assert_matches_sql(df, duck, sql):
     columns = [[(f.name, _type_name(f.type)) for f in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got columns {columns[0]}, expected {columns[1]}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def day(number, **offset):
+    """A time in January 2025, or as far from it as the numbers say."""
+    return datetime(2024, 12, 31) + timedelta(days=number, **offset)
+
+
+def table(spark, schema, rows, partitions=3):
+    """The rows as a table of several partitions, so that nothing can lean on their order."""
+    return small_table(spark, rows, schema).repartition(partitions)
+
+
+def logistic(margin):
+    return 0.5 * (1 + np.tanh(margin / 2))
+
+
+def objective(inputs, labels, coefficients, intercept):
+    margins = inputs @ np.array(coefficients) + intercept
+    loss = np.sum(np.logaddexp(0, margins) - labels * margins)
+    return loss + np.dot(coefficients, coefficients) / 2
+
+
+def best_fit(inputs, labels):
+    """The minimiser of :func:`objective`, by reweighted least squares in NumPy."""
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    penalty = np.diag([1.0] * inputs.shape[1] + [0.0])
+    weights = np.zeros(design.shape[1])
+    for _ in range(60):
+        scores = logistic(design @ weights)
+        hessian = design.T @ (design * (scores * (1 - scores))[:, None]) + penalty
+        weights -= np.linalg.solve(hessian, design.T @ (scores - labels) + penalty @ weights)
+    return weights[:-1], weights[-1]
+
+
+def json_lines(folder):
+    """All records that Spark wrote as JSON Lines anywhere under a local folder."""
+    texts = [path.read_text() for path in folder.rglob("part-*.json")]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+def write_export(folder, n_lines):
+    """Write a CSV export of made-up patients into a new subfolder, and return its path."""
+    lines = [f"1,{80 + n},70,20,{n % 7},30.5,0.4,40,{int(n % 5 < n / 25)}" for n in range(n_lines)]
+    (folder / "exports").mkdir()
+    (folder / "exports" / "a.csv").write_text("\n".join([",".join(EXPORT_COLUMNS), *lines]))
+    return str(folder / "exports")
