@@ -27,7 +27,7 @@ def instant(moment: datetime) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
 
 
 def epoch_micros(time: Column) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import evaluated_once, quoted
 from riskloom.functions.numbers import parse_decimal, parse_integer, parse_whole, strip
-from riskloom.session import spread, stage
+from riskloom.session import stage
 
 NULL_CELLS = ("", "NA")
 # From the narrowest to the widest.
 CELL_TYPES = ("bigint", "double", "string")
+_PLAIN_CELL = {"bigint": "[0-9]{0,18}+", "double": r"[0-9]{0,18}+(?:\.[0-9]++)?+", "string": "[0-9]*+"}
 _CELL_AND_COMMA = r'((?:[^,"]++|"[^"]*+"|")*+),'
 _QUOTED = r'(?s)\A"(.*)"\z'
 
@@ -49,24 +50,37 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     if unsupported:
         raise ValueError(f"cells can't be read as {', '.join(unsupported)}")
     names, types = F.lit(list(columns)), F.lit(list(columns.values()))
-    cells, bad = F.col("_cells"), F.col("_bad")
+    text, cells, bad = F.col("line_text"), F.col("_cells"), F.col("_bad")
+
+    # Most lines hold nothing but bare numbers. One pattern vouches for them, sparing every check.
+    is_plain = text.rlike(rf"\A(?!\s*\z){','.join(map(_PLAIN_CELL.get, columns.values()))}\r?\z")
+    plain_cells = F.when(is_plain, F.split(F.btrim(text, F.lit("\r")), ","))
+    plain_values, checked_values = (
+        ", ".join(
+            f"{template.format(position, sql_type)} AS {quoted(name)}"
+            for position, (name, sql_type) in enumerate(columns.items())
+        )
+        for template in ("CAST(nullif(_plain[{}], '') AS {})", "_parsed[{}].{}")
+    )
+    values = f"""CASE WHEN _plain IS NOT NULL THEN struct({plain_values})
+                      WHEN status = 'accepted' THEN struct({checked_values}) END"""
 
     is_too_long = F.size(cells) > len(columns)
     status = (
-        F.when(_is_blank(), "blank").when(is_too_long | (bad >= 0), "rejected").otherwise("accepted")
+        F.when(cells.isNull(), "accepted")
+        .when(_is_blank(text), "blank")
+        .when(is_too_long | (bad >= 0), "rejected")
+        .otherwise("accepted")
     )
     reason = (
         F.when(is_too_long, "too_many_cells")
         .when(parse_decimal(F.get(cells, bad)).isNull(), "not_numeric")
         .otherwise("not_whole")
     )
-    values = ", ".join(
-        f"_parsed[{position}].{sql_type} AS {quoted(name)}"
-        for position, (name, sql_type) in enumerate(columns.items())
-    )
     is_rejected = F.col("status") == "rejected"
     return (
-        lines.withColumn("_cells", split_cells(F.col("line_text")))
+        lines.withColumn("_plain", plain_cells)
+        .withColumn("_cells", F.when(F.col("_plain").isNull(), split_cells(text)))
         .withColumn("_parsed", F.zip_with(cells, types, _parse_cell))
         .withColumn("_bad", F.array_position(F.transform("_parsed", _has_failed), True) - 1)
         .withColumn("status", evaluated_once(status))
@@ -74,11 +88,11 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             {
                 "reason": F.when(is_rejected, reason),
                 "column_name": F.when(is_rejected & ~is_too_long, F.get(names, bad)),
-                "values": F.expr(f"if(status = 'accepted', struct({values}), NULL)"),
+                "values": F.expr(values),
                 "spells_header": cells == names,
             }
         )
-        .drop("_cells", "_parsed", "_bad")
+        .drop("_plain", "_cells", "_parsed", "_bad")
     )
 
 
@@ -100,19 +114,25 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Lines with more cells than their header don't count. ``35.0`` makes a column a double.
     """
-    cells = split_cells(F.col("line_text"))
-    headers = stage(lines.where("line_no = 1").select("file_name", cells.alias("names")))
-    # Lines collapse to a few patterns of cell types per file before anything is joined.
+    text, shape = F.col("line_text"), F.col("shape")
+    headers = stage(lines.where("line_no = 1").select("file_name", split_cells(text).alias("names")))
+    # Digits only matter in exponents and very long numbers. Without them, a file's lines collapse
+    # to a few shapes before any cell is examined or anything is shuffled.
+    blurred = F.when(text.rlike("[eE]|[0-9]{19}"), text).otherwise(
+        F.regexp_replace(text, "[0-9]+", "0")
+    )
+    cell_types = F.transform(split_cells(shape), _narrowest_type)
     patterns = (
-        spread(lines.where((F.col("line_no") > 1) & ~_is_blank()))
-        .groupBy("file_name", F.transform(cells, _narrowest_type).alias("pattern"))
+        lines.where("line_no > 1")
+        .groupBy("file_name", blurred.alias("shape"))
         .count()
+        .withColumn("pattern", F.when(~_is_blank(shape), cell_types))
     )
     return (
         headers.join(patterns, "file_name", "left")
         .selectExpr(
             "file_name",
-            "if(size(pattern) <= size(names), count, 0) AS n",
+            "if(array_size(pattern) <= size(names), count, 0) AS n",
             "pattern",
             "posexplode(names) AS (position, column_name)",
         )
@@ -127,8 +147,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_blank() -> Column:
-    return strip(F.col("line_text")) == ""
+def _is_blank(text: Column) -> Column:
+    return strip(text) == ""
 
 
 def _parse_cell(cell: Column, sql_type: Column) -> Column:

@@ -132,19 +132,17 @@ def outliers(
 ) -> DataFrame:
     """The values beyond the fences of their column, once per ``ids``.
 
-    ``summary`` is that of the ungrouped columns: one row each, so it can be broadcast.
+    ``summary`` is that of the ungrouped columns. With one row each, it can be built into the plan.
     """
-    quartiles = F.broadcast(summary.select("column_name", "q1", "q3"))
+    rows = {row.column_name: row for row in summary.select("column_name", "q1", "q3").collect()}
+    quartiles = {
+        q: F.get(F.lit([rows[name][q] if name in rows else None for name in columns]), "_position")
+        for q in ("q1", "q3")
+    }
+    beyond = _cells(df, columns, ids).withColumns(quartiles).withColumn("fence_side", fence_side())
     return (
-        melt(df, columns, ids)
-        .join(quartiles, "column_name")
-        .select(
-            *map(quoted, ids),
-            "column_name",
-            F.col("value").alias("outlier_value"),
-            fence_side().alias("fence_side"),
-        )
-        .where("fence_side IS NOT NULL")
+        _name_columns(beyond.where("fence_side IS NOT NULL"), columns)
+        .selectExpr(*map(quoted, ids), "column_name", "value AS outlier_value", "fence_side")
         .distinct()
     )
 

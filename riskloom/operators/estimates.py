@@ -7,40 +7,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import quoted
 from riskloom.operators.distribution import QUARTILES, fence_side, melt
+from riskloom.operators.skew import stable_salt
 from riskloom.session import stage
 
-RANK_ERROR = 0.001
+# A KLL sketch of this size misses a rank by under 0.04% in 99 cases of 100, and all but never
+# by 0.1%. It is exact up to this many values and stays near 200 KB.
+SKETCH_SIZE = 8192
+_SKETCHES_PER_MERGE = 1000
 
 
 def estimated_summary(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = RANK_ERROR
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """Exact moments and extremes, and quartiles whose rank is off by at most ``rank_error``.
+    """Exact moments and extremes, and estimated quartiles. Null groups are left out.
 
-    One pass; each task sends one small sketch per group and column. Null groups are left out.
+    In one pass, each task makes a sketch per group and column. They are merged in two levels, so
+    that no task receives those of all the others.
     """
-    cells = melt(df.dropna(subset=list(by)) if by else df, columns, by)
-    # Half the allowed error leaves room for what merging the tasks' sketches adds.
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), round(2 / rank_error))
-    return cells.groupBy("column_name", *by).agg(
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        *(sketch[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.max("value").alias("max_value"),
+    group = ["column_name", *by]
+    parts = (
+        melt(df.dropna(subset=list(by)) if by else df, columns, by)
+        .withColumn("_part", F.floor(stable_salt() / _SKETCHES_PER_MERGE))
+        .groupBy(*group, "_part")
+        .agg(
+            F.expr("struct(count(value) n, avg(value) mean, var_pop(value) variance) AS moments"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+            F.kll_sketch_agg_double("value", sketch_size).alias("sketch"),
+        )
+    )
+    merged = parts.groupBy(*group).agg(
+        F.sum("moments.n").alias("n_values"),
+        F.expr("try_divide(sum(moments.n * moments.mean), sum(moments.n)) AS mean_value"),
+        F.expr("collect_list(if(moments.n > 0, moments, NULL)) AS parts"),
+        F.min("least").alias("min_value"),
+        F.max("greatest").alias("max_value"),
+        F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
+    )
+    squares = "aggregate(parts, 0D, (s, p) -> s + p.n * (p.variance + pow(p.mean - mean_value, 2)))"
+    return merged.selectExpr(
+        *map(quoted, group),
+        "n_values",
+        "mean_value",
+        f"if(n_values > 1, sqrt({squares} / (n_values - 1)), NULL) AS std_value",
+        "min_value",
+        *(
+            f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
+            for name, share in QUARTILES.items()
+        ),
+        "max_value",
     )
 
 
 def estimated_box_stats(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = RANK_ERROR
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
     """Estimated quartiles, and the exact number of outliers that these quartiles imply."""
     group = ["column_name", *by]
     described = [*group, "n_values", *QUARTILES]
     # Written down, the estimates can't vary between uses and Spark sees how small they are.
-    boxes = stage(estimated_summary(df, columns, by, rank_error).select(*described))
+    boxes = stage(estimated_summary(df, columns, by, sketch_size).select(*described))
     return (
         melt(df, columns, by)
         .where("value IS NOT NULL")

@@ -29,9 +29,10 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     It is the exact sum of a 60-bit digest of each row, so a repeated row counts each time.
     """
     text = F.array_join(F.array(*map(_canonical_text, df.schema)), "|", "")
-    number = F.conv(F.substring(F.md5(text), 1, _HEX_DIGITS), 16, 10).cast("decimal(38,0)")
-    total = F.coalesce(F.sum(number), F.lit(0))
-    return df.agg(F.count("*").alias("n_rows"), total.alias("fingerprint"))
+    number = F.conv(F.substring(F.md5(text), 1, _HEX_DIGITS), 16, 10).cast("bigint")
+    return df.select(evaluated_once(number).alias("number")).selectExpr(
+        "count(*) AS n_rows", "coalesce(sum(CAST(number AS DECIMAL(38, 0))), 0) AS fingerprint"
+    )
 
 
 def file_chunks(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -92,7 +93,16 @@ def _canonical_text(field: StructField) -> Column:
     elif isinstance(field.dataType, TimestampType):
         value = F.unix_micros(value)
     elif isinstance(field.dataType, (DoubleType, FloatType)):
-        # The formatter is slow, so it only gets what a decimal can't hold.
-        as_decimal = value.try_cast("decimal(38,9)").try_cast("string")
-        return F.when(value.isNotNull(), F.coalesce(as_decimal, F.format_string("%.9f", value)))
+        return _nine_decimals(quoted(field.name))
     return value.cast("string")
+
+
+def _nine_decimals(x: str) -> Column:
+    """The formatter is slow, so it only gets values that are no exact count of billionths."""
+    billionths = f"rint(abs({x}) * 1e9)"
+    digits = f"lpad(bigint({billionths}) % 1000000000, 9, '0')"
+    return F.expr(
+        f"""CASE WHEN abs({x}) < 1e6 AND {billionths} / 1e9 = abs({x})
+                 THEN concat(if({x} < 0, '-', ''), bigint(abs({x})), '.', {digits})
+                 WHEN {x} IS NOT NULL THEN format_string('%.9f', double({x})) END"""
+    )

@@ -52,9 +52,9 @@ def _accumulate(
         so_far = Window.partitionBy(*keys).orderBy(order)
         return df.withColumns({name: aggregate(name).over(so_far) for name in columns})
 
-    slice_number = hot.slice_of(order)
+    sliced = hot.with_slice(df, order, "_slice")
     slice_id = F.struct(*keys, "_slice")
-    on_cut = F.col("_slice") % 2 == 1
+    on_cut = F.col("_slice") % 2 != 0
 
     # Rows on a cut all have the same result. It is carried to them whole, so they can be salted.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -64,8 +64,7 @@ def _accumulate(
     ]
     # One row per slice, and the number of slices is bounded whatever the size of the table.
     carried = (
-        df.where(hot.contains_row())
-        .withColumn("_slice", slice_number)
+        sliced.where(hot.contains_row())
         .groupBy(*keys, "_slice")
         .agg(*(aggregate(name).alias(name) for name in columns))
         .select(slice_id.alias("_into"), F.struct(*carried_values).alias("_carried"))
@@ -79,8 +78,7 @@ def _accumulate(
         for name in columns
     }
     return (
-        df.withColumn("_slice", slice_number)
-        .withColumn("_salt", F.when(on_cut, stable_salt()))
+        sliced.withColumn("_salt", F.when(on_cut, stable_salt()))
         .withColumns({name: aggregate(name).over(in_slice) for name in columns})
         .join(F.broadcast(carried), slice_id == F.col("_into"), "left")
         .withColumns(results)

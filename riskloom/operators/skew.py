@@ -6,14 +6,14 @@ poor sample can cost time but never changes a result.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from riskloom.functions.columns import quoted
 from riskloom.functions.times import FULL_PRECISION
 
 MIN_HOT_ROWS_SETTING = "spark.riskloom.minHotKeyRows"
@@ -29,44 +29,53 @@ _MAX_TASKS = 8192
 class HotKeys:
     """The keys of a table that hold more than one task's fair share of its rows.
 
-    ``slices`` maps the hash of each such key to the number of slices it needs. ``cuts`` is a
-    constant sorted array of ``(key hash, order value)``, the borders between those slices.
+    ``cuts`` maps the hash of each such key, largest key first, to the rising order values that
+    divide it into equal slices. They are kept as JSON, which suits any ``order_type``.
     """
 
     keys: Sequence[str]
-    slices: Mapping[int, int] = field(default_factory=dict)
-    cuts: Column | None = None
+    cuts: Mapping[int, Sequence[str]] = field(default_factory=dict)
+    order_type: str = "int"
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return bool(self.cuts)
 
     def contains_row(self) -> Column:
-        return _key_hash(self.keys).isin(list(self.slices))
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.cuts))})")
 
     def n_slices(self) -> Column:
         """The number of slices of the row's key; 1 unless it is hot."""
-        by_hash = F.map_from_arrays(
-            F.lit(list(self.slices)).cast("array<bigint>"), F.lit(list(self.slices.values()))
-        )
-        return F.when(self.contains_row(), by_hash[_key_hash(self.keys)]).otherwise(1)
+        return _constants([1, *(len(cuts) + 1 for cuts in self.cuts.values())], "int")[self._rank()]
 
-    def slice_of(self, order: str) -> Column:
-        """A number that rises with ``order`` within a hot key; null for other keys.
+    def with_slice(self, df: DataFrame, order: str, name: str) -> DataFrame:
+        """Add a slice number that rises with ``order`` within a hot key; null for other keys.
 
-        Rows between two cuts share an even number. Rows exactly on a cut get an odd one of their
-        own, so an order value that is hot in itself is always alone in its slice.
+        Rows between two cuts share an even number. Rows exactly on a cut, or without an order
+        value, get an odd one, so a value that is hot in itself is always alone in its slice.
         """
-        row = F.struct(_key_hash(self.keys).alias("key"), F.col(order).alias("at"))
-        n_steps = sum(self.slices.values()).bit_length()
-        binary_search = F.aggregate(
-            F.lit([1 << power for power in reversed(range(n_steps))]),
-            F.lit(0),
-            lambda passed, step: F.when(
-                F.get(self.cuts, passed + step - 1) < row, passed + step
-            ).otherwise(passed),
-            lambda passed: 2 * passed + F.get(self.cuts, passed).eqNullSafe(row).cast("int"),
+        per_key = [[c for c in dict.fromkeys(cuts) if c != "null"] for cuts in self.cuts.values()]
+        all_cuts = _constants(chain(*per_key), self.order_type)
+        ends = _constants(accumulate(map(len, per_key), initial=0), "int")
+        rank, passed, end, value = F.col("_rank"), F.col(name), F.col("_end"), F.col(order)
+
+        def cut(position: Column) -> Column:
+            return F.when(position < end, all_cuts[position])
+
+        found = df.withColumn("_rank", self._rank()).withColumns(
+            {name: F.get(ends, rank - 1), "_end": ends[rank]}
         )
-        return F.when(self.contains_row(), binary_search)
+        # A binary search, unrolled into projections so that it stays in generated code.
+        for power in reversed(range(max(map(len, per_key)).bit_length())):
+            step = 1 << power
+            further = F.when(cut(passed + (step - 1)) < value, passed + step)
+            found = found.withColumn(name, further.otherwise(passed))
+        number = F.when(value.isNull(), -1).when(cut(passed) == value, 1).otherwise(0) + 2 * passed
+        return found.withColumn(name, number).drop("_rank", "_end")
+
+    def _rank(self) -> Column:
+        """The place of the row's key among the hot ones, from 1; 0 for any other key."""
+        place = F.array_position(_constants(self.cuts, "bigint"), F.expr(_key_hash(self.keys)))
+        return F.when(self.contains_row(), place).otherwise(0).cast("int")
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], order: str | None = None) -> HotKeys:
@@ -83,8 +92,9 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order: str | None = None)
     fair_share = max(n_rows / min(task_count(spark), _MAX_TASKS), least)
     samples_per_share = _SLICES_PER_TASK * _SAMPLES_PER_SLICE
     fraction = min(1.0, samples_per_share / fair_share)
-    at = F.col(order) if order else F.lit(0)
-    sample = df.select(_key_hash(keys).alias("key"), at.alias("at")).sample(fraction, seed=0)
+    sample = df.selectExpr(
+        f"{_key_hash(keys)} AS key", f"{quoted(order) if order else 0} AS at"
+    ).sample(fraction, seed=0)
 
     per_key = Window.partitionBy("key").orderBy("at")
     whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -93,15 +103,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order: str | None = None)
             {"rank": F.row_number().over(per_key), "size": F.count("*").over(whole_key)}
         )
         .where(f"size >= {fair_share * fraction} AND rank % {_SAMPLES_PER_SLICE} = 0")
-        .select("key", F.to_json(F.struct("key", "at"), FULL_PRECISION).alias("cut"))
-        .collect()
-    )
-    cuts_json = "[" + ",".join(sorted({border.cut for border in borders})) + "]"
-    return HotKeys(
-        keys,
-        {key: n + 1 for key, n in Counter(border.key for border in borders).most_common()},
-        F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(sample.schema), FULL_PRECISION)),
+        .select(-F.col("size"), "key", "rank", F.to_json(F.array("at"), FULL_PRECISION))
     )
+    cuts: dict[int, list[str]] = {}
+    for _, key, _, listed in sorted(borders.collect()):
+        cuts.setdefault(key, []).append(listed[1:-1])
+    return HotKeys(keys, cuts, dict(sample.dtypes)["at"])
 
 
 def lookup_join(
@@ -135,5 +142,11 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys)) or 0})"
+
+
+def _constants(json_values: Iterable[object], sql_type: str) -> Column:
+    """A constant array, handed to Spark as one text however many items it has."""
+    text = f"[{','.join(map(str, json_values))}]"
+    return F.from_json(F.lit(text), f"array<{sql_type}>", FULL_PRECISION)

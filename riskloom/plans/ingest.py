@@ -14,8 +14,7 @@ from riskloom.operators.csv_lines import mark_headers, parse_lines, rejected_lin
 from riskloom.operators.positions import assign_row_ids, event_time
 from riskloom.operators.preparation import split_target
 from riskloom.session import cached
-from riskloom.sources import files
-from riskloom.sources.csv_files import number_lines, scan_lines
+from riskloom.sources.csv_files import number_lines, scan_folder
 from riskloom.sources.versioned import Version, VersionedFolder
 
 
@@ -46,8 +45,7 @@ def ingest_exports(
     The exports carry neither ids nor times. Accepted lines are numbered from 0 in delivery order
     and dated one ``step`` apart, the last at ``end``. A rerun replaces the three tables at once.
     """
-    files.require(spark, input_dir)
-    checked = check_exports(scan_lines(spark.read, input_dir), input_dir, layout)
+    checked = check_exports(scan_folder(spark, input_dir), input_dir, layout)
     n_lines = dict(checked.groupBy("status").count().collect())
     if "wrong_header" in n_lines:
         wrong = checked.where("status = 'wrong_header'").first()

@@ -87,7 +87,7 @@ def box_stats_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A one-pass summary of each measure, with quartiles of bounded rank error."""
     readings, measures = _measures(spark, sf_dir)
-    return overview.for_every_column(estimated_summary(spread(readings), measures), measures)
+    return overview.for_every_column(estimated_summary(readings, measures), measures)
 
 
 def approx_box_stats_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from riskloom.functions.columns import quoted
 from riskloom.functions.times import FULL_PRECISION
 from riskloom.operators.skew import task_count
-from riskloom.session import stage
+from riskloom.session import settings, stage
 from riskloom.sources import files
 
 CSV_OPTIONS = {
@@ -50,8 +50,14 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines table of all files under ``folder``, taken in the order of their paths."""
+    return number_lines(scan_folder(spark, folder), folder)
+
+
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`scan_lines` of the files that are in ``folder`` now."""
     files.require(spark, folder)
-    return number_lines(scan_lines(spark.read, folder), folder)
+    with settings(spark, files.listing_settings(spark)):
+        return scan_lines(spark.read, folder)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

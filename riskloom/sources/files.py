@@ -19,6 +19,12 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"there is nothing at {path}")
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many folders with a task per core. Spark's default of one per folder is far slower."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
     """A scanned file's path below ``folder``, or its name if ``folder`` is that very file."""
     system, location = _locate(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.session import settings
+from riskloom.sources import files
 from riskloom.sources.versioned import Draft, VersionedFolder
 
 # Rows may be late or repeated without bound, so state never expires and is kept off the heap.
@@ -72,5 +73,5 @@ class StreamOutput:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with settings(self.spark, unset):
+        with settings(self.spark, unset | files.listing_settings(self.spark)):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress")

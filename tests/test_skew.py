@@ -44,9 +44,9 @@ def test_running_aggregates_match_brute_force(spark, either_plan, operator, comb
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     df = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id * id AS at")
     hot = find_hot_keys(df, ["key"], "at")
-    largest = df.groupBy("key", hot.slice_of("at")).count().agg(F.max("count")).first()[0]
-    assert len(hot.slices) == 1
-    assert largest < 600_000 / 20
+    sizes = hot.with_slice(df, "at", "slice").groupBy("key", "slice").count()
+    assert len(hot.cuts) == 1
+    assert sizes.agg(F.max("count")).first()[0] < 600_000 / 20
 
 
 def test_evenly_spread_keys_are_left_alone(spark):
