@@ -87,8 +87,8 @@ def _register(site: Deployment, args: Namespace) -> None:
 def _score(site: Deployment, args: Namespace) -> None:
     """Refresh the snapshot, score patients and extend the history."""
     versions, count = site.registry.versions(), None if args.all else args.count
-    report = run_daily_scoring(site.snapshot(), versions, site.history, args.at, args.model, count)
-    report.batch.show()
+    outputs = site.batch_files, site.history
+    run_daily_scoring(site.snapshot(), versions, *outputs, args.at, args.model, count).batch.show()
 
 
 def _answer(site: Deployment, args: Namespace) -> None:
@@ -111,7 +111,8 @@ def _score_stream(site: Deployment, args: Namespace) -> None:
     """Score the requests that land in a folder, following the registry."""
     requests = parquet_stream(site.spark, args.requests, _REQUEST_SCHEMA)
     output = StreamOutput(site.spark, f"{site.root}/request_stream", args.every)
-    score_with_model_refresh(requests, site.registry.versions, output, args.model).awaitTermination()
+    stream = score_with_model_refresh(requests, site.registry.versions, output, args.model)
+    stream.awaitTermination()
 
 
 def _monitor(site: Deployment, args: Namespace) -> None:

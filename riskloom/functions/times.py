@@ -25,9 +25,14 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def steps_between(start: Column, end: Column, step: timedelta) -> Column:
+    """The whole steps that fit from ``start`` to ``end``."""
+    return F.call_function("div", end - start, F.lit(step))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
+    return steps_between(start, end, timedelta(microseconds=1))
 
 
 def epoch_micros(time: Column) -> Column:
@@ -83,7 +88,7 @@ class Cadence:
 
     def run_after(self, time: Column) -> Column:
         """The first run strictly after ``time``; ``n_runs`` or more if there is none."""
-        steps = F.call_function("div", time - instant(self.first), F.lit(self.every))
+        steps = steps_between(instant(self.first), time, self.every)
         return F.when(time < instant(self.first), 0).otherwise(steps + 1)
 
     def run_at_or_after(self, time: Column) -> Column:

@@ -51,7 +51,7 @@ def as_of_join(
 
 
 def _events(timeline: Timeline, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """A timeline's rows, dated when they become visible and packed so that the newest is greatest."""
+    """The rows, dated when they become visible and packed so that the newest is greatest."""
     order = [timeline.time, *timeline.tiebreak]
     dates = [timeline.time, timeline.known_at] if timeline.known_at else [timeline.time]
     require_columns(timeline.rows, [*keys, *order, *dates])

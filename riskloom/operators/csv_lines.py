@@ -18,7 +18,11 @@ from riskloom.session import stage
 NULL_CELLS = ("", "NA")
 # From the narrowest to the widest.
 CELL_TYPES = ("bigint", "double", "string")
-_PLAIN_CELL = {"bigint": "[0-9]{0,18}+", "double": r"[0-9]{0,18}+(?:\.[0-9]++)?+", "string": "[0-9]*+"}
+_PLAIN_CELL = {
+    "bigint": "[0-9]{0,18}+",
+    "double": r"[0-9]{0,18}+(?:\.[0-9]++)?+",
+    "string": "[0-9]*+",
+}
 _CELL_AND_COMMA = r'((?:[^,"]++|"[^"]*+"|")*+),'
 _QUOTED = r'(?s)\A"(.*)"\z'
 
@@ -36,7 +40,7 @@ def split_cells(text: Column) -> Column:
 
 
 def check_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Judge every line of a lines table: :func:`parse_lines`, then :func:`mark_headers`."""
+    """Check every line of a lines table: :func:`parse_lines`, then :func:`mark_headers`."""
     return mark_headers(parse_lines(lines, columns))
 
 
@@ -115,7 +119,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Lines with more cells than their header don't count. ``35.0`` makes a column a double.
     """
     text, shape = F.col("line_text"), F.col("shape")
-    headers = stage(lines.where("line_no = 1").select("file_name", split_cells(text).alias("names")))
+    names = split_cells(text).alias("names")
+    headers = stage(lines.where("line_no = 1").select("file_name", names))
     # Digits only matter in exponents and very long numbers. Without them, a file's lines collapse
     # to a few shapes before any cell is examined or anything is shuffled.
     blurred = F.when(text.rlike("[eE]|[0-9]{19}"), text).otherwise(

@@ -169,7 +169,7 @@ def bin_index(value: Column, low: Column, high: Column, bins: int) -> Column:
 
 
 def _quantile(share: float) -> Column:
-    """``rank`` counts the values up to each one, so position p is the first value ranked above p."""
+    """``rank`` counts the values up to each one, so position p holds the first above p."""
     position = f"({share}D * (n_values - 1))"
     below, above = (f"min(if(rank > {cut}{position}, value, NULL))" for cut in ("floor", "ceil"))
     return F.expr(f"{below} + ({above} - {below}) * ({position} - floor{position})")

@@ -97,7 +97,7 @@ def range_report(
 def _binned(
     df: DataFrame, by: Sequence[str], features: Sequence[str], ranges: DataFrame, bins: int
 ) -> DataFrame:
-    """Per group and feature: ``n``, ``mean``, and ``counts``, a map with at most ``bins`` entries."""
+    """Per group and feature: ``n``, ``mean``, and ``counts``, a map from bin to count."""
     group = [*by, "column_name", "deviation"]
     index = bin_index(F.col("value"), F.col("low"), F.col("high"), bins)
     return (

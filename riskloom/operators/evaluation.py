@@ -110,7 +110,9 @@ def live_accuracy(
     history: DataFrame, labels: DataFrame, keys: Sequence[str], time: str, label: str
 ) -> DataFrame:
     """Per model version, how each entity's last prediction before a label turned out."""
-    logged = history.select(*keys, "prediction_timestamp", "batch_id", "prediction", "model_version")
+    logged = history.select(
+        *keys, "prediction_timestamp", "batch_id", "prediction", "model_version"
+    )
     matched = as_of_join(
         labelled_rows(labels, label).select(*keys, time, label),
         keys,

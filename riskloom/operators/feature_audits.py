@@ -48,10 +48,14 @@ def training_set_changes(
     """
     if view.arrival is None:
         raise ValueError(f"view {view.name} doesn't record when its rows arrived")
-    then = replace(view, source=view.source.where(F.col(view.arrival) < instant(built_at)))
-    timelines = {"old": then.timeline(), "new": view.timeline()}
+    had_arrived = F.coalesce(F.col(view.arrival) < instant(built_at), F.lit(False))
+    timelines = {
+        "known": replace(view, source=view.source.where(had_arrived)).timeline(),
+        "late": replace(view, source=view.source.where(~had_arrived)).timeline(),
+    }
     matched = as_of_join(labels.select(*view.keys, time), view.keys, time, timelines)
-    old, new = (F.struct(*(F.col(row)[name] for name in view.features)) for row in timelines)
+    matched = matched.withColumn("best", F.greatest("known", "late"))
+    old, new = (F.struct(*(F.col(row)[x] for x in view.features)) for row in ("known", "best"))
     existed = F.col(time) < instant(built_at)
     day_status = (
         F.when(F.col("n_old") == 0, "new")

@@ -23,7 +23,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def latest_spans(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], first_run: Column, n_runs: int
 ) -> DataFrame:
-    """Keep the rows that are their key's newest at some run, from ``from_run`` to before ``to_run``.
+    """Keep the rows that are their key's newest at the runs ``from_run <= run < to_run``.
 
     ``first_run`` is the first run that sees a row. The window meets at most ``n_runs`` rows per
     key, since all others were aggregated away before it.

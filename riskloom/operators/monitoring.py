@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import json_values
@@ -13,7 +13,6 @@ from riskloom.functions.times import iso_text, parse_iso, week_start
 from riskloom.operators.distribution import Distribution, melt
 from riskloom.operators.history import class_1_share
 from riskloom.operators.json_documents import nan_as_null, with_json
-from riskloom.session import stage
 
 RECORD_SCHEMA = """
     batch_id string, timestamp string, model_version bigint, n_predictions bigint,
@@ -119,30 +118,45 @@ def logged_runs(lines: DataFrame) -> DataFrame:
 def pooled_feature_trends(runs: DataFrame) -> DataFrame:
     """Pool the runs' feature statistics into those of each week's rows, without the rows.
 
-    The variance is that within the runs plus that between them. The second part is taken around
-    the pooled mean in a second pass, since a difference of large sums of squares loses digits.
+    The variance is that within the runs plus that between them, taken around the pooled mean
+    because a difference of large sums of squares loses digits. Runs of equal size weigh the same
+    and are merged first, which leaves the window one row per distinct size.
     """
     group = ["week_start", "feature_name"]
-    stats = {"m": "mean", "s": "std", "low": "min", "high": "max"}
-    entries = stage(
-        runs.selectExpr("*", "explode(feature_stats) AS (feature_name, stats)").select(
-            week_start(F.col("run_time")).alias("week_start"),
-            "feature_name",
-            F.col("n_predictions").alias("n"),
-            *(json_values.as_number(F.col("stats"), f"$.{key}").alias(x) for x, key in stats.items()),
+    stats = [
+        json_values.as_number(F.col("stats"), f"$.{name}").alias(name)
+        for name in ("mean", "std", "min", "max")
+    ]
+    entries = runs.select(
+        week_start(F.col("run_time")).alias("week_start"),
+        F.col("n_predictions").alias("n"),
+        F.expr("explode(feature_stats) AS (feature_name, stats)"),
+    ).withColumn("stats", evaluated_once(F.struct(*stats)))
+    by_size = (
+        entries.where("stats.mean IS NOT NULL")
+        .groupBy(*group, "n")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.sum("n").alias("weight"),
+            F.avg("stats.mean").alias("mean"),
+            F.var_pop("stats.mean").alias("variance"),
+            F.expr("sum((n - 1) * pow(coalesce(stats.std, 0), 2)) AS squares"),
+            F.min("stats.min").alias("min"),
+            F.max("stats.max").alias("max"),
         )
-    ).where("m IS NOT NULL")
-    means = entries.groupBy(*group).agg(F.expr("sum(n * m) / sum(n) AS mean_value"))
-    squares = "sum((n - 1) * pow(coalesce(s, 0), 2) + n * pow(m - mean_value, 2))"
+    )
+    pool = Window.partitionBy(*group)
+    pooled_mean = F.sum(F.expr("weight * mean")).over(pool) / F.sum("weight").over(pool)
+    squares = "sum(squares + weight * (variance + pow(mean - mean_value, 2)))"
     return (
-        entries.join(means, group)
+        by_size.withColumn("mean_value", pooled_mean)
         .groupBy(*group)
         .agg(
-            F.count("*").alias("n_runs"),
-            F.sum("n").alias("n_predictions"),
-            F.first("mean_value").alias("mean_value"),
-            F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS std_value"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
+            F.sum("n_runs").alias("n_runs"),
+            F.sum("weight").alias("n_predictions"),
+            F.max("mean_value").alias("mean_value"),
+            F.expr(f"sqrt(try_divide({squares}, sum(weight) - 1)) AS std_value"),
+            F.min("min").alias("min_value"),
+            F.max("max").alias("max_value"),
         )
     )

@@ -34,7 +34,7 @@ def running_max(
     columns: Sequence[str],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Replace each column by its maximum over the key's rows up to this ``order``, ties included."""
+    """Like :func:`running_sum`, with the maximum in place of the sum."""
     return _accumulate(df, keys, order, columns, hot, F.max, F.greatest)
 
 
@@ -52,7 +52,7 @@ def _accumulate(
         so_far = Window.partitionBy(*keys).orderBy(order)
         return df.withColumns({name: aggregate(name).over(so_far) for name in columns})
 
-    sliced = hot.with_slice(df, order, "_slice")
+    sliced = df.withColumn("_slice", hot.slice_number(order))
     slice_id = F.struct(*keys, "_slice")
     on_cut = F.col("_slice") % 2 != 0
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,37 +44,38 @@ class HotKeys:
 
     def n_slices(self) -> Column:
         """The number of slices of the row's key; 1 unless it is hot."""
-        return _constants([1, *(len(cuts) + 1 for cuts in self.cuts.values())], "int")[self._rank()]
+        counts = self._for_key((len(cuts) + 1 for cuts in self.cuts.values()), "int")
+        return F.when(self.contains_row(), counts).otherwise(1)
 
-    def with_slice(self, df: DataFrame, order: str, name: str) -> DataFrame:
-        """Add a slice number that rises with ``order`` within a hot key; null for other keys.
+    def slice_number(self, order: str) -> Column:
+        """A number that rises with ``order`` within a hot key; null for other keys.
 
         Rows between two cuts share an even number. Rows exactly on a cut, or without an order
         value, get an odd one, so a value that is hot in itself is always alone in its slice.
         """
-        per_key = [[c for c in dict.fromkeys(cuts) if c != "null"] for cuts in self.cuts.values()]
-        all_cuts = _constants(chain(*per_key), self.order_type)
-        ends = _constants(accumulate(map(len, per_key), initial=0), "int")
-        rank, passed, end, value = F.col("_rank"), F.col(name), F.col("_end"), F.col(order)
+        # Null comes first in every list, so cut number n is at index n.
+        per_key = [dict.fromkeys(["null", *cuts]) for cuts in self.cuts.values()]
+        own_cuts = self._for_key(map(_json_list, per_key), f"array<{self.order_type}>")
+        bits = [1 << power for power in reversed(range(max(map(len, per_key)).bit_length()))]
+        value = F.col(quoted(order))
 
-        def cut(position: Column) -> Column:
-            return F.when(position < end, all_cuts[position])
+        # One expression: a chain of projections, one per step, takes exponential time to plan.
+        def binary_search(cuts: Column) -> Column:
+            def try_bit(reached: Column, bit: Column) -> Column:
+                further = reached.bitwiseOR(bit)
+                return F.call_function("if", F.get(cuts, further) <= value, further, reached)
 
-        found = df.withColumn("_rank", self._rank()).withColumns(
-            {name: F.get(ends, rank - 1), "_end": ends[rank]}
-        )
-        # A binary search, unrolled into projections so that it stays in generated code.
-        for power in reversed(range(max(map(len, per_key)).bit_length())):
-            step = 1 << power
-            further = F.when(cut(passed + (step - 1)) < value, passed + step)
-            found = found.withColumn(name, further.otherwise(passed))
-        number = F.when(value.isNull(), -1).when(cut(passed) == value, 1).otherwise(0) + 2 * passed
-        return found.withColumn(name, number).drop("_rank", "_end")
-
-    def _rank(self) -> Column:
-        """The place of the row's key among the hot ones, from 1; 0 for any other key."""
+            def number(reached: Column) -> Column:
+                return 2 * reached - cuts[reached].eqNullSafe(value).cast("int")
+
+            return F.aggregate(_constants(bits, "int"), F.lit(0), try_bit, number)
+
+        return F.when(self.contains_row(), F.transform(F.array(own_cuts), binary_search)[0])
+
+    def _for_key(self, json_values: Iterable[object], sql_type: str) -> Column:
+        """Of one value per hot key, that of the row's key."""
         place = F.array_position(_constants(self.cuts, "bigint"), F.expr(_key_hash(self.keys)))
-        return F.when(self.contains_row(), place).otherwise(0).cast("int")
+        return F.get(_constants(json_values, sql_type), place - 1)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], order: str | None = None) -> HotKeys:
@@ -148,5 +148,8 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 def _constants(json_values: Iterable[object], sql_type: str) -> Column:
     """A constant array, handed to Spark as one text however many items it has."""
-    text = f"[{','.join(map(str, json_values))}]"
-    return F.from_json(F.lit(text), f"array<{sql_type}>", FULL_PRECISION)
+    return F.from_json(F.lit(_json_list(json_values)), f"array<{sql_type}>", FULL_PRECISION)
+
+
+def _json_list(json_values: Iterable[object]) -> str:
+    return f"[{','.join(map(str, json_values))}]"

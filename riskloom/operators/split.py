@@ -38,7 +38,7 @@ class Split:
 
 
 def class_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
-    """Share out ``ceil(share * n)`` rows by largest remainder; ties go to the smaller class value."""
+    """Share out ``ceil(share * n)`` rows by largest remainder; ties go to the lower label."""
     total = sum(sizes.values())
     wanted = math.ceil(Fraction(str(share)) * total)
     quotas = {label: wanted * size // total for label, size in sizes.items()}

@@ -23,7 +23,7 @@ class ContentStore:
     def add(self, lines: DataFrame) -> DataFrame:
         """Record the files of a lines table and return their manifest.
 
-        ``first_file`` is the earliest delivered file with the same content, perhaps the file itself.
+        ``first_file`` is the earliest file with the same content, which may be the file itself.
         """
         chunks = checkpoint(file_chunks(lines))
         digests = checkpoint(file_digests(chunks))

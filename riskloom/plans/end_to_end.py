@@ -51,6 +51,10 @@ class Deployment:
     def registry(self) -> ModelRegistry:
         return ModelRegistry(self.spark, f"{self.root}/registry")
 
+    @property
+    def batch_files(self) -> BatchFolder:
+        return BatchFolder(self.spark, f"{self.root}/predictions")
+
     @property
     def history(self) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.root}/history")
@@ -89,6 +93,5 @@ def bootstrap(
         build_training_set(labels, catalog, "model_inputs", datasets, FIRST_DATASET)
     run = train_model(datasets, FIRST_DATASET, deployment.runs, FIRST_RUN)
     registry.register(diabetes.MODEL_NAME, run.model, run.run_id, run_time)
-    return run_daily_scoring(
-        deployment.snapshot(), registry.versions(), deployment.history, run_time
-    )
+    outputs = deployment.batch_files, deployment.history
+    return run_daily_scoring(deployment.snapshot(), registry.versions(), *outputs, run_time)

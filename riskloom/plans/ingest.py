@@ -65,7 +65,7 @@ def ingest_exports(
 
 
 def check_exports(scanned: DataFrame, folder: str, layout: ExportLayout) -> DataFrame:
-    """Judge and number scanned lines. The files are read once; only rejected text is kept."""
+    """Check and number scanned lines. The files are read once; only rejected text is kept."""
     parsed = parse_lines(scanned, layout.columns)
     slim = parsed.withColumn("line_text", F.expr("if(status = 'rejected', line_text, NULL)"))
     return mark_headers(number_lines(slim, folder))

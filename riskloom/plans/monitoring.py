@@ -37,7 +37,8 @@ def log_monitoring(
     """
     path = f"{monitoring_dir}/monitoring_history"
     log = BatchLog(history.sparkSession, path, monitoring.RECORD_SCHEMA)
-    log.append(monitoring.monitoring_records(batch_totals(history), log.unlogged(history), features))
+    totals = batch_totals(history)
+    log.append(monitoring.monitoring_records(totals, log.unlogged(history), features))
     records = log.read()
     write_csv(records.select(*monitoring.SUMMARY_FIELDS), monitoring_dir, "monitoring_summary")
     return records
@@ -63,7 +64,7 @@ def log_drift(
 
 
 def summarise_site_logs(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write the valid records' five summary fields as CSV; returns every non-blank line's fields."""
+    """Write the valid records' summary fields as CSV; returns those of every non-blank line."""
     written = lines.where(strip(F.col("line_text")) != "")
     parsed = stage(monitoring.parse_log_lines(written).drop("feature_stats"))
     valid = parsed.where("is_valid").withColumn("timestamp", iso_text(F.col("run_time")))

@@ -23,7 +23,7 @@ def apply_retention(
 
     If that changes its content, a new version of the folder is published; otherwise nothing is
     written. Audit data is never deleted from here: its owner disposes of superseded versions.
-    Returns per batch ``n_rows``, ``last_prediction``, ``is_kept`` and the readable ``n_audit_rows``.
+    Returns per batch ``n_rows``, ``last_prediction``, ``is_kept`` and ``n_audit_rows``.
     """
     spark = history.sparkSession
     row_digest = F.xxhash64(*map(quoted, sorted(history.columns))).cast("decimal(38,0)")

@@ -36,6 +36,7 @@ class ScoringReport:
 def run_daily_scoring(
     snapshot: Snapshot,
     versions: DataFrame,
+    batch_files: BatchFolder,
     history: BatchFolder,
     run_time: datetime,
     model_name: str = diabetes.MODEL_NAME,
@@ -43,8 +44,8 @@ def run_daily_scoring(
 ) -> ScoringReport:
     """Refresh the snapshot and score its ``count`` highest complete entities, or all of them.
 
-    The batch becomes a partition of the history, in Parquet and CSV. Its id is the run time, so a
-    retry replaces it and adds no rows.
+    The batch is handed over in ``batch_files`` and joins the history, each time as Parquet and
+    CSV. Its id is the run time, so a retry replaces it and adds no rows.
     """
     model = load_model(versions, model_name)
     view = snapshot.view
@@ -58,12 +59,13 @@ def run_daily_scoring(
     class_sizes = dict(batch.groupBy("prediction").count().collect())
     if not class_sizes:
         raise ValueError(f"no entity has all of {', '.join(model.features)} at {run_time}")
-    history.write(batch, gather=False)
+    for folder in (batch_files, history):
+        folder.write(batch, gather=False)
 
     stored = history.read()
-    report = ScoringReport(_batch_of(stored, run_time), class_sizes, history_summary(stored).first())
-    _log.info("scored at %s, rows per class %s; %s", run_time, class_sizes, report.history)
-    return report
+    summary = history_summary(stored).first()
+    _log.info("scored at %s, rows per class %s; %s", run_time, class_sizes, summary)
+    return ScoringReport(_batch_of(stored, run_time), class_sizes, summary)
 
 
 def score_population(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from riskloom.operators.logistic import MAX_ITERATIONS, Fit, fit_logistic, fit_m
 from riskloom.operators.model import score_table
 from riskloom.operators.preparation import feature_columns, trainable_rows
 from riskloom.operators.split import SEED, TEST_SHARE, Split, stratified_split
-from riskloom.session import small_table
+from riskloom.session import run_together, small_table
 from riskloom.sources.runs import RunLog, TrainingRun
 from riskloom.sources.tables import SavedDatasets
 from riskloom.sources.versioned import Version, VersionedFolder
@@ -59,7 +60,8 @@ def write_split(df: DataFrame, output_dir: str, recipe: Recipe = Recipe()) -> Ve
 def fit_with_holdout(df: DataFrame, recipe: Recipe = Recipe()) -> tuple[Fit, DataFrame]:
     """Fit on the train part of the usable rows, and return both parts with their predictions."""
     features = recipe.features_of(df)
-    return _fit_and_score(recipe.split(trainable_rows(df, features, recipe.label)), features, recipe)
+    split = recipe.split(trainable_rows(df, features, recipe.label))
+    return _fit_and_score(split, features, recipe)
 
 
 def train_model(
@@ -71,26 +73,33 @@ def train_model(
     tags: Mapping[str, str] | None = None,
 ) -> TrainingRun:
     """Train on a saved dataset and record the run. A run id already recorded is only read back."""
-    features = recipe.features_of(datasets.load(name))
-    return compare_feature_lists(datasets, name, runs, {run_id: features}, recipe, tags)[0]
+    return compare_feature_lists(datasets, name, runs, {run_id: recipe.features}, recipe, tags)[0]
 
 
 def compare_feature_lists(
     datasets: SavedDatasets,
     name: str,
     runs: RunLog,
-    feature_lists: Mapping[str, Sequence[str]],
+    feature_lists: Mapping[str, Sequence[str] | None],
     recipe: Recipe = Recipe(),
     tags: Mapping[str, str] | None = None,
 ) -> list[TrainingRun]:
     """Record one run per id and feature list, all on the same rows and the same split."""
-    due = {run_id: names for run_id, names in feature_lists.items() if not runs.get(run_id)}
+    due = [run_id for run_id in feature_lists if runs.get(run_id) is None]
     if due:
-        needed = sorted({feature for names in feature_lists.values() for feature in names})
-        split = recipe.split(trainable_rows(datasets.load(name), needed, recipe.label))
-        for run_id, features in due.items():
-            fit, scored = _fit_and_score(split, features, recipe)
+        df = datasets.load(name)
+        features = {
+            run_id: replace(recipe, features=names).features_of(df)
+            for run_id, names in feature_lists.items()
+        }
+        needed = sorted({feature for names in features.values() for feature in names})
+        split = recipe.split(trainable_rows(df, needed, recipe.label))
+
+        def train(run_id: str) -> None:
+            fit, scored = _fit_and_score(split, features[run_id], recipe)
             runs.append(_describe(run_id, fit, scored, recipe, {"dataset": name, **(tags or {})}))
+
+        run_together(df.sparkSession, *(partial(train, run_id) for run_id in due))
     return [runs.get(run_id) for run_id in feature_lists]
 
 

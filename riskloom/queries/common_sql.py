@@ -95,4 +95,5 @@ def score(model: str, row: str) -> str:
 SERVED_LABEL = "CASE WHEN s >= 0.5 THEN 'diabetes' WHEN s < 0.5 THEN 'no_diabetes' END"
 CONFIDENCE = "round(greatest(s, 1 - s), 4)"
 ANSWER = f"round(s, 4) AS score, {SERVED_LABEL} AS prediction, {CONFIDENCE} AS confidence"
-BAND = f"CASE WHEN {CONFIDENCE} > 0.8 THEN 'high' WHEN {CONFIDENCE} > 0.6 THEN 'medium' ELSE 'low' END"
+BAND = f"""CASE WHEN {CONFIDENCE} > 0.8 THEN 'high'
+    WHEN {CONFIDENCE} > 0.6 THEN 'medium' ELSE 'low' END"""

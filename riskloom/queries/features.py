@@ -11,16 +11,27 @@ from pyspark.sql import functions as F
 from riskloom import diabetes
 from riskloom.diabetes import FEATURES, KEY, LABEL, MEASURES, TIME, load
 from riskloom.functions.times import instant, micros_between
-from riskloom.operators import feature_audits
+from riskloom.operators import feature_audits, latest
 from riskloom.operators.retrieval import FeatureCatalog, FeatureSelection
 from riskloom.plans.snapshots import Snapshot
 from riskloom.plans.training_set import build_training_set
-from riskloom.queries.inputs import predictors
-from riskloom.queries.run_times import DAILY_RUNS, DECEMBER, EARLIER_BUILD_TIME, RUN_TIME
+from riskloom.queries.inputs import latest_readings, predictors
+from riskloom.queries.run_times import (
+    DAILY_RUNS,
+    DECEMBER,
+    EARLIER_BUILD_TIME,
+    FIRST_LOADED_DAY,
+    RUN_TIME,
+)
 from riskloom.session import new_workspace, run_together
 from riskloom.sources.tables import SavedDatasets
 
 
+def feature_view_select(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feature history as a view presents it: key, time and the model features, NaN as null."""
+    return predictors(spark, sf_dir).only(FEATURES).rows()
+
+
 def point_in_time_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each label with the model features of its patient's newest reading of the last two days."""
     labels = load(spark, sf_dir, "patient_outcomes")
@@ -84,6 +95,17 @@ def derived_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fetched.select("lookup_id", "glucose", "bmi", *derived)
 
 
+def latest_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each patient's newest whole reading, computed from the history without a stored snapshot."""
+    return predictors(spark, sf_dir).newest()
+
+
+def top_complete_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 highest patient ids whose newest reading before the run time is complete."""
+    readings = latest_readings(spark, sf_dir)
+    return latest.top_complete_entities(readings, [KEY], FEATURES, diabetes.PATIENTS_PER_RUN)
+
+
 def online_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer entity rows from both views' latest values, with nulls for unknown patients."""
     entities = load(spark, sf_dir, "entity_rows").select("lookup_id", KEY)
@@ -115,10 +137,10 @@ def materialize_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def materialize_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repair the daily snapshot with the late readings it missed, and tell what changed."""
-    view = predictors(spark, sf_dir)
+    view = predictors(spark, sf_dir).dated(FIRST_LOADED_DAY)
     snapshot = Snapshot(new_workspace(spark, "snapshots"), view)
-    snapshot.catch_up(DAILY_RUNS)
-    changes = snapshot.backfill(view.lifetime_start(DAILY_RUNS.first), RUN_TIME)
+    snapshot.catch_up(replace(DAILY_RUNS, first=FIRST_LOADED_DAY + DAILY_RUNS.every))
+    changes = snapshot.backfill(FIRST_LOADED_DAY, RUN_TIME)
     old_reading_id = F.col("old.reading_id").alias("old_reading_id")
     return changes.select(KEY, "reading_id", TIME, old_reading_id, "change_kind")
 

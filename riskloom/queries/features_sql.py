@@ -37,6 +37,17 @@ def _newest_labels(condition: str) -> str:
         PARTITION BY patient_id ORDER BY event_timestamp DESC, label_id DESC) = 1)"""
 
 
+_VIEW_COLUMNS = "patient_id, event_timestamp, reading_id"
+
+FEATURE_VIEW_SELECT = f"SELECT {_VIEW_COLUMNS}, {FIVE} FROM {READINGS}"
+
+LATEST_PER_KEY = f"SELECT {_VIEW_COLUMNS}, {EIGHT} FROM {newest_readings('true')}"
+
+TOP_COMPLETE_ENTITIES = f"""
+SELECT {_VIEW_COLUMNS}, {FIVE} FROM {LATEST_READINGS} WHERE {COMPLETE}
+ORDER BY patient_id DESC LIMIT 50
+"""
+
 LABELLED_READINGS = _matched("patient_outcomes")
 
 TRAINING_SET = f"""

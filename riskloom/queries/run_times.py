@@ -6,6 +6,7 @@ from riskloom.functions.times import Cadence
 
 RUN_TIME = datetime(2025, 2, 1)
 DAILY_RUNS = Cadence(first=datetime(2024, 11, 2), last=RUN_TIME)
+FIRST_LOADED_DAY = datetime(2024, 10, 31)
 LAST_EXPORT_TIME = datetime(2025, 1, 31)
 # A day per line would run out of calendar at under a million lines.
 EXPORT_STEP = timedelta(seconds=1)

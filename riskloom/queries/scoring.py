@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.diabetes import FEATURES, KEY, load
-from riskloom.operators import history, model
+from riskloom.operators import history, model, preparation
+from riskloom.operators.latest import complete_rows
 from riskloom.plans import scoring
 from riskloom.plans.end_to_end import Deployment, bootstrap
 from riskloom.plans.retention import apply_retention
-from riskloom.plans.snapshots import Snapshot
 from riskloom.queries.inputs import predictors, served_model
 from riskloom.queries.run_times import (
     AUDIT_START,
@@ -28,12 +28,12 @@ _SCORES = ("prediction", "probability_class_0", "probability_class_1", "model_ve
 
 def score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily run on top of the logged history; returns its batch as the history holds it."""
-    workspace = new_workspace(spark, "scoring")
-    stored = BatchFolder(spark, f"{workspace}/history")
-    stored.write(load(spark, sf_dir, "prediction_history"))
-    snapshot = Snapshot(f"{workspace}/snapshots", predictors(spark, sf_dir).only(FEATURES))
+    site = Deployment(spark, new_workspace(spark, "deployment"), tables_dir=sf_dir)
+    site.history.write(load(spark, sf_dir, "prediction_history"))
     versions = load(spark, sf_dir, "model_versions")
-    return scoring.run_daily_scoring(snapshot, versions, stored, RUN_TIME).batch
+    return scoring.run_daily_scoring(
+        site.snapshot(), versions, site.batch_files, site.history, RUN_TIME
+    ).batch
 
 
 def csv_to_predictions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,6 +45,13 @@ def csv_to_predictions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bootstrap(deployment, exports, LAST_EXPORT_TIME, EXPORT_STEP, RUN_TIME).batch
 
 
+def align_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The served model's input matrix: the complete readings' features, in the model's order."""
+    features = served_model(spark, sf_dir).features
+    readings = complete_rows(load(spark, sf_dir, "patient_features"), features)
+    return preparation.align_features(readings, [KEY], features)
+
+
 def score_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reading's class and probabilities under the latest model."""
     scored = model.score_table(load(spark, sf_dir, "patient_features"), served_model(spark, sf_dir))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.diabetes import CLASS_NAMES, FEATURES, FORM_DEFAULTS, load
+from riskloom.functions.json_values import is_object
 from riskloom.functions.scores import answer, confidence_band
 from riskloom.functions.times import week_start
 from riskloom.operators import requests, serving, validation
 from riskloom.operators.drift import range_report
 from riskloom.plans.serving import answer_batch_requests, answer_single_requests, score_files
 from riskloom.queries.inputs import served_model
-from riskloom.session import new_workspace
+from riskloom.session import new_workspace, spread
 
 _INSTANCE_KEY = ("request_id", "instance_index")
 _ANSWER = ("score", "prediction", "confidence")
@@ -40,7 +41,7 @@ def batch_request_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_file_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the handed-in JSON files, and report those that can't be used."""
-    return score_files(load(spark, sf_dir, "instance_files"), served_model(spark, sf_dir))
+    return score_files(spread(load(spark, sf_dir, "instance_files")), served_model(spark, sf_dir))
 
 
 def form_entry_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,6 +54,12 @@ def form_entry_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def explode_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The multi-patient requests as numbered items, or as one row with the reason for refusal."""
+    items = requests.request_instances(_requests(spark, sf_dir, requests.BATCH_ENDPOINT))
+    return items.select(*_INSTANCE_KEY, "refusal", is_object(F.col("instance")).alias("is_object"))
+
+
 def validate_instances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each instance's first failure under the serving rules, and the features concerned."""
     features = served_model(spark, sf_dir).features

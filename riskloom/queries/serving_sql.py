@@ -132,6 +132,13 @@ SELECT entry_id, {FIVE}, n_defaults, {ANSWER}, {BAND} AS confidence_band
 FROM (SELECT f.*, {score("m", "f")} AS s FROM filled f, {LATEST_MODEL} m)
 """
 
+EXPLODE_BATCHES = f"""
+WITH {INSTANCES}
+SELECT request_id, instance_index, refusal,
+       coalesce(json_type(instance) = 'OBJECT', false) AS is_object
+FROM instances WHERE endpoint = '/predict/batch'
+"""
+
 VALIDATE_INSTANCES = f"""{WITH_ANSWERS}
 SELECT request_id, instance_index, error_code,
        CASE WHEN error_code = 'missing_features' THEN missing

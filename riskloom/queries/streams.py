@@ -16,6 +16,7 @@ from riskloom.sources.csv_files import write_lines
 from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import REPLAY_DELIVERIES, replay
+from riskloom.streaming.training_set import current_training_set, maintain_training_set
 
 
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def stream_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = _output(spark)
     labels = replay(load(spark, sf_dir, "patient_outcomes"))
     view = predictors_view(replay(load(spark, sf_dir, "patient_features"))).only(FEATURES)
-    features.maintain_training_set(labels, ["label_id"], TIME, view, output).awaitTermination()
+    maintain_training_set(labels, ["label_id"], TIME, view, output).awaitTermination()
     matched = [f"features.{name}" for name in ("reading_id", *FEATURES)]
-    return features.training_set(output).select("label_id", KEY, TIME, LABEL, *matched)
+    return current_training_set(output).select("label_id", KEY, TIME, LABEL, *matched)
 
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

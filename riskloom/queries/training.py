@@ -65,6 +65,16 @@ def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train.unionByName(test)
 
 
+def split_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size and class balance of both sides of the split that training uses."""
+    split = training.Recipe().split(trainable_rows(_examples(spark, sf_dir), FEATURES, LABEL))
+    return split.rows.groupBy("split_name").agg(
+        F.count("*").alias("n_samples"),
+        F.sum(LABEL).alias("n_positive"),
+        F.avg(LABEL).alias("positive_ratio"),
+    )
+
+
 def holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable row's prediction beside its label and its side of the split."""
     _, scored = training.fit_with_holdout(_examples(spark, sf_dir))

@@ -2,6 +2,7 @@
 
 from riskloom.queries.common_sql import (
     BAND,
+    COMPLETE,
     CONFIDENCE,
     EXAMPLES,
     LATEST_MODEL,
@@ -15,6 +16,16 @@ _SCORED_EXAMPLES = f"""(
     SELECT outcome, {score("m", "e")} AS s FROM {EXAMPLES} e, {LATEST_MODEL} m
     WHERE outcome IN (0, 1) AND s IS NOT NULL)"""
 
+SPLIT_SUMMARY = f"""
+WITH sizes AS (
+    SELECT count(*) AS n, sum(outcome)::BIGINT AS positives, (n + 3) // 4 AS n_test,
+           (2 * n_test * positives + n - 1) // (2 * n) AS test_positives
+    FROM {EXAMPLES} WHERE outcome IN (0, 1) AND {COMPLETE})
+SELECT *, n_positive / n_samples AS positive_ratio
+FROM (SELECT 'test' AS split_name, n_test AS n_samples, test_positives AS n_positive FROM sizes
+      UNION ALL SELECT 'train', n - n_test, positives - test_positives FROM sizes)
+"""
+
 ACCURACY_BY_VERSION = f"""
 SELECT model_version, n_features, count(s) AS n_rows,
        count(*) FILTER ((s > 0.5)::BIGINT = outcome) AS n_correct,

@@ -62,10 +62,10 @@ def stage(df: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of few files among all cores before costly per-row work.
 
-    A scan that already has a split for every core, as any large table does, isn't shuffled.
+    A scan that already keeps half the cores busy, as that of any large table does, isn't shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 @contextmanager

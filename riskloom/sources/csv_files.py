@@ -7,7 +7,7 @@ say where a bad line stood or in which order the lines came.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,7 +24,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     **FULL_PRECISION,
 }
-_LINES_PER_PART = 250_000
+_MIN_LINES_PER_PART = 10_000
+_PARTS_PER_TASK = 8
+# Spark weighs every file as 4 MB more than it is, and so packs all large exports into few tasks.
+_EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "64k"}
 _PART_FOLDER = r"\Aexport=\d+-(\d+)-([^/]+)/[^/]+\z"
 
 
@@ -74,7 +77,8 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     the earlier blocks. ``scanned`` may have gained columns, but must have lost or moved no row.
     It is written down first, as a second scan might cut other blocks.
     """
-    rows = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
+    with settings(scanned.sparkSession, _EVEN_SPLITS):
+        rows = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
     path = files.relative_path(scanned.sparkSession, F.col("path"), folder)
     part_of = F.try_url_decode(files.unescape(F.regexp_extract(path, _PART_FOLDER, 2)))
     skipped = F.coalesce(F.regexp_extract(path, _PART_FOLDER, 1).try_cast("bigint"), F.lit(0))
@@ -100,17 +104,19 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, folder: str, lines_per_part: int = _LINES_PER_PART) -> None:
+def write_lines(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Restore an archived lines table as files, from which :func:`read_lines` recovers it.
 
     Each part of a file lies in ``export=<first line id>-<lines before it>-<file name>/``. So paths
     sort in delivery order, and a long file is written by many tasks.
     """
+    n_tasks = task_count(lines.sparkSession)
+    size = lines_per_part or max(lines.count() // (n_tasks * _PARTS_PER_TASK), _MIN_LINES_PER_PART)
     first_line = F.min("line_id").over(Window.partitionBy("file_name", "skipped"))
     position = F.lpad((first_line + F.expr(f"{2**63}BD")).cast("string"), 20, "0")
     (
-        lines.withColumn("skipped", F.expr(f"(line_no - 1) div {lines_per_part} * {lines_per_part}"))
-        .repartition(task_count(lines.sparkSession), "file_name", "skipped")
+        lines.withColumn("skipped", F.expr(f"(line_no - 1) div {size} * {size}"))
+        .repartition(n_tasks, "file_name", "skipped")
         .withColumn("export", F.concat_ws("-", position, "skipped", F.url_encode("file_name")))
         .sortWithinPartitions("export", "line_no")
         .select("export", "line_text")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -27,7 +27,7 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
     """A scanned file's path below ``folder``, or its name if ``folder`` is that very file."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     root = system.makeQualified(location).toUri().getPath().rstrip("/")
     path = unescape(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", ""))
     below = F.substr(path, F.lit(len(root) + 2))
@@ -41,7 +41,7 @@ def unescape(text: Column) -> Column:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small metadata file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -51,8 +51,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small metadata file that appears whole or not at all; it replaces nothing."""
-    system, location = _locate(spark, path)
-    _, pending = _locate(spark, f"{path.rpartition('/')[0]}/.pending-{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, pending = locate(spark, f"{path.rpartition('/')[0]}/.pending-{uuid.uuid4().hex}")
     stream = system.create(pending, False)
     try:
         stream.write(text.encode())
@@ -62,6 +62,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

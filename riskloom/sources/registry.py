@@ -82,7 +82,9 @@ class ModelRegistry:
         return version
 
     def _rows(self, version: Version | None) -> DataFrame:
-        return version.table("versions") if version else small_table(self.spark, [], REGISTRY_SCHEMA)
+        if version is None:
+            return small_table(self.spark, [], REGISTRY_SCHEMA)
+        return version.table("versions")
 
 
 def _highest(versions: DataFrame, name: str, count: int) -> list[tuple[LogisticModel, datetime]]:

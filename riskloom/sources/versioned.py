@@ -6,7 +6,8 @@ written to a new subfolder and counts only once its numbered marker file exists:
     <root>/_versions/3.json         the subfolder's name, its schemas and a few facts
     <root>/v3-<random>/<table>/     ordinary Parquet
 
-Earlier versions stay readable until the folder's owner removes their subfolders.
+A run can discard only what it wrote itself. Versions from earlier runs stay readable until the
+folder's owner removes their subfolders.
 """
 
 from __future__ import annotations
@@ -67,6 +68,12 @@ class Draft(Version):
         files.create_text(self.spark, _marker(self.root, self.number), json.dumps(marker))
         return Version(self.spark, self.root, self.number, **marker)
 
+    def discard(self, name: str) -> None:
+        """Remove a table that this very draft wrote into its own, randomly named subfolder."""
+        if name in self.schemas:
+            system, location = files.locate(self.spark, f"{self.path}/{name}")
+            system.delete(location, True)
+
 
 @dataclass(frozen=True)
 class VersionedFolder:

@@ -1,21 +1,14 @@
-"""Keeping the feature history, the snapshot and a training set current as rows arrive."""
+"""Keeping the feature history and the snapshot current as rows arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.times import instant
-from riskloom.operators.as_of import as_of_join
-from riskloom.operators.views import FeatureView
 from riskloom.plans.snapshots import Snapshot
-from riskloom.session import cached
-from riskloom.sources.versioned import Draft, VersionedFolder
+from riskloom.sources.versioned import Draft
 from riskloom.streaming.runner import StreamOutput
 
 
@@ -32,73 +25,9 @@ def push_features(snapshot: Snapshot, every: str | None = None) -> StreamingQuer
         draft.write({"history": delivery, "rows": snapshot.merged(draft.previous, rows)})
 
     output = StreamOutput(view.source.sparkSession, snapshot.folder.root, every)
-    return output.publish_each(view.source, write)
+    return output.publish_each(view.source, write, replaces="rows")
 
 
 def pushed_history(snapshot: Snapshot) -> DataFrame:
     """Every row that :func:`push_features` has taken in."""
     return snapshot.folder.accumulated("history")
-
-
-def maintain_training_set(
-    labels: DataFrame, ids: Sequence[str], time: str, view: FeatureView, output: StreamOutput
-) -> StreamingQuery:
-    """Keep the table ``labels`` joined to a view while both arrive as streams, in any order.
-
-    Each distinct label has its point-in-time row in the struct ``features``. A stream-to-stream
-    join would need a bound on lateness and couldn't take back a match. Here a new label searches
-    the readings so far, and a stored label changes to a new reading if that fits better. Only the
-    rows within a lifetime of the delivery's dates take part.
-    """
-    events = labels.select(F.struct("*").alias("label")).unionByName(
-        view.rows().select(F.struct("*").alias("reading")), allowMissingColumns=True
-    )
-    label_time, reading_time = F.col("label")[time], F.col("reading")[view.time]
-
-    def matched(spine: DataFrame, readings: DataFrame, name: str) -> DataFrame:
-        return as_of_join(spine, view.keys, time, {name: replace(view, source=readings).timeline()})
-
-    def write(delivery: DataFrame, draft: Draft) -> None:
-        arrived = delivery.where("label IS NOT NULL").select("label.*").dropDuplicates(list(ids))
-        readings = delivery.where("reading IS NOT NULL").select("reading.*")
-        if draft.previous is None:
-            draft.write({"readings": readings, "labels": matched(arrived, readings, "features")})
-            return
-
-        first_label, last_label, first_reading, last_reading = delivery.agg(
-            F.min(label_time), F.max(label_time), F.min(reading_time), F.max(reading_time)
-        ).first()
-        stored = draft.previous.table("labels")
-        earlier = VersionedFolder(draft.spark, draft.root).accumulated("readings")
-        may_serve = _overlaps(F.col(view.time), first_label, last_label, before=view.ttl)
-        may_change = _overlaps(F.col(time), first_reading, last_reading, after=view.ttl)
-        unseen = arrived.join(stored, list(ids), "left_anti")
-        with cached(stored.where(may_change).unionByName(unseen, True)) as spine:
-            revised = matched(spine, readings.unionByName(earlier.where(may_serve)), "_found")
-            best = revised.withColumn("features", F.greatest("features", "_found")).drop("_found")
-            draft.write({"readings": readings, "labels": stored.where(~may_change).union(best)})
-
-    return output.publish_each(events, write)
-
-
-def training_set(output: StreamOutput) -> DataFrame:
-    """The labels that :func:`maintain_training_set` holds now."""
-    return output.versions.require().table("labels")
-
-
-def _overlaps(
-    time: Column,
-    first: datetime | None,
-    last: datetime | None,
-    before: timedelta | None = timedelta(0),
-    after: timedelta | None = timedelta(0),
-) -> Column:
-    """Whether ``time`` lies in a span widened by ``before`` and ``after``; None widens for ever."""
-    if first is None or last is None:
-        return F.lit(False)
-    inside = time.isNotNull()
-    if before is not None:
-        inside &= time >= instant(first - before)
-    if after is not None:
-        inside &= time <= instant(last + after)
-    return inside

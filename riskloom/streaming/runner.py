@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,6 +33,11 @@ class StreamOutput:
     spark: SparkSession
     root: str
     every: str | None = None
+    copies_kept: int = 10
+
+    def __post_init__(self) -> None:
+        if self.copies_kept < 1:
+            raise ValueError("the current copy of a table must be kept")
 
     @property
     def versions(self) -> VersionedFolder:
@@ -48,27 +54,40 @@ class StreamOutput:
         return self._start(writer.option("path", f"{self.root}/results"))
 
     def publish_each(
-        self, stream: DataFrame, write: Callable[[DataFrame, Draft], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, Draft], object],
+        replaces: str | None = None,
+        mode: str = "append",
     ) -> StreamingQuery:
         """Let ``write`` fill one version per delivery, whose tables then appear all at once.
 
         A version records its delivery's number, so one that is replayed after a stop is skipped.
+        ``replaces`` names a table that each version holds in full. Of the copies that this run
+        wrote, only the last few are kept, for readers that are still at work on them.
         """
+        own_versions: deque[Draft] = deque()
 
         def handle(delivery: DataFrame, number: int) -> None:
             draft = VersionedFolder(delivery.sparkSession, self.root).draft()
             if draft.previous and draft.previous.facts.get("delivery", -1) >= number:
                 # Stateful operators save their state only when their output is consumed.
                 delivery.write.format("noop").mode("append").save()
-            else:
-                write(delivery, draft)
-                draft.publish(delivery=number)
+                return
+            write(delivery, draft)
+            draft.publish(delivery=number)
+            if replaces is not None:
+                own_versions.append(draft)
+                if len(own_versions) > self.copies_kept:
+                    own_versions.popleft().discard(replaces)
 
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def keep_current(self, aggregate: DataFrame, name: str) -> StreamingQuery:
         """Publish a small streaming aggregate anew, as the table ``name``, after each delivery."""
-        return self.publish_each(aggregate, lambda rows, to: to.write({name: rows}), "complete")
+        return self.publish_each(
+            aggregate, lambda rows, draft: draft.write({name: rows}), replaces=name, mode="complete"
+        )
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -29,9 +29,10 @@ def parquet_stream(
 
 
 def replay(table: DataFrame, n_deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-    """All rows of a stored table as a stream of several deliveries, to rebuild a stream's output."""
+    """All rows of a stored table as a stream of several deliveries, to backfill a streaming job."""
     spark = table.sparkSession
     landing = new_workspace(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_deliveries)).parquet(landing)
+    rows_per_file = math.ceil(table.count() / n_deliveries)
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
     n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
     return parquet_stream(spark, landing, table.schema, math.ceil(n_files / n_deliveries))

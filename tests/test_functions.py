@@ -14,6 +14,7 @@ from tests.support import day
 
 # The clocks of the session's zone skip this time.
 IN_THE_GAP = datetime(2024, 3, 10, 2, 30, 15, 250)
+NUMBER_TEXTS = st.from_regex(r"[+-]?[019]{1,20}(\.[05]{0,3})?(e-?[0-9])?", fullmatch=True)
 
 
 def apply(spark, function, sql_type, values):
@@ -27,7 +28,8 @@ def check(spark, function, sql_type, cases):
 
 def test_only_decimal_notation_is_a_number(spark):
     good = {"1": 1.0, "-0.5": -0.5, "+.5": 0.5, "5.": 5.0, "1E+2": 100.0, "1e-999": 0.0}
-    bad = [None, "", ".", "-", "1e", "12d", "1f", "0x10", "nan", "Infinity", "1e999", "3,1", "٣", "1\n"]
+    bad = [None, "", ".", "-", "1e", "12d", "1f", "0x10", "nan", "Infinity", "1e999"]
+    bad += ["3,1", "\u0663", "1\n"]
     check(spark, numbers.parse_decimal, "string", good | dict.fromkeys(bad))
 
 
@@ -39,7 +41,7 @@ def test_whole_numbers_are_exact_to_the_last_digit(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.from_regex(r"[+-]?[019]{1,20}(\.[005]{0,3})?(e-?[0-9])?", fullmatch=True), min_size=1))
+@given(st.lists(NUMBER_TEXTS, min_size=1))
 def test_whole_numbers_agree_with_decimal_arithmetic(spark, texts):
     exact = [Decimal(text) for text in texts]
     expected = [int(x) if x == int(x) and -(2**63) <= x < 2**63 else None for x in exact]
@@ -47,7 +49,7 @@ def test_whole_numbers_agree_with_decimal_arithmetic(spark, texts):
 
 
 def test_strip_knows_unicode_spaces(spark):
-    check(spark, numbers.strip, "string", {" \t1 2\xa0\r\n": "1 2", "​1": "​1"})
+    check(spark, numbers.strip, "string", {"\u2003\t1 2\xa0\r\n": "1 2", "\u200b1": "\u200b1"})
 
 
 def test_percentages_round_exact_halves_to_even(spark):
@@ -82,9 +84,9 @@ def test_cadence_numbers_its_runs(spark):
     assert runs.n_runs == 3
     assert apply(spark, runs.run_after, "timestamp_ntz", moments) == [0, 0, 1, 1, 3, 8]
     assert apply(spark, runs.run_at_or_after, "timestamp_ntz", moments) == [0, 0, 0, 1, 2, 7]
-    for last, every in [(day(1), timedelta(1)), (day(4, hours=1), timedelta(1)), (day(4), timedelta(0))]:
+    for last, every in [(day(1), 1), (day(4, hours=1), 1), (day(4), 0)]:
         with pytest.raises(ValueError):
-            times.Cadence(day(2), last, every)
+            times.Cadence(day(2), last, timedelta(days=every))
 
 
 def test_a_score_of_one_half_is_served_positive_but_stored_as_class_0(spark):
@@ -100,9 +102,8 @@ def test_bands_go_by_the_rounded_confidence(spark):
 
 
 def test_column_helpers(spark):
-    df = small_table(
-        spark, [(1, math.nan, "a"), (2, 0.0, None), (3, None, "c")], "id int, `a.b` double, s string"
-    )
+    rows = [(1, math.nan, "a"), (2, 0.0, None), (3, None, "c")]
+    df = small_table(spark, rows, "id int, `a.b` double, s string")
     assert numeric_columns(df, exclude=["id", "absent"]) == ["a.b"]
     assert [row.id for row in df.where(all_present(["id", "a.b"])).collect()] == [2]
     with pytest.raises(ValueError, match="missing features: x, y"):

@@ -60,7 +60,8 @@ def test_every_kind_of_line_gets_its_verdict(spark):
     }
     lines = lines_of(spark, {"a.csv": [HEADER + "\r", "", " \t\r", *accepted, *rejected]})
     checked = csv_lines.check_lines(lines, LAYOUT.columns)
-    assert_rows(checked.where("status = 'accepted'").select("line_text", "values"), accepted.items())
+    loaded = checked.where("status = 'accepted'").select("line_text", "values")
+    assert_rows(loaded, accepted.items())
     reported = csv_lines.rejected_lines(checked).select("line_text", "reason", "column_name")
     assert_rows(reported, [(text, *verdict) for text, verdict in rejected.items()])
     assert checked.where("status = 'blank'").count() == 2
@@ -68,7 +69,7 @@ def test_every_kind_of_line_gets_its_verdict(spark):
 
 def test_types_are_inferred_per_file_from_all_cells(spark):
     files = {
-        "a": ["p,q,r,s", "1,1,1,NA", "+2,35.0,x", "  ", "x,x,x,x,too long", "3,99999999999999999999"],
+        "a": ["p,q,r,s", "1,1,1,NA", "+2,35.0,x", "  ", "x,x,x,x,too long", "3," + "9" * 20],
         "only header": ["p"],
     }
     expected = [
@@ -94,8 +95,8 @@ def test_lines_survive_the_trip_through_files_in_many_parts_and_blocks(spark, tm
 
 
 def test_ingest_numbers_and_dates_the_accepted_lines_across_files(spark, tmp_path):
-    files = {"b.csv": "n,x,y\r\n3,0,1\r\n3,0,1", "a.csv": "﻿n,x,y\n1,,0\n\nbad\n2,0.5\n", "c.csv": HEADER}
-    tables = ingest(spark, tmp_path, files)
+    files = {"b.csv": "n,x,y\r\n3,0,1\r\n3,0,1", "a.csv": "\ufeffn,x,y\n1,,0\n\nbad\n2,0.5\n"}
+    tables = ingest(spark, tmp_path, {**files, "c.csv": HEADER})
     assert tables.table("features").columns == ["id", "at", "n", "x"]
     assert_rows(
         tables.table("features"),

@@ -5,7 +5,6 @@ import math
 from datetime import date
 
 import numpy as np
-import pytest
 
 from riskloom.operators import drift
 from riskloom.operators.monitoring import flatten_records, logged_runs, pooled_feature_trends
@@ -96,8 +95,8 @@ def test_pooled_statistics_equal_those_of_the_underlying_rows(spark):
         spread = values.std(ddof=1) if len(values) > 1 else math.nan
         stats = {"mean": values.mean(), "std": spread, "min": values.min(), "max": values.max()}
         features = {"x": stats, "no mean": {"mean": "3"}, "no object": 4}
-        stamp = day(6 + 3 * number).isoformat()
-        return json.dumps({"timestamp": stamp, "n_predictions": len(values), "feature_stats": features})
+        record = {"timestamp": day(6 + 3 * number).isoformat(), "n_predictions": len(values)}
+        return json.dumps({**record, "feature_stats": features})
 
     texts = [line(*run) for run in enumerate(runs)]
     trends = pooled_feature_trends(logged_runs(log_lines(spark, [*texts, texts[0], "stopped"])))

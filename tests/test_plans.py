@@ -7,6 +7,7 @@ import re
 import pytest
 
 from riskloom.queries import features, ingest, profile, scoring, serving
+from riskloom.session import spread
 
 
 @pytest.fixture
@@ -21,7 +22,15 @@ def plan_of(spark, data_root):
 
 
 def n_shuffles(plan):
-    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+    """Those that a large table would have too; a small one may be dealt out to idle cores."""
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) - plan.count("RoundRobin")
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 100, numPartitions=cores)
+    assert spread(wide) is wide
+    assert 2 * spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() >= cores
 
 
 @pytest.mark.parametrize(

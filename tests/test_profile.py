@@ -190,7 +190,8 @@ def test_estimated_batch_medians(spark, tables):
     assert len(result) == groups.ngroups
     for row in result:
         values = groups.get_group((row.batch_id, row.column_name))
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.n_values == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         assert_within_rank_error(values, 0.5, row.median_value)
 
 

@@ -29,6 +29,7 @@ STATED = [
     (ingest.file_content_versions, ingest_sql.FILE_CONTENT_VERSIONS),
     (ingest.table_fingerprint, ingest_sql.TABLE_FINGERPRINT),
     (ingest.align_by_position, ingest_sql.ALIGN_BY_POSITION),
+    (features.feature_view_select, features_sql.FEATURE_VIEW_SELECT),
     (features.point_in_time_join, features_sql.TRAINING_SET),
     (features.training_set_job, features_sql.TRAINING_SET),
     (features.multi_view_join, features_sql.MULTI_VIEW_JOIN),
@@ -36,6 +37,8 @@ STATED = [
     (features.point_in_time_as_known, features_sql.POINT_IN_TIME_AS_KNOWN),
     (features.features_as_of, features_sql.FEATURES_AS_OF),
     (features.derived_features, features_sql.DERIVED_FEATURES),
+    (features.latest_per_key, features_sql.LATEST_PER_KEY),
+    (features.top_complete_entities, features_sql.TOP_COMPLETE_ENTITIES),
     (features.online_lookup, features_sql.ONLINE_LOOKUP),
     (features.materialize_range, features_sql.MATERIALIZE_RANGE),
     (features.materialize_incremental, features_sql.MATERIALIZE_INCREMENTAL),
@@ -55,6 +58,7 @@ STATED = [
     (profile.top_correlations, profile_sql.TOP_CORRELATIONS),
     (profile.class_distribution, profile_sql.CLASS_DISTRIBUTION),
     (profile.box_stats_by_class, profile_sql.BOX_STATS_BY_CLASS),
+    (training.split_summary, training_sql.SPLIT_SUMMARY),
     (training.accuracy_by_version, training_sql.ACCURACY_BY_VERSION),
     (training.confusion_matrix, training_sql.CONFUSION_MATRIX),
     (training.accuracy_by_confidence_band, training_sql.ACCURACY_BY_CONFIDENCE_BAND),
@@ -73,6 +77,7 @@ STATED = [
     (serving.batch_request_job, serving_sql.BATCH_RESPONSES),
     (serving.json_file_scoring, serving_sql.JSON_FILE_SCORING),
     (serving.form_entry_scoring, serving_sql.FORM_ENTRY_SCORING),
+    (serving.explode_batches, serving_sql.EXPLODE_BATCHES),
     (serving.validate_instances, serving_sql.VALIDATE_INSTANCES),
     (serving.validate_strict, serving_sql.VALIDATE_STRICT),
     (serving.validate_batches_strict, serving_sql.VALIDATE_BATCHES_STRICT),

@@ -134,7 +134,8 @@ def test_strict_rules_convert_text_and_refuse_negatives(spark):
 def test_strict_rules_return_any_non_negative_double_unchanged(spark, numbers):
     bodies = [json.dumps({"z": number, "a.b": repr(number)}) for number in numbers]
     validated = validation.validate_strict(instances(spark, bodies), MODEL.features)
-    assert by_request(validated, "z", "`a.b`") == [(x, x) if x >= 0 else (None, None) for x in numbers]
+    expected = [(x, x) if x >= 0 else (None, None) for x in numbers]
+    assert by_request(validated, "z", "`a.b`") == expected
 
 
 def test_json_content_types(spark):
@@ -209,7 +210,8 @@ def test_single_responses_are_written_once_per_request(spark, tmp_path):
 
 
 def test_a_bad_instance_never_fails_its_batch(spark, tmp_path):
-    bodies = [batch(GOOD, '{"z": 85}', '{"z": 0, "a.b": 1}'), batch("0"), batch(*[GOOD] * 4), batch(GOOD)]
+    mixed = batch(GOOD, '{"z": 85}', '{"z": 0, "a.b": 1}')
+    bodies = [mixed, batch("0"), batch(*[GOOD] * 4), batch(GOOD)]
     logged = sent(spark, bodies, "/predict/batch")
     responses = answer_batch_requests(logged, registry(spark), str(tmp_path), "m", 3, NAMES)
     yes, no = (0, 0.7311, "yes", 0.7311), (2, 0.2689, "no", 0.7311)
@@ -233,7 +235,8 @@ def test_summaries_of_a_batch_in_which_everything_fails(spark):
         [(0, 2, 0, 2, 0, 0, *[None] * 4), (1, 2, 1, 1, 1, 0, 1.0, 0.0, 0.7311, 0.7311)],
     )
     assert_rows(serving.client_errors(scored), [("unknown", 3, 1, 4, 3, 0.75)])
-    assert_rows(serving.daily_confidence_bands(scored), [(date(2025, 1, 1), "yes", "medium", 1, 1.0)])
+    bands = serving.daily_confidence_bands(scored)
+    assert_rows(bands, [(date(2025, 1, 1), "yes", "medium", 1, 1.0)])
 
 
 def test_a_folder_of_files_is_scored_and_unusable_ones_are_reported(spark, tmp_path):

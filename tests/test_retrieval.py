@@ -141,7 +141,7 @@ def test_freshness_counts_equal_those_of_real_snapshots(spark):
 
 def test_top_entities_skip_incomplete_ones(spark):
     rows = table(spark, "key int, x double", [(0, 0.0), (5, 1.0), (2000, 1.0), (3000, math.nan)])
-    assert [row.key for row in top_complete_entities(rows, ["key"], ["x"], 2).collect()] == [2000, 5]
+    assert top_complete_entities(rows, ["key"], ["x"], 2).collect() == [(2000, 1.0), (5, 1.0)]
     assert top_complete_entities(rows, ["key"], ["x"], 50).count() == 3
 
 

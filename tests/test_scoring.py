@@ -15,10 +15,19 @@ from riskloom.plans.retention import apply_retention, audit_batches
 from riskloom.plans.scoring import rescore_runs, run_daily_scoring, score_population
 from riskloom.plans.snapshots import Snapshot
 from riskloom.queries import scoring
+from riskloom.queries.common_sql import LATEST_MODEL, READINGS, each
 from riskloom.queries.ingest_sql import INGESTED_TABLES
 from riskloom.sources.batches import BatchFolder
 from riskloom.sources.registry import REGISTRY_SCHEMA
-from tests.support import assert_rows, best_fit, day, logistic, table, write_export
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    best_fit,
+    day,
+    logistic,
+    table,
+    write_export,
+)
 
 MODEL = LogisticModel(["x"], [1.0], 0.0, 4)
 
@@ -37,7 +46,19 @@ def view(spark):
     return FeatureView("v", source, ["key"], "at", {"x": "double"}, timedelta(days=2))
 
 
-def versions(spark, feature="x"):
+@pytest.fixture
+def run_daily(spark, view, tmp_path):
+    snapshot = Snapshot(f"{tmp_path}/snapshots", view)
+    outputs = [BatchFolder(spark, f"{tmp_path}/{name}") for name in ("batches", "history")]
+
+    def run(run_time, name="m", feature="x", count=50):
+        registered = versions(spark, feature)
+        return run_daily_scoring(snapshot, registered, *outputs, run_time, name, count)
+
+    return run
+
+
+def versions(spark, feature):
     return table(spark, REGISTRY_SCHEMA, [("id", "m", 4, day(0), [feature], [1.0], 0.0)])
 
 
@@ -49,28 +70,35 @@ def test_extreme_values_are_scored_and_missing_ones_are_not(spark):
         score_table(spark.range(1), MODEL)
 
 
-def test_the_daily_run_can_be_retried_and_reports_on_the_history(spark, view, tmp_path):
-    snapshot, history = Snapshot(f"{tmp_path}/s", view), BatchFolder(spark, f"{tmp_path}/h")
+def test_the_daily_run_can_be_retried_and_reports_on_the_history(spark, run_daily, tmp_path):
     for _ in range(2):
-        report = run_daily_scoring(snapshot, versions(spark), history, day(5), "m")
+        report = run_daily(day(5))
     assert_rows(report.batch.select("key", "prediction"), [(2, 0), (3, 1)])
     assert report.class_sizes == {0: 1, 1: 1}
 
-    report = run_daily_scoring(snapshot, versions(spark), history, day(6), "m", count=2)
+    report = run_daily(day(6), count=2)
     assert_rows(report.batch.select("key", "batch_id"), [(n, "20250106_000000") for n in (5, 3)])
     assert tuple(report.history) == (4, 2, day(5), day(6), 0.75)
-    assert_rows(history.read_csv(), history.read().collect())
+    batches, history = (BatchFolder(spark, f"{tmp_path}/{name}") for name in ("batches", "history"))
+    for copy in (history.read_csv(), batches.read(), batches.read_csv()):
+        assert_rows(copy, history.read().collect())
 
 
-def test_the_daily_run_fails_without_writing_a_batch(spark, view, tmp_path):
-    snapshot, history = Snapshot(f"{tmp_path}/s", view), BatchFolder(spark, f"{tmp_path}/h")
+def test_the_daily_run_fails_without_writing_a_batch(run_daily, tmp_path):
     with pytest.raises(LookupError):
-        run_daily_scoring(snapshot, versions(spark), history, day(0), "absent")
+        run_daily(day(0), name="absent")
     with pytest.raises(ValueError, match="no entity has"):
-        run_daily_scoring(snapshot, versions(spark), history, day(0), "m")
+        run_daily(day(0))
     with pytest.raises(ValueError, match="features: other"):
-        run_daily_scoring(snapshot, versions(spark, "other"), history, day(5), "m")
-    assert not (tmp_path / "h").exists()
+        run_daily(day(5), feature="other")
+    assert [path.name for path in tmp_path.iterdir()] == ["snapshots"]
+
+
+def test_the_input_matrix_follows_the_model_order(spark, tables, duck):
+    [(names,)] = duck.sql(f"SELECT feature_names FROM {LATEST_MODEL}").fetchall()
+    complete = each("{0} IS NOT NULL", names, " AND ")
+    expected = f"SELECT {each('{0}', names)} FROM {READINGS} WHERE {complete}"
+    assert_matches_sql(scoring.align_features(spark, tables), duck, expected)
 
 
 def test_the_population_is_scored_however_old_its_rows(spark, view, tmp_path):
@@ -115,7 +143,8 @@ def test_the_audit_folder_holds_exactly_the_recent_batches(spark, tmp_path):
     rows = [("old", day(2), 0), ("mixed", day(1), 0), ("mixed", day(3), 1), ("new", day(20), 1)]
     history, folder = logged(spark, rows), str(tmp_path)
     expected = [("old", 1, day(2), False, 0), ("mixed", 2, day(3), True, 2)]
-    assert_rows(apply_retention(history, folder, day(32)), [*expected, ("new", 1, day(20), True, 1)])
+    report = apply_retention(history, folder, day(32))
+    assert_rows(report, [*expected, ("new", 1, day(20), True, 1)])
 
     written = sorted(tmp_path.rglob("*"))
     apply_retention(history, folder, day(32))
@@ -142,7 +171,7 @@ def test_bootstrap_resumes_without_repeating_anything(spark, tmp_path, monkeypat
 
 def test_first_predictions_are_close_to_those_of_a_full_fit(spark, tables, duck):
     batch = scoring.csv_to_predictions_job(spark, tables).toPandas().sort_values("patient_id")
-    complete = duck.sql(INGESTED_TABLES).df().dropna(subset=list(FEATURES)).sort_values("patient_id")
+    complete = duck.sql(f"{INGESTED_TABLES} ORDER BY 1").df().dropna(subset=list(FEATURES))
     columns = ["patient_id", *FEATURES]
     assert (batch[columns].to_numpy(float) == complete[columns].tail(50).to_numpy(float)).all()
 

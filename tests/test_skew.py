@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.positions import align_by_row, assign_row_ids, event_time
 from riskloom.operators.running import running_max, running_sum
 from riskloom.operators.skew import find_hot_keys, lookup_join
+from riskloom.session import settings
 from tests.support import assert_rows, day, table
 
 SCHEMA = "key string, at bigint, x bigint"
@@ -44,11 +45,20 @@ def test_running_aggregates_match_brute_force(spark, either_plan, operator, comb
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     df = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id * id AS at")
     hot = find_hot_keys(df, ["key"], "at")
-    sizes = hot.with_slice(df, "at", "slice").groupBy("key", "slice").count()
+    sizes = df.groupBy("key", hot.slice_number("at")).count()
     assert len(hot.cuts) == 1
     assert sizes.agg(F.max("count")).first()[0] < 600_000 / 20
 
 
+def test_the_thousands_of_slices_of_a_large_cluster_give_the_same_result(spark):
+    df = spark.range(0, 2_000_000, numPartitions=4).selectExpr("id", "1L AS n")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        hot = find_hot_keys(df, [], "id")
+    [cuts] = hot.cuts.values()
+    assert len(cuts) == pytest.approx(16_000, rel=0.05)
+    assert running_sum(df, [], "id", ["n"], hot).where("n != id + 1").isEmpty()
+
+
 def test_evenly_spread_keys_are_left_alone(spark):
     assert not find_hot_keys(spark.range(300_000).selectExpr("id % 1000 AS key"), ["key"])
 

@@ -17,6 +17,7 @@ from riskloom.sources.versioned import Draft
 from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import parquet_stream, replay
+from riskloom.streaming.training_set import current_training_set, maintain_training_set
 from tests.support import assert_rows, day, table
 
 MODEL = LogisticModel(["x"], [1.0], 0.0, 1)
@@ -75,6 +76,19 @@ def test_a_replay_comes_in_several_deliveries_and_loses_nothing(spark, output):
     assert_rows(output.appended(), [(n,) for n in range(100)])
 
 
+def test_a_run_discards_only_its_own_superseded_copies(spark, tmp_path):
+    landing = Landing(spark, tmp_path / "in", "n int")
+    output = StreamOutput(spark, f"{tmp_path}/out", copies_kept=1)
+    total = parquet_stream(spark, landing.folder, "n int", files_per_delivery=1).groupBy().count()
+    for _ in range(2):
+        landing.deliver([1])
+        landing.deliver([2])
+        output.keep_current(total, "total").awaitTermination()
+    left = [path.parent.name.split("-")[0] for path in (tmp_path / "out").glob("v*/total")]
+    assert sorted(left) == ["v2", "v4"]
+    assert_rows(output.versions.require().table("total"), [(4,)])
+
+
 def test_requests_get_one_verdict_however_late_or_often_they_come(spark, tmp_path, output):
     landing = Landing(spark, tmp_path / "in", SCHEMAS["scoring_requests"])
     first = [request(1, day(300)), request(2, day(300), "{"), request(3, day(9), content_type=None)]
@@ -149,10 +163,10 @@ def test_late_readings_revise_stored_labels(spark, tmp_path, output, run_with_fa
 
     def start():
         view = view_of(readings.stream)
-        return features.maintain_training_set(labels.stream, ["n"], "at", view, output)
+        return maintain_training_set(labels.stream, ["n"], "at", view, output)
 
     def matches():
-        return sorted(map(tuple, features.training_set(output).select("n", "features.id").collect()))
+        return sorted(map(tuple, current_training_set(output).select("n", "features.id").collect()))
 
     labels.deliver((1, 1, day(5)), (2, 2, day(5)), (3, 1, day(30)))
     readings.deliver((1, day(4), 10, 1.0), (3, day(-50), 11, 1.0))
@@ -169,14 +183,16 @@ def test_late_readings_revise_stored_labels(spark, tmp_path, output, run_with_fa
     assert matches() == [(1, 15), (2, 13), (3, None), (4, 11)]
 
 
-def test_lookups_are_scored_from_the_snapshot_of_the_moment(spark, tmp_path, output, run_with_failures):
+def test_lookups_use_the_current_snapshot(spark, tmp_path, output, run_with_failures):
     rows = [(1, day(1), 1, 9.0), (2, day(1), 2, None), (3, day(3), 3, -9.0)]
     snapshot = Snapshot(f"{tmp_path}/snapshots", view_of(table(spark, READINGS, rows)))
     landing = Landing(spark, tmp_path / "in", "key bigint")
     for end, keys in [(day(2), [1, 2, 3, None]), (day(4), [3])]:
         snapshot.refresh(end)
         landing.deliver(*([key] for key in keys))
-        run_with_failures(lambda: predictions.score_lookups(landing.stream, snapshot, MODEL, output))
+        run_with_failures(
+            lambda: predictions.score_lookups(landing.stream, snapshot, MODEL, output)
+        )
     assert_rows(
         output.versions.accumulated("scores").select("key", "verdict", "prediction"),
         [

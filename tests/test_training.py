@@ -75,7 +75,7 @@ def test_quotas_go_by_largest_remainder():
     assert class_quotas({}, 0.25) == {}
 
 
-@pytest.mark.parametrize(("n_negative", "n_positive"), [(500, 268), (1, 1), (0, 9), (90_001, 40_000)])
+@pytest.mark.parametrize("n_negative, n_positive", [(500, 268), (1, 1), (0, 9), (90_001, 40_000)])
 def test_the_split_has_exact_sizes(spark, n_negative, n_positive):
     df = spark.range(-3, n_negative + n_positive).selectExpr(
         "id", f"if(id < 0, NULL, int(id >= {n_negative})) AS y"
@@ -91,7 +91,8 @@ def test_the_split_has_exact_sizes(spark, n_negative, n_positive):
 def test_the_split_depends_on_the_seed_and_on_nothing_else(spark):
     def members(partitions, seed):
         df = spark.range(8000).selectExpr("id", "id % 2 AS y").repartition(partitions)
-        return {row.id for row in stratified_split(df, "y", ["id"], seed=seed).part("test").collect()}
+        split = stratified_split(df, "y", ["id"], seed=seed)
+        return {row.id for row in split.part("test").collect()}
 
     chosen = members(1, 42)
     assert chosen == members(7, 42)
@@ -192,7 +193,8 @@ def test_a_model_without_usable_rows_is_still_listed(spark):
     models = [LogisticModel([name], [1.0], 0.0, n) for n, name in enumerate("ab")]
     expected = [(0, 1, 1, 1, 1.0), (1, 1, 0, 0, None)]
     assert_rows(evaluation.accuracy_by_model(df, "y", models), expected)
-    assert_rows(evaluation.model_disagreement(df, models[:1], models[1]), [(0, 0, 0, 0, None, None)])
+    changes = evaluation.model_disagreement(df, models[:1], models[1])
+    assert_rows(changes, [(0, 0, 0, 0, None, None)])
     assert evaluation.model_disagreement(df, [], models[0]).isEmpty()
 
 
