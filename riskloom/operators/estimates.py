@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted
 from riskloom.operators.distribution import QUARTILES, fence_side, melt
-from riskloom.operators.skew import stable_salt
 from riskloom.session import stage
 
 # A KLL sketch of this size misses a rank by under 0.04% in 99 cases of 100, and all but never
@@ -29,7 +28,7 @@ def estimated_summary(
     group = ["column_name", *by]
     parts = (
         melt(df.dropna(subset=list(by)) if by else df, columns, by)
-        .withColumn("_part", F.floor(stable_salt() / _SKETCHES_PER_MERGE))
+        .withColumn("_part", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy(*group, "_part")
         .agg(
             F.expr("struct(count(value) n, avg(value) mean, var_pop(value) variance) AS moments"),

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import HotKeys, find_hot_keys, stable_salt
+from riskloom.operators.skew import HotKeys, find_hot_keys, stable_salt, task_count
 
 
 def running_sum(
@@ -70,6 +70,7 @@ def _accumulate(
         .select(slice_id.alias("_into"), F.struct(*carried_values).alias("_carried"))
     )
 
+    salt = stable_salt(df, F.lit(task_count(df.sparkSession)))
     in_slice = Window.partitionBy(*keys, "_slice", "_salt").orderBy(order)
     results = {
         name: F.when(on_cut, F.col("_carried")[name]).otherwise(
@@ -78,7 +79,7 @@ def _accumulate(
         for name in columns
     }
     return (
-        sliced.withColumn("_salt", F.when(on_cut, stable_salt()))
+        sliced.withColumn("_salt", F.when(on_cut, salt))
         .withColumns({name: aggregate(name).over(in_slice) for name in columns})
         .join(F.broadcast(carried), slice_id == F.col("_into"), "left")
         .withColumns(results)

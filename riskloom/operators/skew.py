@@ -122,18 +122,21 @@ def lookup_join(
     if not hot:
         return rows.join(table, list(keys), "left")
     n_slices = hot.n_slices()
-    salted = rows.withColumn("_salt", stable_salt() % n_slices)
+    salt = F.when(hot.contains_row(), stable_salt(rows, n_slices)).otherwise(0)
+    salted = rows.withColumn("_salt", salt)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def stable_salt() -> Column:
-    """A salt that separates even identical rows, and that a retried task computes again.
+def stable_salt(df: DataFrame, n_values: Column) -> Column:
+    """A salt below ``n_values`` that a retried task computes again.
 
-    It is the number of the input partition: unlike a random number or a row counter, it doesn't
-    depend on the order in which a task meets its rows.
+    Unlike a random number or a row counter, it doesn't depend on the order in which a task meets
+    its rows. The number of the input partition is mixed in to separate even identical rows.
     """
-    return F.spark_partition_id()
+    unhashable = ("map<", "variant")
+    names = [quoted(name) for name, kind in df.dtypes if not any(x in kind for x in unhashable)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *names), n_values).cast("int")
 
 
 def task_count(spark: SparkSession) -> int:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom import diabetes
 from riskloom.operators.csv_lines import mark_headers, parse_lines, rejected_lines
-from riskloom.operators.positions import assign_row_ids, event_time
+from riskloom.operators.positions import event_time
 from riskloom.operators.preparation import split_target
-from riskloom.session import cached
 from riskloom.sources.csv_files import number_lines, scan_folder
 from riskloom.sources.versioned import Version, VersionedFolder
 
@@ -28,8 +27,8 @@ class ExportLayout:
     time: str = diabetes.TIME
 
     def __post_init__(self) -> None:
-        if self.label not in self.columns:
-            raise ValueError(f"the label {self.label} is not among the columns")
+        if self.columns.get(self.label) != "bigint":
+            raise ValueError(f"the label {self.label} must be one of the bigint columns")
 
 
 def ingest_exports(
@@ -53,19 +52,21 @@ def ingest_exports(
     if not n_lines.keys() & {"accepted", "rejected"}:
         raise ValueError(f"the input {input_dir} is empty")
 
-    accepted = checked.where("status = 'accepted'").select("line_id", "values")
-    time = event_time(F.col(layout.key), n_lines.get("accepted", 0), end, step)
-    keyed = assign_row_ids(accepted, "line_id", layout.key).select(
-        layout.key, time.alias(layout.time), "values.*"
+    time = event_time(F.col("line_id"), n_lines.get("accepted", 0), end, step)
+    keyed = checked.where("line_id IS NOT NULL").select(
+        F.col("line_id").alias(layout.key), time.alias(layout.time), "values.*"
     )
-    with cached(keyed):
-        features, labels = split_target(keyed, layout.label, [layout.key, layout.time])
-        tables = {"features": features, "labels": labels, "quarantine": rejected_lines(checked)}
-        return VersionedFolder(spark, output_dir).draft().write(tables).publish(n_lines=n_lines)
+    features, labels = split_target(keyed, layout.label, [layout.key, layout.time])
+    tables = {"features": features, "labels": labels, "quarantine": rejected_lines(checked)}
+    return VersionedFolder(spark, output_dir).draft().write(tables).publish(n_lines=n_lines)
 
 
 def check_exports(scanned: DataFrame, folder: str, layout: ExportLayout) -> DataFrame:
-    """Check and number scanned lines. The files are read once; only rejected text is kept."""
+    """Check scanned lines, and count the accepted ones from 0 in ``line_id``.
+
+    The files are read once and no line is shuffled. A proper header is never counted, because the
+    label's name is no number. Only rejected lines keep their text.
+    """
     parsed = parse_lines(scanned, layout.columns)
     slim = parsed.withColumn("line_text", F.expr("if(status = 'rejected', line_text, NULL)"))
-    return mark_headers(number_lines(slim, folder))
+    return mark_headers(number_lines(slim, folder, counted=F.col("status") == "accepted"))

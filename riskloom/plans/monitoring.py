@@ -14,7 +14,7 @@ from riskloom.operators import monitoring
 from riskloom.operators.distribution import bin_index
 from riskloom.operators.drift import drift_report
 from riskloom.operators.history import batch_totals, history_summary
-from riskloom.session import cached, checkpoint, run_together, stage
+from riskloom.session import cached, checkpoint, stage
 from riskloom.sources.batches import replacing_batches
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.json_files import BatchLog
@@ -58,7 +58,8 @@ def log_drift(
     per_feature = drift_report(log.unlogged(history), ["batch_id"], baseline, features)
     entries = F.sort_array(F.collect_list(F.struct(*per_feature.drop("batch_id").columns)))
     reports = checkpoint(per_feature.groupBy("batch_id").agg(entries.alias("features")))
-    replacing_batches(reports).json(f"{monitoring_dir}/drift_reports", ignoreNullFields=False)
+    dealt_out = reports.repartition(history.sparkSession.sparkContext.defaultParallelism)
+    replacing_batches(dealt_out).json(f"{monitoring_dir}/drift_reports", ignoreNullFields=False)
     log.append(reports)
     return log.read()
 
@@ -87,28 +88,25 @@ def analyse_histories(history: DataFrame, log_lines: DataFrame, analysis_dir: st
 
     draft = VersionedFolder(history.sparkSession, analysis_dir).draft()
     with cached(runs):
-        own_reports = {
-            "summary": history_summary(history),
-            "batches": batch_totals(history),
-            "score_histogram": score_histogram,
-            "sites": _pool_runs(runs, ["site_name"]),
-        }
-        _, feature_trends = run_together(
-            history.sparkSession,
-            lambda: draft.write(own_reports),
-            lambda: monitoring.pooled_feature_trends(runs),
+        draft.write(
+            {
+                "summary": history_summary(history),
+                "batches": batch_totals(history),
+                "score_histogram": score_histogram,
+                "sites": _pool_runs(runs, ["site_name"]),
+                "feature_trends": monitoring.pooled_feature_trends(runs),
+            }
         )
-        every_run = (
-            draft.table("batches")
-            .withColumn("origin", F.lit("history"))
-            .unionByName(
-                runs.drop("feature_stats").withColumn("origin", F.lit("other_sites")),
-                allowMissingColumns=True,
-            )
-            .withColumn("week_start", week_start(F.col("run_time")))
-        )
-        weekly = _pool_runs(every_run, ["week_start", "origin", "model_version"])
-        return draft.write({"weekly": weekly, "feature_trends": feature_trends}).publish()
+        draft.write({"weekly": _weekly(draft.table("batches"), runs)})
+    return draft.publish()
+
+
+def _weekly(own_batches: DataFrame, site_runs: DataFrame) -> DataFrame:
+    own = own_batches.withColumn("origin", F.lit("history"))
+    others = site_runs.drop("feature_stats").withColumn("origin", F.lit("other_sites"))
+    every_run = own.unionByName(others, allowMissingColumns=True)
+    dated = every_run.withColumn("week_start", week_start(F.col("run_time")))
+    return _pool_runs(dated, ["week_start", "origin", "model_version"])
 
 
 def _pool_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:

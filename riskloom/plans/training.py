@@ -1,25 +1,20 @@
-"""Training jobs: split, fit, evaluate and record; and the replay of a weekly schedule."""
+"""Training jobs: split, fit, evaluate and record."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom import diabetes
-from riskloom.functions.columns import quoted
-from riskloom.functions.scores import predicted_class, weighted_score
-from riskloom.functions.times import week_start
 from riskloom.operators.evaluation import CONFUSION_CELLS, accuracy
-from riskloom.operators.logistic import MAX_ITERATIONS, Fit, fit_logistic, fit_many
+from riskloom.operators.logistic import MAX_ITERATIONS, Fit, fit_logistic
 from riskloom.operators.model import score_table
 from riskloom.operators.preparation import feature_columns, trainable_rows
 from riskloom.operators.split import SEED, TEST_SHARE, Split, stratified_split
-from riskloom.session import run_together, small_table
+from riskloom.session import run_together
 from riskloom.sources.runs import RunLog, TrainingRun
 from riskloom.sources.tables import SavedDatasets
 from riskloom.sources.versioned import Version, VersionedFolder
@@ -103,61 +98,6 @@ def compare_feature_lists(
     return [runs.get(run_id) for run_id in feature_lists]
 
 
-def replay_weekly_training(
-    df: DataFrame, time: str, recipe: Recipe = Recipe(), first_day: str = "Sunday"
-) -> DataFrame:
-    """At the start of every week, fit on all earlier rows and test on that week's.
-
-    A week counts if it has rows, and the weeks before it have both classes.
-    """
-    features, label = recipe.features_of(df), recipe.label
-    rows = trainable_rows(df, features, label).select(
-        week_start(F.col(time), first_day).alias("cutoff_day"), *map(quoted, [label, *features])
-    )
-    # One row per calendar week.
-    weeks = rows.groupBy("cutoff_day").agg(F.count("*"), F.count_if(F.col(quoted(label)) == 1))
-    cutoffs: list[date] = []
-    class_sizes, first_models, earlier = [], [], {0: 0, 1: 0}
-    for day, n_rows, n_positive in sorted(weeks.collect()):
-        if all(earlier.values()):
-            cutoffs.append(day)
-            class_sizes.append(earlier)
-        first_models.append((day, len(cutoffs)))
-        earlier = {0: earlier[0] + n_rows - n_positive, 1: earlier[1] + n_positive}
-
-    spark = df.sparkSession
-    first_model = small_table(spark, first_models, "cutoff_day date, first_model int")
-    training = rows.join(
-        F.broadcast(first_model.where(F.col("first_model") < len(cutoffs))), "cutoff_day"
-    ).withColumn("model_index", F.expr(f"explode(sequence(first_model, {len(cutoffs) - 1}))"))
-    fits = fit_many(training, features, label, class_sizes, recipe.max_iterations)
-
-    models = small_table(
-        spark,
-        [
-            (day, fit.n_rows, fit.model.coefficients, fit.model.intercept, fit.objective)
-            for day, fit in zip(cutoffs, fits)
-        ],
-        "cutoff_day date, n_train bigint, coefficients array<double>, intercept double, "
-        "objective double",
-    )
-    score = weighted_score(
-        F.array(*map(quoted, features)), F.col("coefficients"), F.col("intercept")
-    )
-    tested = rows.join(F.broadcast(models), "cutoff_day").withColumn(
-        "prediction", predicted_class(score)
-    )
-    return models.join(accuracy(tested, label, ["cutoff_day"]), "cutoff_day").selectExpr(
-        "cutoff_day",
-        "n_train",
-        "n_rows AS n_test",
-        "coefficients",
-        "intercept",
-        "objective",
-        "accuracy AS acc_test",
-    )
-
-
 def _fit_and_score(split: Split, features: Sequence[str], recipe: Recipe) -> tuple[Fit, DataFrame]:
     fit = fit_logistic(
         split.part("train"), features, recipe.label, split.train_sizes, recipe.max_iterations

@@ -8,7 +8,7 @@ from riskloom.diabetes import FEATURES, load
 from riskloom.operators.estimates import estimated_summary
 from riskloom.operators.monitoring import flatten_records, logged_runs, pooled_feature_trends
 from riskloom.plans import monitoring
-from riskloom.session import new_workspace
+from riskloom.session import new_workspace, spread
 
 
 def monitoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def drift_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def monitoring_log_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five summary fields of each line of the sites' logs, with broken lines flagged."""
-    lines = load(spark, sf_dir, "monitoring_log")
+    lines = spread(load(spark, sf_dir, "monitoring_log"))
     return monitoring.summarise_site_logs(lines, new_workspace(spark, "monitoring"))
 
 

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom import diabetes
 from riskloom.diabetes import FEATURES, KEY, LABEL, MEASURES, TIME, load, predictors_view
 from riskloom.plans.snapshots import Snapshot
 from riskloom.queries.inputs import predictors, served_model
@@ -22,7 +23,7 @@ from riskloom.streaming.training_set import current_training_set, maintain_train
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate and score the requests as they arrive, writing each verdict exactly once."""
     output = _output(spark)
-    arriving = replay(load(spark, sf_dir, "scoring_requests"))
+    arriving = _arriving(spark, sf_dir, "scoring_requests")
     requests.score_requests(arriving, served_model(spark, sf_dir), output).awaitTermination()
     return output.appended().select(
         "request_id", "instance_index", "verdict", "score", "prediction", "confidence"
@@ -33,7 +34,7 @@ def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each arriving request with the version that was current when it was received."""
     output = _output(spark)
     requests.score_with_model_refresh(
-        replay(load(spark, sf_dir, "scoring_requests")),
+        _arriving(spark, sf_dir, "scoring_requests"),
         lambda: load(spark, sf_dir, "model_versions"),
         output,
     ).awaitTermination()
@@ -44,14 +45,14 @@ def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_request_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly figures on traffic, failures and served scores as requests arrive."""
     output = _output(spark)
-    arriving = replay(load(spark, sf_dir, "scoring_requests"))
+    arriving = _arriving(spark, sf_dir, "scoring_requests")
     requests.monitor_requests(arriving, served_model(spark, sf_dir), output).awaitTermination()
     return output.versions.require().table("hourly")
 
 
 def stream_feature_push(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Push the readings into a history and a snapshot; returns the snapshot and history sizes."""
-    view = predictors_view(replay(load(spark, sf_dir, "patient_features")))
+    view = predictors_view(_arriving(spark, sf_dir, "patient_features"))
     snapshot = Snapshot(new_workspace(spark, "snapshots"), view)
     features.push_features(snapshot).awaitTermination()
     sizes = features.pushed_history(snapshot).groupBy(KEY).agg(F.count("*").alias("n_history_rows"))
@@ -63,7 +64,7 @@ def stream_lookup_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = _output(spark)
     snapshot = Snapshot(new_workspace(spark, "snapshots"), predictors(spark, sf_dir).only(FEATURES))
     snapshot.materialize(None, RUN_TIME)
-    arriving = replay(load(spark, sf_dir, "entity_rows")).select("lookup_id", KEY)
+    arriving = _arriving(spark, sf_dir, "entity_rows").select("lookup_id", KEY)
     model = served_model(spark, sf_dir)
     predictions.score_lookups(arriving, snapshot, model, output).awaitTermination()
     scores = output.versions.accumulated("scores").replace("unknown", "unknown_patient", "verdict")
@@ -73,8 +74,8 @@ def stream_lookup_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the point-in-time training set current while labels and readings both arrive."""
     output = _output(spark)
-    labels = replay(load(spark, sf_dir, "patient_outcomes"))
-    view = predictors_view(replay(load(spark, sf_dir, "patient_features"))).only(FEATURES)
+    labels = _arriving(spark, sf_dir, "patient_outcomes")
+    view = predictors_view(_arriving(spark, sf_dir, "patient_features")).only(FEATURES)
     maintain_training_set(labels, ["label_id"], TIME, view, output).awaitTermination()
     matched = [f"features.{name}" for name in ("reading_id", *FEATURES)]
     return current_training_set(output).select("label_id", KEY, TIME, LABEL, *matched)
@@ -93,10 +94,14 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_batch_monitoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each batch's monitoring statistics current while its predictions arrive."""
     output = _output(spark)
-    arriving = replay(load(spark, sf_dir, "prediction_history"))
+    arriving = _arriving(spark, sf_dir, "prediction_history")
     predictions.monitor_batches(arriving, output).awaitTermination()
     return output.versions.require().table("statistics")
 
 
+def _arriving(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return replay(spark, diabetes.table_path(sf_dir, name), diabetes.SCHEMAS[name])
+
+
 def _output(spark: SparkSession) -> StreamOutput:
     return StreamOutput(spark, new_workspace(spark, "stream"))

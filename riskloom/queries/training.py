@@ -12,9 +12,10 @@ from riskloom.operators.model import score_table
 from riskloom.operators.preparation import labelled_rows, trainable_rows
 from riskloom.operators.retrieval import FeatureSelection
 from riskloom.plans import training
+from riskloom.plans.weekly_training import replay_weekly_training
 from riskloom.queries.inputs import latest_readings, predictors, served_model
 from riskloom.queries.run_times import RUN_TIME
-from riskloom.session import checkpoint, new_workspace, small_table
+from riskloom.session import checkpoint, new_workspace, small_table, spread
 from riskloom.sources.registry import ModelRegistry, load_model, load_models
 from riskloom.sources.runs import RunLog
 from riskloom.sources.tables import SavedDatasets
@@ -109,7 +110,7 @@ def fit_from_feature_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_retraining(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the Sunday training runs, testing each model on the week that followed."""
-    return training.replay_weekly_training(_examples(spark, sf_dir), TIME)
+    return replay_weekly_training(spread(_examples(spark, sf_dir)), TIME)
 
 
 def retrain_register_score(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Recording where each column expression was made costs more than building the plan.
+CALL_SITES_SETTING = "spark.python.sql.dataFrameDebugging.enabled"
 _RESIZE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 def start_session(master: str | None = None) -> SparkSession:
     """Return the running session, or start one on the cluster that spark-submit names."""
-    builder = SparkSession.builder.appName("riskloom")
+    builder = SparkSession.builder.appName("riskloom").config(CALL_SITES_SETTING, "false")
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -7,7 +7,7 @@ say where a bad line stood or in which order the lines came.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -70,34 +70,21 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
-    """Turn scanned lines into a lines table without sorting them or giving a file to one task.
+def number_lines(scanned: DataFrame, folder: str, counted: Column | None = None) -> DataFrame:
+    """Turn scanned lines into a lines table without shuffling them or giving a file to one task.
 
-    A task reads a block in order, so a line's number is its place in the block plus the sizes of
-    the earlier blocks. ``scanned`` may have gained columns, but must have lost or moved no row.
-    It is written down first, as a second scan might cut other blocks.
+    ``line_id`` runs from 0 without gaps over the ``counted`` lines, by default all, and is null
+    for the others. A task reads a block in order, so a line's number is its place in the block
+    plus the sizes of the earlier blocks. ``scanned`` may have gained columns, but must have lost
+    or moved no row. It is written down first, as a second scan might cut other blocks.
     """
+    # Each use of this function is a counter of its own, which advances only where it is evaluated.
+    row, tally = F.monotonically_increasing_id(), F.monotonically_increasing_id()
+    counters = {"row": row, "tally": tally if counted is None else F.when(counted, tally)}
     with settings(scanned.sparkSession, _EVEN_SPLITS):
-        rows = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
-    path = files.relative_path(scanned.sparkSession, F.col("path"), folder)
-    part_of = F.try_url_decode(files.unescape(F.regexp_extract(path, _PART_FOLDER, 2)))
-    skipped = F.coalesce(F.regexp_extract(path, _PART_FOLDER, 1).try_cast("bigint"), F.lit(0))
-    # These windows see one row per block, the same list that Spark plans the scan with.
-    lines_so_far = F.sum("n").over(Window.orderBy("path", "block"))
-    lines_in_file = F.sum("n").over(Window.partitionBy("path").orderBy("block"))
-    blocks = stage(
-        rows.groupBy("path", "block")
-        .agg(F.count("*").alias("n"), F.max("row").alias("last_row"))
-        .select(
-            "path",
-            "block",
-            F.when(part_of != "", part_of).otherwise(path).alias("file_name"),
-            (lines_so_far - F.col("last_row")).alias("id_offset"),
-            (skipped + lines_in_file - F.col("last_row")).alias("no_offset"),
-        )
-    )
-    return rows.join(blocks, ["path", "block"], "left").selectExpr(
-        "row + id_offset AS line_id",
+        rows = stage(scanned.withColumns(counters))
+    return rows.join(stage(_block_offsets(rows, folder)), ["path", "block"], "left").selectExpr(
+        "tally + id_offset AS line_id",
         "file_name",
         "row + no_offset AS line_no",
         *(quoted(name) for name in scanned.columns if name not in ("path", "block")),
@@ -123,3 +110,18 @@ def write_lines(lines: DataFrame, folder: str, lines_per_part: int | None = None
         .write.partitionBy("export")
         .text(folder)
     )
+
+
+def _block_offsets(rows: DataFrame, folder: str) -> DataFrame:
+    """Per block, its file's name and what turns the task's counters into line numbers."""
+    path = files.relative_path(rows.sparkSession, F.col("path"), folder)
+    part_of = F.try_url_decode(files.unescape(F.regexp_extract(path, _PART_FOLDER, 2)))
+    skipped = F.coalesce(F.regexp_extract(path, _PART_FOLDER, 1).try_cast("bigint"), F.lit(0))
+    # These windows see one row per block, the same list that Spark plans the scan with.
+    counted_so_far = F.sum(F.count("tally")).over(Window.orderBy("path", "block"))
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("block"))
+    return rows.groupBy("path", "block").agg(
+        F.when(part_of != "", part_of).otherwise(path).alias("file_name"),
+        (counted_so_far - 1 - F.max("tally")).alias("id_offset"),
+        (skipped + lines_so_far - F.max("row")).alias("no_offset"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.csv_lines import rejected_lines
 from riskloom.operators.skew import lookup_join
 from riskloom.plans.ingest import ExportLayout, check_exports
+from riskloom.session import small_table
 from riskloom.sources.csv_files import scan_lines
 from riskloom.sources.versioned import Draft
 from riskloom.streaming.runner import StreamOutput
@@ -46,6 +47,9 @@ def load_exports(
 
 def load_records(output: StreamOutput) -> DataFrame:
     """One record per file, also for one whose parts came in different deliveries."""
+    if output.versions.current() is None:
+        schema = ", ".join(["file_name string", *(f"{name} bigint" for name in _COUNTS)])
+        return small_table(output.spark, [], schema)
     loads = output.versions.accumulated("loads")
     return loads.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 

@@ -6,9 +6,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from riskloom.session import new_workspace
+from riskloom.sources.tables import read_parquet
 
 REPLAY_DELIVERIES = 3
 
@@ -19,20 +19,23 @@ def file_stream(spark: SparkSession, files_per_delivery: int | None = None) -> D
 
 
 def parquet_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: str | StructType,
-    files_per_delivery: int | None = None,
+    spark: SparkSession, folder: str, schema: str, files_per_delivery: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, each file once."""
     return file_stream(spark, files_per_delivery).schema(schema).parquet(folder)
 
 
-def replay(table: DataFrame, n_deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-    """All rows of a stored table as a stream of several deliveries, to backfill a streaming job."""
-    spark = table.sparkSession
-    landing = new_workspace(spark, "replay")
-    rows_per_file = math.ceil(table.count() / n_deliveries)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-    n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    return parquet_stream(spark, landing, table.schema, math.ceil(n_files / n_deliveries))
+def replay(
+    spark: SparkSession, path: str, schema: str, n_deliveries: int = REPLAY_DELIVERIES
+) -> DataFrame:
+    """All rows of a stored table as a stream of several deliveries, to backfill a streaming job.
+
+    The table is streamed where it lies. Only one with too few files is first copied into more.
+    """
+    table = read_parquet(spark, path, schema)
+    if len(table.inputFiles()) < n_deliveries:
+        path = new_workspace(spark, "replay")
+        rows_per_file = math.ceil(table.count() / n_deliveries)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = read_parquet(spark, path, schema)
+    return parquet_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / n_deliveries))

@@ -69,11 +69,13 @@ def view_of(source):
     return FeatureView("v", source, ["key"], "at", {"x": "double"}, timedelta(days=2), ["id"])
 
 
-def test_a_replay_comes_in_several_deliveries_and_loses_nothing(spark, output):
-    query = output.append(replay(spark.range(0, 100, numPartitions=1)))
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_comes_in_several_deliveries_and_loses_nothing(spark, tmp_path, output, n_files):
+    spark.range(0, 90, numPartitions=n_files).write.parquet(f"{tmp_path}/table")
+    query = output.append(replay(spark, f"{tmp_path}/table", "id bigint"))
     query.awaitTermination()
-    assert sorted(progress.numInputRows for progress in query.recentProgress) == [32, 34, 34]
-    assert_rows(output.appended(), [(n,) for n in range(100)])
+    assert [progress.numInputRows for progress in query.recentProgress] == [30, 30, 30]
+    assert_rows(output.appended(), [(n,) for n in range(90)])
 
 
 def test_a_run_discards_only_its_own_superseded_copies(spark, tmp_path):

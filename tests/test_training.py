@@ -13,7 +13,8 @@ from riskloom.operators import evaluation, preparation
 from riskloom.operators.logistic import fit_logistic, fit_many
 from riskloom.operators.model import LogisticModel, score_table
 from riskloom.operators.split import class_quotas, stratified_split
-from riskloom.plans.training import Recipe, fit_with_holdout, replay_weekly_training, train_model
+from riskloom.plans.training import Recipe, fit_with_holdout, train_model
+from riskloom.plans.weekly_training import replay_weekly_training
 from riskloom.queries import training
 from riskloom.queries.common_sql import LATEST_READINGS
 from riskloom.queries.features_sql import LABELLED_READINGS
