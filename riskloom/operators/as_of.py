@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted, require_columns
+from riskloom.functions.columns import evaluated_once, quoted, require_columns
 from riskloom.operators.running import running_max
 
 
@@ -45,9 +45,10 @@ def as_of_join(
     for name, timeline in timelines.items():
         events = events.unionByName(_events(timeline, keys, time, name), allowMissingColumns=True)
 
-    matches = [_unexpired(name, timeline, time) for name, timeline in timelines.items()]
-    carried = running_max(events, keys, time, list(timelines))
-    return carried.where("_is_spine").select(*map(quoted, spine.columns), *matches)
+    joined = running_max(events, keys, time, list(timelines)).where("_is_spine")
+    for name, timeline in timelines.items():
+        joined = joined.withColumn(name, evaluated_once(_unexpired(name, timeline, time)))
+    return joined.select(*map(quoted, spine.columns), *timelines)
 
 
 def _events(timeline: Timeline, keys: Sequence[str], time: str, name: str) -> DataFrame:
@@ -67,4 +68,4 @@ def _unexpired(name: str, timeline: Timeline, time: str) -> Column:
     match = F.col(name)
     if timeline.ttl is None:
         return match
-    return F.when(match[timeline.time] >= F.col(time) - timeline.ttl, match).alias(name)
+    return F.when(match[timeline.time] >= F.col(time) - timeline.ttl, match)

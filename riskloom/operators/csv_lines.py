@@ -56,22 +56,10 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     names, types = F.lit(list(columns)), F.lit(list(columns.values()))
     text, cells, bad = F.col("line_text"), F.col("_cells"), F.col("_bad")
 
-    # Most lines hold nothing but bare numbers. One pattern vouches for them, sparing every check.
-    is_plain = text.rlike(rf"\A(?!\s*\z){','.join(map(_PLAIN_CELL.get, columns.values()))}\r?\z")
-    plain_cells = F.when(is_plain, F.split(F.btrim(text, F.lit("\r")), ","))
-    plain_values, checked_values = (
-        ", ".join(
-            f"{template.format(position, sql_type)} AS {quoted(name)}"
-            for position, (name, sql_type) in enumerate(columns.items())
-        )
-        for template in ("CAST(nullif(_plain[{}], '') AS {})", "_parsed[{}].{}")
-    )
-    values = f"""CASE WHEN _plain IS NOT NULL THEN struct({plain_values})
-                      WHEN status = 'accepted' THEN struct({checked_values}) END"""
-
+    is_plain = F.col("_plain").isNotNull()
     is_too_long = F.size(cells) > len(columns)
     status = (
-        F.when(cells.isNull(), "accepted")
+        F.when(is_plain, "accepted")
         .when(_is_blank(text), "blank")
         .when(is_too_long | (bad >= 0), "rejected")
         .otherwise("accepted")
@@ -83,8 +71,8 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
     is_rejected = F.col("status") == "rejected"
     return (
-        lines.withColumn("_plain", plain_cells)
-        .withColumn("_cells", F.when(F.col("_plain").isNull(), split_cells(text)))
+        lines.withColumn("_plain", _plain_cells(text, columns))
+        .withColumn("_cells", F.when(~is_plain, split_cells(text)))
         .withColumn("_parsed", F.zip_with(cells, types, _parse_cell))
         .withColumn("_bad", F.array_position(F.transform("_parsed", _has_failed), True) - 1)
         .withColumn("status", evaluated_once(status))
@@ -92,8 +80,8 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             {
                 "reason": F.when(is_rejected, reason),
                 "column_name": F.when(is_rejected & ~is_too_long, F.get(names, bad)),
-                "values": F.expr(values),
-                "spells_header": cells == names,
+                "values": _typed_values(columns),
+                "spells_header": _spelling(cells) == _spelling(names),
             }
         )
         .drop("_plain", "_cells", "_parsed", "_bad")
@@ -153,7 +141,30 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _is_blank(text: Column) -> Column:
-    return strip(text) == ""
+    return F.coalesce(strip(text) == "", F.lit(True))
+
+
+def _plain_cells(text: Column, columns: Mapping[str, str]) -> Column:
+    """Most lines hold nothing but bare numbers. One pattern spares them all other checks."""
+    pattern = ",".join(_PLAIN_CELL[sql_type] for sql_type in columns.values())
+    is_plain = text.rlike(rf"\A(?!\s*\z){pattern}\r?\z")
+    return F.when(is_plain, F.split(F.btrim(text, F.lit("\r")), ","))
+
+
+def _typed_values(columns: Mapping[str, str]) -> Column:
+    plain, checked = [], []
+    for position, (name, sql_type) in enumerate(columns.items()):
+        plain.append(f"CAST(nullif(_plain[{position}], '') AS {sql_type}) AS {quoted(name)}")
+        checked.append(f"_parsed[{position}].{sql_type} AS {quoted(name)}")
+    return F.expr(
+        f"""CASE WHEN _plain IS NOT NULL THEN struct({", ".join(plain)})
+                 WHEN status = 'accepted' THEN struct({", ".join(checked)}) END"""
+    )
+
+
+def _spelling(names: Column) -> Column:
+    """``BloodPressure`` and ``blood_pressure`` name the same column."""
+    return F.transform(names, lambda name: F.lower(F.translate(name, "_ ", "")))
 
 
 def _parse_cell(cell: Column, sql_type: Column) -> Column:

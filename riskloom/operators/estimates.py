@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import present_double, quoted
 from riskloom.operators.distribution import QUARTILES, fence_side, melt
 from riskloom.session import stage
 
@@ -26,16 +26,24 @@ def estimated_summary(
     that no task receives those of all the others.
     """
     group = ["column_name", *by]
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.struct(
+                F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("var")
+            ).alias("moments"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+            F.kll_sketch_agg_double(value, sketch_size).alias("sketch"),
+        )
+        for name, value in zip(columns, map(present_double, columns))
+    ]
     parts = (
-        melt(df.dropna(subset=list(by)) if by else df, columns, by)
+        (df.dropna(subset=list(by)) if by else df)
         .withColumn("_part", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .groupBy(*group, "_part")
-        .agg(
-            F.expr("struct(count(value) n, avg(value) mean, var_pop(value) variance) AS moments"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            F.kll_sketch_agg_double("value", sketch_size).alias("sketch"),
-        )
+        .groupBy(*by, "_part")
+        .agg(F.array(*per_column).alias("_columns"))
+        .select(*by, F.inline("_columns"))
     )
     merged = parts.groupBy(*group).agg(
         F.sum("moments.n").alias("n_values"),
@@ -45,7 +53,7 @@ def estimated_summary(
         F.max("greatest").alias("max_value"),
         F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
     )
-    squares = "aggregate(parts, 0D, (s, p) -> s + p.n * (p.variance + pow(p.mean - mean_value, 2)))"
+    squares = "aggregate(parts, 0D, (s, p) -> s + p.n * (p.var + pow(p.mean - mean_value, 2)))"
     return merged.selectExpr(
         *map(quoted, group),
         "n_values",

@@ -22,7 +22,10 @@ from riskloom.session import small_table
 
 MAX_ITERATIONS = 100
 MAX_MODELS_PER_FIT = 10_000
-_TOLERANCE = 1e-11
+# Relative to the objective: the slope at which Spark ML stops, and the gain that ends a Newton
+# search. Both leave it right to ten digits; tighter ones would only spend passes on rounding noise.
+_SLOPE_TOLERANCE = 1e-7
+_GAIN_TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ def fit_logistic(
     n_rows = sum(class_sizes.values())
     # Spark minimises the mean loss, so the same minimum needs the penalty divided by the rows.
     fitted = LogisticRegression(
-        regParam=1 / n_rows, standardization=False, maxIter=max_iterations, tol=_TOLERANCE
+        regParam=1 / n_rows, standardization=False, maxIter=max_iterations, tol=_SLOPE_TOLERANCE
     ).fit(rows)
     summary = fitted.summary
     model = LogisticModel(features, fitted.coefficients.toArray().tolist(), fitted.intercept)
@@ -135,7 +138,7 @@ class _NewtonSearch:
         curvature += np.tril(curvature, -1).T + np.diag(self.is_penalised)
         step = np.linalg.solve(curvature, gradient)
         self.best, self.objective, self.trial = self.trial, objective, self.trial - step
-        self.is_open = gradient @ step / 2 > _TOLERANCE * objective
+        self.is_open = gradient @ step / 2 > _GAIN_TOLERANCE * objective
 
     def result(self, features: Sequence[str]) -> Fit:
         model = LogisticModel(features, self.best[1:].tolist(), float(self.best[0]))

@@ -16,23 +16,24 @@ from riskloom.functions.columns import quoted
 from riskloom.functions.times import FULL_PRECISION
 
 MIN_HOT_ROWS_SETTING = "spark.riskloom.minHotKeyRows"
-_DEFAULT_MIN_HOT_ROWS = 20_000
-# A task's fair share of the rows is cut into several slices, so that they spread evenly.
-_SLICES_PER_TASK = 8
-_SAMPLES_PER_SLICE = 16
+_DEFAULT_MIN_HOT_ROWS = 30_000
+# The smallest hot key is cut into this many slices, so that slices spread evenly over the tasks.
+_MIN_SLICES = 4
+_SAMPLES_PER_SLICE = 32
 # Bounds the slices of a table, and all that is collected or broadcast per slice, near 65,536.
 _MAX_TASKS = 8192
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that hold more than one task's fair share of its rows.
+    """The keys of a table that hold over half of one task's fair share of its rows.
 
-    ``cuts`` maps the hash of each such key, largest key first, to the rising order values that
-    divide it into equal slices. They are kept as JSON, which suits any ``order_type``.
+    ``key_hash`` is the SQL that hashes a row's key. ``cuts`` maps the hash of each hot key, largest
+    key first, to the rising order values that divide it into equal slices. They are kept as JSON,
+    which suits any ``order_type``.
     """
 
-    keys: Sequence[str]
+    key_hash: str
     cuts: Mapping[int, Sequence[str]] = field(default_factory=dict)
     order_type: str = "int"
 
@@ -40,7 +41,7 @@ class HotKeys:
         return bool(self.cuts)
 
     def contains_row(self) -> Column:
-        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.cuts))})")
+        return F.expr(f"{self.key_hash} IN ({', '.join(map(str, self.cuts))})")
 
     def n_slices(self) -> Column:
         """The number of slices of the row's key; 1 unless it is hot."""
@@ -74,7 +75,7 @@ class HotKeys:
 
     def _for_key(self, json_values: Iterable[object], sql_type: str) -> Column:
         """Of one value per hot key, that of the row's key."""
-        place = F.array_position(_constants(self.cuts, "bigint"), F.expr(_key_hash(self.keys)))
+        place = F.array_position(_constants(self.cuts, "bigint"), F.expr(self.key_hash))
         return F.get(_constants(json_values, sql_type), place - 1)
 
 
@@ -84,17 +85,15 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order: str | None = None)
     Without keys the whole table is one hot key. Only the key and order columns are read.
     """
     spark = df.sparkSession
-    n_rows = df.count()
+    key_hash, n_rows = _key_hash(df, keys), df.count()
     least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))) if keys else 1
     if n_rows <= least:
-        return HotKeys(keys)
+        return HotKeys(key_hash)
 
-    fair_share = max(n_rows / min(task_count(spark), _MAX_TASKS), least)
-    samples_per_share = _SLICES_PER_TASK * _SAMPLES_PER_SLICE
-    fraction = min(1.0, samples_per_share / fair_share)
-    sample = df.selectExpr(
-        f"{_key_hash(keys)} AS key", f"{quoted(order) if order else 0} AS at"
-    ).sample(fraction, seed=0)
+    hot_rows = max(n_rows / min(task_count(spark), _MAX_TASKS) / 2, least)
+    fraction = min(1.0, _MIN_SLICES * _SAMPLES_PER_SLICE / hot_rows)
+    at = quoted(order) if order else "0"
+    sample = df.selectExpr(f"{key_hash} AS key", f"{at} AS at").sample(fraction, seed=0)
 
     per_key = Window.partitionBy("key").orderBy("at")
     whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -102,13 +101,13 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order: str | None = None)
         sample.withColumns(
             {"rank": F.row_number().over(per_key), "size": F.count("*").over(whole_key)}
         )
-        .where(f"size >= {fair_share * fraction} AND rank % {_SAMPLES_PER_SLICE} = 0")
+        .where(f"size >= {hot_rows * fraction} AND rank % {_SAMPLES_PER_SLICE} = 0")
         .select(-F.col("size"), "key", "rank", F.to_json(F.array("at"), FULL_PRECISION))
     )
     cuts: dict[int, list[str]] = {}
     for _, key, _, listed in sorted(borders.collect()):
         cuts.setdefault(key, []).append(listed[1:-1])
-    return HotKeys(keys, cuts, dict(sample.dtypes)["at"])
+    return HotKeys(key_hash, cuts, dict(sample.dtypes)["at"])
 
 
 def lookup_join(
@@ -145,8 +144,10 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys)) or 0})"
+def _key_hash(df: DataFrame, keys: Sequence[str]) -> str:
+    """Hashes depend on types, so another table's keys are first brought to those of ``df``."""
+    types = dict(df.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys) or 0})"
 
 
 def _constants(json_values: Iterable[object], sql_type: str) -> Column:

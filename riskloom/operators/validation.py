@@ -39,33 +39,38 @@ def explain_invalid(instances: DataFrame, required: Column) -> DataFrame:
     """
     instance, fields = F.col("instance"), F.col("_fields")
     has_failed = F.expr("NOT is_valid AND refusal IS NULL")
-    missing = F.sort_array(F.array_except(required, F.map_keys(fields)))
-    mistyped = F.filter(required, lambda name: json_values.as_numeric(fields[name]).isNull())
-    unusable = F.filter(required, lambda name: finite(fields[name].try_cast("double")).isNull())
+    missing, mistyped = F.col("_missing"), F.col("_mistyped")
+    offenders = {
+        "_missing": F.sort_array(F.array_except(required, F.map_keys(fields))),
+        "_mistyped": F.when(
+            fields.isNotNull(),
+            F.filter(required, lambda name: json_values.as_numeric(fields[name]).isNull()),
+        ),
+    }
+    infinite = F.filter(required, lambda name: finite(fields[name].try_cast("double")).isNull())
     error_code = (
-        F.when(json_values.is_empty(instance), "empty")
+        F.when(F.size(fields) == 0, "empty")
+        .when(fields.isNull() & json_values.is_empty(instance), "empty")
         .when(fields.isNull(), "not_object")
         .when(F.size(missing) > 0, "missing_features")
         .when(F.size(mistyped) == 0, "not_finite")
         .when(F.is_variant_null(fields[mistyped[0]]), "null_feature")
         .otherwise("not_numeric")
     )
-    nothing = F.expr("CAST(array() AS array<string>)")
-    error_features = (
-        F.when(fields.isNull(), nothing)
-        .when(F.size(missing) > 0, F.when(F.size(fields) > 0, missing).otherwise(nothing))
-        .otherwise(F.slice(F.concat(mistyped, unusable), 1, 1))
-    )
+    code, nothing = F.col("error_code"), F.expr("CAST(array() AS array<string>)")
+    details = {
+        "error_features": F.when(code == "missing_features", missing)
+        .when(code.isin("null_feature", "not_numeric"), F.slice(mistyped, 1, 1))
+        .when(code == "not_finite", F.slice(infinite, 1, 1))
+        .otherwise(nothing),
+        "received_features": F.coalesce(F.map_keys(fields), nothing),
+    }
     return (
         instances.withColumn("_fields", F.when(has_failed, json_values.as_map(instance)))
-        .withColumns(
-            {
-                "error_code": F.when(has_failed, error_code),
-                "error_features": error_features,
-                "received_features": F.coalesce(F.map_keys(fields), nothing),
-            }
-        )
-        .drop("_fields")
+        .withColumns(offenders)
+        .withColumn("error_code", F.when(has_failed, error_code))
+        .withColumns(details)
+        .drop("_fields", *offenders)
     )
 
 

@@ -27,7 +27,10 @@ class Snapshot:
         self.folder = VersionedFolder(view.source.sparkSession, f"{root}/{view.name}")
 
     def read(self) -> DataFrame:
-        return self.folder.require().table("rows")
+        """The current rows. Layers that a stream has pushed are merged on reading."""
+        version = self.folder.require()
+        rows = version.table("rows")
+        return rows if len(version.folders_of("rows")) == 1 else self._newest(rows)
 
     def end_time(self) -> datetime | None:
         """The time up to which rows have been loaded."""
@@ -73,14 +76,13 @@ class Snapshot:
         old = before.select(*self.view.keys, identity.alias("old"))
         return after.join(old, list(self.view.keys), "left").withColumn("change_kind", change_kind)
 
-    def merged(self, stored: Version | None, rows: DataFrame) -> DataFrame:
-        """The stored snapshot, if any, with ``rows`` upserted."""
-        if stored:
-            rows = rows.unionByName(stored.table("rows"), allowMissingColumns=True)
-        return latest_per_key(rows, self.view.keys, self.view.order)
-
     def _upsert(self, draft: Draft, rows: DataFrame, **facts: Any) -> Version:
-        return draft.write({"rows": self.merged(draft.previous, rows)}).publish(**facts)
+        if draft.previous:
+            rows = rows.unionByName(draft.previous.table("rows"), allowMissingColumns=True)
+        return draft.write({"rows": self._newest(rows)}).publish(**facts)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.view.keys, self.view.order)
 
     def _advance(self, view: FeatureView, first_end: datetime, end: datetime) -> None:
         draft = self.folder.draft()

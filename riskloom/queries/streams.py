@@ -13,11 +13,12 @@ from riskloom.plans.snapshots import Snapshot
 from riskloom.queries.inputs import predictors, served_model
 from riskloom.queries.run_times import RUN_TIME
 from riskloom.session import new_workspace
+from riskloom.sources import files
 from riskloom.sources.csv_files import write_lines
 from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import REPLAY_DELIVERIES, replay
-from riskloom.streaming.training_set import current_training_set, maintain_training_set
+from riskloom.streaming.training_set import LiveTrainingSet
 
 
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,12 +74,12 @@ def stream_lookup_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the point-in-time training set current while labels and readings both arrive."""
-    output = _output(spark)
     labels = _arriving(spark, sf_dir, "patient_outcomes")
     view = predictors_view(_arriving(spark, sf_dir, "patient_features")).only(FEATURES)
-    maintain_training_set(labels, ["label_id"], TIME, view, output).awaitTermination()
+    training_set = LiveTrainingSet(labels, ["label_id"], TIME, view, _output(spark))
+    training_set.start().awaitTermination()
     matched = [f"features.{name}" for name in ("reading_id", *FEATURES)]
-    return current_training_set(output).select("label_id", KEY, TIME, LABEL, *matched)
+    return training_set.read().select("label_id", KEY, TIME, LABEL, *matched)
 
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = load(spark, sf_dir, "intake_lines")
     write_lines(lines, landing)
     per_delivery = math.ceil(lines.where("line_no = 1").count() / REPLAY_DELIVERIES)
-    exports.load_exports(landing, output, files_per_delivery=per_delivery).awaitTermination()
+    with files.many_files(spark):
+        exports.load_exports(landing, output, files_per_delivery=per_delivery).awaitTermination()
     return exports.load_records(output)
 
 

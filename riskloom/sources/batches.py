@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riskloom.functions.columns import quoted, require_columns
-from riskloom.session import cached, run_together, settings, small_table
+from riskloom.session import cached, run_together, small_table
 from riskloom.sources import files
 from riskloom.sources.csv_files import CSV_OPTIONS
 from riskloom.sources.versioned import Version, VersionedFolder
@@ -66,7 +66,7 @@ class BatchFolder:
         path = f"{self.root}/{file_format}"
         if not files.exists(self.spark, path):
             return small_table(self.spark, [], schema.toDDL())
-        with settings(self.spark, files.listing_settings(self.spark)):
+        with files.many_files(self.spark):
             table = self.spark.read.load(path, file_format, schema, **options)
         return table.select(*map(quoted, schema.names))
 

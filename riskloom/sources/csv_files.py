@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from riskloom.functions.columns import quoted
 from riskloom.functions.times import FULL_PRECISION
 from riskloom.operators.skew import task_count
-from riskloom.session import settings, stage
+from riskloom.session import stage
 from riskloom.sources import files
 
 CSV_OPTIONS = {
@@ -26,8 +26,6 @@ CSV_OPTIONS = {
 }
 _MIN_LINES_PER_PART = 10_000
 _PARTS_PER_TASK = 8
-# Spark weighs every file as 4 MB more than it is, and so packs all large exports into few tasks.
-_EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "64k"}
 _PART_FOLDER = r"\Aexport=\d+-(\d+)-([^/]+)/[^/]+\z"
 
 
@@ -59,7 +57,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`scan_lines` of the files that are in ``folder`` now."""
     files.require(spark, folder)
-    with settings(spark, files.listing_settings(spark)):
+    with files.many_files(spark):
         return scan_lines(spark.read, folder)
 
 
@@ -81,7 +79,7 @@ def number_lines(scanned: DataFrame, folder: str, counted: Column | None = None)
     # Each use of this function is a counter of its own, which advances only where it is evaluated.
     row, tally = F.monotonically_increasing_id(), F.monotonically_increasing_id()
     counters = {"row": row, "tally": tally if counted is None else F.when(counted, tally)}
-    with settings(scanned.sparkSession, _EVEN_SPLITS):
+    with files.many_files(scanned.sparkSession):
         rows = stage(scanned.withColumns(counters))
     return rows.join(stage(_block_offsets(rows, folder)), ["path", "block"], "left").selectExpr(
         "tally + id_offset AS line_id",

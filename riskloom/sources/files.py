@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import settings
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
@@ -19,10 +22,20 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"there is nothing at {path}")
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many folders with a task per core. Spark's default of one per folder is far slower."""
+def many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing and scanning thousands of files of very different sizes.
+
+    By default Spark starts a task per folder to list, and weighs every file as 4 MB more than it
+    is, which packs all the large ones into a few tasks.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            "spark.sql.files.openCostInBytes": "16k",
+        },
+    )
 
 
 def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:

@@ -7,14 +7,14 @@ written to a new subfolder and counts only once its numbered marker file exists:
     <root>/v3-<random>/<table>/     ordinary Parquet
 
 A run can discard only what it wrote itself. Versions from earlier runs stay readable until the
-folder's owner removes their subfolders.
+folder's owner removes them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -28,7 +28,11 @@ from riskloom.sources import files
 
 @dataclass
 class Version:
-    """Tables that were written together, and the facts recorded with them."""
+    """Tables that were written together, and the facts recorded with them.
+
+    ``layers`` lists, for a table that builds on earlier versions, its subfolders from the oldest,
+    each with the number of changes merged into it.
+    """
 
     spark: SparkSession
     root: str
@@ -36,14 +40,18 @@ class Version:
     folder: str
     schemas: dict[str, Any] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
+    layers: dict[str, dict[str, int]] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
         return f"{self.root}/{self.folder}"
 
-    def table(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+    def folders_of(self, name: str) -> dict[str, int]:
+        return dict(self.layers.get(name, {self.folder: 1}))
+
+    def table(self, name: str, folders: Iterable[str] | None = None) -> DataFrame:
+        paths = [f"{self.root}/{folder}/{name}" for folder in folders or self.folders_of(name)]
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*paths)
 
 
 @dataclass
@@ -58,13 +66,32 @@ class Draft(Version):
         self.schemas.update({name: df.schema.jsonValue() for name, df in tables.items()})
         return self
 
+    def next_layer(self, name: str, changes: DataFrame) -> DataFrame:
+        """The rows to write as ``name`` in order to add ``changes`` without rewriting the table.
+
+        They include the newest layers as long as those are no heavier, like the carry of a binary
+        counter. After n changes there are at most log n layers, and no row was written more often.
+        """
+        kept = self.previous.folders_of(name) if self.previous else {}
+        weight = 1
+        while kept and list(kept.values())[-1] <= weight:
+            folder, absorbed = kept.popitem()
+            changes = changes.unionByName(self.previous.table(name, [folder]), True)
+            weight += absorbed
+        self.layers[name] = {**kept, self.folder: weight}
+        return changes
+
     def publish(self, **facts: Any) -> Version:
         """Make this the current version; ``FileExistsError`` if another writer came first.
 
         Facts of the previous version carry over unless they are given anew.
         """
-        facts = {**(self.previous.facts if self.previous else {}), **facts}
-        marker = {"folder": self.folder, "schemas": self.schemas, "facts": facts}
+        marker = {
+            "folder": self.folder,
+            "schemas": self.schemas,
+            "facts": {**(self.previous.facts if self.previous else {}), **facts},
+            "layers": self.layers,
+        }
         files.create_text(self.spark, _marker(self.root, self.number), json.dumps(marker))
         return Version(self.spark, self.root, self.number, **marker)
 
@@ -75,10 +102,11 @@ class Draft(Version):
             system.delete(location, True)
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+        self._already_read: dict[int, Version] = {}
 
     def current(self) -> Version | None:
         number = self._latest_number()
@@ -91,14 +119,14 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return version
 
-    def versions(self) -> list[Version]:
-        return [self._version(number) for number in range(1, self._latest_number() + 1)]
-
     def accumulated(self, name: str) -> DataFrame:
         """A table to which each version adds its part, instead of replacing it."""
-        schema = self.require().table(name).schema
-        parts = [f"{version.path}/{name}" for version in self.versions() if name in version.schemas]
-        return self.spark.read.schema(schema).parquet(*parts)
+        latest = self.require()
+        versions = map(self._version, range(1, latest.number + 1))
+        adding = [version for version in versions if name in version.schemas]
+        if not adding:
+            raise FileNotFoundError(f"no version in {self.root} has the table {name}")
+        return adding[-1].table(name, [version.folder for version in adding])
 
     def draft(self) -> Draft:
         previous = self.current()
@@ -107,8 +135,10 @@ class VersionedFolder:
         return Draft(self.spark, self.root, number, folder, previous=previous)
 
     def _version(self, number: int) -> Version:
-        marker = json.loads(files.read_text(self.spark, _marker(self.root, number)))
-        return Version(self.spark, self.root, number, **marker)
+        if number not in self._already_read:
+            marker = json.loads(files.read_text(self.spark, _marker(self.root, number)))
+            self._already_read[number] = Version(self.spark, self.root, number, **marker)
+        return self._already_read[number]
 
     def _latest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last of a long-running stream's many."""

@@ -26,7 +26,8 @@ def load_exports(
 ) -> StreamingQuery:
     """Accumulate the tables ``rows``, ``quarantine`` and ``loads``, taking each file once.
 
-    A file with a wrong header doesn't stop the stream; all its lines are quarantined.
+    A file with a wrong header doesn't stop the stream; all its lines are quarantined. Where files
+    are many, run the stream inside :func:`riskloom.sources.files.many_files`.
     """
 
     def write(delivery: DataFrame, draft: Draft) -> None:

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.latest import latest_per_key
 from riskloom.plans.snapshots import Snapshot
 from riskloom.sources.versioned import Draft
 from riskloom.streaming.runner import StreamOutput
@@ -16,13 +17,14 @@ def push_features(snapshot: Snapshot, every: str | None = None) -> StreamingQuer
     """Take the rows of a view whose source is a stream into its history and its snapshot.
 
     Both change in one publication, so they are always in step. Every row joins the history; a
-    late one never replaces a newer row of the snapshot, so no watermark is needed.
+    late one never replaces a newer row of the snapshot, so no watermark is needed. A delivery
+    adds a layer to the snapshot instead of rewriting it.
     """
     view = snapshot.view
 
     def write(delivery: DataFrame, draft: Draft) -> None:
-        rows = replace(view, source=delivery).rows()
-        draft.write({"history": delivery, "rows": snapshot.merged(draft.previous, rows)})
+        layer = draft.next_layer("rows", replace(view, source=delivery).rows())
+        draft.write({"history": delivery, "rows": latest_per_key(layer, view.keys, view.order)})
 
     output = StreamOutput(view.source.sparkSession, snapshot.folder.root, every)
     return output.publish_each(view.source, write, replaces="rows")

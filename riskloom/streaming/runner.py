@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.session import settings
-from riskloom.sources import files
-from riskloom.sources.versioned import Draft, VersionedFolder
+from riskloom.sources.versioned import Draft, Version, VersionedFolder
 
 # Rows may be late or repeated without bound, so state never expires and is kept off the heap.
 _STATE_DEFAULTS = {
@@ -63,10 +62,12 @@ class StreamOutput:
         """Let ``write`` fill one version per delivery, whose tables then appear all at once.
 
         A version records its delivery's number, so one that is replayed after a stop is skipped.
-        ``replaces`` names a table that each version holds in full. Of the copies that this run
-        wrote, only the last few are kept, for readers that are still at work on them.
+        ``replaces`` names a table whose old copies are superseded. Those that this run wrote are
+        discarded once none of the last ``copies_kept`` versions needs them, so that readers who are
+        still at work have time to finish.
         """
-        own_versions: deque[Draft] = deque()
+        recent: deque[Version] = deque(maxlen=self.copies_kept)
+        own: dict[str, Draft] = {}
 
         def handle(delivery: DataFrame, number: int) -> None:
             draft = VersionedFolder(delivery.sparkSession, self.root).draft()
@@ -75,11 +76,12 @@ class StreamOutput:
                 delivery.write.format("noop").mode("append").save()
                 return
             write(delivery, draft)
-            draft.publish(delivery=number)
+            recent.append(draft.publish(delivery=number))
             if replaces is not None:
-                own_versions.append(draft)
-                if len(own_versions) > self.copies_kept:
-                    own_versions.popleft().discard(replaces)
+                own[draft.folder] = draft
+                needed = {folder for version in recent for folder in version.folders_of(replaces)}
+                for folder in own.keys() - needed:
+                    own.pop(folder).discard(replaces)
 
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
@@ -92,5 +94,5 @@ class StreamOutput:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with settings(self.spark, unset | files.listing_settings(self.spark)):
+        with settings(self.spark, unset):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress")

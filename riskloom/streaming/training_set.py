@@ -2,14 +2,13 @@
 
 A stream-to-stream join would need a bound on lateness and could never take back a match. Here
 a new label searches the readings so far, and a stored label changes to a new reading that fits
-better. The order in which rows arrive doesn't matter.
+better. As a label's match only ever improves, the order in which rows arrive doesn't matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,79 +16,102 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import instant, steps_between
 from riskloom.operators.as_of import as_of_join
+from riskloom.operators.latest import latest_per_key
 from riskloom.operators.views import FeatureView
-from riskloom.session import checkpoint
-from riskloom.sources.versioned import Draft, VersionedFolder
+from riskloom.session import checkpoint, run_together, stage
+from riskloom.sources.versioned import Draft, Version
 from riskloom.streaming.runner import StreamOutput
 
-# Up to this many rows, the places of a delivery are broadcast: two 8-byte hashes per row.
-MAX_BROADCAST_ROWS = 500_000
+# Up to this many delivered rows, their places are broadcast: two 8-byte hashes per row.
+MAX_BROADCAST_ROWS = 250_000
 
 
-def maintain_training_set(
-    labels: DataFrame, ids: Sequence[str], time: str, view: FeatureView, output: StreamOutput
-) -> StreamingQuery:
-    """Keep each distinct label beside its point-in-time reading, the struct ``features``."""
-    events = labels.select(F.struct("*").alias("label")).unionByName(
-        view.rows().select(F.struct("*").alias("reading")), allowMissingColumns=True
-    )
+class LiveTrainingSet:
+    """Each distinct label of a stream beside its point-in-time reading, the struct ``features``.
 
-    def write(delivery: DataFrame, draft: Draft) -> None:
-        arrived = delivery.where("label IS NOT NULL").select("label.*").dropDuplicates(list(ids))
-        readings = delivery.where("reading IS NOT NULL").select("reading.*")
+    A delivery shuffles and writes only its own rows and the stored ones near them.
+    """
+
+    def __init__(
+        self, labels: DataFrame, ids: Sequence[str], time: str, view: FeatureView, to: StreamOutput
+    ) -> None:
+        self.labels, self.ids, self.time, self.view, self.output = labels, ids, time, view, to
+        self._versions = to.versions
+
+    def start(self) -> StreamingQuery:
+        events = self.labels.select(F.struct("*").alias("label")).unionByName(
+            self.view.rows().select(F.struct("*").alias("reading")), allowMissingColumns=True
+        )
+        return self.output.publish_each(events, self._take_in, replaces="labels")
+
+    def read(self) -> DataFrame:
+        return self._best_per_label(self._versions.require().table("labels"))
+
+    def _take_in(self, delivery: DataFrame, draft: Draft) -> None:
+        # A delivery can only be read whole, so each of its halves is written down before use.
+        new_labels, _ = run_together(
+            draft.spark,
+            lambda: stage(_unpacked(delivery, "label")),
+            lambda: draft.write({"readings": _unpacked(delivery, "reading")}),
+        )
+        new_readings = draft.table("readings")
         if draft.previous is None:
-            current = _matched(checkpoint(arrived), time, view, readings, "features")
+            changes = self._matched(new_labels, new_readings, "features")
         else:
-            stored = draft.previous.table("labels")
-            unseen = checkpoint(arrived.join(stored, list(ids), "left_anti"))
-            earlier = VersionedFolder(draft.spark, draft.root).accumulated("readings")
-            candidates = readings.unionByName(_within_reach(earlier, view, unseen, time))
-            is_open = _may_be_revised(F.col(time), readings, view)
-            spine = stored.where(is_open).unionByName(unseen, allowMissingColumns=True)
-            revised = _matched(spine, time, view, candidates, "_found")
-            best = revised.withColumn("features", F.greatest("features", "_found")).drop("_found")
-            current = stored.where(~is_open).unionByName(best)
-        draft.write({"readings": readings, "labels": current})
-
-    return output.publish_each(events, write, replaces="labels")
-
-
-def current_training_set(output: StreamOutput) -> DataFrame:
-    return output.versions.require().table("labels")
-
-
-def _matched(
-    spine: DataFrame, time: str, view: FeatureView, readings: DataFrame, name: str
-) -> DataFrame:
-    return as_of_join(spine, view.keys, time, {name: replace(view, source=readings).timeline()})
-
-
-def _may_be_revised(label_time: Column, readings: DataFrame, view: FeatureView) -> Column:
-    """No reading can serve a label dated before it."""
-    [earliest] = readings.agg(F.min(view.time)).first()
-    return label_time.isNotNull() & (label_time >= instant(earliest)) if earliest else F.lit(False)
-
-
-def _within_reach(earlier: DataFrame, view: FeatureView, labels: DataFrame, time: str) -> DataFrame:
-    """Leave out earlier readings that none of the labels can use, before anything is shuffled.
-
-    The labels' time span lets the scan skip files. For a delivery of ordinary size, each reading
-    must also share its key and its stretch of one lifetime, or the one after, with a label.
-    """
-    n_labels, first, last = labels.agg(F.count(time), F.min(time), F.max(time)).first()
-    if not n_labels:
-        return earlier.where("false")
-    span = view.lifetime_start(first), last + timedelta(microseconds=1)
-    in_span = replace(view, source=earlier).dated(*span).source
-    if not view.ttl or n_labels > MAX_BROADCAST_ROWS:
-        return in_span
-
-    keys = [F.col(key).try_cast(earlier.schema[key].dataType) for key in view.keys]
-
-    def place(at: Column) -> Column:
-        return F.xxhash64(*keys, steps_between(instant(span[0]), at, view.ttl))
-
-    at = F.col(time)
-    places = labels.select(F.explode(F.array(place(at), place(at - view.ttl))).alias("_place"))
-    is_near = place(F.col(view.time)) == F.col("_place")
-    return in_span.join(F.broadcast(places), is_near, "left_semi")
+            revisable, usable = self._stored_near(new_labels, new_readings, draft.previous)
+            spine = new_labels.unionByName(revisable.withColumn("_stored", F.lit(True)), True)
+            matched = self._matched(spine, new_readings.unionByName(usable), "_found")
+            is_better = "_found IS NOT NULL AND (features IS NULL OR _found > features)"
+            changes = matched.where(f"_stored IS NULL OR {is_better}").selectExpr(
+                "* EXCEPT (_stored, _found, features)", "_found AS features"
+            )
+        draft.write({"labels": self._best_per_label(draft.next_layer("labels", changes))})
+
+    def _matched(self, spine: DataFrame, readings: DataFrame, name: str) -> DataFrame:
+        timeline = replace(self.view, source=readings).timeline()
+        return as_of_join(spine, self.view.keys, self.time, {name: timeline})
+
+    def _best_per_label(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.ids, ["features"])
+
+    def _stored_near(
+        self, new_labels: DataFrame, new_readings: DataFrame, stored: Version
+    ) -> list[DataFrame]:
+        """The labels that new readings may revise, and the readings that new labels may use."""
+        labels, readings = stored.table("labels"), self._versions.accumulated("readings")
+        label_time, reading_time = self.time, self.view.time
+        return run_together(
+            stored.spark,
+            lambda: self._near(labels, label_time, new_readings, reading_time, later=True),
+            lambda: self._near(readings, reading_time, new_labels, label_time, later=False),
+        )
+
+    def _near(
+        self, stored: DataFrame, time: str, new: DataFrame, new_time: str, later: bool
+    ) -> DataFrame:
+        """The stored rows that may lie up to a lifetime ``later`` than a new row, or else earlier.
+
+        The span of the new rows lets the scan skip files. For a delivery of ordinary size, time is
+        also cut into stretches of one lifetime, and only those that its keys reach are kept.
+        """
+        n_rows, first, last = new.agg(F.count(new_time), F.min(new_time), F.max(new_time)).first()
+        at, new_at, ttl = F.col(time), F.col(new_time), self.view.ttl
+        if not n_rows:
+            return stored.where("false")
+        if not ttl:
+            return stored.where(at >= instant(first) if later else at <= instant(last))
+        in_span = stored.where(at.between(instant(first - ttl), instant(last + ttl)))
+        if n_rows > MAX_BROADCAST_ROWS:
+            return in_span
+        keys = [F.col(key).try_cast(stored.schema[key].dataType) for key in self.view.keys]
+
+        def place(moment: Column) -> Column:
+            return F.xxhash64(*keys, steps_between(instant(first - ttl), moment, ttl))
+
+        places = F.array(place(new_at), place(new_at + ttl if later else new_at - ttl))
+        reached = F.broadcast(new.select(F.explode(places).alias("_place")))
+        return checkpoint(in_span.join(reached, place(at) == F.col("_place"), "left_semi"))
+
+
+def _unpacked(events: DataFrame, kind: str) -> DataFrame:
+    return events.where(F.col(kind).isNotNull()).select(f"{kind}.*")

@@ -95,7 +95,7 @@ def test_lines_survive_the_trip_through_files_in_many_parts_and_blocks(spark, tm
 
 
 def test_ingest_numbers_and_dates_the_accepted_lines_across_files(spark, tmp_path):
-    files = {"b.csv": "n,x,y\r\n3,0,1\r\n3,0,1", "a.csv": "\ufeffn,x,y\n1,,0\n\nbad\n2,0.5\n"}
+    files = {"b.csv": "N,X,Y\r\n3,0,1\r\n3,0,1", "a.csv": "\ufeffn,x,y\n1,,0\n\nbad\n2,0.5\n"}
     tables = ingest(spark, tmp_path, {**files, "c.csv": HEADER})
     assert tables.table("features").columns == ["id", "at", "n", "x"]
     assert_rows(

@@ -149,10 +149,12 @@ def test_the_profile_writes_every_report_and_survives_an_unknown_label(spark, df
     assert "absent" in partial.facts["warnings"][0]
 
 
-def test_estimates_keep_their_rank_error_on_sorted_skewed_input(spark):
+def test_estimates_keep_their_rank_error_on_sorted_skewed_input(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.estimates._SKETCHES_PER_MERGE", 5)
     df = spark.range(0, 200_000, numPartitions=23).selectExpr("exp(id / 1e4) AS x")
     values = pd.Series(np.exp(np.arange(200_000) / 1e4))
     row = estimated_summary(df, ["x"]).first()
+    assert (row.mean_value, row.std_value) == pytest.approx((values.mean(), values.std()), rel=1e-9)
     for share, estimate in [(0.25, row.q1), (0.5, row.median_value), (0.75, row.q3)]:
         assert_within_rank_error(values, share, estimate)
 

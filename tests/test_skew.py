@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.positions import align_by_row, assign_row_ids, event_time
 from riskloom.operators.running import running_max, running_sum
-from riskloom.operators.skew import find_hot_keys, lookup_join
+from riskloom.operators.skew import find_hot_keys, lookup_join, stable_salt
 from riskloom.session import settings
 from tests.support import assert_rows, day, table
 
@@ -69,6 +69,21 @@ def test_lookup_join_equals_a_left_join(spark, either_plan):
     assert_rows(lookup_join(rows, known, ["key"]), rows.join(known, "key", "left").collect())
 
 
+def test_a_hot_key_still_matches_a_key_of_another_integer_type(spark, small_hot_keys):
+    rows = spark.range(500).selectExpr("7 AS key", "id")
+    assert lookup_join(rows, spark.sql("SELECT 7L AS key, 1 AS y"), ["key"]).dropna().count() == 500
+
+
+def test_a_retried_task_gives_each_row_the_same_salt_in_any_order(spark):
+    rows = spark.range(0, 400, numPartitions=2)
+    forwards, backwards = (
+        df.withColumn("salt", stable_salt(df, F.lit(8)))
+        for df in (rows, rows.sortWithinPartitions(F.desc("id")))
+    )
+    assert_rows(forwards, backwards.collect())
+    assert forwards.select("salt").distinct().count() == 8
+
+
 @pytest.mark.parametrize(("n_rows", "partitions"), [(0, 1), (1, 2), (17, 1), (5000, 1), (5000, 9)])
 def test_row_ids_are_dense_under_any_partitioning(spark, n_rows, partitions):
     ids = sorted(random.Random(3).sample(range(-(10**15), 10**15), n_rows))

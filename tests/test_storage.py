@@ -49,6 +49,16 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     assert [folder.draft().publish().number for _ in range(20)] == list(range(1, 21))
 
 
+def test_layers_stay_few_and_lose_no_change(spark, tmp_path):
+    folder, weights = VersionedFolder(spark, str(tmp_path)), []
+    for number in range(7):
+        draft = folder.draft()
+        draft.write({"t": draft.next_layer("t", spark.range(number, number + 1))})
+        weights.append(list(draft.publish().folders_of("t").values()))
+    assert weights == [[1], [2], [2, 1], [4], [4, 1], [4, 2], [4, 2, 1]]
+    assert_rows(folder.require().table("t"), [(number,) for number in range(7)])
+
+
 def test_a_failed_save_leaves_no_dataset(spark, tmp_path):
     datasets = SavedDatasets(spark, str(tmp_path))
     failing = spark.range(100).withColumn("x", F.expr("1 div (id - 99)"))

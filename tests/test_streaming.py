@@ -1,6 +1,8 @@
 """Each stream is stopped between deliveries, and most are also made to fail around a commit."""
 
 import contextlib
+import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from riskloom.diabetes import SCHEMAS
 from riskloom.operators.model import LogisticModel
 from riskloom.operators.monitoring import running_statistics
+from riskloom.operators.retrieval import FeatureSelection
 from riskloom.operators.views import FeatureView
 from riskloom.plans.ingest import ExportLayout
 from riskloom.plans.snapshots import Snapshot
@@ -17,7 +20,7 @@ from riskloom.sources.versioned import Draft
 from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import parquet_stream, replay
-from riskloom.streaming.training_set import current_training_set, maintain_training_set
+from riskloom.streaming.training_set import LiveTrainingSet
 from tests.support import assert_rows, day, table
 
 MODEL = LogisticModel(["x"], [1.0], 0.0, 1)
@@ -29,6 +32,10 @@ class Landing:
         folder.mkdir()
         self.spark, self.folder, self.schema = spark, str(folder), schema
         self.stream = parquet_stream(spark, self.folder, schema)
+        self.one_by_one = parquet_stream(spark, self.folder, schema, files_per_delivery=1)
+
+    def read(self):
+        return self.spark.read.parquet(self.folder)
 
     def deliver(self, *rows):
         table(self.spark, self.schema, rows, 1).write.parquet(self.folder, mode="append")
@@ -81,7 +88,7 @@ def test_a_replay_comes_in_several_deliveries_and_loses_nothing(spark, tmp_path,
 def test_a_run_discards_only_its_own_superseded_copies(spark, tmp_path):
     landing = Landing(spark, tmp_path / "in", "n int")
     output = StreamOutput(spark, f"{tmp_path}/out", copies_kept=1)
-    total = parquet_stream(spark, landing.folder, "n int", files_per_delivery=1).groupBy().count()
+    total = landing.one_by_one.groupBy().count()
     for _ in range(2):
         landing.deliver([1])
         landing.deliver([2])
@@ -152,7 +159,7 @@ def test_pushed_rows_keep_history_and_snapshot_in_step(spark, tmp_path, run_with
     snapshot = Snapshot(f"{tmp_path}/snapshots", view_of(landing.stream))
     first = [(1, day(5), 1, 1.0), (2, day(1), 2, 2.0)]
     second = [(1, day(4), 3, 3.0), (2, day(1), 4, None), first[0]]
-    for rows in (first, second):
+    for rows in (first, second[:1], second[1:]):
         landing.deliver(*rows)
         run_with_failures(lambda: features.push_features(snapshot))
     assert_rows(snapshot.read(), [first[0], second[1]])
@@ -163,12 +170,11 @@ def test_late_readings_revise_stored_labels(spark, tmp_path, output, run_with_fa
     labels = Landing(spark, tmp_path / "labels", "n int, key bigint, at timestamp_ntz")
     readings = Landing(spark, tmp_path / "readings", READINGS)
 
-    def start():
-        view = view_of(readings.stream)
-        return maintain_training_set(labels.stream, ["n"], "at", view, output)
+    live = LiveTrainingSet(labels.stream, ["n"], "at", view_of(readings.stream), output)
+    start = live.start
 
     def matches():
-        return sorted(map(tuple, current_training_set(output).select("n", "features.id").collect()))
+        return sorted(map(tuple, live.read().select("n", "features.id").collect()))
 
     labels.deliver((1, 1, day(5)), (2, 2, day(5)), (3, 1, day(30)))
     readings.deliver((1, day(4), 10, 1.0), (3, day(-50), 11, 1.0))
@@ -185,6 +191,26 @@ def test_late_readings_revise_stored_labels(spark, tmp_path, output, run_with_fa
     assert matches() == [(1, 15), (2, 13), (3, None), (4, 11)]
 
 
+@pytest.mark.parametrize("ttl", [timedelta(days=2), None])
+def test_any_interleaving_gives_the_batch_training_set(spark, tmp_path, ttl):
+    draw = random.Random(1)
+    labels = Landing(spark, tmp_path / "labels", "key bigint, at timestamp_ntz, n int")
+    readings = Landing(spark, tmp_path / "readings", READINGS)
+    dated = [(draw.randrange(4), day(1, hours=12 * draw.randrange(60)), n) for n in range(130)]
+    for _ in range(5):
+        labels.deliver(*draw.choices(dated[:60], k=15))
+        readings.deliver(*((*row, 1.0) for row in draw.choices(dated[60:], k=15)))
+
+    view = replace(view_of(readings.one_by_one), ttl=ttl)
+    output = StreamOutput(spark, f"{tmp_path}/out", copies_kept=1)
+    live = LiveTrainingSet(labels.one_by_one, ["n"], "at", view, output)
+    live.start().awaitTermination()
+    at_once = FeatureSelection([replace(view, source=readings.read())], provenance=True)
+    expected = at_once.historical(labels.read().distinct(), "at").select("n", "id")
+    assert_rows(live.read().select("n", "features.id"), expected.collect())
+    assert len(list((tmp_path / "out").glob("v*/labels"))) == 2
+
+
 def test_lookups_use_the_current_snapshot(spark, tmp_path, output, run_with_failures):
     rows = [(1, day(1), 1, 9.0), (2, day(1), 2, None), (3, day(3), 3, -9.0)]
     snapshot = Snapshot(f"{tmp_path}/snapshots", view_of(table(spark, READINGS, rows)))
