@@ -27,6 +27,7 @@ from riskloom.streaming.requests import score_with_model_refresh
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import parquet_stream
 
+_REFUSALS = (FileExistsError, FileNotFoundError, LookupError, ValueError)
 _REQUEST_SCHEMA = diabetes.SCHEMAS["scoring_requests"]
 
 
@@ -34,7 +35,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    args.run(Deployment(start_session(args.master), args.root.rstrip("/"), args.tables), args)
+    site = Deployment(start_session(args.master), args.root.rstrip("/"), args.tables)
+    try:
+        args.run(site, args)
+    except _REFUSALS as error:
+        # Subclasses, such as KeyError, are faults of the program and keep their traceback.
+        if type(error) not in _REFUSALS:
+            raise
+        raise SystemExit(f"riskloom: {error}") from error
 
 
 def _bootstrap(site: Deployment, args: Namespace) -> None:

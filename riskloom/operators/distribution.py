@@ -2,7 +2,9 @@
 
 One scan reduces a table to counts per distinct value, and everything else follows from those.
 Spark's ``percentile`` would hold all distinct values of a group in one task's memory; here they
-stay a table, and quantiles are read off a running count that is sliced for large groups.
+stay a table, and quantiles are read off a running count. A group with very many values is cut into
+slices, and only those in which a quartile falls are ever sorted.
+
 Null and NaN are missing; zeros are values.
 """
 
@@ -11,16 +13,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import present_double, quoted, require_columns
-from riskloom.operators.running import running_sum
-from riskloom.operators.skew import find_hot_keys, lookup_join
+from riskloom.operators.moments import pool_parts
+from riskloom.operators.skew import broadcast_if_small, find_hot_keys, lookup_join
 from riskloom.session import checkpoint
 
 HISTOGRAM_BINS = 30
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 WHISKER_REACH = 1.5
 # Values often lie exactly on a fence; rounding in the fence must not push them out.
 _FENCE_TOLERANCE = 1e-9
@@ -54,30 +57,15 @@ class Distribution:
 
     def summary(self) -> DataFrame:
         """Counts, mean, sample standard deviation, extremes and linearly interpolated quartiles."""
-        totals = self.counts.groupBy(*self.group).agg(
-            F.expr("sum(if(value IS NULL, 0, n)) AS n_values"),
-            # Clamping keeps the mean of a constant column exact, and so its deviation zero.
-            F.expr(
-                "least(max(value), greatest(min(value),"
-                " sum(value * n) / sum(if(value IS NULL, NULL, n)))) AS mean_value"
-            ),
-        )
-        weighted = self.counts.withColumn("rank", F.expr("if(value IS NULL, 0, n)"))
-        ranked = running_sum(weighted, self.group, "value", ["rank"], self._hot)
-        return (
-            lookup_join(ranked, totals, self.group, self._hot)
-            .groupBy(*self.group, "n_values", "mean_value")
-            .agg(
-                F.expr(
-                    "sqrt(try_divide(sum(n * pow(value - mean_value, 2)), n_values - 1))"
-                    " AS std_value"
-                ),
-                F.min("value").alias("min_value"),
-                *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-                F.max("value").alias("max_value"),
-                F.expr("sum(n) - n_values AS n_missing"),
-            )
+        parts = self._coarse_parts() if self._hot else self._single_values()
+        rank = F.sum("n").over(Window.partitionBy(*self.group).orderBy("least"))
+        pooled = pool_parts(
+            parts.withColumn("rank", rank),
+            self.group,
+            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+            F.sum("n_missing").alias("n_missing"),
         )
+        return pooled.select(*self.group, "n_values", *STATISTICS, "n_missing")
 
     @cached_property
     def stored_summary(self) -> DataFrame:
@@ -124,7 +112,50 @@ class Distribution:
 
     def _described_values(self) -> DataFrame:
         present = self.counts.where("value IS NOT NULL")
-        return lookup_join(present, self.stored_summary, self.group, self._hot)
+        return lookup_join(present, broadcast_if_small(self.stored_summary), self.group, self._hot)
+
+    def _single_values(self) -> DataFrame:
+        return self.counts.selectExpr(
+            *map(quoted, self.group),
+            "if(value IS NULL, 0, n) AS n",
+            "if(value IS NULL, n, 0) AS n_missing",
+            "0D AS squares",
+            *(f"value AS {name}" for name in ("mean", "least", "greatest")),
+        )
+
+    def _coarse_parts(self) -> DataFrame:
+        """Single values only where a quartile falls; a hot group's other slices shrink to sums."""
+        sliced = self._single_values().withColumn("_slice", self._hot.slice_number("least"))
+        slice_id = F.struct(*self.group, "_slice")
+        whole = Window.partitionBy(*self.group)
+        holds_quartile = " OR ".join(
+            f"rank > floor({position}) AND rank - n <= ceil({position})"
+            for position in map(_position, QUARTILES.values())
+        )
+        # At most one row per slice, and the number of slices is bounded.
+        passed_over = (
+            sliced.where(self._hot.contains_row())
+            .groupBy(*self.group, "_slice")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("rank", F.sum("n").over(whole.orderBy("_slice")))
+            .withColumn("n_values", F.sum("n").over(whole))
+            .where(f"NOT ({holds_quartile})")
+            .select(slice_id.alias("_passed_over"))
+        )
+        # Values that are equally frequent weigh the same, so plain aggregates can merge them.
+        own_value = F.expr("if(_passed_over IS NULL, least, NULL) AS _value")
+        return (
+            sliced.join(F.broadcast(passed_over), slice_id == F.col("_passed_over"), "left")
+            .groupBy(*self.group, "_slice", own_value, F.col("n").alias("_frequency"))
+            .agg(
+                F.expr("var_pop(mean) * sum(n) AS squares"),
+                F.sum("n").alias("n"),
+                F.sum("n_missing").alias("n_missing"),
+                F.avg("mean").alias("mean"),
+                F.min("least").alias("least"),
+                F.max("greatest").alias("greatest"),
+            )
+        )
 
 
 def outliers(
@@ -168,11 +199,16 @@ def bin_index(value: Column, low: Column, high: Column, bins: int) -> Column:
     return F.greatest(F.lit(0), F.least(F.lit(bins - 1), position)).cast("int")
 
 
+def _position(share: float) -> str:
+    """Where a quantile lies among the sorted values, counted from 0."""
+    return f"{share}D * (n_values - 1)"
+
+
 def _quantile(share: float) -> Column:
     """``rank`` counts the values up to each one, so position p holds the first above p."""
-    position = f"({share}D * (n_values - 1))"
-    below, above = (f"min(if(rank > {cut}{position}, value, NULL))" for cut in ("floor", "ceil"))
-    return F.expr(f"{below} + ({above} - {below}) * ({position} - floor{position})")
+    position = _position(share)
+    below, above = (f"min(if(rank > {cut}({position}), least, NULL))" for cut in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
 
 
 def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import present_double, quoted
-from riskloom.operators.distribution import QUARTILES, fence_side, melt
-from riskloom.session import stage
+from riskloom.functions.columns import present_double
+from riskloom.operators.distribution import QUARTILES, STATISTICS, fence_side, melt
+from riskloom.operators.moments import pool_parts
+from riskloom.operators.skew import broadcast_if_small
+from riskloom.session import checkpoint
 
 # A KLL sketch of this size misses a rank by under 0.04% in 99 cases of 100, and all but never
 # by 0.1%. It is exact up to this many values and stays near 200 KB.
@@ -29,9 +31,9 @@ def estimated_summary(
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.struct(
-                F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("var")
-            ).alias("moments"),
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            (F.var_pop(value) * F.count(value)).alias("squares"),
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),
             F.kll_sketch_agg_double(value, sketch_size).alias("sketch"),
@@ -45,27 +47,12 @@ def estimated_summary(
         .agg(F.array(*per_column).alias("_columns"))
         .select(*by, F.inline("_columns"))
     )
-    merged = parts.groupBy(*group).agg(
-        F.sum("moments.n").alias("n_values"),
-        F.expr("try_divide(sum(moments.n * moments.mean), sum(moments.n)) AS mean_value"),
-        F.expr("collect_list(if(moments.n > 0, moments, NULL)) AS parts"),
-        F.min("least").alias("min_value"),
-        F.max("greatest").alias("max_value"),
-        F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
-    )
-    squares = "aggregate(parts, 0D, (s, p) -> s + p.n * (p.var + pow(p.mean - mean_value, 2)))"
-    return merged.selectExpr(
-        *map(quoted, group),
-        "n_values",
-        "mean_value",
-        f"if(n_values > 1, sqrt({squares} / (n_values - 1)), NULL) AS std_value",
-        "min_value",
-        *(
-            f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
-            for name, share in QUARTILES.items()
-        ),
-        "max_value",
-    )
+    quartiles = {
+        name: F.expr(f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL)")
+        for name, share in QUARTILES.items()
+    }
+    merged = pool_parts(parts, group, F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+    return merged.withColumns(quartiles).select(*group, "n_values", *STATISTICS)
 
 
 def estimated_box_stats(
@@ -74,12 +61,12 @@ def estimated_box_stats(
     """Estimated quartiles, and the exact number of outliers that these quartiles imply."""
     group = ["column_name", *by]
     described = [*group, "n_values", *QUARTILES]
-    # Written down, the estimates can't vary between uses and Spark sees how small they are.
-    boxes = stage(estimated_summary(df, columns, by, sketch_size).select(*described))
+    # Written down, the estimates can't vary between uses.
+    boxes = checkpoint(estimated_summary(df, columns, by, sketch_size).select(*described))
     return (
         melt(df, columns, by)
         .where("value IS NOT NULL")
-        .join(boxes, group)
+        .join(broadcast_if_small(boxes), group)
         .groupBy(*described)
         .agg(F.count(fence_side()).alias("n_outliers"))
     )

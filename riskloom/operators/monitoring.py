@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import json_values
@@ -13,6 +13,7 @@ from riskloom.functions.times import iso_text, parse_iso, week_start
 from riskloom.operators.distribution import Distribution, melt
 from riskloom.operators.history import class_1_share
 from riskloom.operators.json_documents import nan_as_null, with_json
+from riskloom.operators.moments import pool_parts
 
 RECORD_SCHEMA = """
     batch_id string, timestamp string, model_version bigint, n_predictions bigint,
@@ -22,6 +23,7 @@ RECORD_SCHEMA = """
         mean: double, std: double, min: double, max: double, median: double>>"""
 # The statistics kept per feature, and the fields of the flat summary.
 FEATURE_STATISTICS = ("mean", "std", "min", "max", "median")
+_POOLED_STATISTICS = ("mean", "std", "min", "max")
 SUMMARY_FIELDS = (
     "timestamp",
     "model_version",
@@ -118,45 +120,34 @@ def logged_runs(lines: DataFrame) -> DataFrame:
 def pooled_feature_trends(runs: DataFrame) -> DataFrame:
     """Pool the runs' feature statistics into those of each week's rows, without the rows.
 
-    The variance is that within the runs plus that between them, taken around the pooled mean
-    because a difference of large sums of squares loses digits. Runs of equal size weigh the same
-    and are merged first, which leaves the window one row per distinct size.
+    Runs of equal size weigh the same and are merged first, which leaves one part per size.
     """
     group = ["week_start", "feature_name"]
     stats = [
         json_values.as_number(F.col("stats"), f"$.{name}").alias(name)
-        for name in ("mean", "std", "min", "max")
+        for name in _POOLED_STATISTICS
     ]
     entries = runs.select(
         week_start(F.col("run_time")).alias("week_start"),
-        F.col("n_predictions").alias("n"),
+        F.col("n_predictions").alias("run_size"),
         F.expr("explode(feature_stats) AS (feature_name, stats)"),
     ).withColumn("stats", evaluated_once(F.struct(*stats)))
+    within_runs = "sum((run_size - 1) * pow(coalesce(stats.std, 0), 2))"
     by_size = (
         entries.where("stats.mean IS NOT NULL")
-        .groupBy(*group, "n")
+        .groupBy(*group, "run_size")
         .agg(
             F.count("*").alias("n_runs"),
-            F.sum("n").alias("weight"),
+            F.sum("run_size").alias("n"),
             F.avg("stats.mean").alias("mean"),
-            F.var_pop("stats.mean").alias("variance"),
-            F.expr("sum((n - 1) * pow(coalesce(stats.std, 0), 2)) AS squares"),
-            F.min("stats.min").alias("min"),
-            F.max("stats.max").alias("max"),
+            F.expr(f"{within_runs} + sum(run_size) * var_pop(stats.mean) AS squares"),
+            F.min("stats.min").alias("least"),
+            F.max("stats.max").alias("greatest"),
         )
     )
-    pool = Window.partitionBy(*group)
-    pooled_mean = F.sum(F.expr("weight * mean")).over(pool) / F.sum("weight").over(pool)
-    squares = "sum(squares + weight * (variance + pow(mean - mean_value, 2)))"
-    return (
-        by_size.withColumn("mean_value", pooled_mean)
-        .groupBy(*group)
-        .agg(
-            F.sum("n_runs").alias("n_runs"),
-            F.sum("weight").alias("n_predictions"),
-            F.max("mean_value").alias("mean_value"),
-            F.expr(f"sqrt(try_divide({squares}, sum(weight) - 1)) AS std_value"),
-            F.min("min").alias("min_value"),
-            F.max("max").alias("max_value"),
-        )
+    return pool_parts(by_size, group, F.sum("n_runs").alias("n_runs")).select(
+        *group,
+        "n_runs",
+        F.col("n_values").alias("n_predictions"),
+        *(f"{name}_value" for name in _POOLED_STATISTICS),
     )

@@ -2,8 +2,7 @@
 
 A plain window sorts each key in one task. Here a hot key is cut into slices along the order
 column, each slice is a window partition of its own, and what the earlier slices add up to is
-carried in through a small broadcast table. Row numbers, as-of joins and exact quantiles all
-rest on this.
+carried in through a small broadcast table. Row numbers and as-of joins rest on this.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ from riskloom.functions.columns import quoted
 from riskloom.functions.times import FULL_PRECISION
 
 MIN_HOT_ROWS_SETTING = "spark.riskloom.minHotKeyRows"
+MAX_BROADCAST_ROWS = 250_000
 _DEFAULT_MIN_HOT_ROWS = 30_000
 # The smallest hot key is cut into this many slices, so that slices spread evenly over the tasks.
 _MIN_SLICES = 4
@@ -127,6 +128,14 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if a count proves it small.
+
+    A larger one is shuffled as usual, and adaptive execution splits the partitions of hot keys.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def stable_salt(df: DataFrame, n_values: Column) -> Column:
     """A salt below ``n_values`` that a retried task computes again.
 

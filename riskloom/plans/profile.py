@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import numeric_columns
 from riskloom.operators import correlation, overview
-from riskloom.operators.distribution import QUARTILES, Distribution, outliers
+from riskloom.operators.distribution import STATISTICS, Distribution, outliers
 from riskloom.session import run_together
 from riskloom.sources.tables import SavedDatasets
 from riskloom.sources.versioned import Draft, Version, VersionedFolder
@@ -91,9 +91,8 @@ def _write_class_reports(
 
 def _digest(reports: Version, label: str | None) -> DataFrame:
     """One row per column, with the main figure of each report."""
-    statistics = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
     parts = [
-        reports.table("numeric_summary").select("column_name", "n_values", *statistics),
+        reports.table("numeric_summary").select("column_name", "n_values", *STATISTICS),
         reports.table("box_stats").select("column_name", "n_low", "n_high"),
     ]
     label_corr = F.lit(None).cast("double")
@@ -113,7 +112,7 @@ def _digest(reports: Version, label: str | None) -> DataFrame:
         "column_name",
         "n_rows",
         "n_missing",
-        *statistics,
+        *STATISTICS,
         F.expr("if(n_values = 0, 0, n_low + n_high) AS n_outliers"),
         F.when(is_varying_label, 1.0).otherwise(label_corr).alias("label_corr"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted
 from riskloom.functions.times import instant
-from riskloom.session import stage
+from riskloom.operators.skew import broadcast_if_small
+from riskloom.session import checkpoint
 from riskloom.sources.batches import BATCH, BatchFolder
 from riskloom.sources.versioned import VersionedFolder
 
@@ -27,7 +28,7 @@ def apply_retention(
     """
     spark = history.sparkSession
     row_digest = F.xxhash64(*map(quoted, sorted(history.columns))).cast("decimal(38,0)")
-    batches = stage(
+    batches = checkpoint(
         history.groupBy(BATCH)
         .agg(
             F.count("*").alias("n_rows"),
@@ -41,8 +42,8 @@ def apply_retention(
 
     draft = VersionedFolder(spark, audit_dir).draft()
     if not draft.previous or draft.previous.facts["content"] != content:
-        rows = history.join(kept, BATCH, "left_semi").select(*map(quoted, history.columns))
-        BatchFolder(spark, draft.path).write(rows)
+        rows = history.join(broadcast_if_small(kept), BATCH, "left_semi")
+        BatchFolder(spark, draft.path, history.schema).write(rows)
         draft.publish(content=content)
 
     readable = audit_batches(spark, audit_dir).read().groupBy(BATCH).count()

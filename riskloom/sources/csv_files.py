@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.functions.columns import quoted
 from riskloom.functions.times import FULL_PRECISION
-from riskloom.operators.skew import task_count
-from riskloom.session import stage
+from riskloom.operators.skew import broadcast_if_small, task_count
+from riskloom.session import checkpoint, stage
 from riskloom.sources import files
 
 CSV_OPTIONS = {
@@ -81,7 +81,8 @@ def number_lines(scanned: DataFrame, folder: str, counted: Column | None = None)
     counters = {"row": row, "tally": tally if counted is None else F.when(counted, tally)}
     with files.many_files(scanned.sparkSession):
         rows = stage(scanned.withColumns(counters))
-    return rows.join(stage(_block_offsets(rows, folder)), ["path", "block"], "left").selectExpr(
+    blocks = broadcast_if_small(checkpoint(_block_offsets(rows, folder)))
+    return rows.join(blocks, ["path", "block"], "left").selectExpr(
         "tally + id_offset AS line_id",
         "file_name",
         "row + no_offset AS line_no",

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.session import small_table
 from riskloom.sources import files
 
@@ -49,7 +50,8 @@ class BatchLog:
         """The rows of the batches that have no record yet."""
         if not files.exists(self.spark, self.path):
             return rows
-        return rows.join(self.read().select("batch_id"), "batch_id", "left_anti")
+        logged = self.read().select("batch_id")
+        return rows.join(broadcast_if_small(logged), "batch_id", "left_anti")
 
     def append(self, records: DataFrame) -> None:
         """Add the records of new batches; a rerun, also after a partial write, repeats none."""

@@ -43,7 +43,11 @@ class SavedDatasets:
     def load(self, name: str) -> DataFrame:
         """Read a saved dataset, or a table that another tool left here as ``<name>.parquet``."""
         version = self._folder(name).current()
-        return version.table("rows") if version else read_parquet(self.spark, self._plain(name))
+        if version:
+            return version.table("rows")
+        if not files.exists(self.spark, self._plain(name)):
+            raise FileNotFoundError(f"no dataset {name} is saved in {self.root}")
+        return read_parquet(self.spark, self._plain(name))
 
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{checked_name(name)}")

@@ -17,14 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.times import instant, steps_between
 from riskloom.operators.as_of import as_of_join
 from riskloom.operators.latest import latest_per_key
+from riskloom.operators.skew import MAX_BROADCAST_ROWS
 from riskloom.operators.views import FeatureView
 from riskloom.session import checkpoint, run_together, stage
 from riskloom.sources.versioned import Draft, Version
 from riskloom.streaming.runner import StreamOutput
 
-# Up to this many delivered rows, their places are broadcast: two 8-byte hashes per row.
-MAX_BROADCAST_ROWS = 250_000
-
 
 class LiveTrainingSet:
     """Each distinct label of a stream beside its point-in-time reading, the struct ``features``.

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from riskloom.cli import main
 from riskloom.diabetes import FORM_DEFAULTS, SCHEMAS
 from riskloom.plans.end_to_end import Deployment
@@ -42,3 +44,8 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     assert len(json_lines(root / "monitoring" / "drift_history")) == 2
     assert audit_batches(spark, f"{root}/audit").read().count() == 50
     assert "acc_test" in capsys.readouterr().out
+
+
+def test_a_refusal_is_one_plain_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="^riskloom: no dataset absent is saved in "):
+        main(["--root", str(tmp_path), "train", "absent", "run-1"])

@@ -64,6 +64,14 @@ def test_summary_matches_pandas(df, frame, either_plan):
     assert_rows(Distribution.of(df, COLUMNS).summary(), expected)
 
 
+def test_quartiles_are_exact_wherever_they_fall_between_slices(spark, small_hot_keys):
+    draw = random.Random(2)
+    groups = {size: [draw.randrange(size) / 7 for _ in range(size)] for size in range(30, 42)}
+    df = table(spark, "g int, x double", [(g, x) for g, values in groups.items() for x in values])
+    summary = Distribution.of(df, ["x"], ["g"]).summary().select("g", "q1", "median_value", "q3")
+    assert_rows(summary, [(g, *np.quantile(x, [0.25, 0.5, 0.75])) for g, x in groups.items()])
+
+
 def test_histograms_match_numpy(df, frame, either_plan):
     result = Distribution.of(df, ["wide", "same", "none"]).histograms(bins=7)
     expected = []

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.positions import align_by_row, assign_row_ids, event_time
 from riskloom.operators.running import running_max, running_sum
-from riskloom.operators.skew import find_hot_keys, lookup_join, stable_salt
+from riskloom.operators.skew import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    find_hot_keys,
+    lookup_join,
+    stable_salt,
+)
 from riskloom.session import settings
 from tests.support import assert_rows, day, table
 
@@ -74,6 +80,12 @@ def test_a_hot_key_still_matches_a_key_of_another_integer_type(spark, small_hot_
     assert lookup_join(rows, spark.sql("SELECT 7L AS key, 1 AS y"), ["key"]).dropna().count() == 500
 
 
+def test_only_a_table_proven_small_is_broadcast(spark):
+    small, large = spark.range(MAX_BROADCAST_ROWS), spark.range(MAX_BROADCAST_ROWS + 1)
+    assert broadcast_if_small(small) is not small
+    assert broadcast_if_small(large) is large
+
+
 def test_a_retried_task_gives_each_row_the_same_salt_in_any_order(spark):
     rows = spark.range(0, 400, numPartitions=2)
     forwards, backwards = (
