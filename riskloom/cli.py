@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from riskloom import diabetes
+from riskloom.functions.times import Cadence
 from riskloom.operators.requests import MAX_INSTANCES
 from riskloom.plans import monitoring, serving
 from riskloom.plans.content_store import ContentStore
@@ -15,14 +16,16 @@ from riskloom.plans.end_to_end import Deployment, bootstrap
 from riskloom.plans.ingest import ingest_exports
 from riskloom.plans.profile import profile_dataset
 from riskloom.plans.retention import AUDIT_PERIOD, apply_retention
-from riskloom.plans.scoring import run_daily_scoring
+from riskloom.plans.scoring import rescore_runs, run_daily_scoring
 from riskloom.plans.training import Recipe, train_model
 from riskloom.plans.training_set import build_training_set
 from riskloom.session import start_session
+from riskloom.sources import files
 from riskloom.sources.csv_files import read_lines
 from riskloom.sources.json_files import read_documents, write_json_lines
 from riskloom.sources.registry import load_model
 from riskloom.sources.tables import read_parquet
+from riskloom.streaming.exports import load_exports, load_records
 from riskloom.streaming.requests import score_with_model_refresh
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import parquet_stream
@@ -56,6 +59,14 @@ def _ingest(site: Deployment, args: Namespace) -> None:
     print(loaded.path, loaded.facts["n_lines"])
 
 
+def _ingest_stream(site: Deployment, args: Namespace) -> None:
+    """Load the CSV exports that land in a folder, each once."""
+    output = StreamOutput(site.spark, f"{site.root}/export_stream", args.every)
+    with files.many_files(site.spark):
+        load_exports(args.exports, output).awaitTermination()
+    load_records(output).show(truncate=False)
+
+
 def _version_files(site: Deployment, args: Namespace) -> None:
     """Record the digests of raw files, and store each distinct content once."""
     store = ContentStore(site.spark, f"{site.root}/contents")
@@ -99,6 +110,20 @@ def _score(site: Deployment, args: Namespace) -> None:
     run_daily_scoring(site.snapshot(), versions, *outputs, args.at, args.model, count).batch.show()
 
 
+def _materialize(site: Deployment, args: Namespace) -> None:
+    """Bring the snapshot up to the run time, and on request repair it with late readings."""
+    snapshot = site.snapshot()
+    snapshot.refresh(args.at)
+    if args.backfill_from:
+        snapshot.backfill(args.backfill_from, args.at).groupBy("change_kind").count().show()
+
+
+def _rescore(site: Deployment, args: Namespace) -> None:
+    """Score the daily runs from a first time to the run time again, replacing their batches."""
+    model = load_model(site.registry.versions(), args.model, args.version)
+    rescore_runs(site.snapshot().view, model, site.history, Cadence(args.first, args.at))
+
+
 def _answer(site: Deployment, args: Namespace) -> None:
     """Write a JSON response to every request in a Parquet table."""
     requests = read_parquet(site.spark, args.requests, _REQUEST_SCHEMA)
@@ -131,6 +156,14 @@ def _monitor(site: Deployment, args: Namespace) -> None:
         monitoring.log_drift(history, site.datasets.load(args.baseline), folder)
 
 
+def _analyse(site: Deployment, args: Namespace) -> None:
+    """Regenerate the analysis reports, given a folder with one JSON Lines log per other site."""
+    lines = read_lines(site.spark, args.logs).withColumnRenamed("file_name", "site_name")
+    reports = monitoring.analyse_histories(site.history.read(), lines, f"{site.root}/analysis")
+    reports.table("weekly").show()
+    print(reports.path)
+
+
 def _retain(site: Deployment, args: Namespace) -> None:
     """Bring the audit folder to the batches of the last days."""
     period = timedelta(days=args.days)
@@ -178,13 +211,21 @@ def _parser() -> ArgumentParser:
     job = command("score", _score)
     job.add_argument("--count", type=int, default=diabetes.PATIENTS_PER_RUN)
     job.add_argument("--all", action="store_true", help="score every complete patient")
+    command("materialize", _materialize).add_argument("--backfill-from", type=time)
+    job = command("rescore", _rescore)
+    job.add_argument("first", type=time)
+    job.add_argument("--version", type=int)
 
     job = command("answer", _answer, "requests")
     job.add_argument("--max-instances", type=int, default=MAX_INSTANCES)
     command("score-files", _score_files, "folder").add_argument("--version", type=int)
-    job = command("score-stream", _score_stream, "requests")
-    job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for job in (
+        command("score-stream", _score_stream, "requests"),
+        command("ingest-stream", _ingest_stream, "exports"),
+    ):
+        job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     command("monitor", _monitor).add_argument("--baseline", metavar="DATASET")
+    command("analyse", _analyse, "logs")
     command("retain", _retain).add_argument("--days", type=int, default=AUDIT_PERIOD.days)
     return parser

@@ -34,27 +34,19 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
     return _name_columns(_cells(df, columns, keep), columns)
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``n`` per group, ``column_name`` and ``value``; a null value counts the missing ones."""
-    counts = _cells(df, columns, by).groupBy(*by, "_position", "value").agg(F.count("*").alias("n"))
-    return _name_columns(counts, columns)
-
-
 class Distribution:
-    """Statistics per group and column, from a table like that of :func:`value_counts`.
+    """Statistics per ``column_name`` and group. Groups with a null in ``by`` are left out.
 
-    Groups with a null in ``by`` are left out.
+    Creating one scans ``df`` into ``counts``: ``n`` per ``value``, where null stands for missing.
     """
 
-    def __init__(self, counts: DataFrame, by: Sequence[str] = ()) -> None:
+    def __init__(self, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> None:
+        cells = _cells(df.dropna(subset=list(by)) if by else df, columns, by)
+        counts = cells.groupBy(*by, "_position", "value").agg(F.count("*").alias("n"))
         self.group = ["column_name", *by]
-        self.counts = checkpoint(counts.dropna(subset=list(by)) if by else counts)
+        self.counts = checkpoint(_name_columns(counts, columns))
         self._hot = find_hot_keys(self.counts, self.group, "value")
 
-    @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
-        return cls(value_counts(df, columns, by), by)
-
     def summary(self) -> DataFrame:
         """Counts, mean, sample standard deviation, extremes and linearly interpolated quartiles."""
         parts = self._coarse_parts() if self._hot else self._single_values()

@@ -72,8 +72,8 @@ def range_report(
     """
     current, expected = run_together(
         df.sparkSession,
-        lambda: Distribution.of(df, features, by),
-        lambda: Distribution.of(baseline, features).stored_summary,
+        lambda: Distribution(df, features, by),
+        lambda: Distribution(baseline, features).stored_summary,
     )
     bounds = expected.where("n_values > 0").selectExpr(
         "column_name", "min_value", "max_value", "median_value AS baseline_median"

@@ -38,7 +38,7 @@ def monitoring_records(totals: DataFrame, history: DataFrame, features: Sequence
     statistics = ", ".join(f"{name}_value AS {name}" for name in FEATURE_STATISTICS)
     entries = f"sort_array(collect_list(struct(column_name, struct({statistics}))))"
     feature_stats = (
-        Distribution.of(history, features, ["batch_id"])
+        Distribution(history, features, ["batch_id"])
         .summary()
         .groupBy("batch_id")
         .agg(F.expr(f"map_from_entries({entries}) AS feature_stats"))

@@ -59,7 +59,7 @@ def _write_overview(draft: Draft, df: DataFrame) -> None:
 def _write_distributions(
     draft: Draft, df: DataFrame, columns: Sequence[str], ids: Sequence[str]
 ) -> None:
-    distribution = Distribution.of(df, columns)
+    distribution = Distribution(df, columns)
     draft.write(
         {
             "numeric_summary": overview.numeric_summary(distribution.stored_summary, columns),
@@ -84,7 +84,7 @@ def _write_class_reports(
         draft.write(
             {
                 "class_distribution": overview.class_distribution(df, label),
-                "box_stats_by_class": Distribution.of(df, features, [label]).box_stats(),
+                "box_stats_by_class": Distribution(df, features, [label]).box_stats(),
             }
         )
 

@@ -39,23 +39,23 @@ def missing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact count, mean, spread, extremes, quartiles and missing share of each measure."""
     readings, measures = _measures(spark, sf_dir)
-    return overview.numeric_summary(Distribution.of(readings, measures).summary(), measures)
+    return overview.numeric_summary(Distribution(readings, measures).summary(), measures)
 
 
 def histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each measure in 30 equal-width bins, with its mean and median."""
-    return Distribution.of(*_measures(spark, sf_dir)).histograms()
+    return Distribution(*_measures(spark, sf_dir)).histograms()
 
 
 def box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers behind each measure's box plot."""
-    return Distribution.of(*_measures(spark, sf_dir)).box_stats()
+    return Distribution(*_measures(spark, sf_dir)).box_stats()
 
 
 def outlier_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every measured value beyond its column's whiskers, with the reading it belongs to."""
     readings, measures = _measures(spark, sf_dir)
-    summary = Distribution.of(readings, measures).summary()
+    summary = Distribution(readings, measures).summary()
     return outliers(readings, measures, ["reading_id", KEY], summary).select(
         "reading_id", "column_name", KEY, "outlier_value", "fence_side"
     )
@@ -81,7 +81,7 @@ def class_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def box_stats_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's box plot within each class of the training set."""
-    return Distribution.of(load(spark, sf_dir, "training_examples"), FEATURES, [LABEL]).box_stats()
+    return Distribution(load(spark, sf_dir, "training_examples"), FEATURES, [LABEL]).box_stats()
 
 
 def approx_numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from riskloom.sources.versioned import VersionedFolder
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a table that must exist. A declared schema saves the job that would infer one."""
+    """Read a table that must exist. A declared column is null in the files that lack it."""
     files.require(spark, path)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 

@@ -15,6 +15,7 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     body = json.dumps(FORM_DEFAULTS)
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "one.json").write_text(body)
+    (tmp_path / "ward.jsonl").write_text('{"timestamp": "2025-01-02T00:00:00", "n_predictions": 3}')
     logged = [(1, day(3), None, "/predict", "application/json", body)]
     table(spark, SCHEMAS["scoring_requests"], logged).write.parquet(f"{tmp_path}/requests")
 
@@ -27,12 +28,16 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     run(1, "profile january")
     run(1, "train january small --features bmi glucose")
     run(1, "register small")
+    run(2, "materialize --backfill-from 2024-12-01")
     run(2, "score --all")
+    run(2, "rescore 2025-01-02")
     run(3, f"bootstrap {exports}")
     run(3, f"answer {tmp_path}/requests")
     run(3, f"score-files {tmp_path}/files --version 1")
     run(3, f"score-stream {tmp_path}/requests")
     run(3, "monitor --baseline january")
+    run(3, f"ingest-stream {exports}")
+    run(3, f"analyse {tmp_path}/ward.jsonl")
     run(4, "retain --days 2")
 
     history = Deployment(spark, str(root)).history.read()
@@ -43,6 +48,9 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     assert verdicts.first().model_version == 2
     assert len(json_lines(root / "monitoring" / "drift_history")) == 2
     assert audit_batches(spark, f"{root}/audit").read().count() == 50
+    assert VersionedFolder(spark, f"{root}/export_stream").accumulated("rows").count() == 80
+    [site] = VersionedFolder(spark, f"{root}/analysis").require().table("sites").collect()
+    assert (site.site_name, site.n_predictions) == ("ward.jsonl", 3)
     assert "acc_test" in capsys.readouterr().out
 
 

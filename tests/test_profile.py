@@ -61,19 +61,19 @@ def test_summary_matches_pandas(df, frame, either_plan):
         (name, int(figures.iloc[0]), *figures.iloc[1:], int(frame[name].isna().sum()))
         for name, figures in described.items()
     ]
-    assert_rows(Distribution.of(df, COLUMNS).summary(), expected)
+    assert_rows(Distribution(df, COLUMNS).summary(), expected)
 
 
 def test_quartiles_are_exact_wherever_they_fall_between_slices(spark, small_hot_keys):
     draw = random.Random(2)
     groups = {size: [draw.randrange(size) / 7 for _ in range(size)] for size in range(30, 42)}
     df = table(spark, "g int, x double", [(g, x) for g, values in groups.items() for x in values])
-    summary = Distribution.of(df, ["x"], ["g"]).summary().select("g", "q1", "median_value", "q3")
+    summary = Distribution(df, ["x"], ["g"]).summary().select("g", "q1", "median_value", "q3")
     assert_rows(summary, [(g, *np.quantile(x, [0.25, 0.5, 0.75])) for g, x in groups.items()])
 
 
 def test_histograms_match_numpy(df, frame, either_plan):
-    result = Distribution.of(df, ["wide", "same", "none"]).histograms(bins=7)
+    result = Distribution(df, ["wide", "same", "none"]).histograms(bins=7)
     expected = []
     for name in ("wide", "same"):
         counts, edges = np.histogram(frame[name].dropna(), 7)
@@ -87,13 +87,13 @@ def test_box_statistics_by_class_match_pandas(df, frame, either_plan):
         for label, part in frame.groupby("y")
         for name in COLUMNS[:-1]
     ]
-    assert_rows(Distribution.of(df, COLUMNS, ["y"]).box_stats(), expected)
+    assert_rows(Distribution(df, COLUMNS, ["y"]).box_stats(), expected)
 
 
 def test_a_value_on_the_fence_is_inside_and_a_repeated_outlier_is_listed_once(spark):
     values = [(1, 0.1)] * 10 + [(2, 0.3)] * 10 + [(3, 0.6), (4, 0.61), (4, 0.61), (5, -9.0)]
     df = table(spark, "id int, `a b.c` double", values)
-    found = outliers(df, ["a b.c"], ["id"], Distribution.of(df, ["a b.c"]).summary())
+    found = outliers(df, ["a b.c"], ["id"], Distribution(df, ["a b.c"]).summary())
     assert_rows(found, [(4, "a b.c", 0.61, "high"), (5, "a b.c", -9.0, "low")])
 
 
@@ -137,7 +137,7 @@ def test_class_shares_are_of_all_rows(spark):
 
 def test_an_empty_table_keeps_a_row_per_column(spark):
     empty = table(spark, "x double", [])
-    summary = overview.numeric_summary(Distribution.of(empty, ["x"]).summary(), ["x"])
+    summary = overview.numeric_summary(Distribution(empty, ["x"]).summary(), ["x"])
     assert_rows(summary, [("x", 0, *[None] * 7, 0, None)])
     assert_rows(overview.table_overview(empty), [("x", 0, "double", 0, 0, 0, 1, 0)])
 
