@@ -23,7 +23,7 @@ from riskloom.streaming.training_set import LiveTrainingSet
 
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate and score the requests as they arrive, writing each verdict exactly once."""
-    output = _output(spark)
+    output = _output(spark, is_stateful=True)
     arriving = _arriving(spark, sf_dir, "scoring_requests")
     requests.score_requests(arriving, served_model(spark, sf_dir), output).awaitTermination()
     return output.appended().select(
@@ -33,7 +33,7 @@ def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each arriving request with the version that was current when it was received."""
-    output = _output(spark)
+    output = _output(spark, is_stateful=True)
     requests.score_with_model_refresh(
         _arriving(spark, sf_dir, "scoring_requests"),
         lambda: load(spark, sf_dir, "model_versions"),
@@ -45,7 +45,7 @@ def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_request_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly figures on traffic, failures and served scores as requests arrive."""
-    output = _output(spark)
+    output = _output(spark, is_stateful=True)
     arriving = _arriving(spark, sf_dir, "scoring_requests")
     requests.monitor_requests(arriving, served_model(spark, sf_dir), output).awaitTermination()
     return output.versions.require().table("hourly")
@@ -95,7 +95,7 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_batch_monitoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each batch's monitoring statistics current while its predictions arrive."""
-    output = _output(spark)
+    output = _output(spark, is_stateful=True)
     arriving = _arriving(spark, sf_dir, "prediction_history")
     predictions.monitor_batches(arriving, output).awaitTermination()
     return output.versions.require().table("statistics")
@@ -105,5 +105,6 @@ def _arriving(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return replay(spark, diabetes.table_path(sf_dir, name), diabetes.SCHEMAS[name])
 
 
-def _output(spark: SparkSession) -> StreamOutput:
-    return StreamOutput(spark, new_workspace(spark, "stream"))
+def _output(spark: SparkSession, is_stateful: bool = False) -> StreamOutput:
+    partitions = spark.sparkContext.defaultParallelism if is_stateful else None
+    return StreamOutput(spark, new_workspace(spark, "stream"), partitions=partitions)

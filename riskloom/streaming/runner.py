@@ -26,12 +26,14 @@ class StreamOutput:
     """Where a stream keeps its results and its progress; starting it there again resumes it.
 
     With ``every``, such as ``"1 minute"``, the stream keeps running. Without, it works off what
-    has arrived and stops.
+    has arrived and stops. Every partition of a stream's state commits in every delivery, so
+    ``partitions`` is best near the number of cores; the first start fixes it for good.
     """
 
     spark: SparkSession
     root: str
     every: str | None = None
+    partitions: int | None = None
     copies_kept: int = 10
 
     def __post_init__(self) -> None:
@@ -93,6 +95,8 @@ class StreamOutput:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with settings(self.spark, unset):
+        own = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
+        if self.partitions:
+            own["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with settings(self.spark, own):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress")
