@@ -37,6 +37,7 @@ def is_positive(score: Column) -> Column:
 
 
 def score_label(score: Column, names: ClassNames) -> Column:
+    """The name of the served decision."""
     positive = is_positive(score)
     return F.when(positive, names.positive).when(~positive, names.negative)
 
@@ -53,6 +54,7 @@ def score_confidence(score: Column) -> Column:
 
 
 def confidence_band(confidence: Column) -> Column:
+    """The first of ``CONFIDENCE_BANDS`` whose floor the rounded confidence exceeds."""
     return F.coalesce(
         *(F.when(confidence > floor, band) for band, floor in CONFIDENCE_BANDS.items())
     )

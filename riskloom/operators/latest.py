@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, quoted, require_columns
+from riskloom.functions.columns import quoted
+from riskloom.operators.preparation import complete_rows
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,12 +36,6 @@ def latest_spans(
     return latest_per_key(seen, [*keys, "from_run"], order).withColumn("to_run", successor)
 
 
-def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Keep the rows in which no feature is null or NaN."""
-    require_columns(df, features, "features")
-    return df.where(all_present(features))
-
-
 def top_complete_entities(
     snapshot: DataFrame, keys: Sequence[str], features: Sequence[str], count: int
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Separating labels, features and bookkeeping columns."""
+"""Separating labels, features and bookkeeping columns, and picking the usable rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted, require_columns
-from riskloom.operators.latest import complete_rows
+from riskloom.functions.columns import all_present, quoted, require_columns
 
 
 def split_target(
@@ -34,6 +33,12 @@ def align_features(
     return df.select(*map(quoted, features))
 
 
+def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Keep the rows in which no feature is null or NaN."""
+    require_columns(df, features, "features")
+    return df.where(all_present(features))
+
+
 def labelled_rows(df: DataFrame, label: str) -> DataFrame:
     """Keep the rows whose label is 0 or 1."""
     require_columns(df, [label], "label")

@@ -67,28 +67,40 @@ def stratified_split(
     shift = _DRAW_BITS - _BITS_PER_PASS
     histograms = _histograms(draws, shift)
     sizes = {value: sum(histogram.values()) for value, histogram in histograms.items()}
-    quotas = class_quotas(sizes, test_share)
-    limits, taken = {0: 0, 1: 0}, dict.fromkeys(sizes, 0)
-    while histograms:
-        undecided = {}
-        for value, histogram in histograms.items():
-            for bucket, n in sorted(histogram.items()):
-                if taken[value] >= quotas[value]:
-                    break
-                if taken[value] + n > quotas[value] and shift > 0:
-                    undecided[value] = bucket
-                    break
-                taken[value] += n
-                limits[value] = (bucket + 1) << shift
-        if not undecided:
+    cutoffs = {value: _Cutoff(quota) for value, quota in class_quotas(sizes, test_share).items()}
+    while True:
+        straddling = {value: cutoffs[value].admit(h, shift) for value, h in histograms.items()}
+        if all(bucket is None for bucket in straddling.values()):
             break
-        inside = F.shiftright("draw", shift) == _per_class(F.col("class"), undecided)
+        inside = F.shiftright("draw", shift) == _per_class(F.col("class"), straddling)
         shift -= _BITS_PER_PASS
         histograms = _histograms(draws.where(inside), shift)
 
-    split_name = F.when(draw < _per_class(target, limits), "test").otherwise("train")
-    left = {value: size - taken[value] for value, size in sizes.items()}
-    return Split(rows.withColumn("split_name", split_name), left, taken)
+    limit = _per_class(target, {value: cutoff.limit for value, cutoff in cutoffs.items()})
+    return Split(
+        rows.withColumn("split_name", F.when(draw < limit, "test").otherwise("train")),
+        train_sizes={value: sizes[value] - cutoff.n_below for value, cutoff in cutoffs.items()},
+        test_sizes={value: cutoff.n_below for value, cutoff in cutoffs.items()},
+    )
+
+
+@dataclass
+class _Cutoff:
+    """The draw below which a class's rows go to test, raised until its quota is met."""
+
+    quota: int
+    limit: int = 0
+    n_below: int = 0
+
+    def admit(self, histogram: Mapping[int, int], shift: int) -> int | None:
+        """Take whole buckets of draws; returns the one that needs a closer look, if any."""
+        for bucket, n in sorted(histogram.items()):
+            if self.n_below >= self.quota:
+                break
+            if self.n_below + n > self.quota and shift > 0:
+                return bucket
+            self.limit, self.n_below = (bucket + 1) << shift, self.n_below + n
+        return None
 
 
 def _histograms(draws: DataFrame, shift: int) -> dict[int, dict[int, int]]:
@@ -99,5 +111,5 @@ def _histograms(draws: DataFrame, shift: int) -> dict[int, dict[int, int]]:
     return histograms
 
 
-def _per_class(target: Column, numbers: Mapping[int, int]) -> Column:
+def _per_class(target: Column, numbers: Mapping[int, int | None]) -> Column:
     return F.when(target == 0, numbers.get(0)).otherwise(numbers.get(1))

@@ -27,23 +27,18 @@ def apply_retention(
     Returns per batch ``n_rows``, ``last_prediction``, ``is_kept`` and ``n_audit_rows``.
     """
     spark = history.sparkSession
-    row_digest = F.xxhash64(*map(quoted, sorted(history.columns))).cast("decimal(38,0)")
     batches = checkpoint(
         history.groupBy(BATCH)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.max("prediction_timestamp").alias("last_prediction"),
-            F.sum(row_digest).alias("digest"),
-        )
+        .agg(F.count("*").alias("n_rows"), F.max("prediction_timestamp").alias("last_prediction"))
         .withColumn("is_kept", F.col("last_prediction") > instant(now - period))
     )
-    kept = batches.where("is_kept")
-    content = [str(total) for total in kept.agg(F.sum("n_rows"), F.sum("digest")).first()]
+    kept = history.join(broadcast_if_small(batches.where("is_kept")), BATCH, "left_semi")
+    row_digest = F.xxhash64(*map(quoted, sorted(history.columns))).cast("decimal(38,0)")
+    content = [str(total) for total in kept.agg(F.count("*"), F.sum(row_digest)).first()]
 
     draft = VersionedFolder(spark, audit_dir).draft()
     if not draft.previous or draft.previous.facts["content"] != content:
-        rows = history.join(broadcast_if_small(kept), BATCH, "left_semi")
-        BatchFolder(spark, draft.path, history.schema).write(rows)
+        BatchFolder(spark, draft.path, history.schema).write(kept)
         draft.publish(content=content)
 
     readable = audit_batches(spark, audit_dir).read().groupBy(BATCH).count()

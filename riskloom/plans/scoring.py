@@ -13,8 +13,9 @@ from riskloom import diabetes
 from riskloom.functions.columns import quoted
 from riskloom.functions.times import Cadence, batch_label, instant
 from riskloom.operators.history import history_summary
-from riskloom.operators.latest import complete_rows, top_complete_entities
+from riskloom.operators.latest import top_complete_entities
 from riskloom.operators.model import LogisticModel, score_table, stamp_batch
+from riskloom.operators.preparation import complete_rows
 from riskloom.operators.views import FeatureView
 from riskloom.plans.snapshots import Snapshot
 from riskloom.session import checkpoint

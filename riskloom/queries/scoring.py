@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.diabetes import FEATURES, KEY, load
 from riskloom.operators import history, model, preparation
-from riskloom.operators.latest import complete_rows
 from riskloom.plans import scoring
 from riskloom.plans.end_to_end import Deployment, bootstrap
 from riskloom.plans.retention import apply_retention
@@ -48,7 +47,7 @@ def csv_to_predictions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def align_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The served model's input matrix: the complete readings' features, in the model's order."""
     features = served_model(spark, sf_dir).features
-    readings = complete_rows(load(spark, sf_dir, "patient_features"), features)
+    readings = preparation.complete_rows(load(spark, sf_dir, "patient_features"), features)
     return preparation.align_features(readings, [KEY], features)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.diabetes import CLASS_NAMES, FEATURES, KEY, LABEL, MEASURES, MODEL_NAME, TIME, load
 from riskloom.operators import evaluation, logistic
-from riskloom.operators.latest import complete_rows
 from riskloom.operators.model import score_table
-from riskloom.operators.preparation import labelled_rows, trainable_rows
+from riskloom.operators.preparation import complete_rows, labelled_rows, trainable_rows
 from riskloom.operators.retrieval import FeatureSelection
 from riskloom.plans import training
 from riskloom.plans.weekly_training import replay_weekly_training

@@ -33,9 +33,10 @@ def replay(
     The table is streamed where it lies. Only one with too few files is first copied into more.
     """
     table = read_parquet(spark, path, schema)
-    if len(table.inputFiles()) < n_deliveries:
+    n_files = len(table.inputFiles())
+    if n_files < n_deliveries:
         path = new_workspace(spark, "replay")
         rows_per_file = math.ceil(table.count() / n_deliveries)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = read_parquet(spark, path, schema)
-    return parquet_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / n_deliveries))
+        n_files = len(read_parquet(spark, path, schema).inputFiles())
+    return parquet_stream(spark, path, schema, math.ceil(n_files / n_deliveries))
