@@ -1,7 +1,10 @@
 """All export lines here, the broken ones included, are made up for the tests."""
 
+import csv
 import hashlib
+import io
 import math
+import random
 from datetime import timedelta
 
 import pytest
@@ -67,6 +70,18 @@ def test_every_kind_of_line_gets_its_verdict(spark):
     assert checked.where("status = 'blank'").count() == 2
 
 
+def test_cells_match_the_csv_module_on_random_lines(spark):
+    draw = random.Random(1)
+    pieces = ["1", "2.5", "", "NA", " 7 ", "a,b", 'say "hi"', ",", "é\t"]
+    expected = {}
+    for _ in range(400):
+        cells, text = draw.choices(pieces, k=draw.randint(1, 5)), io.StringIO()
+        csv.writer(text, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(cells)
+        expected[text.getvalue().removesuffix("\n")] = [cell.strip() for cell in cells]
+    df = table(spark, "text string", [[text] for text in expected])
+    assert_rows(df.select("text", csv_lines.split_cells(df.text)), expected.items())
+
+
 def test_types_are_inferred_per_file_from_all_cells(spark):
     files = {
         "a": ["p,q,r,s", "1,1,1,NA", "+2,35.0,x", "  ", "x,x,x,x,too long", "3," + "9" * 20],
@@ -107,6 +122,18 @@ def test_ingest_numbers_and_dates_the_accepted_lines_across_files(spark, tmp_pat
     assert_rows(tables.table("quarantine"), [("a.csv", 4, "not_numeric", "n", "bad")])
 
 
+@pytest.mark.parametrize("codegen", ["FALLBACK", "NO_CODEGEN"])
+def test_ids_have_no_gaps_when_files_are_cut_into_many_blocks(spark, tmp_path, codegen):
+    draw = random.Random(2)
+    texts = [draw.choice([f"{n},1,0", f'"{n}",1,0', "", "bad" * 40]) for n in range(600)]
+    files = {f"{n}.csv": "\n".join([HEADER, *texts[200 * n :][:200]]) for n in range(3)}
+    small = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.codegen.factoryMode": codegen}
+    with settings(spark, small):
+        features = ingest(spark, tmp_path, files).table("features")
+    kept = [n for n, text in enumerate(texts) if text.endswith(",0")]
+    assert_rows(features.select("id", "n"), enumerate(kept))
+
+
 def test_a_rerun_replaces_both_tables(spark, tmp_path):
     ingest(spark, tmp_path, {"a.csv": "n,x,y\n1,1,1\n2,2,0"})
     ingest(spark, tmp_path, {"a.csv": "n,x,y\n5,5,0"})

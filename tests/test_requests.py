@@ -114,6 +114,28 @@ def test_serving_rules_match_plain_python_on_random_objects(spark):
     assert by_request(validated, "error_code", "error_features") == list(map(first_failure, bodies))
 
 
+def test_hostile_bodies_stop_nothing(spark):
+    def beside_good(extra):
+        return GOOD[:-1] + f", {extra}}}"
+
+    cases = {
+        beside_good('"deep": ' + "[" * 900 + "]" * 900): None,
+        beside_good('"note": "' + "é" * 2_000_000 + '"'): None,
+        beside_good(",".join(f'"k{n}": {n}' for n in range(20_000))): None,
+        beside_good('"": 1, "\\u0000": 2, "\\ud800": 3, "😀": 4'): None,
+        beside_good('"z": 0.' + "0" * 60 + "1"): None,
+        beside_good('"z": 1e-99999999999'): None,
+        beside_good('"z": 1e99999999999'): "not_finite",
+        beside_good('"z": ' + '{"z":' * 900 + "1" + "}" * 900): "not_numeric",
+        "[" * 900 + "]" * 900: "not_object",
+        "[" * 100_000: "empty",
+    }
+    scored = serving.score_instances(instances(spark, cases), MODEL, NAMES)
+    assert by_request(scored, "error_code") == [(code,) for code in cases.values()]
+    strict = validation.validate_strict(instances(spark, cases), MODEL.features)
+    assert strict.where("error_code IS NULL").count() == 6
+
+
 def test_strict_rules_convert_text_and_refuse_negatives(spark):
     cases = {
         '{"z": " 1.5e1 ", "a.b": true, "extra": -1}': (None, [], 1.0, 15.0),
