@@ -55,8 +55,8 @@ class Snapshot:
         """
         view = self.view
         if view.arrival is not None:
-            deadline = runs.time_of(runs.run_after(F.col(view.time)))
-            view = replace(view, source=view.source.where(F.col(view.arrival) < deadline))
+            is_punctual = runs.run_after(F.col(view.arrival)) <= runs.run_after(F.col(view.time))
+            view = replace(view, source=view.source.where(is_punctual))
         self._advance(view, runs.first, runs.last)
 
     def backfill(self, start: datetime, end: datetime) -> DataFrame:

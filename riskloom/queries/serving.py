@@ -46,7 +46,8 @@ def json_file_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def form_entry_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the hand-typed forms, with defaults for what can't be read as a number."""
-    forms = validation.coerce_with_defaults(load(spark, sf_dir, "form_entries"), FORM_DEFAULTS)
+    entered = spread(load(spark, sf_dir, "form_entries"))
+    forms = validation.coerce_with_defaults(entered, FORM_DEFAULTS)
     return (
         forms.withColumn("probability", served_model(spark, sf_dir).score())
         .select("entry_id", *FEATURES, "n_defaults", *answer(F.col("probability"), CLASS_NAMES))
