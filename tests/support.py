@@ -60,8 +60,11 @@ def _type_name(data_type):
 
 
 def assert_matches_sql(df, duck, sql):
-    """The same column names, types and rows as the statement gives in DuckDB."""
-    actual, expected = df.toArrow(), duck.sql(sql).to_arrow_table()
+    assert_same_table(df.toArrow(), duck.sql(sql).to_arrow_table())
+
+
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same column names, types and rows."""
     columns = [[(f.name, _type_name(f.type)) for f in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got columns {columns[0]}, expected {columns[1]}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

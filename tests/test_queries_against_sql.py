@@ -1,5 +1,8 @@
 """Every query whose result SQL can state gives the same columns and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from riskloom.queries import (
@@ -20,7 +23,7 @@ from riskloom.queries import (
     training,
     training_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_same_table
 
 STATED = [
     (ingest.ingest_job, ingest_sql.INGESTED_TABLES),
@@ -103,6 +106,26 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results_in(spark, request):
+    """The selected queries' results per folder, computed side by side to keep the cores busy."""
+    selected = {
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module
+    }
+
+    @cache
+    def compute(folder):
+        def run(query):
+            return query(spark, folder).toArrow()
+
+        with ThreadPoolExecutor(4) as pool:
+            return {query: pool.submit(run, query) for query, _ in STATED if query in selected}
+
+    return compute
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED, ids=[query.__name__ for query, _ in STATED])
-def test_query_matches_its_sql(spark, tables, duck, query, sql):
-    assert_matches_sql(query(spark, tables), duck, sql)
+def test_query_matches_its_sql(results_in, tables, duck, query, sql):
+    assert_same_table(results_in(tables)[query].result(), duck.sql(sql).to_arrow_table())
