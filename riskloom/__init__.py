@@ -1,3 +1,10 @@
 """Feature, training, scoring and monitoring jobs for tabular risk models, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with its job, so executors need the third-party libraries but not riskloom.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
