@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 # How Spark prints the JSON values that hold nothing.
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+# A key too long for the parser is held as two entries that start with this mark and its digest:
+# one for the value and one, ending in "?", for the key itself.
+LONG_KEY_MARK = "\ufdd0long key "
 
 
 def key_path(key: str) -> str:
@@ -47,6 +50,17 @@ def as_map(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
+def keys_of(entries: Column) -> Column:
+    """The keys of an object's :func:`as_map`, sorted."""
+    keys = F.transform(
+        F.map_keys(entries),
+        lambda key: F.when(~key.startswith(LONG_KEY_MARK), key).when(
+            key.endswith("?"), as_string(entries[key])
+        ),
+    )
+    return F.sort_array(F.array_compact(keys))
+
+
 def as_string(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "binary").cast("string")
 

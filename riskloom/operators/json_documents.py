@@ -5,26 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions import json_values
+from riskloom.functions.arrays import bind, running
 from riskloom.functions.columns import evaluated_once
+from riskloom.session import REPEATED_KEYS_SETTING
 
-REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 # Everything up to the next NaN that stands outside a string.
 _BEFORE_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+# A string or key, a bare value, or any other single character.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:[ \t\r\n]*+:)?|[\w.+-]++|.'
+_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+# Safely below what Spark's parser takes: 1,000 digits, 1,000 levels and keys of 50,000 units.
+_MAX_DIGITS, _MAX_LEVELS, _MAX_KEY_CHARS = 900, 900, 24_000
 
 
 def with_json(df: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant column ``name``: the parsed text, or null if it is null or malformed.
 
-    Of a repeated key the last counts. Spark offers that only as a session setting, which this
-    switches on and, as plans run later, leaves on.
+    Of a repeated key the last counts. Numbers, keys and nesting may be of any size: a text that
+    Spark's parser refuses for that is rewritten within its limits and parsed again.
     """
-    df.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    if df.sparkSession.conf.get(REPEATED_KEYS_SETTING) != "true":
+        raise RuntimeError("JSON needs a session that went through riskloom.session.prepare")
     # Spark's parser stops after the first value and ignores what follows. So the text is put in a
     # list before its own hash, which is the second item only if the text was exactly one value.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def sealed(body: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+
+    parsed = F.coalesce(sealed(text), sealed(bind(text, _within_parser_limits)))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return df.withColumn(name, evaluated_once(sealed)).withColumn(
+    return df.withColumn(name, evaluated_once(parsed)).withColumn(
         name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
     )
 
@@ -33,3 +45,82 @@ def nan_as_null(text: Column) -> Column:
     """Turn the bare ``NaN`` that some JSON writers emit into ``null``, leaving strings alone."""
     replaced = F.regexp_replace(text, _BEFORE_BARE_NAN, "$1null")
     return F.when(text.contains("NaN"), replaced).otherwise(text)
+
+
+def _within_parser_limits(text: Column) -> Column:
+    """An outsized text in a form that is valid exactly if the text is; null for any other.
+
+    A long number becomes its double, and a long key a pair of entries that
+    :func:`json_values.keys_of` undoes. What lies too deep becomes a list holding its own text.
+    """
+    may_be_outsized = (
+        (F.length(text) > _MAX_KEY_CHARS)
+        | text.rlike(f"[0-9]{{{_MAX_DIGITS // 3}}}")
+        | (F.regexp_count(text, F.lit(r"[\[{]")) > _MAX_LEVELS)
+    )
+    tokens = bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _in_layers)
+    rewritten = bind(tokens, lambda own: F.when(_deep_layers_parse(own), _top_layer(own)))
+    return F.when(may_be_outsized, rewritten)
+
+
+def _in_layers(tokens: Column) -> Column:
+    """Give each token its ``layer`` of nesting, and ``crossing``: 1 into that layer, -1 out."""
+
+    def step(token: Column) -> Column:
+        return token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+
+    def placed(token: Column, depth: Column) -> Column:
+        level = depth - F.least(step(token), F.lit(0))
+        crossing = F.when((level > 0) & (level % _MAX_LEVELS == 0), step(token))
+        layer = F.floor(level / _MAX_LEVELS)
+        return F.struct(token.alias("text"), layer.alias("layer"), crossing.alias("crossing"))
+
+    return F.zip_with(tokens, running(F.transform(tokens, step), lambda a, b: a + b), placed)
+
+
+def _top_layer(tokens: Column) -> Column:
+    def written(token: Column) -> Column:
+        crossing = F.when(token.layer == 1, token.crossing)
+        quoted = F.concat_ws(
+            "", F.when(crossing == 1, '["'), _escaped(token.text), F.when(crossing == -1, '"]')
+        )
+        return F.when(token.layer > 0, quoted).otherwise(_shortened(token.text))
+
+    return F.concat_ws("", F.transform(tokens, written))
+
+
+def _deep_layers_parse(tokens: Column) -> Column:
+    """Check the deep values as items of one flat list, each with ``[]`` for what lies deeper."""
+
+    def pieces(token: Column, at: Column) -> Column:
+        def piece(layer: Column, text: Column) -> Column:
+            return F.struct(layer.alias("layer"), at.alias("at"), text.alias("text"))
+
+        opens = token.crossing == 1
+        own = F.concat_ws("", F.when(opens, ","), _shortened(token.text))
+        return F.array(piece(token.layer, own), piece(token.layer - 1, F.when(opens, "[]")))
+
+    deep = F.filter(F.flatten(F.transform(tokens, pieces)), lambda piece: piece.layer > 0)
+    items = F.concat_ws("", F.lit("[0"), F.sort_array(deep)["text"], F.lit("]"))
+    return F.try_parse_json(items).isNotNull()
+
+
+def _shortened(token: Column) -> Column:
+    as_double = F.replace(token.cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+    literal = F.rtrim(token, F.lit(":"))
+    key = json_values.as_string(F.try_parse_json(literal))
+    alias = F.concat(F.lit(json_values.LONG_KEY_MARK), F.sha2(key, 256))
+    return (
+        F.when(F.length(token) <= _MAX_DIGITS, token)
+        .when(token.rlike(_NUMBER), as_double)
+        .when(
+            token.endswith(":") & (F.length(key) > _MAX_KEY_CHARS),
+            F.format_string('"%1$s?":%2$s,"%1$s":', alias, literal),
+        )
+        .otherwise(token)
+    )
+
+
+def _escaped(text: Column) -> Column:
+    """The text as it would stand between the quotes of a JSON string."""
+    return F.regexp_replace(F.to_json(F.array(text)), r'\A\["|"\]\z', "")

@@ -63,7 +63,7 @@ def explain_invalid(instances: DataFrame, required: Column) -> DataFrame:
         .when(code.isin("null_feature", "not_numeric"), F.slice(mistyped, 1, 1))
         .when(code == "not_finite", F.slice(infinite, 1, 1))
         .otherwise(nothing),
-        "received_features": F.coalesce(F.map_keys(fields), nothing),
+        "received_features": F.coalesce(json_values.keys_of(fields), nothing),
     }
     return (
         instances.withColumn("_fields", F.when(has_failed, json_values.as_map(instance)))
@@ -110,7 +110,7 @@ def validate_strict(instances: DataFrame, features: Sequence[str]) -> DataFrame:
 def feature_set_diff(instances: DataFrame, features: Sequence[str]) -> DataFrame:
     """For the instances that are objects: the features they lack, and their other keys."""
     required, keys = F.lit(list(features)), F.col("_keys")
-    own_keys = evaluated_once(F.map_keys(json_values.as_map(F.col("instance"))))
+    own_keys = evaluated_once(json_values.keys_of(json_values.as_map(F.col("instance"))))
     return (
         instances.withColumn("_keys", own_keys)
         .where(keys.isNotNull())

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.diabetes import FEATURES, MODEL_NAME, load, predictors_view
+from riskloom import diabetes
+from riskloom.diabetes import FEATURES, MODEL_NAME, predictors_view
 from riskloom.operators.model import LogisticModel
 from riskloom.operators.views import FeatureView
 from riskloom.queries.run_times import RUN_TIME
+from riskloom.session import prepare
 from riskloom.sources.registry import load_model
 
 
+def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """One of the system's tables. A query may be handed any session, so this also prepares it."""
+    return diabetes.load(prepare(spark), sf_dir, name)
+
+
 def predictors(spark: SparkSession, sf_dir: str) -> FeatureView:
     return predictors_view(load(spark, sf_dir, "patient_features"))
 

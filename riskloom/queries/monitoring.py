@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.diabetes import FEATURES, load
+from riskloom.diabetes import FEATURES
 from riskloom.operators.estimates import estimated_summary
 from riskloom.operators.monitoring import flatten_records, logged_runs, pooled_feature_trends
 from riskloom.plans import monitoring
+from riskloom.queries.inputs import load
 from riskloom.session import new_workspace, spread
 
 

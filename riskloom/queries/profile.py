@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.diabetes import BOOKKEEPING, FEATURES, KEY, LABEL, load
+from riskloom.diabetes import BOOKKEEPING, FEATURES, KEY, LABEL
 from riskloom.functions.columns import numeric_columns
 from riskloom.operators import correlation, overview
 from riskloom.operators.distribution import Distribution, outliers
 from riskloom.operators.estimates import estimated_box_stats, estimated_summary
 from riskloom.plans.profile import profile_dataset
+from riskloom.queries.inputs import load
 from riskloom.session import new_workspace, spread
 from riskloom.sources.tables import SavedDatasets
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.diabetes import CLASS_NAMES, FEATURES, FORM_DEFAULTS, load
+from riskloom.diabetes import CLASS_NAMES, FEATURES, FORM_DEFAULTS
 from riskloom.functions.json_values import is_object
 from riskloom.functions.scores import answer, confidence_band
 from riskloom.functions.times import week_start
 from riskloom.operators import requests, serving, validation
 from riskloom.operators.drift import range_report
 from riskloom.plans.serving import answer_batch_requests, answer_single_requests, score_files
-from riskloom.queries.inputs import served_model
+from riskloom.queries.inputs import load, served_model
 from riskloom.session import new_workspace, spread
 
 _INSTANCE_KEY = ("request_id", "instance_index")
@@ -56,9 +56,14 @@ def form_entry_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def explode_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The multi-patient requests as numbered items, or as one row with the reason for refusal."""
+    """The multi-patient requests as numbered JSON items, or as one row with their refusal."""
     items = requests.request_instances(_requests(spark, sf_dir, requests.BATCH_ENDPOINT))
-    return items.select(*_INSTANCE_KEY, "refusal", is_object(F.col("instance")).alias("is_object"))
+    return items.select(
+        *_INSTANCE_KEY,
+        "refusal",
+        is_object(F.col("instance")).alias("is_object"),
+        F.to_json("instance").alias("item"),
+    )
 
 
 def validate_instances(spark: SparkSession, sf_dir: str) -> DataFrame:

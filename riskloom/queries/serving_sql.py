@@ -135,7 +135,7 @@ FROM (SELECT f.*, {score("m", "f")} AS s FROM filled f, {LATEST_MODEL} m)
 EXPLODE_BATCHES = f"""
 WITH {INSTANCES}
 SELECT request_id, instance_index, refusal,
-       coalesce(json_type(instance) = 'OBJECT', false) AS is_object
+       coalesce(json_type(instance) = 'OBJECT', false) AS is_object, instance::VARCHAR AS item
 FROM instances WHERE endpoint = '/predict/batch'
 """
 

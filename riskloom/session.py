@@ -17,14 +17,36 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Recording where each column expression was made costs more than building the plan.
 CALL_SITES_SETTING = "spark.python.sql.dataFrameDebugging.enabled"
-_RESIZE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _MAX_CONCURRENT_ACTIONS = 8
+_MIN_LISTING_TASKS = 16
 
 
 def start_session(master: str | None = None) -> SparkSession:
     """Return the running session, or start one on the cluster that spark-submit names."""
     builder = SparkSession.builder.appName("riskloom").config(CALL_SITES_SETTING, "false")
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session the settings that the jobs count on, unless its owner has chosen others.
+
+    Call it once on a session that :func:`start_session` didn't start. Operators set nothing.
+    """
+    defaults = {
+        # Of a repeated JSON key, the last counts.
+        REPEATED_KEYS_SETTING: "true",
+        # Caching a table doesn't switch off the adaptive sizing of its last shuffle.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Listing a history takes a task per core, not one per batch folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+        ),
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,9 +95,7 @@ def spread(scan: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors inside the block; lost partitions are computed again."""
-    # Without this, caching would switch off the adaptive sizing of the last shuffle's partitions.
-    with settings(df.sparkSession, {_RESIZE_CACHED_SETTING: "true"}):
-        df.persist()
+    df.persist()
     try:
         yield df
     finally:

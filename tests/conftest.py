@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.diabetes import SCHEMAS
 from riskloom.operators.skew import MIN_HOT_ROWS_SETTING
-from riskloom.session import CALL_SITES_SETTING, settings
+from riskloom.session import CALL_SITES_SETTING, prepare, settings
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +23,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    return prepare(session)
 
 
 @pytest.fixture
@@ -42,6 +42,8 @@ def either_plan(request):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,12 +3,13 @@
 import json
 import math
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
 from riskloom.diabetes import EXPORT_COLUMNS
-from riskloom.session import small_table
+from riskloom.session import shared_folder, small_table
 
 
 def plain(value):
@@ -80,6 +81,16 @@ def table(spark, schema, rows, partitions=3):
     return small_table(spark, rows, schema).repartition(partitions)
 
 
+def executed_plan(df):
+    """The physical plan that computing the table really used."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scratch_folders(spark):
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("riskloom/scratch-*"))
+
+
 def logistic(margin):
     return 0.5 * (1 + np.tanh(margin / 2))
 

@@ -1,5 +1,6 @@
 """All request bodies and form texts here, the broken ones included, are made up for the tests."""
 
+import gzip
 import json
 import math
 import random
@@ -16,6 +17,8 @@ from riskloom.operators import requests, serving, validation
 from riskloom.operators.json_documents import nan_as_null, with_json
 from riskloom.operators.model import LogisticModel
 from riskloom.plans.serving import answer_batch_requests, answer_single_requests, score_files
+from riskloom.queries.serving import explode_batches
+from riskloom.queries.serving_sql import EXPLODE_BATCHES
 from riskloom.sources.json_files import read_documents
 from riskloom.sources.registry import REGISTRY_SCHEMA
 from tests.support import assert_rows, day, json_lines, table
@@ -136,6 +139,52 @@ def test_hostile_bodies_stop_nothing(spark):
     assert strict.where("error_code IS NULL").count() == 6
 
 
+def test_outsized_instances_are_judged_like_any_other(spark):
+    deep, long_key = "[" * 2000 + '1, "\\"]"\n' + "]" * 2000, "é" * 60_000
+    cases = {
+        GOOD: None,
+        '{"a.b": 0, "z": ' + "9" * 1001 + "}": "not_finite",
+        '{"a.b": 0, "z": 1.' + "0" * 5000 + "}": None,
+        GOOD[:-1] + f', "deep": {deep}}}': None,
+        GOOD[:-1] + f', "{long_key}" : {{"{long_key}": 1}}}}': None,
+        '{"a.b": 0, "z": ' + '{"z":' * 20_000 + "9" * 2000 + "}" * 20_001: "not_numeric",
+        deep: "not_object",
+    }
+    expected = [(code, None if code else 0.7311) for code in cases.values()]
+    singly = serving.score_instances(instances(spark, cases), MODEL, NAMES)
+    assert by_request(singly, "error_code", "score") == expected
+    together = requests.request_instances(sent(spark, [batch(*cases)], "/predict/batch"))
+    scored = serving.score_instances(together, MODEL, NAMES).orderBy("instance_index")
+    assert [tuple(row) for row in scored.select("error_code", "score").collect()] == expected
+    extras = validation.feature_set_diff(together, MODEL.features).where("instance_index = 4")
+    assert extras.first().extra_features == [long_key]
+
+
+def test_a_fault_at_any_depth_makes_an_outsized_text_malformed(spark):
+    faults = ["1,", "01", "tru", "{]", '"a\tb"', '"open', "1 2", "{1:2}", "9" * 1500 + "x"]
+    bodies = ["[" * depth + fault + "]" * depth for fault in faults for depth in (1001, 1799, 1800)]
+    validated = validation.validate_instances(instances(spark, bodies), MODEL.features)
+    assert set(by_request(validated, "error_code")) == {("empty",)}
+
+
+def test_unpacked_items_are_those_that_were_sent(spark, tables, duck):
+    def parsed(rows):
+        texts = {row[:4]: (row[4] or "null").replace('"Infinity"', "1e999") for row in rows}
+        texts = {key: text.replace('"-Infinity"', "-1e999") for key, text in texts.items()}
+        return {key: json.loads(text, parse_int=float) for key, text in texts.items()}
+
+    expected = duck.sql(EXPLODE_BATCHES).fetchall()
+    assert parsed(explode_batches(spark, tables).collect()) == parsed(expected)
+
+
+def test_parsing_changes_no_setting_of_an_unprepared_session(spark):
+    unprepared = spark.newSession()
+    before = unprepared.conf.getAll
+    with pytest.raises(RuntimeError, match="prepare"):
+        with_json(unprepared.range(1), "v", F.lit("1"))
+    assert unprepared.conf.getAll == before
+
+
 def test_strict_rules_convert_text_and_refuse_negatives(spark):
     cases = {
         '{"z": " 1.5e1 ", "a.b": true, "extra": -1}': (None, [], 1.0, 15.0),
@@ -265,6 +314,9 @@ def test_a_folder_of_files_is_scored_and_unusable_ones_are_reported(spark, tmp_p
     texts = {"one+ é.json": GOOD.replace(" ", "\n"), "list.json": f"[null,\n{GOOD}]"}
     for name, text in {**texts, "empty.json": "", "cut.json": "[{", "none.json": "[]"}.items():
         (tmp_path / name).write_text(text)
+    (tmp_path / "more").mkdir()
+    (tmp_path / "more" / "_x.json.gz").write_bytes(gzip.compress(GOOD.encode("utf-8-sig")))
+    (tmp_path / "corrupt.json.gz").write_text(GOOD)
     scored = score_files(read_documents(spark, str(tmp_path)), MODEL, names=NAMES)
     assert_rows(
         scored.select("file_name", "instance_index", "error_code", "score"),
@@ -275,6 +327,8 @@ def test_a_folder_of_files_is_scored_and_unusable_ones_are_reported(spark, tmp_p
             ("empty.json", -1, "bad_file", None),
             ("cut.json", -1, "bad_file", None),
             ("none.json", -1, "bad_list", None),
+            ("more/_x.json.gz", 0, None, 0.7311),
+            ("corrupt.json.gz", -1, "bad_file", None),
         ],
     )
 
