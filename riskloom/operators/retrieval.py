@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted
 from riskloom.operators.as_of import as_of_join
-from riskloom.operators.skew import find_hot_keys, lookup_join
+from riskloom.operators.skew import find_hot_keys, lookup_join, only_keys_of
 from riskloom.operators.views import FeatureView
 
 
@@ -76,13 +76,17 @@ class FeatureSelection:
     def latest(
         self, entities: DataFrame, snapshot_of: Callable[[FeatureView], DataFrame]
     ) -> DataFrame:
-        """The features in each view's one-row-per-entity snapshot, in which nothing expires."""
+        """The features in each view's one-row-per-entity snapshot, in which nothing expires.
+
+        A lookup of ordinary size shuffles only the snapshot rows that it asks for.
+        """
         matched = entities
         for keys, views in self._by_keys().items():
-            hot = find_hot_keys(entities, keys)
+            hot, asked_for = find_hot_keys(entities, keys), only_keys_of(entities, keys)
             for view in views:
                 row = F.struct(*view.order, *map(quoted, view.features)).alias(_match(view))
-                matched = lookup_join(matched, snapshot_of(view).select(*keys, row), keys, hot)
+                stored = asked_for(snapshot_of(view)).select(*keys, row)
+                matched = lookup_join(matched, stored, keys, hot)
         return self._unpack(matched, entities.columns)
 
     def _by_keys(self) -> dict[tuple[str, ...], list[FeatureView]]:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import quoted
 from riskloom.operators.skew import HotKeys, find_hot_keys, stable_salt, task_count
 
 
@@ -51,26 +52,27 @@ def _accumulate(
         so_far = Window.partitionBy(*keys).orderBy(order)
         return df.withColumns({name: aggregate(name).over(so_far) for name in columns})
 
-    sliced = df.withColumn("_slice", hot.slice_number(order))
-    slice_id = F.struct(*keys, "_slice")
-    on_cut = F.col("_slice") % 2 != 0
+    places = [f"_key{number}" for number in range(len(keys))]
+    dealt = _dealt_by_slice(df, keys, places, hot.slice_number(order))
+    slice_id = F.struct(*places, "_slice")
+    on_cut = _is_cut(F.col("_slice"))
 
     # Rows on a cut all have the same result. It is carried to them whole, so they can be salted.
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_key = Window.partitionBy(*places).orderBy("_slice")
+    earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
     carried_values = [
         merge(aggregate(name).over(earlier), F.when(on_cut, F.col(name))).alias(name)
         for name in columns
     ]
     # One row per slice, and the number of slices is bounded whatever the size of the table.
     carried = (
-        sliced.where(hot.contains_row())
-        .groupBy(*keys, "_slice")
+        dealt.where("_is_hot")
+        .groupBy(*places, "_slice")
         .agg(*(aggregate(name).alias(name) for name in columns))
         .select(slice_id.alias("_into"), F.struct(*carried_values).alias("_carried"))
     )
 
-    salt = stable_salt(df, F.lit(task_count(df.sparkSession)))
-    in_slice = Window.partitionBy(*keys, "_slice", "_salt").orderBy(order)
+    in_slice = Window.partitionBy(*places, "_slice", "_salt").orderBy(order)
     results = {
         name: F.when(on_cut, F.col("_carried")[name]).otherwise(
             merge(F.col("_carried")[name], F.col(name))
@@ -78,9 +80,31 @@ def _accumulate(
         for name in columns
     }
     return (
-        sliced.withColumn("_salt", F.when(on_cut, salt))
-        .withColumns({name: aggregate(name).over(in_slice) for name in columns})
+        dealt.withColumns({name: aggregate(name).over(in_slice) for name in columns})
         .join(F.broadcast(carried), slice_id == F.col("_into"), "left")
         .withColumns(results)
-        .drop("_slice", "_salt", "_into", "_carried")
+        .select(*map(quoted, df.columns))
     )
+
+
+def _dealt_by_slice(
+    df: DataFrame, keys: Sequence[str], places: Sequence[str], slice_number: Column
+) -> DataFrame:
+    """Shuffle the rows by key, slice and salt, once for both the windows and the carried totals.
+
+    Spark shares a shuffle only between equal plans. So the rows travel packed, which keeps it from
+    pushing either user's filters and column choices below the shuffle.
+    """
+    salt = F.when(_is_cut(F.col("_slice")), stable_salt(df, F.lit(task_count(df.sparkSession))))
+    row = F.struct(*map(quoted, df.columns), F.col("_slice").isNotNull().alias("_is_hot"))
+    own_keys = (F.col(key).alias(place) for key, place in zip(keys, places))
+    return (
+        df.withColumn("_slice", slice_number)
+        .select(*own_keys, "_slice", salt.alias("_salt"), row.alias("_row"))
+        .repartition(*places, "_slice", "_salt")
+        .select(*places, "_slice", "_salt", F.inline(F.array("_row")))
+    )
+
+
+def _is_cut(slice_number: Column) -> Column:
+    return slice_number % 2 != 0

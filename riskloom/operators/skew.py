@@ -6,7 +6,7 @@ poor sample can cost time but never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted
 from riskloom.functions.times import FULL_PRECISION
+from riskloom.session import cached
 
 MIN_HOT_ROWS_SETTING = "spark.riskloom.minHotKeyRows"
 MAX_BROADCAST_ROWS = 250_000
 _DEFAULT_MIN_HOT_ROWS = 30_000
+_MIN_SLICED_TABLE_ROWS = 500
 # The smallest hot key is cut into this many slices, so that slices spread evenly over the tasks.
 _MIN_SLICES = 4
 _SAMPLES_PER_SLICE = 32
@@ -83,32 +85,41 @@ class HotKeys:
 def find_hot_keys(df: DataFrame, keys: Sequence[str], order: str | None = None) -> HotKeys:
     """Find the hot keys of ``df`` and, given ``order``, where to cut them into equal slices.
 
-    Without keys the whole table is one hot key. Only the key and order columns are read.
+    One pass samples the key and order columns, finely enough for the smallest key that may be hot.
+    That sample also tells the size of the table. Without keys the whole table is one hot key.
     """
-    spark = df.sparkSession
-    key_hash, n_rows = _key_hash(df, keys), df.count()
-    least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))) if keys else 1
+    key_hash = _key_hash(df, keys)
+    narrow = df.selectExpr(f"{key_hash} AS key", f"{quoted(order) if order else 0} AS at")
+    least = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    if not keys:
+        cuts = _cuts(narrow, 1.0, min(least, _MIN_SLICED_TABLE_ROWS))
+    else:
+        fraction = min(1.0, _MIN_SLICES * _SAMPLES_PER_SLICE / least)
+        with cached(narrow.sample(fraction, seed=0)) as sample:
+            cuts = _cuts(sample, fraction, least)
+    return HotKeys(key_hash, cuts, dict(narrow.dtypes)["at"])
+
+
+def _cuts(sample: DataFrame, sampled: float, least: int) -> dict[int, list[str]]:
+    """Thin a sample to a fixed number of rows per slice, and cut each hot key at every so many."""
+    n_rows = sample.count() / sampled
     if n_rows <= least:
-        return HotKeys(key_hash)
-
-    hot_rows = max(n_rows / min(task_count(spark), _MAX_TASKS) / 2, least)
-    fraction = min(1.0, _MIN_SLICES * _SAMPLES_PER_SLICE / hot_rows)
-    at = quoted(order) if order else "0"
-    sample = df.selectExpr(f"{key_hash} AS key", f"{at} AS at").sample(fraction, seed=0)
+        return {}
+    hot_rows = max(n_rows / min(task_count(sample.sparkSession), _MAX_TASKS) / 2, least)
+    fraction = min(sampled, _MIN_SLICES * _SAMPLES_PER_SLICE / hot_rows)
 
     per_key = Window.partitionBy("key").orderBy("at")
     whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     borders = (
-        sample.withColumns(
-            {"rank": F.row_number().over(per_key), "size": F.count("*").over(whole_key)}
-        )
+        sample.sample(fraction / sampled, seed=1 << 32)
+        .withColumns({"rank": F.row_number().over(per_key), "size": F.count("*").over(whole_key)})
         .where(f"size >= {hot_rows * fraction} AND rank % {_SAMPLES_PER_SLICE} = 0")
         .select(-F.col("size"), "key", "rank", F.to_json(F.array("at"), FULL_PRECISION))
     )
     cuts: dict[int, list[str]] = {}
     for _, key, _, listed in sorted(borders.collect()):
         cuts.setdefault(key, []).append(listed[1:-1])
-    return HotKeys(key_hash, cuts, dict(sample.dtypes)["at"])
+    return cuts
 
 
 def lookup_join(
@@ -136,6 +147,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def only_keys_of(asking: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that reduces a table, before any shuffle, to the keys that ``asking`` has.
+
+    The keys are broadcast, so where a count shows too many, tables are left whole for the join.
+    """
+    if asking.count() > MAX_BROADCAST_ROWS:
+        return lambda table: table
+    wanted = F.broadcast(asking.select(*keys))
+    return lambda table: table.join(wanted, list(keys), "left_semi")
+
+
 def stable_salt(df: DataFrame, n_values: Column) -> Column:
     """A salt below ``n_values`` that a retried task computes again.
 

@@ -18,7 +18,8 @@ from riskloom.sources.versioned import Draft, Version, VersionedFolder
 class Snapshot:
     """One row per entity, in ``<root>/<view name>``.
 
-    Every change is an upsert in which the newer whole row wins, so it can be repeated safely.
+    Every change is an upsert in which the newer whole row wins, so it can be repeated safely. It
+    adds a layer instead of rewriting the table, and layers are merged only with their like in size.
     Rows and end time are published together; a run that stops leaves both as they were.
     """
 
@@ -27,7 +28,7 @@ class Snapshot:
         self.folder = VersionedFolder(view.source.sparkSession, f"{root}/{view.name}")
 
     def read(self) -> DataFrame:
-        """The current rows. Layers that a stream has pushed are merged on reading."""
+        """The current rows. Layers are merged on reading."""
         version = self.folder.require()
         rows = version.table("rows")
         return rows if len(version.folders_of("rows")) == 1 else self._newest(rows)
@@ -66,7 +67,8 @@ class Snapshot:
         ``change_kind``: inserted, updated or unchanged.
         """
         before = self.read()
-        after = self._upsert(self.folder.draft(), self.view.dated(start, end).rows()).table("rows")
+        self._upsert(self.folder.draft(), self.view.dated(start, end).rows())
+        after = self.read()
         identity = F.struct(*self.view.order)
         change_kind = (
             F.when(F.col("old").isNull(), "inserted")
@@ -76,10 +78,8 @@ class Snapshot:
         old = before.select(*self.view.keys, identity.alias("old"))
         return after.join(old, list(self.view.keys), "left").withColumn("change_kind", change_kind)
 
-    def _upsert(self, draft: Draft, rows: DataFrame, **facts: Any) -> Version:
-        if draft.previous:
-            rows = rows.unionByName(draft.previous.table("rows"), allowMissingColumns=True)
-        return draft.write({"rows": self._newest(rows)}).publish(**facts)
+    def _upsert(self, draft: Draft, rows: DataFrame, **facts: Any) -> None:
+        draft.write({"rows": self._newest(draft.next_layer("rows", rows))}).publish(**facts)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.view.keys, self.view.order)

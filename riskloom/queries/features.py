@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import diabetes
-from riskloom.diabetes import FEATURES, KEY, LABEL, MEASURES, TIME, load
+from riskloom.diabetes import FEATURES, KEY, LABEL, MEASURES, TIME
 from riskloom.functions.times import instant, micros_between
 from riskloom.operators import feature_audits, latest
 from riskloom.operators.retrieval import FeatureCatalog, FeatureSelection
 from riskloom.plans.snapshots import Snapshot
 from riskloom.plans.training_set import build_training_set
-from riskloom.queries.inputs import latest_readings, predictors
+from riskloom.queries.inputs import latest_readings, load, predictors
 from riskloom.queries.run_times import (
     DAILY_RUNS,
     DECEMBER,
@@ -107,11 +107,14 @@ def top_complete_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def online_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Answer entity rows from both views' latest values, with nulls for unknown patients."""
+    """Answer entity rows from both views' stored snapshots, with nulls for unknown patients."""
     entities = load(spark, sf_dir, "entity_rows").select("lookup_id", KEY)
     wanted = [*diabetes.BUNDLES["model_inputs"], f"target:{LABEL}"]
     selection = _catalog(spark, sf_dir).select(wanted, provenance=True)
-    fetched = selection.latest(entities, lambda view: view.dated(end=RUN_TIME).newest())
+    snapshot_of = partial(Snapshot, new_workspace(spark, "snapshots"))
+    loads = (partial(snapshot_of(view).materialize, None, RUN_TIME) for view in selection.views)
+    run_together(spark, *loads)
+    fetched = selection.latest(entities, lambda view: snapshot_of(view).read())
     has_reading = F.col("predictors_timestamp").isNotNull().alias("has_reading")
     return fetched.select("lookup_id", KEY, has_reading, *FEATURES, LABEL)
 

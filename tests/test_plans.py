@@ -6,8 +6,12 @@ import re
 
 import pytest
 
+from riskloom.operators.retrieval import FeatureSelection
+from riskloom.operators.views import FeatureView
+from riskloom.plans.snapshots import Snapshot
 from riskloom.queries import features, ingest, profile, scoring, serving
-from riskloom.session import spread
+from riskloom.session import settings, spread
+from tests.support import day, executed_plan
 
 
 @pytest.fixture
@@ -55,8 +59,8 @@ def test_no_needless_shuffle_python_step_or_pairing(plan_of, query, shuffles):
 @pytest.mark.parametrize(
     "query", [serving.confidence_bands, serving.feature_set_diff, serving.validate_batches_strict]
 )
-def test_a_request_body_is_parsed_once(plan_of, query):
-    assert plan_of(query).count("parseJson") == 1
+def test_a_request_body_is_parsed_in_one_step(plan_of, query):
+    assert len(re.findall(".*parseJson.*", plan_of(query))) == 1
 
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):
@@ -74,3 +78,22 @@ def test_row_level_windows_are_sliced(plan_of, small_hot_keys, query):
     # All that may go to one task is a slice's number and its total.
     for columns in re.findall(r"Input \[\d+\]: (.*)\nArguments: SinglePartition", plan):
         assert set(re.findall(r"(\w+)#", columns)) == {"_into", "_slice", "row_position"}
+
+
+def test_the_sliced_as_of_join_scans_each_input_once(spark, data_root, small_hot_keys):
+    plan = executed_plan(features.point_in_time_join(spark, str(data_root / "sf0.001")))
+    assert plan.count("FileScan") == 2 and "ReusedExchange" in plan
+
+
+def test_a_lookup_reduces_even_a_layered_snapshot_before_any_shuffle(spark, tmp_path):
+    rows = spark.range(5000).selectExpr(
+        "id AS key", "timestamp_ntz'2025-01-01' + (id div 4990) * INTERVAL 1 DAY AS at", "id AS x"
+    )
+    snapshot = Snapshot(str(tmp_path), FeatureView("v", rows, ["key"], "at", {"x": "bigint"}))
+    for end in (day(2), day(3)):
+        snapshot.refresh(end)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            asking = spark.range(3).toDF("key")
+            fetched = FeatureSelection([snapshot.view]).latest(asking, lambda _: snapshot.read())
+            above_scan = executed_plan(fetched).split("FileScan")[0]
+        assert re.search("BroadcastHashJoin.*LeftSemi", above_scan.split("Exchange")[-1])

@@ -198,3 +198,13 @@ def test_backfill_repairs_once_and_keeps_the_end_time(spark, tmp_path):
     assert_rows(changes, [(1, 5.0, "updated"), (2, 2.0, "unchanged"), (3, 7.0, "inserted")])
     assert_rows(snapshot.backfill(day(0), day(3)).select("change_kind"), [("unchanged",)] * 3)
     assert snapshot.end_time() == day(4)
+
+
+def test_a_small_increment_does_not_rewrite_the_snapshot(spark, tmp_path):
+    rows = [(key, day(1), 0.0) for key in range(100)] + [(7, day(n), float(n)) for n in (2, 3, 4)]
+    source = table(spark, "key bigint, at timestamp_ntz, x double", rows)
+    snapshot = Snapshot(str(tmp_path), FeatureView("v", source, ["key"], "at", {"x": "double"}))
+    for end in (2, 3, 4, 5):
+        snapshot.refresh(day(end))
+    assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == 103
+    assert_rows(snapshot.read().agg(F.count("x"), F.sum("x")), [(100, 4.0)])
