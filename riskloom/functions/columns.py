@@ -49,6 +49,12 @@ def all_present(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(checks) or "true")
 
 
+def is_among(name: str, texts: Iterable[str]) -> Column:
+    """``isin`` for any number of texts at the cost of one call. Scans prune partitions by it."""
+    listed = ", ".join(f"string(x'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
+
+
 def evaluated_once(value: Column) -> Column:
     """Shield a costly expression from being copied into every filter that uses its result.
 

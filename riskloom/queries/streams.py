@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import diabetes
-from riskloom.diabetes import FEATURES, KEY, LABEL, MEASURES, TIME, load, predictors_view
+from riskloom.diabetes import FEATURES, KEY, LABEL, MEASURES, TIME, predictors_view
 from riskloom.plans.snapshots import Snapshot
-from riskloom.queries.inputs import predictors, served_model
+from riskloom.queries.inputs import load, predictors, served_model
 from riskloom.queries.run_times import RUN_TIME
 from riskloom.session import new_workspace
-from riskloom.sources import files
-from riskloom.sources.csv_files import write_lines
+from riskloom.sources.csv_files import unpack_archive
 from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import REPLAY_DELIVERIES, replay
 from riskloom.streaming.training_set import LiveTrainingSet
 
+STATE_PARTITIONS_SETTING = "spark.riskloom.statePartitions"
+
 
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate and score the requests as they arrive, writing each verdict exactly once."""
@@ -86,10 +87,10 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the archived CSV exports from a landing folder; returns the record of each file."""
     output, landing = _output(spark), new_workspace(spark, "exports")
     lines = load(spark, sf_dir, "intake_lines")
-    write_lines(lines, landing)
+    aliases = unpack_archive(lines, landing)
     per_delivery = math.ceil(lines.where("line_no = 1").count() / REPLAY_DELIVERIES)
-    with files.many_files(spark):
-        exports.load_exports(landing, output, files_per_delivery=per_delivery).awaitTermination()
+    stream = exports.load_exports(landing, output, files_per_delivery=per_delivery, aliases=aliases)
+    stream.awaitTermination()
     return exports.load_records(output)
 
 
@@ -106,5 +107,6 @@ def _arriving(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def _output(spark: SparkSession, is_stateful: bool = False) -> StreamOutput:
-    partitions = spark.sparkContext.defaultParallelism if is_stateful else None
+    cores = str(spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get(STATE_PARTITIONS_SETTING, cores)) if is_stateful else None
     return StreamOutput(spark, new_workspace(spark, "stream"), partitions=partitions)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.session import settings
+# The start of the names that Spark's readers skip.
+HIDDEN_NAME = r"(?:\.|_[^=/]*(?:/|$))"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,26 +23,33 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"there is nothing at {path}")
 
 
-def many_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for listing and scanning thousands of files of very different sizes.
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder known to hold few; none if it doesn't exist."""
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def has_hidden_files(spark: SparkSession, folder: str, ignored: re.Pattern[str]) -> bool:
+    """Whether Spark's readers would skip anything below a folder for its name."""
+    level = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    while _matching(spark, f"{level}/*"):
+        names = (entry.getPath().getName() for entry in _matching(spark, f"{level}/[_.]*"))
+        if any(re.match(HIDDEN_NAME, name) and not ignored.fullmatch(name) for name in names):
+            return True
+        level += "/*"
+    return False
+
 
-    By default Spark starts a task per folder to list, and weighs every file as 4 MB more than it
-    is, which packs all the large ones into a few tasks.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return settings(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-            "spark.sql.files.openCostInBytes": "16k",
-        },
-    )
+def absolute_path(spark: SparkSession, folder: str) -> str:
+    """A folder's path within its file system, without a final slash."""
+    system, location = locate(spark, folder)
+    return system.makeQualified(location).toUri().getPath().rstrip("/")
 
 
 def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
     """A scanned file's path below ``folder``, or its name if ``folder`` is that very file."""
-    system, location = locate(spark, folder)
-    root = system.makeQualified(location).toUri().getPath().rstrip("/")
+    root = absolute_path(spark, folder)
     path = unescape(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", ""))
     below = F.substr(path, F.lit(len(root) + 2))
     return F.when(below != "", below).otherwise(F.substring_index(path, "/", -1))
@@ -79,3 +87,9 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _matching(spark: SparkSession, pattern: str) -> Any:
+    """The entries that match a glob, as an array that stays in the JVM."""
+    system, location = locate(spark, pattern)
+    return system.globStatus(location) or []

@@ -6,6 +6,10 @@ written to a new subfolder and counts only once its numbered marker file exists:
     <root>/_versions/3.json         the subfolder's name, its schemas and a few facts
     <root>/v3-<random>/<table>/     ordinary Parquet
 
+A table that versions add to, instead of replacing it, is one partitioned Parquet table::
+
+    <root>/<table>/_version=3/_attempt=v3-<random>/
+
 A run can discard only what it wrote itself. Versions from earlier runs stay readable until the
 folder's owner removes them.
 """
@@ -14,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -22,6 +26,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.functions.columns import is_among
 from riskloom.session import run_together
 from riskloom.sources import files
 
@@ -31,7 +36,8 @@ class Version:
     """Tables that were written together, and the facts recorded with them.
 
     ``layers`` lists, for a table that builds on earlier versions, its subfolders from the oldest,
-    each with the number of changes merged into it.
+    each with the number of changed rows merged into it. ``abandoned`` lists the attempts that
+    appended rows but stopped before they were published.
     """
 
     spark: SparkSession
@@ -41,6 +47,7 @@ class Version:
     schemas: dict[str, Any] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
     layers: dict[str, dict[str, int]] = field(default_factory=dict)
+    abandoned: list[str] = field(default_factory=list)
 
     @property
     def path(self) -> str:
@@ -61,20 +68,22 @@ class Draft(Version):
     previous: Version | None = None
 
     def write(self, tables: Mapping[str, DataFrame]) -> Draft:
-        writes = [partial(df.write.parquet, f"{self.path}/{name}") for name, df in tables.items()]
-        run_together(self.spark, *writes)
-        self.schemas.update({name: df.schema.jsonValue() for name, df in tables.items()})
-        return self
+        return self._save(tables, lambda name: f"{self.path}/{name}")
+
+    def append(self, tables: Mapping[str, DataFrame]) -> Draft:
+        """Add rows to accumulating tables."""
+        part = f"_version={self.number}/_attempt={self.folder}"
+        return self._save(tables, lambda name: f"{self.root}/{name}/{part}")
 
     def next_layer(self, name: str, changes: DataFrame) -> DataFrame:
         """The rows to write as ``name`` in order to add ``changes`` without rewriting the table.
 
-        They include the newest layers as long as those are no heavier, like the carry of a binary
-        counter. After n changes there are at most log n layers, and no row was written more often.
+        They include the newest layers as long as those hold under twice as many changed rows. So
+        layers at least halve in size, and a small change never touches a large one.
         """
         kept = self.previous.folders_of(name) if self.previous else {}
-        weight = 1
-        while kept and list(kept.values())[-1] <= weight:
+        weight = max(changes.count(), 1)
+        while kept and list(kept.values())[-1] < 2 * weight:
             folder, absorbed = kept.popitem()
             changes = changes.unionByName(self.previous.table(name, [folder]), True)
             weight += absorbed
@@ -86,11 +95,13 @@ class Draft(Version):
 
         Facts of the previous version carry over unless they are given anew.
         """
+        schemas = {**(self.previous.schemas if self.previous else {}), **self.schemas}
         marker = {
             "folder": self.folder,
-            "schemas": self.schemas,
+            "schemas": schemas,
             "facts": {**(self.previous.facts if self.previous else {}), **facts},
             "layers": self.layers,
+            "abandoned": self._abandoned(schemas),
         }
         files.create_text(self.spark, _marker(self.root, self.number), json.dumps(marker))
         return Version(self.spark, self.root, self.number, **marker)
@@ -101,32 +112,45 @@ class Draft(Version):
             system, location = files.locate(self.spark, f"{self.path}/{name}")
             system.delete(location, True)
 
+    def _save(self, tables: Mapping[str, DataFrame], path_of: Callable[[str], str]) -> Draft:
+        writes = [partial(df.write.parquet, path_of(name)) for name, df in tables.items()]
+        run_together(self.spark, *writes)
+        self.schemas.update({name: df.schema.jsonValue() for name, df in tables.items()})
+        return self
+
+    def _abandoned(self, tables: Iterable[str]) -> list[str]:
+        partitions = (f"{self.root}/{name}/_version={self.number}" for name in tables)
+        entries = (entry for path in partitions for entry in files.names_in(self.spark, path))
+        others = {entry.removeprefix("_attempt=") for entry in entries} - {self.folder}
+        return [*(self.previous.abandoned if self.previous else []), *sorted(others)]
+
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._already_read: dict[int, Version] = {}
 
     def current(self) -> Version | None:
         number = self._latest_number()
         return self._version(number) if number else None
 
-    def require(self) -> Version:
-        """The current version; ``FileNotFoundError`` if none was published."""
+    def require(self, number: int | None = None) -> Version:
+        """A version, by default the current one; an error if it was never published."""
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
-        return version
+        if number is not None and not 1 <= number <= version.number:
+            raise LookupError(f"there is no version {number} in {self.root}")
+        return version if number is None else self._version(number)
 
-    def accumulated(self, name: str) -> DataFrame:
-        """A table to which each version adds its part, instead of replacing it."""
+    def accumulated(self, name: str, with_version: bool = False) -> DataFrame:
+        """All that published versions have appended to a table, optionally with ``_version``."""
         latest = self.require()
-        versions = map(self._version, range(1, latest.number + 1))
-        adding = [version for version in versions if name in version.schemas]
-        if not adding:
-            raise FileNotFoundError(f"no version in {self.root} has the table {name}")
-        return adding[-1].table(name, [version.folder for version in adding])
+        schema = StructType.fromJson(latest.schemas[name])
+        reader = self.spark.read.schema(schema.add("_version", "long").add("_attempt", "string"))
+        rows = reader.parquet(f"{self.root}/{name}").where(f"_version <= {latest.number}")
+        rows = rows.where(~is_among("_attempt", latest.abandoned)).drop("_attempt")
+        return rows if with_version else rows.drop("_version")
 
     def draft(self) -> Draft:
         previous = self.current()
@@ -135,10 +159,8 @@ class VersionedFolder:
         return Draft(self.spark, self.root, number, folder, previous=previous)
 
     def _version(self, number: int) -> Version:
-        if number not in self._already_read:
-            marker = json.loads(files.read_text(self.spark, _marker(self.root, number)))
-            self._already_read[number] = Version(self.spark, self.root, number, **marker)
-        return self._already_read[number]
+        marker = json.loads(files.read_text(self.spark, _marker(self.root, number)))
+        return Version(self.spark, self.root, number, **marker)
 
     def _latest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last of a long-running stream's many."""

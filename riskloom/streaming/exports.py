@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.csv_lines import rejected_lines
-from riskloom.operators.skew import lookup_join
 from riskloom.plans.ingest import ExportLayout, check_exports
 from riskloom.session import small_table
 from riskloom.sources.csv_files import scan_lines
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.versioned import Draft
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import file_stream
 
-_COUNTS = ("n_blank", "n_rejected", "n_loaded", "n_positive")
+_LOADS = "file_name string, n_blank bigint, n_rejected bigint, n_loaded bigint, n_positive bigint"
 
 
 def load_exports(
@@ -23,46 +23,34 @@ def load_exports(
     output: StreamOutput,
     layout: ExportLayout = ExportLayout(),
     files_per_delivery: int | None = None,
+    aliases: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Accumulate the tables ``rows``, ``quarantine`` and ``loads``, taking each file once.
+    """Accumulate the tables ``rows``, ``quarantine`` and ``loads``, taking each file once, whole.
 
-    A file with a wrong header doesn't stop the stream; all its lines are quarantined. Where files
-    are many, run the stream inside :func:`riskloom.sources.files.many_files`.
+    A file whose header lacks the label doesn't stop the stream; all its lines are quarantined. As
+    in every file stream, a name that starts with ``_`` or ``.`` marks an upload still under way,
+    and the file is loaded once it is renamed.
     """
 
     def write(delivery: DataFrame, draft: Draft) -> None:
-        checked = _reject_wrong_headers(check_exports(delivery, input_dir, layout))
-        is_loaded = F.col("status") == "accepted"
-        loads = checked.groupBy("file_name").agg(
-            F.expr("count_if(status = 'blank') AS n_blank"),
-            F.expr("count_if(status = 'rejected') AS n_rejected"),
-            F.count_if(is_loaded).alias("n_loaded"),
-            F.count_if(is_loaded & (F.col("values")[layout.label] == 1)).alias("n_positive"),
-        )
-        rows = checked.where(is_loaded).select("file_name", "line_no", "values.*")
-        draft.write({"rows": rows, "quarantine": rejected_lines(checked), "loads": loads})
+        with Scratch(draft.spark) as scratch:
+            checked = check_exports(delivery, input_dir, layout, scratch, aliases)
+            is_loaded = F.col("status") == "accepted"
+            loads = checked.groupBy("file_name").agg(
+                F.expr("count_if(status = 'blank') AS n_blank"),
+                F.expr("count_if(status = 'rejected') AS n_rejected"),
+                F.count_if(is_loaded).alias("n_loaded"),
+                F.count_if(is_loaded & (F.col("values")[layout.label] == 1)).alias("n_positive"),
+            )
+            rows = checked.where(is_loaded).select("file_name", "line_no", "values.*")
+            draft.append({"rows": rows, "quarantine": rejected_lines(checked), "loads": loads})
 
     lines = scan_lines(file_stream(output.spark, files_per_delivery), input_dir)
     return output.publish_each(lines, write)
 
 
 def load_records(output: StreamOutput) -> DataFrame:
-    """One record per file, also for one whose parts came in different deliveries."""
+    """One record per file loaded so far."""
     if output.versions.current() is None:
-        schema = ", ".join(["file_name string", *(f"{name} bigint" for name in _COUNTS)])
-        return small_table(output.spark, [], schema)
-    loads = output.versions.accumulated("loads")
-    return loads.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
-
-def _reject_wrong_headers(checked: DataFrame) -> DataFrame:
-    wrong = checked.where("status = 'wrong_header'").selectExpr("file_name", "status AS fault")
-    if wrong.isEmpty():
-        return checked
-    return lookup_join(checked, wrong, ["file_name"]).withColumns(
-        {
-            "status": F.expr("if(fault IS NULL OR status = 'blank', status, 'rejected')"),
-            "reason": F.coalesce("fault", "reason"),
-            "column_name": F.expr("if(fault IS NULL, column_name, NULL)"),
-        }
-    )
+        return small_table(output.spark, [], _LOADS)
+    return output.versions.accumulated("loads")

@@ -13,7 +13,9 @@ from riskloom.sources.versioned import Draft
 from riskloom.streaming.runner import StreamOutput
 
 
-def push_features(snapshot: Snapshot, every: str | None = None) -> StreamingQuery:
+def push_features(
+    snapshot: Snapshot, every: str | None = None, new_source: bool = False
+) -> StreamingQuery:
     """Take the rows of a view whose source is a stream into its history and its snapshot.
 
     Both change in one publication, so they are always in step. Every row joins the history; a
@@ -24,9 +26,11 @@ def push_features(snapshot: Snapshot, every: str | None = None) -> StreamingQuer
 
     def write(delivery: DataFrame, draft: Draft) -> None:
         layer = draft.next_layer("rows", replace(view, source=delivery).rows())
-        draft.write({"history": delivery, "rows": latest_per_key(layer, view.keys, view.order)})
+        draft.write({"rows": latest_per_key(layer, view.keys, view.order)})
+        draft.append({"history": delivery})
 
-    output = StreamOutput(view.source.sparkSession, snapshot.folder.root, every)
+    folder = snapshot.folder
+    output = StreamOutput(folder.spark, folder.root, every, new_source=new_source)
     return output.publish_each(view.source, write, replaces="rows")
 
 

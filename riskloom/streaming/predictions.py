@@ -33,7 +33,7 @@ def score_lookups(
 
     def write(delivery: DataFrame, draft: Draft) -> None:
         fetched = selection.latest(delivery, lambda _: snapshot.read())
-        draft.write({"scores": score_table(fetched, model).withColumn("verdict", verdict)})
+        draft.append({"scores": score_table(fetched, model).withColumn("verdict", verdict)})
 
     return output.publish_each(entities, write)
 

@@ -46,7 +46,7 @@ def score_with_model_refresh(
     def write(delivery: DataFrame, draft: Draft) -> None:
         releases = load_releases(read_versions(), model_name)
         scored = serving.score_as_released(delivery, releases, names)
-        draft.write({"verdicts": serving.verdicts(scored)})
+        draft.append({"verdicts": serving.verdicts(scored)})
 
     return output.publish_each(distinct_requests(requests), write)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import threading
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.session import settings
+from riskloom.sources import files
 from riskloom.sources.versioned import Draft, Version, VersionedFolder
 
 # Rows may be late or repeated without bound, so state never expires and is kept off the heap.
@@ -19,6 +22,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies its session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,9 @@ class StreamOutput:
     With ``every``, such as ``"1 minute"``, the stream keeps running. Without, it works off what
     has arrived and stops. Every partition of a stream's state commits in every delivery, so
     ``partitions`` is best near the number of cores; the first start fixes it for good.
+
+    Results without their progress folder are refused, because the source would then deliver all its
+    rows again. Set ``new_source`` to go on from a source that holds only rows not yet taken in.
     """
 
     spark: SparkSession
@@ -35,6 +43,7 @@ class StreamOutput:
     every: str | None = None
     partitions: int | None = None
     copies_kept: int = 10
+    new_source: bool = False
 
     def __post_init__(self) -> None:
         if self.copies_kept < 1:
@@ -63,22 +72,27 @@ class StreamOutput:
     ) -> StreamingQuery:
         """Let ``write`` fill one version per delivery, whose tables then appear all at once.
 
-        A version records its delivery's number, so one that is replayed after a stop is skipped.
+        A version records its stream and delivery, so one that is replayed after a stop is skipped.
         ``replaces`` names a table whose old copies are superseded. Those that this run wrote are
         discarded once none of the last ``copies_kept`` versions needs them, so that readers who are
         still at work have time to finish.
         """
+        current = self.versions.current()
+        writer = current.facts.get("stream") if current else None
+        if writer not in (None, self._stream_id()) and not self.new_source:
+            raise FileExistsError(f"{self.root} holds results whose progress folder is gone")
         recent: deque[Version] = deque(maxlen=self.copies_kept)
         own: dict[str, Draft] = {}
 
         def handle(delivery: DataFrame, number: int) -> None:
             draft = VersionedFolder(delivery.sparkSession, self.root).draft()
-            if draft.previous and draft.previous.facts.get("delivery", -1) >= number:
+            facts, stream_id = draft.previous.facts if draft.previous else {}, self._stream_id()
+            if facts.get("stream") == stream_id and facts["delivery"] >= number:
                 # Stateful operators save their state only when their output is consumed.
                 delivery.write.format("noop").mode("append").save()
                 return
             write(delivery, draft)
-            recent.append(draft.publish(delivery=number))
+            recent.append(draft.publish(stream=stream_id, delivery=number))
             if replaces is not None:
                 own[draft.folder] = draft
                 needed = {folder for version in recent for folder in version.folders_of(replaces)}
@@ -93,10 +107,18 @@ class StreamOutput:
             aggregate, lambda rows, draft: draft.write({name: rows}), replaces=name, mode="complete"
         )
 
+    def _stream_id(self) -> str | None:
+        """The id that Spark gave the stream when it made the progress folder."""
+        path = f"{self.root}/progress/metadata"
+        if not files.exists(self.spark, path):
+            return None
+        return json.loads(files.read_text(self.spark, path))["id"]
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        own = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        if self.partitions:
-            own["spark.sql.shuffle.partitions"] = str(self.partitions)
-        with settings(self.spark, own):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress")
+        with _STARTING:
+            own = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
+            if self.partitions:
+                own["spark.sql.shuffle.partitions"] = str(self.partitions)
+            with settings(self.spark, own):
+                return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress")

@@ -33,10 +33,15 @@ def replay(
     The table is streamed where it lies. Only one with too few files is first copied into more.
     """
     table = read_parquet(spark, path, schema)
-    n_files = len(table.inputFiles())
+    n_files = _n_files(table)
     if n_files < n_deliveries:
         path = new_workspace(spark, "replay")
         rows_per_file = math.ceil(table.count() / n_deliveries)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        n_files = len(read_parquet(spark, path, schema).inputFiles())
+        n_files = _n_files(read_parquet(spark, path, schema))
     return parquet_stream(spark, path, schema, math.ceil(n_files / n_deliveries))
+
+
+def _n_files(table: DataFrame) -> int:
+    """Count in the JVM, where the listing already is."""
+    return len(table._jdf.inputFiles())

@@ -2,113 +2,122 @@
 
 A stream-to-stream join would need a bound on lateness and could never take back a match. Here
 a new label searches the readings so far, and a stored label changes to a new reading that fits
-better. As a label's match only ever improves, the order in which rows arrive doesn't matter.
+better. As a label's match only ever improves, neither the order in which rows arrive matters, nor
+whether a stopped delivery is written twice. So both stores are plain append tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.functions.times import instant, steps_between
 from riskloom.operators.as_of import as_of_join
 from riskloom.operators.latest import latest_per_key
-from riskloom.operators.skew import MAX_BROADCAST_ROWS
+from riskloom.operators.skew import only_keys_of
 from riskloom.operators.views import FeatureView
-from riskloom.session import checkpoint, run_together, stage
+from riskloom.session import run_together, small_table
+from riskloom.sources import files
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.versioned import Draft, Version
 from riskloom.streaming.runner import StreamOutput
 
 
+@dataclass(frozen=True)
 class LiveTrainingSet:
     """Each distinct label of a stream beside its point-in-time reading, the struct ``features``.
 
-    A delivery shuffles and writes only its own rows and the stored ones near them.
+    Labels and readings are stored in a folder per ``period`` of their own time. A delivery opens
+    only the folders within a lifetime of its rows, so its cost doesn't grow with the stream's age.
     """
 
-    def __init__(
-        self, labels: DataFrame, ids: Sequence[str], time: str, view: FeatureView, to: StreamOutput
-    ) -> None:
-        self.labels, self.ids, self.time, self.view, self.output = labels, ids, time, view, to
-        self._versions = to.versions
+    labels: DataFrame
+    ids: Sequence[str]
+    time: str
+    view: FeatureView
+    output: StreamOutput
+    period: timedelta = timedelta(days=7)
 
     def start(self) -> StreamingQuery:
         events = self.labels.select(F.struct("*").alias("label")).unionByName(
             self.view.rows().select(F.struct("*").alias("reading")), allowMissingColumns=True
         )
-        return self.output.publish_each(events, self._take_in, replaces="labels")
+        return self.output.publish_each(events, self._take_in)
 
     def read(self) -> DataFrame:
-        return self._best_per_label(self._versions.require().table("labels"))
+        stored = self._stored(self.output.versions.require(), "labels")
+        return latest_per_key(stored, self.ids, ["features"])
 
     def _take_in(self, delivery: DataFrame, draft: Draft) -> None:
-        # A delivery can only be read whole, so each of its halves is written down before use.
-        new_labels, _ = run_together(
-            draft.spark,
-            lambda: stage(_unpacked(delivery, "label")),
-            lambda: draft.write({"readings": _unpacked(delivery, "reading")}),
-        )
-        new_readings = draft.table("readings")
-        if draft.previous is None:
-            changes = self._matched(new_labels, new_readings, "features")
-        else:
-            revisable, usable = self._stored_near(new_labels, new_readings, draft.previous)
-            spine = new_labels.unionByName(revisable.withColumn("_stored", F.lit(True)), True)
-            matched = self._matched(spine, new_readings.unionByName(usable), "_found")
-            is_better = "_found IS NOT NULL AND (features IS NULL OR _found > features)"
-            changes = matched.where(f"_stored IS NULL OR {is_better}").selectExpr(
-                "* EXCEPT (_stored, _found, features)", "_found AS features"
+        with Scratch(draft.spark) as scratch:
+            # A delivery can only be read whole, so it is written down before its halves are used.
+            events = scratch.stage(delivery)
+            labels, readings = _unpacked(events, "label"), _unpacked(events, "reading")
+            if draft.previous:
+                changes = self._changes(labels, readings, draft.previous, scratch)
+            else:
+                changes = self._matched(labels, readings, "features")
+            run_together(
+                draft.spark,
+                partial(self._append, draft, "labels", changes, self.time),
+                partial(self._append, draft, "readings", readings, self.view.time),
             )
-        draft.write({"labels": self._best_per_label(draft.next_layer("labels", changes))})
+
+    def _changes(
+        self, labels: DataFrame, readings: DataFrame, stored: Version, scratch: Scratch
+    ) -> DataFrame:
+        """The new labels with their matches, and the stored ones that a new reading improves."""
+        revisable, usable = run_together(
+            stored.spark,
+            lambda: scratch.stage(self._near(stored, "labels", readings, self.view.time, 1)),
+            lambda: scratch.stage(self._near(stored, "readings", labels, self.time, -1)),
+        )
+        spine = labels.unionByName(revisable.withColumn("_stored", F.lit(True)), True)
+        matched = self._matched(spine, readings.unionByName(usable), "_found")
+        is_better = "_found IS NOT NULL AND (features IS NULL OR _found > features)"
+        changes = matched.where(f"_stored IS NULL OR {is_better}").selectExpr(
+            "* EXCEPT (_stored, _found, features)", "_found AS features"
+        )
+        return latest_per_key(changes, self.ids, ["features"])
 
     def _matched(self, spine: DataFrame, readings: DataFrame, name: str) -> DataFrame:
         timeline = replace(self.view, source=readings).timeline()
         return as_of_join(spine, self.view.keys, self.time, {name: timeline})
 
-    def _best_per_label(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.ids, ["features"])
-
-    def _stored_near(
-        self, new_labels: DataFrame, new_readings: DataFrame, stored: Version
-    ) -> list[DataFrame]:
-        """The labels that new readings may revise, and the readings that new labels may use."""
-        labels, readings = stored.table("labels"), self._versions.accumulated("readings")
-        label_time, reading_time = self.time, self.view.time
-        return run_together(
-            stored.spark,
-            lambda: self._near(labels, label_time, new_readings, reading_time, later=True),
-            lambda: self._near(readings, reading_time, new_labels, label_time, later=False),
-        )
-
     def _near(
-        self, stored: DataFrame, time: str, new: DataFrame, new_time: str, later: bool
+        self, stored: Version, name: str, new: DataFrame, new_time: str, direction: int
     ) -> DataFrame:
-        """The stored rows that may lie up to a lifetime ``later`` than a new row, or else earlier.
-
-        The span of the new rows lets the scan skip files. For a delivery of ordinary size, time is
-        also cut into stretches of one lifetime, and only those that its keys reach are kept.
-        """
-        n_rows, first, last = new.agg(F.count(new_time), F.min(new_time), F.max(new_time)).first()
-        at, new_at, ttl = F.col(time), F.col(new_time), self.view.ttl
-        if not n_rows:
-            return stored.where("false")
-        if not ttl:
-            return stored.where(at >= instant(first) if later else at <= instant(last))
-        in_span = stored.where(at.between(instant(first - ttl), instant(last + ttl)))
-        if n_rows > MAX_BROADCAST_ROWS:
-            return in_span
-        keys = [F.col(key).try_cast(stored.schema[key].dataType) for key in self.view.keys]
-
-        def place(moment: Column) -> Column:
-            return F.xxhash64(*keys, steps_between(instant(first - ttl), moment, ttl))
-
-        places = F.array(place(new_at), place(new_at + ttl if later else new_at - ttl))
-        reached = F.broadcast(new.select(F.explode(places).alias("_place")))
-        return checkpoint(in_span.join(reached, place(at) == F.col("_place"), "left_semi"))
+        """The stored rows of the new rows' keys, in periods up to a lifetime after or before."""
+        periods = None
+        if self.view.ttl is not None:
+            at = F.col(new_time)
+            reach = F.sequence(self._period(at), self._period(at + direction * self.view.ttl))
+            periods = [row[0] for row in new.select(F.explode(reach)).distinct().collect()]
+        return only_keys_of(new, self.view.keys)(self._stored(stored, name, periods))
+
+    def _stored(self, stored: Version, name: str, periods: list[int] | None = None) -> DataFrame:
+        schema, folder = StructType.fromJson(stored.schemas[name]), f"{stored.root}/{name}"
+        wanted = [folder] if periods is None else [f"{folder}/_period={n}" for n in periods]
+        paths = [path for path in wanted if files.exists(stored.spark, path)]
+        if not paths:
+            return small_table(stored.spark, [], schema.toDDL())
+        return stored.spark.read.schema(schema).parquet(*paths).drop("_period")
+
+    def _append(self, draft: Draft, name: str, rows: DataFrame, time: str) -> None:
+        dated = rows.withColumn("_period", self._period(F.col(time)))
+        by_period = dated.hint("rebalance", "_period")
+        by_period.write.parquet(f"{draft.root}/{name}", mode="append", partitionBy="_period")
+        draft.schemas[name] = rows.schema.jsonValue()
+
+    def _period(self, time: Column) -> Column:
+        return steps_between(instant(datetime.min), time, self.period)
 
 
 def _unpacked(events: DataFrame, kind: str) -> DataFrame:

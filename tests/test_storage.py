@@ -32,7 +32,17 @@ def test_readers_see_a_version_only_once_it_is_published(spark, tmp_path):
     draft.publish(n=2)
     assert folder.require().table("t").count() == 5
     assert folder.require().facts == {"kept": "yes", "n": 2}
-    assert folder.accumulated("t").count() == 6
+
+
+def test_an_accumulating_table_shows_only_published_parts(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(3):
+        folder.draft().append({"t": spark.range(100, 105)})
+        folder.draft().append({"t": spark.range(number, number + 1)}).publish()
+    folder.draft().append({"t": spark.range(100, 105)})
+    assert_rows(folder.accumulated("t"), [(0,), (1,), (2,)])
+    folder.draft().publish()
+    assert_rows(folder.accumulated("t", with_version=True), [(0, 1), (1, 2), (2, 3)])
 
 
 def test_the_second_of_two_writers_loses(spark, tmp_path):

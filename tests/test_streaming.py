@@ -21,7 +21,7 @@ from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import parquet_stream, replay
 from riskloom.streaming.training_set import LiveTrainingSet
-from tests.support import assert_rows, day, table
+from tests.support import assert_rows, day, scratch_folders, table
 
 MODEL = LogisticModel(["x"], [1.0], 0.0, 1)
 READINGS = "key bigint, at timestamp_ntz, id bigint, x double"
@@ -101,6 +101,8 @@ def test_a_run_discards_only_its_own_superseded_copies(spark, tmp_path):
 def test_requests_get_one_verdict_however_late_or_often_they_come(spark, tmp_path, output):
     landing = Landing(spark, tmp_path / "in", SCHEMAS["scoring_requests"])
     first = [request(1, day(300)), request(2, day(300), "{"), request(3, day(9), content_type=None)]
+    outsized = ['{"x": ' + "9" * 1001 + "}", '{"x": 0, "deep": ' + "[" * 2000 + "]" * 2000 + "}"]
+    first += [request(number, day(1), body) for number, body in enumerate(outsized, 5)]
     for rows in (first, [first[0], request(4, day(-300))]):
         landing.deliver(*rows)
         requests.score_requests(landing.stream, MODEL, output).awaitTermination()
@@ -111,6 +113,8 @@ def test_requests_get_one_verdict_however_late_or_often_they_come(spark, tmp_pat
             (2, 0, "invalid", "empty", None),
             (3, -1, "refused", "bad_content_type", None),
             (4, 0, "scored", None, 0.5),
+            (5, 0, "invalid", "not_finite", None),
+            (6, 0, "scored", None, 0.5),
         ],
     )
 
@@ -208,7 +212,45 @@ def test_any_interleaving_gives_the_batch_training_set(spark, tmp_path, ttl):
     at_once = FeatureSelection([replace(view, source=readings.read())], provenance=True)
     expected = at_once.historical(labels.read().distinct(), "at").select("n", "id")
     assert_rows(live.read().select("n", "features.id"), expected.collect())
-    assert len(list((tmp_path / "out").glob("v*/labels"))) == 2
+
+
+def test_a_delivery_opens_only_nearby_periods_and_leaves_no_scratch(
+    spark, tmp_path, output, monkeypatch
+):
+    labels = Landing(spark, tmp_path / "labels", "key bigint, at timestamp_ntz, n int")
+    readings = Landing(spark, tmp_path / "readings", READINGS)
+    live = LiveTrainingSet(labels.stream, ["n"], "at", view_of(readings.stream), output)
+    labels.deliver(*((1, day(7 * week), week) for week in range(50)))
+    readings.deliver(*((1, day(7 * week - 1), week, 1.0) for week in range(50)))
+    live.start().awaitTermination()
+
+    opened, stored, before = [], LiveTrainingSet._stored, scratch_folders(spark)
+
+    def watched(*arguments):
+        rows = stored(*arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(LiveTrainingSet, "_stored", watched)
+    labels.deliver((1, day(343), 50))
+    readings.deliver((1, day(343), 98, 1.0), (1, day(7), 99, 1.0))
+    live.start().awaitTermination()
+    assert 0 < len(opened) <= 6 and scratch_folders(spark) == before
+    assert_rows(live.read().where("n != features.id").select("n"), [(1,), (49,), (50,)])
+
+
+def test_a_fresh_progress_folder_never_loses_rows_silently(spark, tmp_path):
+    first, second = (Landing(spark, tmp_path / name, READINGS) for name in ("first", "second"))
+    first.deliver((1, day(1), 1, 1.0))
+    second.deliver((2, day(1), 2, 2.0))
+    features.push_features(Snapshot(f"{tmp_path}/out", view_of(first.stream))).awaitTermination()
+    (tmp_path / "out" / "v" / "progress").rename(tmp_path / "lost")
+
+    snapshot = Snapshot(f"{tmp_path}/out", view_of(second.stream))
+    with pytest.raises(FileExistsError, match="progress"):
+        features.push_features(snapshot)
+    features.push_features(snapshot, new_source=True).awaitTermination()
+    assert_rows(features.pushed_history(snapshot).select("key"), [(1,), (2,)])
 
 
 def test_lookups_use_the_current_snapshot(spark, tmp_path, output, run_with_failures):
@@ -237,7 +279,8 @@ def test_each_export_is_loaded_once(spark, tmp_path, output, run_with_failures):
     # The broken exports are made up for this test.
     deliveries = [
         {"a.csv": "x,y\n1,1\n\n1,1\nbad,0\n", "b.csv": "x,y"},
-        {"copy.csv": "x,y\n1,1\n\n1,1\nbad,0\n", "swapped.csv": "y,x\n1,1"},
+        {"copy.csv": "x,y\n1,1\n\n1,1\nbad,0\n", "swapped.csv": "y,x\n0,1"},
+        {"unlabelled.csv": "x,z\n" + "1,1\n" * 30_000},
     ]
     layout, folder = ExportLayout({"x": "double", "y": "bigint"}, "y"), tmp_path / "in"
     folder.mkdir()
@@ -251,12 +294,13 @@ def test_each_export_is_loaded_once(spark, tmp_path, output, run_with_failures):
             ("a.csv", 1, 1, 2, 2),
             ("b.csv", 0, 0, 0, 0),
             ("copy.csv", 1, 1, 2, 2),
-            ("swapped.csv", 0, 2, 0, 0),
+            ("swapped.csv", 0, 0, 1, 0),
+            ("unlabelled.csv", 0, 30_001, 0, 0),
         ],
     )
-    assert output.versions.accumulated("rows").count() == 4
+    assert output.versions.accumulated("rows").count() == 5
     reasons = output.versions.accumulated("quarantine").groupBy("reason").count()
-    assert_rows(reasons, [("not_numeric", 2), ("wrong_header", 2)])
+    assert_rows(reasons, [("not_numeric", 2), ("wrong_header", 30_001)])
 
 
 def test_batch_statistics_equal_those_of_all_rows(spark, tmp_path, output, run_with_failures):
