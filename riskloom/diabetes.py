@@ -61,8 +61,11 @@ def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 
+_LINES = "line_id bigint, file_name string, line_no bigint, line_text string"
+_NAMED_TEXTS = "array<struct<name: string, value: string>>"
 SCHEMAS = {
-    "intake_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
+    "intake_lines": _LINES,
+    "later_intake_lines": _LINES,
     "patient_features": f"""
         reading_id bigint, patient_id bigint, event_timestamp timestamp_ntz,
         created_at timestamp_ntz, {_ddl(MEASURES)}""",
@@ -89,6 +92,12 @@ SCHEMAS = {
         entry_id bigint, entered_at timestamp_ntz, glucose string, bmi string,
         diabetes_pedigree_function string, insulin string, skin_thickness string""",
     "monitoring_log": "log_line_id bigint, site_name string, line_text string",
+    "training_runs": f"""
+        run_id bigint, experiment_name string, run_name string, started_at timestamp_ntz,
+        ended_at timestamp_ntz, run_status string, lifecycle_stage string, tags {_NAMED_TEXTS},
+        params {_NAMED_TEXTS}, model_id string,
+        metrics array<struct<
+            name: string, value: double, step: bigint, logged_at: timestamp_ntz>>""",
 }
 
 

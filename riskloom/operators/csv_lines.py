@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import bind
 from riskloom.functions.columns import evaluated_once, quoted
 from riskloom.functions.numbers import parse_decimal, parse_integer, parse_whole, strip
 from riskloom.session import stage
@@ -18,6 +19,8 @@ from riskloom.session import stage
 NULL_CELLS = ("", "NA")
 # From the narrowest to the widest.
 CELL_TYPES = ("bigint", "double", "string")
+WRONG_HEADER = "wrong_header"
+_HEADER = "struct<names: array<string>, places: array<int>>"
 _PLAIN_CELL = {
     "bigint": "[0-9]{0,18}+",
     "double": r"[0-9]{0,18}+(?:\.[0-9]++)?+",
@@ -39,59 +42,86 @@ def split_cells(text: Column) -> Column:
     return F.transform(F.when(text.contains('"'), unquoted).otherwise(F.split(text, ",")), strip)
 
 
+def read_header(text: Column, columns: Mapping[str, str], exact_names: bool) -> Column:
+    """A header's ``names`` and the ``places`` of the declared columns among them, from 0 or -1.
+
+    It is null for the usual header, which lists just the declared columns in their order.
+    """
+
+    def spelling(names: Column) -> Column:
+        if exact_names:
+            return names
+        return F.transform(names, lambda name: F.lower(F.translate(name, "_ ", "")))
+
+    def describe(names: Column) -> Column:
+        declared, found = spelling(F.lit(list(columns))), spelling(names)
+        places = F.transform(declared, lambda name: F.array_position(found, name) - 1)
+        return F.when(found != declared, F.struct(names, places).cast(_HEADER))
+
+    return bind(split_cells(F.ltrim(text, F.lit("\ufeff"))), describe)
+
+
 def check_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Check every line of a lines table: :func:`parse_lines`, then :func:`mark_headers`."""
-    return mark_headers(parse_lines(lines, columns))
+    """Check every line of a lines table whose files all have the usual header."""
+    return mark_headers(parse_lines(lines.withColumn("header", F.lit(None).cast(_HEADER)), columns))
 
 
-def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Read each ``line_text`` as data for ``columns``, a mapping of names to types in file order.
+def parse_lines(
+    lines: DataFrame, columns: Mapping[str, str], required: str | None = None
+) -> DataFrame:
+    """Read each ``line_text`` under its ``header``, as data for a mapping of names to types.
 
     Adds ``status`` (blank, rejected or accepted), a rejected line's ``reason`` and
-    ``column_name``, an accepted line's typed ``values`` as a struct, and ``spells_header``.
+    ``column_name``, and an accepted line's typed ``values`` as a struct and ``other_values`` as
+    ``name=text``. All lines are rejected under a header that lacks the ``required`` column.
     """
     unsupported = sorted(set(columns.values()) - set(CELL_TYPES))
     if unsupported:
         raise ValueError(f"cells can't be read as {', '.join(unsupported)}")
     names, types = F.lit(list(columns)), F.lit(list(columns.values()))
-    text, cells, bad = F.col("line_text"), F.col("_cells"), F.col("_bad")
+    text, header, bad = F.col("line_text"), F.col("header"), F.col("_bad")
+    written, cells = F.col("_written"), F.col("_cells")
 
     is_plain = F.col("_plain").isNotNull()
-    is_too_long = F.size(cells) > len(columns)
+    is_too_long = F.size(written) > F.coalesce(F.array_size(header.names), F.lit(len(columns)))
+    lacks_required = header.places[list(columns).index(required)] < 0 if required else F.lit(False)
     status = (
         F.when(is_plain, "accepted")
+        .when(lacks_required, "rejected")
         .when(_is_blank(text), "blank")
         .when(is_too_long | (bad >= 0), "rejected")
         .otherwise("accepted")
     )
     reason = (
-        F.when(is_too_long, "too_many_cells")
+        F.when(lacks_required, WRONG_HEADER)
+        .when(is_too_long, "too_many_cells")
         .when(parse_decimal(F.get(cells, bad)).isNull(), "not_numeric")
         .otherwise("not_whole")
     )
-    is_rejected = F.col("status") == "rejected"
+    rearranged = bind(written, lambda own: F.transform(header.places, lambda at: F.get(own, at)))
     return (
-        lines.withColumn("_plain", _plain_cells(text, columns))
-        .withColumn("_cells", F.when(~is_plain, split_cells(text)))
+        lines.withColumn("_plain", F.when(header.isNull(), _plain_cells(text, columns)))
+        .withColumn("_written", F.when(~is_plain, split_cells(text)))
+        .withColumn("_cells", F.when(header.isNull(), written).otherwise(rearranged))
         .withColumn("_parsed", F.zip_with(cells, types, _parse_cell))
         .withColumn("_bad", F.array_position(F.transform("_parsed", _has_failed), True) - 1)
         .withColumn("status", evaluated_once(status))
+        .withColumn("reason", F.when(F.col("status") == "rejected", reason))
         .withColumns(
             {
-                "reason": F.when(is_rejected, reason),
-                "column_name": F.when(is_rejected & ~is_too_long, F.get(names, bad)),
+                "column_name": F.when(F.col("reason").startswith("not_"), F.get(names, bad)),
                 "values": _typed_values(columns),
-                "spells_header": _spelling(cells) == _spelling(names),
+                "other_values": _other_values(header, written),
             }
         )
-        .drop("_plain", "_cells", "_parsed", "_bad")
+        .drop("header", "_plain", "_written", "_cells", "_parsed", "_bad")
     )
 
 
 def mark_headers(parsed: DataFrame) -> DataFrame:
-    """Give line 1 of each file the status header, or wrong_header if it names other columns."""
-    status = "if(line_no > 1, status, if(spells_header, 'header', 'wrong_header'))"
-    return parsed.withColumn("status", F.expr(status)).drop("spells_header")
+    """Give line 1 of each file the status header, unless the file was rejected for it."""
+    status = f"if(line_no > 1 OR reason <=> '{WRONG_HEADER}', status, 'header')"
+    return parsed.withColumn("status", F.expr(status))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -162,9 +192,12 @@ def _typed_values(columns: Mapping[str, str]) -> Column:
     )
 
 
-def _spelling(names: Column) -> Column:
-    """``BloodPressure`` and ``blood_pressure`` name the same column."""
-    return F.transform(names, lambda name: F.lower(F.translate(name, "_ ", "")))
+def _other_values(header: Column, cells: Column) -> Column:
+    def entry(name: Column, place: Column) -> Column:
+        is_other = ~F.array_contains(header.places, place) & ~F.get(cells, place).isin(*NULL_CELLS)
+        return F.when(is_other, F.concat(name, F.lit("="), F.get(cells, place)))
+
+    return F.coalesce(F.array_compact(F.transform(header.names, entry)), F.array())
 
 
 def _parse_cell(cell: Column, sql_type: Column) -> Column:

@@ -7,68 +7,106 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.fingerprints import file_chunks, file_digests
 from riskloom.operators.skew import lookup_join
-from riskloom.session import checkpoint
+from riskloom.sources import raw_files
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.versioned import VersionedFolder
 
 
-class ContentStore:
-    """Each :meth:`add` publishes a manifest of its files and the contents not stored before.
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All files of a folder, byte for byte, as a lines table without an order of delivery."""
+    lines = raw_files.read_lines(raw_files.list_files(spark, folder), folder)
+    return lines.withColumn("line_id", F.lit(0).cast("bigint"))
+
 
-    Later manifests point to contents in earlier versions, so every version of the folder is live.
-    """
+class ContentStore:
+    """Numbered versions of a set of files. A later version never changes an earlier one."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.folder = VersionedFolder(spark, root)
 
     def add(self, lines: DataFrame) -> DataFrame:
-        """Record the files of a lines table and return their manifest.
+        """Record the files of a lines table as the next version, and return their manifest.
 
-        ``first_file`` is the earliest file with the same content, which may be the file itself.
+        ``first_file`` is the version's earliest file with the same content, which may be the file
+        itself. ``first_version`` is the version that stored the content.
         """
-        chunks = checkpoint(file_chunks(lines))
-        digests = checkpoint(file_digests(chunks))
-        originals = digests.groupBy("content_md5").agg(
-            F.min_by("file_name", "first_line").alias("first_file")
-        )
-        manifest = lookup_join(digests, originals, ["content_md5"]).selectExpr(
-            "file_name",
-            "n_lines",
-            "size_bytes",
-            "content_md5",
-            "first_file",
-            "first_file != file_name AS is_copy",
-        )
-
         draft = self.folder.draft()
-        unseen = originals.withColumnRenamed("first_file", "file_name")
-        if draft.previous:
-            stored = self.folder.accumulated("contents").select("content_md5").distinct()
-            unseen = unseen.join(stored, "content_md5", "left_anti")
-        contents = (
-            lookup_join(chunks, unseen, ["file_name"])
-            .where("content_md5 IS NOT NULL")
-            .select("content_md5", "chunk_no", "text")
-            .sortWithinPartitions("content_md5", "chunk_no")
-        )
-        draft.write({"manifest": manifest, "contents": contents})
-        return draft.publish().table("manifest")
+        with Scratch(lines.sparkSession) as scratch:
+            chunks = scratch.stage(file_chunks(lines))
+            digests = scratch.stage(file_digests(chunks))
+            contents = digests.groupBy("content_md5").agg(
+                F.min(F.struct("first_line", "file_name"))["file_name"].alias("first_file")
+            )
+            first_version = F.lit(draft.number)
+            if draft.previous:
+                stored = self.folder.accumulated("contents", with_version=True)
+                first_chunks = stored.where("chunk_no = 0").select("content_md5", "_version")
+                contents = contents.join(first_chunks, "content_md5", "left")
+                first_version = F.coalesce("_version", first_version)
+            manifest = lookup_join(digests, contents, ["content_md5"]).select(
+                "file_name",
+                "n_lines",
+                "size_bytes",
+                "content_md5",
+                "first_file",
+                F.expr("first_file != file_name AS is_copy"),
+                first_version.cast("bigint").alias("first_version"),
+            )
+            manifest = draft.write({"manifest": manifest}).table("manifest")
+            unseen = manifest.where(f"NOT is_copy AND first_version = {draft.number}")
+            new_chunks = (
+                lookup_join(chunks, unseen.select("file_name", "content_md5"), ["file_name"])
+                .where("content_md5 IS NOT NULL")
+                .select("content_md5", "chunk_no", "text")
+                .sortWithinPartitions("content_md5", "chunk_no")
+            )
+            return draft.append({"contents": new_chunks}).publish().table("manifest")
 
-    def manifest(self) -> DataFrame:
-        return self.folder.require().table("manifest")
+    def manifest(self, version: int | None = None) -> DataFrame:
+        """The files of a version, by default the last; ``LookupError`` if there is no such one."""
+        return self.folder.require(version).table("manifest")
 
     def content(self, content_md5: str) -> DataFrame:
         """The pieces of a content in order; joined by line feeds they are the file."""
         pieces = self.folder.accumulated("contents").where(F.col("content_md5") == content_md5)
         return pieces.select("chunk_no", "text").orderBy("chunk_no")
 
+    def restore(self, version: int, folder: str) -> None:
+        """Write a version's files into an empty folder, or nothing if the store lacks any part."""
+        manifest, contents = self.manifest(version), self.folder.accumulated("contents")
+        sizes = contents.groupBy("content_md5").agg(
+            F.expr("sum(octet_length(text) + 1) - 1 AS size_bytes")
+        )
+        damaged = manifest.join(sizes, sizes.columns, "left_anti").first()
+        if damaged:
+            raise FileNotFoundError(f"the content of {damaged.file_name} is missing from the store")
+        raw_files.write_files(manifest.join(contents, "content_md5"), folder)
+
     def status(self, lines: DataFrame) -> DataFrame:
-        """Compare files with the last manifest: new, modified, deleted or unchanged."""
-        recorded = self.manifest().selectExpr("file_name", "content_md5 AS recorded_md5")
-        present = file_digests(file_chunks(lines)).select("file_name", "content_md5")
+        """Compare files with the last manifest alone: new, modified, deleted or unchanged.
+
+        ``is_stored`` tells whether the manifest has a present file's content under any name.
+        """
+        manifest = self.manifest()
+        old, new = (
+            files.selectExpr(
+                "file_name", f"content_md5 AS {side}_md5", f"size_bytes AS {side}_size_bytes"
+            )
+            for side, files in (("old", manifest), ("new", file_digests(file_chunks(lines))))
+        )
+        stored = manifest.where("NOT is_copy").selectExpr("content_md5 AS new_md5", "true AS found")
         file_status = (
-            F.when(F.col("recorded_md5").isNull(), "new")
-            .when(F.col("content_md5").isNull(), "deleted")
-            .when(F.col("content_md5") != F.col("recorded_md5"), "modified")
+            F.when(F.col("old_md5").isNull(), "new")
+            .when(F.col("new_md5").isNull(), "deleted")
+            .when(F.col("new_md5") != F.col("old_md5"), "modified")
             .otherwise("unchanged")
         )
-        return present.join(recorded, "file_name", "full").withColumn("file_status", file_status)
+        return old.join(new.join(stored, "new_md5", "left"), "file_name", "full").select(
+            "file_name",
+            file_status.alias("file_status"),
+            "old_md5",
+            "new_md5",
+            "old_size_bytes",
+            "new_size_bytes",
+            F.expr("if(new_md5 IS NULL, NULL, found IS NOT NULL) AS is_stored"),
+        )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import diabetes
 from riskloom.operators.retrieval import FeatureCatalog
+from riskloom.plans.content_store import ContentStore
 from riskloom.plans.ingest import ingest_exports
 from riskloom.plans.scoring import ScoringReport, run_daily_scoring
 from riskloom.plans.snapshots import Snapshot
@@ -59,6 +60,14 @@ class Deployment:
     def history(self) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.root}/history")
 
+    @property
+    def contents(self) -> ContentStore:
+        return ContentStore(self.spark, f"{self.root}/contents")
+
+    @property
+    def monitoring_dir(self) -> str:
+        return f"{self.root}/monitoring"
+
     def readings(self) -> DataFrame:
         if self.tables_dir:
             return diabetes.load(self.spark, self.tables_dir, "patient_features")

@@ -1,4 +1,4 @@
-"""From raw CSV exports to keyed, timestamped feature and label tables."""
+"""From raw CSV exports to tables. Each file's own header says where its columns stand."""
 
 from __future__ import annotations
 
@@ -10,21 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import diabetes
-from riskloom.operators.csv_lines import mark_headers, parse_lines, rejected_lines
+from riskloom.operators import csv_lines
 from riskloom.operators.positions import event_time
 from riskloom.operators.preparation import split_target
-from riskloom.sources.csv_files import number_lines, scan_folder
+from riskloom.sources.csv_files import number_lines, scan_folder, with_header
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.versioned import Version, VersionedFolder
 
 
 @dataclass(frozen=True)
 class ExportLayout:
-    """The columns of the exports in file order, and the names of those that ingest adds."""
+    """The columns of the exports in their usual order, and the names of those that ingest adds.
+
+    A header must name the label. Other columns may be absent, extra or in any order. Unless
+    ``exact_names`` is set, ``BloodPressure`` and ``blood_pressure`` name the same column.
+    """
 
     columns: Mapping[str, str] = field(default_factory=diabetes.EXPORT_COLUMNS.copy)
     label: str = diabetes.LABEL
     key: str = diabetes.KEY
     time: str = diabetes.TIME
+    exact_names: bool = False
 
     def __post_init__(self) -> None:
         if self.columns.get(self.label) != "bigint":
@@ -38,35 +44,76 @@ def ingest_exports(
     end: datetime,
     step: timedelta,
     layout: ExportLayout = ExportLayout(),
+    aliases: DataFrame | None = None,
 ) -> Version:
     """Load all exports under ``input_dir`` and publish ``features``, ``labels`` and ``quarantine``.
 
-    The exports carry neither ids nor times. Accepted lines are numbered from 0 in delivery order
-    and dated one ``step`` apart, the last at ``end``. A rerun replaces the three tables at once.
+    The exports carry neither ids nor times. Accepted lines are numbered from 0, file after file by
+    name, and dated one ``step`` apart, the last at ``end``. A rerun replaces the three tables at
+    once. For ``aliases`` see :func:`number_lines`.
     """
-    checked = check_exports(scan_folder(spark, input_dir), input_dir, layout)
-    n_lines = dict(checked.groupBy("status").count().collect())
-    if "wrong_header" in n_lines:
-        wrong = checked.where("status = 'wrong_header'").first()
-        raise ValueError(f"the header of {wrong.file_name} is not {','.join(layout.columns)}")
-    if not n_lines.keys() & {"accepted", "rejected"}:
-        raise ValueError(f"the input {input_dir} is empty")
-
-    time = event_time(F.col("line_id"), n_lines.get("accepted", 0), end, step)
-    keyed = checked.where("line_id IS NOT NULL").select(
-        F.col("line_id").alias(layout.key), time.alias(layout.time), "values.*"
-    )
-    features, labels = split_target(keyed, layout.label, [layout.key, layout.time])
-    tables = {"features": features, "labels": labels, "quarantine": rejected_lines(checked)}
-    return VersionedFolder(spark, output_dir).draft().write(tables).publish(n_lines=n_lines)
+    with Scratch(spark) as scratch:
+        checked = check_exports(scan_folder(spark, input_dir), input_dir, layout, scratch, aliases)
+        verdict = F.expr(f"if(reason = '{csv_lines.WRONG_HEADER}', reason, status)")
+        n_lines = dict(checked.groupBy(verdict).count().collect())
+        if csv_lines.WRONG_HEADER in n_lines:
+            name = _without_label(checked).first().file_name
+            raise ValueError(f"the header of {name} has no column {layout.label}")
+        if not n_lines.keys() & {"accepted", "rejected"}:
+            raise ValueError(f"the input {input_dir} is empty")
+
+        time = event_time(F.col("line_id"), n_lines.get("accepted", 0), end, step)
+        keyed = checked.where("line_id IS NOT NULL").select(
+            F.col("line_id").alias(layout.key), time.alias(layout.time), "values.*"
+        )
+        features, labels = split_target(keyed, layout.label, [layout.key, layout.time])
+        quarantine = csv_lines.rejected_lines(checked)
+        draft = VersionedFolder(spark, output_dir).draft()
+        draft.write({"features": features, "labels": labels, "quarantine": quarantine})
+        return draft.publish(n_lines=n_lines)
+
+
+def load_by_header(
+    spark: SparkSession, input_dir: str, output_dir: str, label: str = diabetes.LABEL
+) -> Version:
+    """Load exports with differing headers as one table, ``rows``, matching names exactly.
+
+    The cells of undeclared columns are kept in ``other_values``. A file without the label stops
+    nothing: it is listed in ``unlabelled_files``, and its lines join the ``quarantine``.
+    """
+    layout = ExportLayout({**diabetes.MEASURES, label: "bigint"}, label, exact_names=True)
+    with Scratch(spark) as scratch:
+        checked = check_exports(scan_folder(spark, input_dir), input_dir, layout, scratch)
+        accepted = checked.where("status = 'accepted'")
+        tables = {
+            "rows": accepted.select("file_name", "line_no", "values.*", "other_values"),
+            "quarantine": csv_lines.rejected_lines(checked),
+            "unlabelled_files": _without_label(checked),
+        }
+        return VersionedFolder(spark, output_dir).draft().write(tables).publish()
 
 
-def check_exports(scanned: DataFrame, folder: str, layout: ExportLayout) -> DataFrame:
-    """Check scanned lines, and count the accepted ones from 0 in ``line_id``.
+def check_exports(
+    scanned: DataFrame,
+    folder: str,
+    layout: ExportLayout,
+    scratch: Scratch,
+    aliases: DataFrame | None = None,
+) -> DataFrame:
+    """Check scanned lines under their headers, and count the accepted ones from 0 in ``line_id``.
 
-    The files are read once and no line is shuffled. A proper header is never counted, because the
-    label's name is no number. Only rejected lines keep their text.
+    A header is never counted, because the label's name is no number. Only rejected lines keep their
+    text.
     """
-    parsed = parse_lines(scanned, layout.columns)
+    header = csv_lines.read_header(F.col("line_text"), layout.columns, layout.exact_names)
+    parsed = csv_lines.parse_lines(
+        with_header(scanned, header, scratch), layout.columns, layout.label
+    )
     slim = parsed.withColumn("line_text", F.expr("if(status = 'rejected', line_text, NULL)"))
-    return mark_headers(number_lines(slim, folder, counted=F.col("status") == "accepted"))
+    is_accepted = F.col("status") == "accepted"
+    return csv_lines.mark_headers(number_lines(slim, folder, scratch, is_accepted, aliases))
+
+
+def _without_label(checked: DataFrame) -> DataFrame:
+    headers = checked.where(f"line_no = 1 AND reason = '{csv_lines.WRONG_HEADER}'")
+    return headers.selectExpr("file_name", "line_text AS header")

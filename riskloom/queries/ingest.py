@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.diabetes import EXPORT_COLUMNS, KEY, TIME, load
+from riskloom.diabetes import EXPORT_COLUMNS, KEY, TIME
 from riskloom.operators import csv_lines, fingerprints
 from riskloom.operators.positions import align_by_row
-from riskloom.plans.content_store import ContentStore
-from riskloom.plans.ingest import ingest_exports
+from riskloom.plans.content_store import ContentStore, folder_lines
+from riskloom.plans.ingest import ingest_exports, load_by_header
+from riskloom.queries.inputs import load
 from riskloom.queries.run_times import EXPORT_STEP, LAST_EXPORT_TIME
-from riskloom.session import new_workspace, spread
-from riskloom.sources.csv_files import write_lines
+from riskloom.session import new_workspace, run_together, spread
+from riskloom.sources.csv_files import unpack_archive
+from riskloom.sources.raw_files import write_files
+from riskloom.sources.scratch import Scratch
 
 _VERSIONED_TABLES = ("patient_features", "patient_outcomes", "training_examples")
 
@@ -22,13 +25,23 @@ _VERSIONED_TABLES = ("patient_features", "patient_outcomes", "training_examples"
 def ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the archived CSV exports, and show the written feature and label tables side by side."""
     workspace = new_workspace(spark, "ingest")
-    write_lines(load(spark, sf_dir, "intake_lines"), f"{workspace}/exports")
-    tables = ingest_exports(
-        spark, f"{workspace}/exports", f"{workspace}/tables", LAST_EXPORT_TIME, EXPORT_STEP
-    )
+    with Scratch(spark) as scratch:
+        exports = scratch.new_path()
+        aliases = unpack_archive(load(spark, sf_dir, "intake_lines"), exports)
+        tables = ingest_exports(
+            spark, exports, workspace, LAST_EXPORT_TIME, EXPORT_STEP, aliases=aliases
+        )
     return tables.table("features").join(tables.table("labels"), [KEY, TIME])
 
 
+def csv_load_by_header(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the later exports into one table, each file by the names in its own header."""
+    with Scratch(spark) as scratch:
+        exports = scratch.new_path()
+        write_files(fingerprints.file_chunks(load(spark, sf_dir, "later_intake_lines")), exports)
+        return load_by_header(spark, exports, new_workspace(spark, "ingest")).table("rows")
+
+
 def csv_type_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each export's column types as all its cells imply them, to spot breaks of the schema."""
     return csv_lines.infer_column_types(load(spark, sf_dir, "intake_lines"))
@@ -43,7 +56,32 @@ def csv_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def file_content_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Identify every export by digest and size, and store each distinct content once."""
     store = ContentStore(spark, new_workspace(spark, "contents"))
-    return store.add(load(spark, sf_dir, "intake_lines"))
+    return store.add(load(spark, sf_dir, "intake_lines")).drop("first_version")
+
+
+def file_version_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which files of the later delivery are new, modified, deleted or unchanged."""
+    store = ContentStore(spark, new_workspace(spark, "contents"))
+    store.add(load(spark, sf_dir, "intake_lines"))
+    return store.status(load(spark, sf_dir, "later_intake_lines"))
+
+
+def file_version_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Record both deliveries in one store, restore each as files, and read their lines back."""
+    store = ContentStore(spark, new_workspace(spark, "contents"))
+    for delivery in ("intake_lines", "later_intake_lines"):
+        store.add(load(spark, sf_dir, delivery))
+
+    def restored(version: int) -> DataFrame:
+        folder = new_workspace(spark, "restored")
+        store.restore(version, folder)
+        lines = folder_lines(spark, folder).join(store.manifest(version), "file_name")
+        return lines.selectExpr(
+            f"{version}L AS data_version", "file_name", "line_no", "line_text", "first_version"
+        )
+
+    earlier, later = run_together(spark, partial(restored, 1), partial(restored, 2))
+    return earlier.union(later)
 
 
 def table_fingerprint(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,21 +5,27 @@ from riskloom.queries.common_sql import each, finite_decimal, stripped
 
 _WHOLE_COLUMN = "column_name NOT IN ('bmi', 'diabetes_pedigree_function')"
 _UNQUOTED = f"""regexp_replace({stripped("raw")}, '^"(.*)"$', '\\1')"""
+_DECLARED = f"column_name IN ({each("'{0}'", EXPORT_COLUMNS)})"
+_TYPED_COLUMNS = ", ".join(f"{name}::{kind} AS {name}" for name, kind in EXPORT_COLUMNS.items())
 
-# One row per line, one per cell that the header names, and the verdict on each data line.
-LINE_VERDICTS = f"""
+
+def _line_verdicts(table: str) -> str:
+    """One row per line, one per cell that the header names, and the verdict on each data line."""
+    return f"""
 lines AS (
     SELECT *, {stripped("line_text")} = '' AS is_blank,
-           list_transform(regexp_extract_all(line_text || ',', '((?:"[^"]*"|[^,])*),', 1),
+           if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS unmarked,
+           list_transform(regexp_extract_all(unmarked || ',', '((?:"[^"]*"|[^,])*),', 1),
                           lambda raw: {stripped(_UNQUOTED)}) AS texts
-    FROM intake_lines),
+    FROM {table}),
 header AS (
-    SELECT file_name, unnest(texts) AS column_name, generate_subscripts(texts, 1) AS position
+    SELECT file_name, len(texts) AS width, unnest(texts) AS column_name,
+           generate_subscripts(texts, 1) AS position
     FROM lines WHERE line_no = 1),
 cells AS (
-    SELECT line_id, file_name, position, column_name, len(texts) > 9 AS too_many,
+    SELECT line_id, file_name, position, column_name, len(texts) > width AS too_many,
            nullif(nullif(texts[position], ''), 'NA') AS cell, {finite_decimal("cell")} AS x,
-           CASE WHEN cell IS NULL THEN NULL
+           CASE WHEN cell IS NULL OR NOT {_DECLARED} THEN NULL
                 WHEN x IS NULL THEN 'not_numeric'
                 WHEN {_WHOLE_COLUMN} AND (x <> floor(x) OR TRY_CAST(cell AS BIGINT) IS NULL)
                 THEN 'not_whole' END AS fault
@@ -27,16 +33,21 @@ cells AS (
 verdicts AS (
     SELECT line_id, if(too_many, 'too_many_cells', arg_min(fault, position)) AS reason,
            arg_min(column_name, position) FILTER (fault IS NOT NULL AND NOT too_many) AS bad_column,
-           {each("max(x) FILTER (column_name = '{0}') AS {0}", EXPORT_COLUMNS)}
+           {each("max(x) FILTER (column_name = '{0}') AS {0}", EXPORT_COLUMNS)},
+           coalesce(list(column_name || '=' || cell ORDER BY position)
+                    FILTER (cell IS NOT NULL AND NOT {_DECLARED}), []) AS other_values
     FROM cells GROUP BY line_id, too_many)
 """
 
+
+LINE_VERDICTS = _line_verdicts("intake_lines")
+
 INGESTED_TABLES = f"""
 WITH {LINE_VERDICTS}
 SELECT row_number() OVER (ORDER BY line_id) - 1 AS patient_id,
        TIMESTAMP '2025-01-31' - to_seconds(row_number() OVER (ORDER BY line_id DESC) - 1)
            AS event_timestamp,
-       {", ".join(f"{name}::{sql_type} AS {name}" for name, sql_type in EXPORT_COLUMNS.items())}
+       {_TYPED_COLUMNS}
 FROM verdicts WHERE reason IS NULL
 """
 
@@ -97,3 +108,38 @@ FROM (SELECT *, row_number() OVER (ORDER BY entry_id) - 1 AS row_position FROM f
 FULL JOIN (SELECT *, row_number() OVER (ORDER BY lookup_id) - 1 AS row_position FROM entity_rows)
   USING (row_position)
 """
+
+_CONTENTS = """(
+    SELECT file_name, string_agg(line_text, chr(10) ORDER BY line_no) AS content
+    FROM {} GROUP BY file_name)"""
+_DELIVERIES = f"""
+earlier AS {_CONTENTS.format("intake_lines")}, later AS {_CONTENTS.format("later_intake_lines")}"""
+
+FILE_VERSION_STATUS = f"""
+WITH {_DELIVERIES}
+SELECT file_name,
+       CASE WHEN e.content IS NULL THEN 'new' WHEN l.content IS NULL THEN 'deleted'
+            WHEN e.content = l.content THEN 'unchanged' ELSE 'modified' END AS file_status,
+       md5(e.content) AS old_md5, md5(l.content) AS new_md5,
+       strlen(e.content) AS old_size_bytes, strlen(l.content) AS new_size_bytes,
+       l.content IN (SELECT content FROM earlier) AS is_stored
+FROM earlier e FULL JOIN later l USING (file_name)
+"""
+
+RESTORED_LINES = f"""
+WITH {_DELIVERIES}
+SELECT 1::BIGINT AS data_version, file_name, line_no, line_text, 1::BIGINT AS first_version
+FROM intake_lines
+UNION ALL
+SELECT 2, file_name, line_no, line_text, first_version
+FROM later_intake_lines JOIN (
+    SELECT file_name, if(content IN (SELECT content FROM earlier), 1, 2) AS first_version FROM later
+) USING (file_name)
+"""
+
+ROWS_BY_HEADER = f"""
+WITH {_line_verdicts("later_intake_lines")}
+SELECT file_name, line_no, {_TYPED_COLUMNS}, other_values
+FROM verdicts JOIN later_intake_lines USING (line_id)
+WHERE reason IS NULL AND file_name IN (SELECT file_name FROM header WHERE column_name = 'outcome')
+"""

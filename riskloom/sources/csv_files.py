@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import evaluated_once, quoted
 from riskloom.functions.times import FULL_PRECISION
-from riskloom.operators.skew import broadcast_if_small, task_count
-from riskloom.session import checkpoint, stage
-from riskloom.sources import files
+from riskloom.operators.fingerprints import file_chunks
+from riskloom.operators.running import running_sum
+from riskloom.operators.skew import broadcast_if_small
+from riskloom.sources import files, raw_files
+from riskloom.sources.scratch import Scratch
 
 CSV_OPTIONS = {
     "header": "true",
@@ -24,9 +26,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     **FULL_PRECISION,
 }
-_MIN_LINES_PER_PART = 10_000
-_PARTS_PER_TASK = 8
-_PART_FOLDER = r"\Aexport=\d+-(\d+)-([^/]+)/[^/]+\z"
+MAX_BROADCAST_HEADERS = 50_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -49,16 +49,17 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines table of all files under ``folder``, taken in the order of their paths."""
-    return number_lines(scan_folder(spark, folder), folder)
-
-
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`scan_lines` of the files that are in ``folder`` now."""
+    """:func:`scan_lines` of all files that are in ``folder`` now, whatever their names."""
     files.require(spark, folder)
-    with files.many_files(spark):
-        return scan_lines(spark.read, folder)
+    scanned = scan_lines(spark.read, folder)
+    if not files.has_hidden_files(spark, folder, raw_files.BOOKKEEPING):
+        return scanned
+    names = raw_files.list_files(spark, folder)
+    hidden = names.where(F.col("file_name").rlike(f"(?:^|/){files.HIDDEN_NAME}"))
+    path = F.concat(F.lit(f"{files.absolute_path(spark, folder)}/"), "file_name")
+    uri = F.concat(F.lit("hidden:"), F.replace(path, F.lit("%"), F.lit("%25")))
+    return scanned.union(raw_files.read_lines(hidden, folder).select(uri, F.lit(0), "line_text"))
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -68,20 +69,48 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def number_lines(scanned: DataFrame, folder: str, counted: Column | None = None) -> DataFrame:
+def with_header(scanned: DataFrame, header: Column, scratch: Scratch) -> DataFrame:
+    """Give each line the ``header`` made from its file's first line, keeping every block in order.
+
+    Let it be null for the usual header. Lines are shuffled only if very many files have another.
+    """
+    unusual = scratch.stage(
+        scanned.where("block = 0")
+        .withColumn("row", F.monotonically_increasing_id())
+        .groupBy("path")
+        .agg(F.min_by("line_text", "row").alias("line_text"))
+        .select("path", evaluated_once(header).alias("header"))
+        .where("header IS NOT NULL")
+    )
+    if unusual.count() <= MAX_BROADCAST_HEADERS:
+        return scanned.join(F.broadcast(unusual), "path", "left")
+    rows = scanned.withColumn("row", F.monotonically_increasing_id())
+    joined = rows.join(unusual, "path", "left").repartition("path", "block")
+    return joined.sortWithinPartitions("path", "block", "row").drop("row")
+
+
+def number_lines(
+    scanned: DataFrame,
+    folder: str,
+    scratch: Scratch,
+    counted: Column | None = None,
+    aliases: DataFrame | None = None,
+) -> DataFrame:
     """Turn scanned lines into a lines table without shuffling them or giving a file to one task.
 
     ``line_id`` runs from 0 without gaps over the ``counted`` lines, by default all, and is null
     for the others. A task reads a block in order, so a line's number is its place in the block
     plus the sizes of the earlier blocks. ``scanned`` may have gained columns, but must have lost
     or moved no row. It is written down first, as a second scan might cut other blocks.
+
+    Files count in the order of their names. ``aliases`` gives the ``file_name`` to report for a
+    ``stored_name``.
     """
     # Each use of this function is a counter of its own, which advances only where it is evaluated.
     row, tally = F.monotonically_increasing_id(), F.monotonically_increasing_id()
     counters = {"row": row, "tally": tally if counted is None else F.when(counted, tally)}
-    with files.many_files(scanned.sparkSession):
-        rows = stage(scanned.withColumns(counters))
-    blocks = broadcast_if_small(checkpoint(_block_offsets(rows, folder)))
+    rows = scratch.stage(scanned.withColumns(counters))
+    blocks = broadcast_if_small(scratch.stage(_block_offsets(rows, folder, aliases)))
     return rows.join(blocks, ["path", "block"], "left").selectExpr(
         "tally + id_offset AS line_id",
         "file_name",
@@ -90,37 +119,34 @@ def number_lines(scanned: DataFrame, folder: str, counted: Column | None = None)
     )
 
 
-def write_lines(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
-    """Restore an archived lines table as files, from which :func:`read_lines` recovers it.
+def unpack_archive(lines: DataFrame, folder: str) -> DataFrame:
+    """Write an archived lines table as whole files, named so that they sort in delivery order.
 
-    Each part of a file lies in ``export=<first line id>-<lines before it>-<file name>/``. So paths
-    sort in delivery order, and a long file is written by many tasks.
+    Returns the ``aliases`` that give them their own names again.
     """
-    n_tasks = task_count(lines.sparkSession)
-    size = lines_per_part or max(lines.count() // (n_tasks * _PARTS_PER_TASK), _MIN_LINES_PER_PART)
-    first_line = F.min("line_id").over(Window.partitionBy("file_name", "skipped"))
-    position = F.lpad((first_line + F.expr(f"{2**63}BD")).cast("string"), 20, "0")
-    (
-        lines.withColumn("skipped", F.expr(f"(line_no - 1) div {size} * {size}"))
-        .repartition(n_tasks, "file_name", "skipped")
-        .withColumn("export", F.concat_ws("-", position, "skipped", F.url_encode("file_name")))
-        .sortWithinPartitions("export", "line_no")
-        .select("export", "line_text")
-        .write.partitionBy("export")
-        .text(folder)
+    position = F.lpad((F.col("line_id") + F.expr(f"{2**63}BD")).cast("string"), 20, "0")
+    aliases = lines.where("line_no = 1").select(
+        F.concat(position, F.lit(".csv")).alias("stored_name"), "file_name"
     )
+    chunks = file_chunks(lines).join(aliases, "file_name")
+    raw_files.write_files(chunks.withColumn("file_name", F.col("stored_name")), folder, b"\n")
+    return aliases
 
 
-def _block_offsets(rows: DataFrame, folder: str) -> DataFrame:
+def _block_offsets(rows: DataFrame, folder: str, aliases: DataFrame | None) -> DataFrame:
     """Per block, its file's name and what turns the task's counters into line numbers."""
-    path = files.relative_path(rows.sparkSession, F.col("path"), folder)
-    part_of = F.try_url_decode(files.unescape(F.regexp_extract(path, _PART_FOLDER, 2)))
-    skipped = F.coalesce(F.regexp_extract(path, _PART_FOLDER, 1).try_cast("bigint"), F.lit(0))
-    # These windows see one row per block, the same list that Spark plans the scan with.
-    counted_so_far = F.sum(F.count("tally")).over(Window.orderBy("path", "block"))
+    name = files.relative_path(rows.sparkSession, F.col("path"), folder).alias("stored_name")
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("block"))
-    return rows.groupBy("path", "block").agg(
-        F.when(part_of != "", part_of).otherwise(path).alias("file_name"),
-        (counted_so_far - 1 - F.max("tally")).alias("id_offset"),
-        (skipped + lines_so_far - F.max("row")).alias("no_offset"),
+    blocks = rows.groupBy("path", "block").agg(
+        name,
+        F.struct(name, "block").alias("place"),
+        F.count("tally").alias("counted"),
+        F.max("tally").alias("last_tally"),
+        (lines_so_far - F.max("row")).alias("no_offset"),
     )
+    offsets, file_name = running_sum(blocks, [], "place", ["counted"]), F.col("stored_name")
+    if aliases is not None:
+        offsets = offsets.join(aliases, "stored_name", "left")
+        file_name = F.coalesce("file_name", file_name)
+    id_offset = F.expr("counted - 1 - last_tally AS id_offset")
+    return offsets.select("path", "block", file_name.alias("file_name"), id_offset, "no_offset")

@@ -7,23 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.functions.columns import is_among
 from riskloom.session import small_table
-from riskloom.sources import files
+from riskloom.sources import files, raw_files
+
+_MAX_LISTED_BATCHES = 100_000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under ``folder``: its ``file_name`` and its whole ``file_text``."""
-    files.require(spark, folder)
-    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    texts = scan.select(
-        files.relative_path(spark, F.col("_metadata.file_path"), folder).alias("file_name"),
-        F.col("value").alias("file_text"),
-    )
-    # A scan has no row for an empty file, but the listing that Spark made for it does.
-    listing = small_table(spark, [[uri] for uri in scan.inputFiles()], "uri string")
-    names = listing.select(files.relative_path(spark, F.col("uri"), folder).alias("file_name"))
-    return names.join(texts, "file_name", "left").fillna("")
+    """Per file under ``folder``, whatever its name: ``file_name`` and the whole ``file_text``.
+
+    The text is null if the file can't be read or unpacked, and loses a byte-order mark.
+    """
+    texts = raw_files.read_texts(raw_files.list_files(spark, folder), folder)
+    return texts.withColumn("file_text", F.ltrim("file_text", F.lit("\ufeff")))
 
 
 def write_json_lines(df: DataFrame, folder: str, name: str, keep_nulls: bool = False) -> DataFrame:
@@ -47,11 +44,17 @@ class BatchLog:
         return self.spark.read.schema(self.schema).json(self.path, mode="FAILFAST")
 
     def unlogged(self, rows: DataFrame) -> DataFrame:
-        """The rows of the batches that have no record yet."""
+        """The rows of the batches that have no record yet.
+
+        This is a filter on ids, so a table partitioned by batch opens no file of a logged one.
+        """
         if not files.exists(self.spark, self.path):
             return rows
         logged = self.read().select("batch_id")
-        return rows.join(broadcast_if_small(logged), "batch_id", "left_anti")
+        listed = [row.batch_id for row in logged.take(_MAX_LISTED_BATCHES)]
+        rows = rows.where(~is_among("batch_id", listed))
+        is_all = len(listed) < _MAX_LISTED_BATCHES
+        return rows if is_all else rows.join(logged, "batch_id", "left_anti")
 
     def append(self, records: DataFrame) -> None:
         """Add the records of new batches; a rerun, also after a partial write, repeats none."""

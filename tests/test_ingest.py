@@ -11,12 +11,13 @@ import pytest
 
 from riskloom.operators import csv_lines, fingerprints
 from riskloom.operators.preparation import split_target
-from riskloom.plans.content_store import ContentStore
-from riskloom.plans.ingest import ExportLayout, ingest_exports
+from riskloom.plans.content_store import ContentStore, folder_lines
+from riskloom.plans.ingest import ExportLayout, ingest_exports, load_by_header
 from riskloom.session import settings
-from riskloom.sources.csv_files import read_lines, write_lines
+from riskloom.sources import csv_files
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.versioned import VersionedFolder
-from tests.support import assert_rows, day, table
+from tests.support import assert_rows, day, scratch_folders, table
 
 LAYOUT = ExportLayout({"n": "bigint", "x": "double", "y": "bigint"}, "y", "id", "at")
 HEADER = "n,x,y"
@@ -97,16 +98,46 @@ def test_types_are_inferred_per_file_from_all_cells(spark):
     assert_rows(csv_lines.infer_column_types(lines_of(spark, files)), expected)
 
 
-def test_lines_survive_the_trip_through_files_in_many_parts_and_blocks(spark, tmp_path):
+def test_lines_survive_the_trip_through_files_in_many_blocks(spark, tmp_path):
     files = {
         "z last+first 100%.csv": [HEADER, *(f"{n},é\r" for n in range(300)), ""],
         "a/b=ç.csv": [HEADER],
         "_m.csv": [HEADER, "", "a\rb"],
+        "Выгрузка_пациентов_за_январь" * 4 + ".csv": [HEADER],
     }
-    lines = lines_of(spark, files)
-    write_lines(lines, f"{tmp_path}/my files", lines_per_part=120)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        assert in_order(read_lines(spark, f"{tmp_path}/my files")) == in_order(lines)
+    lines, folder = lines_of(spark, files), f"{tmp_path}/my files"
+    aliases = csv_files.unpack_archive(lines, folder)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}), Scratch(spark) as scratch:
+        scanned = csv_files.scan_folder(spark, folder)
+        numbered = csv_files.number_lines(scanned, folder, scratch, aliases=aliases)
+        assert in_order(numbered) == in_order(lines)
+
+
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_each_file_is_read_by_its_own_header_whatever_its_name(
+    spark, tmp_path, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_HEADERS", max_broadcast)
+    before = scratch_folders(spark)
+    files = {"_1%+.csv": "\ufeffy,n\n0,1\n1,2,3\n"}
+    files |= {"a.csv": "n,x,y\n2,2,1", "b.csv": "note,y,x\nhi,1,3"}
+    tables = ingest(spark, tmp_path, {**files, "_SUCCESS": ""})
+    loaded = tables.table("features").join(tables.table("labels"), "id").select("id", "n", "x", "y")
+    assert_rows(loaded, [(0, 1, None, 0), (1, 2, 2.0, 1), (2, None, 3.0, 1)])
+    assert_rows(tables.table("quarantine"), [("_1%+.csv", 3, "too_many_cells", None, "1,2,3")])
+    assert scratch_folders(spark) == before
+
+
+def test_loading_by_header_reports_unlabelled_files_and_keeps_other_cells(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('" outcome ",BMI,age,ward\n1,"3,1",35.0,NA\n\n0,,x\n1')
+    (tmp_path / "in" / "b.csv").write_text("Outcome,age\n1,40")
+    tables = load_by_header(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    rows = tables.table("rows").select("line_no", "outcome", "bmi", "age", "other_values")
+    assert_rows(rows, [(2, 1, None, 35, ["BMI=3,1"]), (5, 1, None, None, [])])
+    assert_rows(tables.table("unlabelled_files"), [("b.csv", "Outcome,age")])
+    reasons = tables.table("quarantine").groupBy("reason").count()
+    assert_rows(reasons, [("not_numeric", 1), ("wrong_header", 2)])
 
 
 def test_ingest_numbers_and_dates_the_accepted_lines_across_files(spark, tmp_path):
@@ -182,7 +213,7 @@ def test_each_distinct_content_is_stored_once_and_comes_back_whole(spark, tmp_pa
     manifest = store.add(lines_of(spark, {"z": long, "a": long, "reversed": long[::-1]}))
     assert_rows(
         manifest.where("file_name != 'reversed'"),
-        [(name, 1001, len(content), digest, "z", name == "a") for name in "za"],
+        [(name, 1001, len(content), digest, "z", name == "a", 1) for name in "za"],
     )
 
     later = lines_of(spark, {"z": long, "a": ["changed"], "added": long})
@@ -190,3 +221,41 @@ def test_each_distinct_content_is_stored_once_and_comes_back_whole(spark, tmp_pa
     assert_rows(store.status(later).select("file_name", "file_status"), statuses)
     store.add(later)
     assert "\n".join(row.text for row in store.content(digest).collect()).encode() == content
+
+
+def test_every_version_of_a_folder_is_restored_byte_for_byte(spark, tmp_path):
+    first = {"_a.csv": b"\xef\xbb\xbfx\r\n\xff\n", "sub/é %.csv": b"1\n" * 999, "empty": b""}
+    second = {"_a.csv": b"edited", "_A.csv": first["_a.csv"], "empty": b""}
+    store = ContentStore(spark, f"{tmp_path}/store")
+    for number, contents in enumerate([first, second], 1):
+        for name, content in contents.items():
+            (tmp_path / str(number) / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / str(number) / name).write_bytes(content)
+    store.add(folder_lines(spark, f"{tmp_path}/1"))
+    later = folder_lines(spark, f"{tmp_path}/2")
+    assert_rows(
+        store.status(later).drop("old_md5", "new_md5"),
+        [
+            ("_a.csv", "modified", 8, 6, False),
+            ("_A.csv", "new", None, 8, True),
+            ("empty", "unchanged", 0, 0, True),
+            ("sub/é %.csv", "deleted", 1998, None, None),
+        ],
+    )
+    store.add(later)
+    manifest = store.add(later).select("file_name", "first_version")
+    assert_rows(manifest, [("_a.csv", 2), ("_A.csv", 1), ("empty", 1)])
+    assert store.folder.accumulated("contents").where("chunk_no = 0").count() == 4
+
+    for number, contents in enumerate([first, second], 1):
+        target = tmp_path / f"restored {number}"
+        store.restore(number, str(target))
+        found = (path for path in target.rglob("*") if path.is_file())
+        assert {str(path.relative_to(target)): path.read_bytes() for path in found} == contents
+    with pytest.raises(FileExistsError):
+        store.restore(1, str(target))
+    with pytest.raises(LookupError):
+        store.restore(4, f"{tmp_path}/unknown")
+    (tmp_path / "store" / "contents" / "_version=2").rename(tmp_path / "lost")
+    with pytest.raises(FileNotFoundError, match="_a.csv"):
+        store.restore(2, f"{tmp_path}/damaged")
