@@ -65,6 +65,11 @@ def batch_label(time: Column) -> Column:
     return F.translate(F.substring(time.cast("string"), 1, 19), " -:", "_")
 
 
+def batch_id_at(moment: datetime) -> str:
+    """:func:`batch_label` for one time."""
+    return f"{moment:%Y%m%d_%H%M%S}"
+
+
 @dataclass(frozen=True)
 class Cadence:
     """The times of a recurring run, numbered from 0: ``first``, ``first + every``, ... ``last``."""
@@ -83,6 +88,9 @@ class Cadence:
     def n_runs(self) -> int:
         return (self.last - self.first) // self.every + 1
 
+    def times(self) -> list[datetime]:
+        return [self.first + run * self.every for run in range(self.n_runs)]
+
     def time_of(self, run: Column) -> Column:
         return instant(self.first) + F.lit(self.every) * run
 

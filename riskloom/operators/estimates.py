@@ -13,9 +13,9 @@ from riskloom.operators.moments import pool_parts
 from riskloom.operators.skew import broadcast_if_small
 from riskloom.session import checkpoint
 
-# A KLL sketch of this size misses a rank by under 0.04% in 99 cases of 100, and all but never
-# by 0.1%. It is exact up to this many values and stays near 200 KB.
-SKETCH_SIZE = 8192
+# About the smallest KLL sketch that keeps all ranks within 0.1% in 99 cases of 100; any one
+# quartile is far safer. It is exact up to this many values and stays under 75 KB.
+SKETCH_SIZE = 3072
 _SKETCHES_PER_MERGE = 1000
 
 

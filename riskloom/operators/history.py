@@ -26,8 +26,11 @@ def history_summary(history: DataFrame) -> DataFrame:
     )
 
 
-def batch_totals(history: DataFrame) -> DataFrame:
-    """Per batch its time, version, class counts and mean score, and the rows of all so far."""
+def batch_totals(history: DataFrame, other_batches: DataFrame | None = None) -> DataFrame:
+    """Per batch its time, version, class counts and mean score, and the rows of all so far.
+
+    ``other_batches``, each with its ``n_predictions``, count towards that last figure unread.
+    """
     totals = history.groupBy("batch_id").agg(
         F.max("prediction_timestamp").alias("run_time"),
         F.max("model_version").alias("model_version"),
@@ -37,7 +40,11 @@ def batch_totals(history: DataFrame) -> DataFrame:
         class_1_share().alias("proportion_class_1"),
         F.avg("probability_class_1").alias("avg_probability_class_1"),
     )
-    return totals.withColumn("total_historical_predictions", F.sum("n_predictions").over(_so_far()))
+    if other_batches is not None:
+        sizes = other_batches.select("batch_id", "n_predictions")
+        totals = totals.unionByName(sizes, allowMissingColumns=True)
+    so_far = F.sum("n_predictions").over(_so_far())
+    return totals.withColumn("total_historical_predictions", so_far).dropna(subset="n_class_0")
 
 
 def batch_inventory(history: DataFrame, key: str, control_sums: Sequence[str]) -> DataFrame:

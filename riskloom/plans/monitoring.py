@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import diabetes
 from riskloom.functions.numbers import strip
-from riskloom.functions.times import iso_text, week_start
+from riskloom.functions.times import batch_id_at, iso_text, week_start
 from riskloom.operators import monitoring
 from riskloom.operators.distribution import bin_index
 from riskloom.operators.drift import drift_report
 from riskloom.operators.history import batch_totals, history_summary
-from riskloom.session import cached, checkpoint, stage
-from riskloom.sources.batches import replacing_batches
+from riskloom.operators.views import FeatureView
+from riskloom.plans.scoring import score_population
+from riskloom.session import cached, checkpoint, run_together, stage
+from riskloom.sources.batches import BatchFolder, replacing_batches
 from riskloom.sources.csv_files import write_csv
-from riskloom.sources.json_files import BatchLog
+from riskloom.sources.json_files import BatchLog, write_json_lines
+from riskloom.sources.registry import load_model
 from riskloom.sources.versioned import Version, VersionedFolder
 
 _DRIFT_SCHEMA = """
@@ -33,15 +37,12 @@ def log_monitoring(
 ) -> DataFrame:
     """Log a record for each batch that has none, renew the CSV summary and return the whole log.
 
-    Feature statistics are computed for the new batches only.
+    Only the new batches are read. The sizes of the others come from the log.
     """
-    path = f"{monitoring_dir}/monitoring_history"
-    log = BatchLog(history.sparkSession, path, monitoring.RECORD_SCHEMA)
-    totals = batch_totals(history)
-    log.append(monitoring.monitoring_records(totals, log.unlogged(history), features))
-    records = log.read()
-    write_csv(records.select(*monitoring.SUMMARY_FIELDS), monitoring_dir, "monitoring_summary")
-    return records
+    log = _monitoring_log(history.sparkSession, monitoring_dir)
+    new = log.unlogged(history)
+    records = monitoring.monitoring_records(batch_totals(new, log.read()), new, features)
+    return _extend(log, records, monitoring_dir)
 
 
 def log_drift(
@@ -54,16 +55,48 @@ def log_drift(
 
     The log is appended last: a run that stops earlier just writes the same reports again.
     """
-    log = BatchLog(history.sparkSession, f"{monitoring_dir}/drift_history", _DRIFT_SCHEMA)
-    per_feature = drift_report(log.unlogged(history), ["batch_id"], baseline, features)
-    entries = F.sort_array(F.collect_list(F.struct(*per_feature.drop("batch_id").columns)))
-    reports = checkpoint(per_feature.groupBy("batch_id").agg(entries.alias("features")))
+    log = _drift_log(history.sparkSession, monitoring_dir)
+    reports = checkpoint(_drift_reports(log.unlogged(history), baseline, features))
     dealt_out = reports.repartition(history.sparkSession.sparkContext.defaultParallelism)
     replacing_batches(dealt_out).json(f"{monitoring_dir}/drift_reports", ignoreNullFields=False)
     log.append(reports)
     return log.read()
 
 
+def score_and_monitor(
+    view: FeatureView,
+    versions: DataFrame,
+    history: BatchFolder,
+    baseline: DataFrame,
+    monitoring_dir: str,
+    run_time: datetime,
+    model_name: str = diabetes.MODEL_NAME,
+) -> tuple[DataFrame, DataFrame]:
+    """Score everyone into the history, and write the run's own statistics file and drift report.
+
+    Both are named by the batch id, join their logs, and are returned as read back. A retry replaces
+    the batch and these two files, and logs nothing twice. No earlier batch's rows are read.
+    """
+    spark, features, name = history.spark, list(view.features), batch_id_at(run_time)
+    batch = score_population(view, load_model(versions, model_name), history, run_time)
+
+    def statistics() -> DataFrame:
+        n_rows = F.lit(history.read().count()).cast("bigint")
+        totals = batch_totals(batch).withColumn("total_historical_predictions", n_rows)
+        record = monitoring.monitoring_records(totals, batch, features)
+        written = write_json_lines(record, monitoring_dir, f"run_statistics/{name}", True)
+        _extend(_monitoring_log(spark, monitoring_dir), written, monitoring_dir)
+        return written
+
+    def drift() -> DataFrame:
+        report = _drift_reports(batch, baseline, features)
+        written = write_json_lines(report, monitoring_dir, f"run_drift/{name}", True)
+        _drift_log(spark, monitoring_dir).append(written)
+        return written
+
+    return tuple(run_together(spark, statistics, drift))
+
+
 def summarise_site_logs(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the valid records' summary fields as CSV; returns those of every non-blank line."""
     written = lines.where(strip(F.col("line_text")) != "")
@@ -101,6 +134,28 @@ def analyse_histories(history: DataFrame, log_lines: DataFrame, analysis_dir: st
     return draft.publish()
 
 
+def _monitoring_log(spark: SparkSession, monitoring_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{monitoring_dir}/monitoring_history", monitoring.RECORD_SCHEMA)
+
+
+def _drift_log(spark: SparkSession, monitoring_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{monitoring_dir}/drift_history", _DRIFT_SCHEMA)
+
+
+def _extend(log: BatchLog, records: DataFrame, monitoring_dir: str) -> DataFrame:
+    """Add records to the monitoring log, renew its CSV summary, and return the whole log."""
+    log.append(records)
+    logged = log.read()
+    write_csv(logged.select(*monitoring.SUMMARY_FIELDS), monitoring_dir, "monitoring_summary")
+    return logged
+
+
+def _drift_reports(batches: DataFrame, baseline: DataFrame, features: Sequence[str]) -> DataFrame:
+    per_feature = drift_report(batches, ["batch_id"], baseline, features)
+    entries = F.sort_array(F.collect_list(F.struct(*per_feature.drop("batch_id").columns)))
+    return per_feature.groupBy("batch_id").agg(entries.alias("features"))
+
+
 def _weekly(own_batches: DataFrame, site_runs: DataFrame) -> DataFrame:
     own = own_batches.withColumn("origin", F.lit("history"))
     others = site_runs.drop("feature_stats").withColumn("origin", F.lit("other_sites"))

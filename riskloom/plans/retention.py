@@ -2,51 +2,120 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import is_among, quoted
 from riskloom.functions.times import instant
 from riskloom.operators.skew import broadcast_if_small
-from riskloom.session import checkpoint
-from riskloom.sources.batches import BATCH, BatchFolder
+from riskloom.session import cached, checkpoint, run_together, small_table
+from riskloom.sources import files
+from riskloom.sources.batches import BATCH
+from riskloom.sources.csv_files import CSV_OPTIONS
 from riskloom.sources.versioned import VersionedFolder
 
 AUDIT_PERIOD = timedelta(days=30)
+_FORMATS = {"parquet": {}, "csv": CSV_OPTIONS}
+
+
+class AuditFolder:
+    """Each batch once as Parquet and once as CSV, in a numbered *slot* that a manifest names.
+
+    A slot expires with its batch, or when the batch is stored anew with other rows. The slots that
+    this very object wrote are then removed. Files of earlier runs are never deleted from here:
+    :meth:`expired_paths` lists them for the folder's owner until they are gone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self._manifests = VersionedFolder(spark, root)
+        self._own_slots: set[str] = set()
+
+    def add(self, batches: DataFrame) -> None:
+        """Store the batches that are new or have changed, and leave all others as they are."""
+        row_digest = F.xxhash64(*map(quoted, sorted(batches.columns))).cast("decimal(38,0)")
+        digests = dict(batches.groupBy(BATCH).agg(F.sum(row_digest).cast("string")).collect())
+        held = self._fact("batches", {})
+        due = sorted(name for name in digests if digests[name] != held.get(name, {}).get("digest"))
+        if not due and self._manifests.current():
+            return
+        draft = self._manifests.draft()
+        numbers = small_table(self.spark, list(enumerate(due)), f"_slot int, {BATCH} string")
+        slotted = batches.where(is_among(BATCH, due)).join(broadcast_if_small(numbers), BATCH)
+        self._write(slotted.select(*map(quoted, batches.columns), "_slot"), draft.folder)
+        added = {
+            name: {"slot": f"{draft.folder}/_slot={number}", "digest": digests[name]}
+            for number, name in enumerate(due)
+        }
+        self._own_slots.update(entry["slot"] for entry in added.values())
+        self._hold({**held, **added}, schema=batches.schema.jsonValue())
+
+    def keep_only(self, batch_ids: Collection[str]) -> None:
+        """Expire every other batch."""
+        held = self._fact("batches", {})
+        if held.keys() - set(batch_ids):
+            self._hold({name: entry for name, entry in held.items() if name in batch_ids})
+
+    def expired_paths(self) -> list[str]:
+        """The folders of expired batches that are still there, and can be deleted."""
+        return [path for slot in self._fact("expired", []) for path in self._paths(slot)]
+
+    def read(self, file_format: str = "parquet") -> DataFrame:
+        """Every row that lies anywhere in the folder, whatever the manifest says of it."""
+        schema = StructType.fromJson(self._manifests.require().facts["schema"])
+        options = {"recursiveFileLookup": True, **_FORMATS[file_format]}
+        return self.spark.read.load(f"{self.root}/{file_format}", file_format, schema, **options)
+
+    def _write(self, slotted: DataFrame, folder: str) -> None:
+        with cached(slotted.hint("rebalance", "_slot")) as rows:
+
+            def save(kind: str) -> None:
+                path = f"{self.root}/{kind}/{folder}"
+                rows.write.save(path, kind, partitionBy="_slot", **_FORMATS[kind])
+
+            run_together(self.spark, lambda: save("parquet"), lambda: save("csv"))
+
+    def _hold(self, batches: dict[str, dict[str, str]], **facts: object) -> None:
+        """Publish the manifest first, so that a stop can only leave files that it calls expired."""
+        before = {entry["slot"] for entry in self._fact("batches", {}).values()}
+        released = before - {entry["slot"] for entry in batches.values()}
+        lingering = [slot for slot in self._fact("expired", []) if self._paths(slot)]
+        expired = sorted([*lingering, *released])
+        self._manifests.draft().publish(batches=batches, expired=expired, **facts)
+        for slot in self._own_slots & released:
+            for path in self._paths(slot):
+                system, location = files.locate(self.spark, path)
+                system.delete(location, True)
+
+    def _paths(self, slot: str) -> list[str]:
+        paths = (f"{self.root}/{kind}/{slot}" for kind in _FORMATS)
+        return [path for path in paths if files.exists(self.spark, path)]
+
+    def _fact[T](self, name: str, default: T) -> T:
+        manifest = self._manifests.current()
+        return manifest.facts[name] if manifest else default
 
 
 def apply_retention(
-    history: DataFrame, audit_dir: str, now: datetime, period: timedelta = AUDIT_PERIOD
+    history: DataFrame, audit: AuditFolder, now: datetime, period: timedelta = AUDIT_PERIOD
 ) -> DataFrame:
-    """Make the audit folder hold exactly the batches last scored within ``period`` before ``now``.
+    """Keep the batches last scored within ``period`` before ``now``, and expire the others.
 
-    If that changes its content, a new version of the folder is published; otherwise nothing is
-    written. Audit data is never deleted from here: its owner disposes of superseded versions.
-    Returns per batch ``n_rows``, ``last_prediction``, ``is_kept`` and ``n_audit_rows``.
+    Returns per batch ``n_rows``, ``last_prediction``, ``is_kept`` and ``n_audit_rows``, the rows
+    that can really still be read from the folder. A second run writes and removes nothing.
     """
-    spark = history.sparkSession
     batches = checkpoint(
         history.groupBy(BATCH)
         .agg(F.count("*").alias("n_rows"), F.max("prediction_timestamp").alias("last_prediction"))
         .withColumn("is_kept", F.col("last_prediction") > instant(now - period))
     )
-    kept = history.join(broadcast_if_small(batches.where("is_kept")), BATCH, "left_semi")
-    row_digest = F.xxhash64(*map(quoted, sorted(history.columns))).cast("decimal(38,0)")
-    content = [str(total) for total in kept.agg(F.count("*"), F.sum(row_digest)).first()]
-
-    draft = VersionedFolder(spark, audit_dir).draft()
-    if not draft.previous or draft.previous.facts["content"] != content:
-        BatchFolder(spark, draft.path, history.schema).write(kept)
-        draft.publish(content=content)
-
-    readable = audit_batches(spark, audit_dir).read().groupBy(BATCH).count()
-    return batches.join(readable, BATCH, "left").selectExpr(
+    kept = {row[BATCH] for row in batches.where("is_kept").collect()}
+    audit.add(history.where(is_among(BATCH, kept)))
+    audit.keep_only(kept)
+    return batches.join(audit.read().groupBy(BATCH).count(), BATCH, "left").selectExpr(
         BATCH, "n_rows", "last_prediction", "is_kept", "coalesce(count, 0) AS n_audit_rows"
     )
-
-
-def audit_batches(spark: SparkSession, audit_dir: str) -> BatchFolder:
-    """The batches that the audit folder holds now."""
-    return BatchFolder(spark, VersionedFolder(spark, audit_dir).require().path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom import diabetes
 from riskloom.functions.columns import quoted
-from riskloom.functions.times import Cadence, batch_label, instant
+from riskloom.functions.times import Cadence, batch_id_at, instant
 from riskloom.operators.history import history_summary
 from riskloom.operators.latest import top_complete_entities
 from riskloom.operators.model import LogisticModel, score_table, stamp_batch
@@ -74,7 +74,8 @@ def score_population(
 ) -> DataFrame:
     """Score every entity whose newest row before ``run_time`` is complete, however old it is."""
     complete = complete_rows(view.dated(end=run_time).newest(), model.features)
-    output.write(_scored_batch(complete, view, model, run_time), gather=False)
+    batch = _scored_batch(complete, view, model, run_time)
+    output.write(batch, gather=False, ids=[batch_id_at(run_time)])
     return _batch_of(output.read(), run_time)
 
 
@@ -84,11 +85,11 @@ def rescore_runs(
     """Score past runs again in one pass, each from the rows valid then and as its own batch."""
     valid = complete_rows(view.valid_at_each(runs), model.features).drop(view.time)
     batches = stamp_batch(score_table(valid, model), F.col("run_time")).drop("run_time")
-    history.write(batches)
+    history.write(batches, ids=[batch_id_at(moment) for moment in runs.times()])
 
 
 def _batch_of(batches: DataFrame, run_time: datetime) -> DataFrame:
-    return batches.where(F.col(BATCH) == batch_label(instant(run_time)))
+    return batches.where(F.col(BATCH) == batch_id_at(run_time))
 
 
 def _scored_batch(

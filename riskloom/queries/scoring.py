@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.diabetes import FEATURES, KEY, load
+from riskloom.diabetes import FEATURES, KEY
 from riskloom.operators import history, model, preparation
+from riskloom.operators.monitoring import flatten_records
 from riskloom.plans import scoring
 from riskloom.plans.end_to_end import Deployment, bootstrap
-from riskloom.plans.retention import apply_retention
-from riskloom.queries.inputs import predictors, served_model
+from riskloom.plans.monitoring import score_and_monitor
+from riskloom.plans.retention import AuditFolder, apply_retention
+from riskloom.queries.inputs import load, predictors, served_model
 from riskloom.queries.run_times import (
     AUDIT_START,
     DAILY_RUNS,
@@ -19,7 +21,7 @@ from riskloom.queries.run_times import (
 )
 from riskloom.session import new_workspace
 from riskloom.sources.batches import BatchFolder
-from riskloom.sources.csv_files import write_lines
+from riskloom.sources.csv_files import unpack_archive
 
 PINNED_VERSION = 3
 _SCORES = ("prediction", "probability_class_0", "probability_class_1", "model_version")
@@ -35,11 +37,27 @@ def score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).batch
 
 
+def score_and_monitor_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily run for all patients with its monitoring; returns its statistics and drift."""
+    site = Deployment(spark, new_workspace(spark, "deployment"), tables_dir=sf_dir)
+    site.history.write(load(spark, sf_dir, "prediction_history"))
+    statistics, drift = score_and_monitor(
+        site.snapshot().view,
+        load(spark, sf_dir, "model_versions"),
+        site.history,
+        load(spark, sf_dir, "training_examples"),
+        site.monitoring_dir,
+        RUN_TIME,
+    )
+    shifts = drift.selectExpr("inline(features)").select("feature_name", "psi", "mean_shift")
+    return flatten_records(statistics).drop("run_time").join(shifts, "feature_name", "left")
+
+
 def csv_to_predictions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the archived CSV exports to a registered model and its first batch of predictions."""
     workspace = new_workspace(spark, "deployment")
     exports = f"{workspace}/exports"
-    write_lines(load(spark, sf_dir, "intake_lines"), exports)
+    unpack_archive(load(spark, sf_dir, "intake_lines"), exports)
     deployment = Deployment(spark, workspace)
     return bootstrap(deployment, exports, LAST_EXPORT_TIME, EXPORT_STEP, RUN_TIME).batch
 
@@ -102,9 +120,11 @@ def history_since(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def batch_file_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fill an audit folder with the batches of the last 30 days, and account for every batch."""
+    """Store every batch for audit, expire all but the last 30 days, and count what stays."""
     logged = load(spark, sf_dir, "prediction_history")
-    return apply_retention(logged, new_workspace(spark, "audit"), RUN_TIME)
+    audit = AuditFolder(spark, new_workspace(spark, "audit"))
+    audit.add(logged)
+    return apply_retention(logged, audit, RUN_TIME)
 
 
 def approx_patients_scored(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from riskloom.queries.common_sql import (
     newest_readings,
     score,
 )
+from riskloom.queries.monitoring_sql import BATCH_DRIFT, MONITORING_RECORDS
 
 _CLASSES = """(s > 0.5)::BIGINT AS prediction, 1 - s AS probability_class_0,
     s AS probability_class_1"""
@@ -35,6 +36,16 @@ DAILY_BATCH = _batch(newest_readings(_LAST_TWO_DAYS)) + "ORDER BY patient_id DES
 
 SCORE_ALL_PATIENTS = _batch(LATEST_READINGS)
 
+# The monitoring statements, over a history that holds only the new batch.
+DAILY_MONITORING = f"""
+SELECT feature_name,
+       * EXCLUDE (feature_name, run_time, n_batch, n_baseline) REPLACE (
+           n_predictions + (SELECT count(*) FROM prediction_history)
+               AS total_historical_predictions)
+FROM (WITH prediction_history AS ({SCORE_ALL_PATIENTS})
+      SELECT * FROM ({MONITORING_RECORDS}) LEFT JOIN ({BATCH_DRIFT}) USING (batch_id, feature_name))
+"""
+
 SCORE_TABLE = f"SELECT reading_id, patient_id, {_CLASSES}, model_version FROM {scored(READINGS)}"
 
 SCORE_PINNED_VERSION = f"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from riskloom.functions.columns import quoted, require_columns
+from riskloom.functions.columns import is_among, quoted, require_columns
 from riskloom.session import cached, run_together, small_table
 from riskloom.sources import files
 from riskloom.sources.csv_files import CSV_OPTIONS
@@ -29,11 +31,12 @@ class BatchFolder:
         self._declared = declared or StructType()
         self._columns = VersionedFolder(spark, f"{root}/columns")
 
-    def write(self, batches: DataFrame, gather: bool = True) -> None:
+    def write(self, batches: DataFrame, gather: bool = True, ids: Collection[str] = ()) -> None:
         """Add batches, replacing those of the same id and no others.
 
         Columns are matched by name, and may be absent or new. ``gather`` shuffles the rows so that
-        each batch gets few files; a single batch has no need of it.
+        each batch gets few files; a single batch has no need of it. ``ids`` are the batches that
+        the run stands for: a stored one that has no rows this time is withdrawn.
         """
         require_columns(batches, [BATCH])
         schema = self._admit(batches.schema)
@@ -50,6 +53,14 @@ class BatchFolder:
                 lambda: replacing_batches(rows).parquet(f"{self.root}/parquet"),
                 lambda: replacing_batches(rows).options(**CSV_OPTIONS).csv(f"{self.root}/csv"),
             )
+            self._withdraw_missing(rows, ids)
+
+    def withdrawn_paths(self) -> list[str]:
+        """The folders of withdrawn batches. Reading skips them, and their owner may delete them."""
+        withdrawn = self._withdrawn()
+        names = (f"{kind}/{BATCH}={name}" for name in withdrawn for kind in ("parquet", "csv"))
+        paths = (f"{self.root}/{name}" for name in sorted(names))
+        return [path for path in paths if files.exists(self.spark, path)]
 
     def read(self) -> DataFrame:
         """All batches; a column that a batch lacks is null in its rows."""
@@ -66,9 +77,26 @@ class BatchFolder:
         path = f"{self.root}/{file_format}"
         if not files.exists(self.spark, path):
             return small_table(self.spark, [], schema.toDDL())
-        with files.many_files(self.spark):
-            table = self.spark.read.load(path, file_format, schema, **options)
-        return table.select(*map(quoted, schema.names))
+        table = self.spark.read.load(path, file_format, schema, **options)
+        return table.where(~is_among(BATCH, self._withdrawn())).select(*map(quoted, schema.names))
+
+    def _withdrawn(self) -> set[str]:
+        version = self._columns.current()
+        return set(version.facts.get("withdrawn", []) if version else [])
+
+    def _withdraw_missing(self, written: DataFrame, ids: Collection[str]) -> None:
+        """Withdraw the stored batches among ``ids`` that got no rows; reinstate any that did."""
+        before = self._withdrawn()
+        in_doubt = before | set(ids)
+        if in_doubt:
+            filled = written.where(is_among(BATCH, in_doubt)).select(BATCH).distinct().collect()
+            after = {
+                name
+                for name in in_doubt - {row[BATCH] for row in filled}
+                if files.exists(self.spark, f"{self.root}/parquet/{BATCH}={name}")
+            }
+            if after != before:
+                self._columns.draft().publish(withdrawn=sorted(after))
 
     def _admit(self, incoming: StructType) -> StructType:
         """Add the new columns to the known ones, and return them all."""

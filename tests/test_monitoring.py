@@ -8,8 +8,11 @@ import numpy as np
 
 from riskloom.operators import drift
 from riskloom.operators.monitoring import flatten_records, logged_runs, pooled_feature_trends
+from riskloom.operators.views import FeatureView
 from riskloom.plans import monitoring
+from riskloom.sources.batches import BatchFolder
 from riskloom.sources.csv_files import read_csv
+from riskloom.sources.registry import REGISTRY_SCHEMA
 from tests.support import assert_rows, day, json_lines, table
 
 HISTORY = """
@@ -44,6 +47,37 @@ def test_each_batch_is_logged_once_as_the_history_grows(spark, tmp_path):
     assert_rows(summary.drop("timestamp"), [(1, 2, 0.0, 0.25), (None, 1, 1.0, 0.9)])
 
 
+def test_later_runs_open_no_file_of_a_logged_batch(spark, tmp_path):
+    history, baseline = BatchFolder(spark, f"{tmp_path}/history"), table(spark, HISTORY, FIRST)
+    for rows in (FIRST, SECOND):
+        # The batches already logged are corrupted on purpose, so that reading them would fail.
+        for path in (tmp_path / "history").rglob("*.parquet"):
+            path.write_text("damaged")
+        history.write(table(spark, HISTORY, rows))
+        records = monitoring.log_monitoring(history.read(), f"{tmp_path}/logs", ["b"])
+        reports = monitoring.log_drift(history.read(), baseline, f"{tmp_path}/logs", ["b"])
+    assert_rows(records.select("batch_id", "total_historical_predictions"), [("1", 2), ("2", 3)])
+    assert reports.count() == 2
+
+
+def test_a_retried_daily_run_adds_no_batch_file_or_record(spark, tmp_path):
+    rows = [(1, day(1), 0.0), (2, day(2), 4.0)]
+    readings = table(spark, "key int, at timestamp_ntz, x double", rows)
+    view = FeatureView("v", readings, ["key"], "at", {"x": "double"})
+    versions = table(spark, REGISTRY_SCHEMA, [("id", "m", 1, day(0), ["x"], [1.0], 0.0)])
+    history, folder = BatchFolder(spark, f"{tmp_path}/history"), tmp_path / "logs"
+    for run_time in (day(1), day(2), day(3), day(3)):
+        statistics, shifts = monitoring.score_and_monitor(
+            view, versions, history, readings, str(folder), run_time, "m"
+        )
+    figures = "n_class_0", "n_class_1", "total_historical_predictions", "feature_stats.x.median"
+    assert_rows(statistics.select(*figures), [(1, 1, 3, 2.0)])
+    assert_rows(shifts, [("20250103_000000", [("x", 2, 2, 0.0, 0.0)])])
+    assert len(json_lines(folder / "run_statistics" / "20250103_000000")) == 1
+    for name in ("run_statistics", "run_drift", "monitoring_history", "drift_history"):
+        assert len(json_lines(folder / name)) == 2
+
+
 def test_drift_is_zero_for_the_baseline_itself_and_clamps_values_out_of_range(spark):
     baseline = table(spark, "a double, b bigint", [(0.0, 5), (1.0, 5), (math.nan, None)])
     rows = [("same", 0.0, 5), ("same", 1.0, 5), ("far", 1e9, None), ("far", 0.75, None)]

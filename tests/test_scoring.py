@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -11,7 +12,7 @@ from riskloom.operators import history as history_reports
 from riskloom.operators.model import LogisticModel, score_table
 from riskloom.operators.views import FeatureView
 from riskloom.plans import end_to_end
-from riskloom.plans.retention import apply_retention, audit_batches
+from riskloom.plans.retention import AuditFolder, apply_retention
 from riskloom.plans.scoring import rescore_runs, run_daily_scoring, score_population
 from riskloom.plans.snapshots import Snapshot
 from riskloom.queries import scoring
@@ -118,6 +119,19 @@ def test_rescoring_a_day_replaces_only_its_batch(spark, view, tmp_path):
     assert_rows(stored, expected)
 
 
+def test_a_rerun_that_scores_nobody_withdraws_its_batch(spark, view, tmp_path):
+    history = BatchFolder(spark, str(tmp_path))
+    corrected = replace(view, source=view.source.withColumn("x", F.lit(math.nan)))
+    rescore_runs(view, MODEL, history, Cadence(day(3), day(5)))
+    rescore_runs(corrected, MODEL, history, Cadence(day(4), day(4)))
+    assert score_population(corrected, MODEL, history, day(5)).isEmpty()
+    for stored in (history.read(), history.read_csv()):
+        assert_rows(stored.select("prediction_timestamp"), [(day(3),)] * 2)
+    assert len(history.withdrawn_paths()) == 4
+    assert score_population(view, MODEL, history, day(5)).count() == 3
+    assert all("20250104" in path for path in history.withdrawn_paths())
+
+
 def logged(spark, rows):
     return table(spark, "batch_id string, prediction_timestamp timestamp_ntz, prediction int", rows)
 
@@ -139,21 +153,37 @@ def test_reach_estimates_ignore_repeats_and_row_order(spark):
     assert so_far == pytest.approx([100_000, 150_000, 150_000], rel=0.03)
 
 
-def test_the_audit_folder_holds_exactly_the_recent_batches(spark, tmp_path):
-    rows = [("old", day(2), 0), ("mixed", day(1), 0), ("mixed", day(3), 1), ("new", day(20), 1)]
-    history, folder = logged(spark, rows), str(tmp_path)
+AUDITED = [("old", day(2), 0), ("mixed", day(1), 0), ("mixed", day(3), 1), ("new", day(20), 1)]
+
+
+def test_a_run_removes_the_expired_batches_that_it_stored_itself(spark, tmp_path):
+    history, audit = logged(spark, AUDITED), AuditFolder(spark, str(tmp_path))
+    audit.add(history)
     expected = [("old", 1, day(2), False, 0), ("mixed", 2, day(3), True, 2)]
-    report = apply_retention(history, folder, day(32))
-    assert_rows(report, [*expected, ("new", 1, day(20), True, 1)])
+    assert_rows(apply_retention(history, audit, day(32)), [*expected, ("new", 1, day(20), True, 1)])
 
     written = sorted(tmp_path.rglob("*"))
-    apply_retention(history, folder, day(32))
+    apply_retention(history, audit, day(32))
     assert sorted(tmp_path.rglob("*")) == written
 
-    apply_retention(history, folder, day(40))
-    assert_rows(audit_batches(spark, folder).read(), rows[3:])
-    assert_rows(audit_batches(spark, folder).read_csv(), rows[3:])
-    assert apply_retention(history, folder, day(99)).agg(F.sum("n_audit_rows")).first()[0] == 0
+    apply_retention(history, audit, day(40))
+    assert_rows(spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))), AUDITED[3:])
+    assert_rows(audit.read("csv"), AUDITED[3:])
+    assert apply_retention(history, audit, day(99)).agg(F.sum("n_audit_rows")).first()[0] == 0
+    assert audit.expired_paths() == []
+
+
+def test_a_later_run_copies_nothing_and_names_what_has_expired(spark, tmp_path):
+    history = logged(spark, AUDITED)
+    apply_retention(history, AuditFolder(spark, str(tmp_path)), day(32))
+    stored = sorted(tmp_path.rglob("part-*"))
+
+    later = AuditFolder(spark, str(tmp_path))
+    report = apply_retention(history, later, day(40)).select("batch_id", "is_kept", "n_audit_rows")
+    assert_rows(report, [("old", False, 0), ("mixed", False, 2), ("new", True, 1)])
+    assert sorted(tmp_path.rglob("part-*")) == stored
+    as_parquet, _ = later.expired_paths()
+    assert_rows(spark.read.parquet(as_parquet), AUDITED[1:3])
 
 
 def test_bootstrap_resumes_without_repeating_anything(spark, tmp_path, monkeypatch):
