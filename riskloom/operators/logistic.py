@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -21,7 +22,7 @@ from riskloom.operators.preparation import trainable_rows
 from riskloom.session import small_table
 
 MAX_ITERATIONS = 100
-MAX_MODELS_PER_FIT = 10_000
+MODELS_PER_PASS = 10_000
 # Relative to the objective: the slope at which Spark ML stops, and the gain that ends a Newton
 # search. Both leave it right to ten digits; tighter ones would only spend passes on rounding noise.
 _SLOPE_TOLERANCE = 1e-7
@@ -80,10 +81,9 @@ def fit_many(
 
     Spark ML would make twenty or more passes for every model. Newton's method needs about six
     for all of them together: each pass is one aggregation of loss, gradient and curvature per
-    model, and only those sums leave the cluster. It suits up to a few dozen features.
+    model, and only those sums leave the cluster. It suits up to a few dozen features. Beyond
+    ``MODELS_PER_PASS`` models, they take their passes in groups.
     """
-    if len(class_sizes) > MAX_MODELS_PER_FIT:
-        raise ValueError(f"fit at most {MAX_MODELS_PER_FIT} models at a time")
     features = sorted(features)
     searches = [_NewtonSearch(sizes, len(features)) for sizes in class_sizes]
     terms = ["1D", *(f"double({quoted(name)})" for name in features)]
@@ -97,18 +97,17 @@ def fit_many(
 
     for _ in range(max_iterations):
         trials = [(i, search.trial.tolist()) for i, search in enumerate(searches) if search.is_open]
-        if not trials:
-            break
-        weights = small_table(rows.sparkSession, trials, "model_index int, _w array<double>")
-        totals = (
-            rows.join(F.broadcast(weights), "model_index")
-            .withColumn("_z", F.expr(margin))
-            .withColumn("_p", F.expr("1 / (1 + exp(-_z))"))
-            .groupBy("model_index")
-            .agg(sums)
-        )
-        for index, values in totals.collect():
-            searches[index].advance(np.array(values))
+        for group in batched(trials, MODELS_PER_PASS):
+            weights = small_table(rows.sparkSession, group, "model_index int, _w array<double>")
+            totals = (
+                rows.join(F.broadcast(weights), "model_index")
+                .withColumn("_z", F.expr(margin))
+                .withColumn("_p", F.expr("1 / (1 + exp(-_z))"))
+                .groupBy("model_index")
+                .agg(sums)
+            )
+            for index, values in totals.collect():
+                searches[index].advance(np.array(values))
     return [search.result(features) for search in searches]
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.diabetes import CLASS_NAMES, FEATURES, KEY, LABEL, MEASURES, MODEL_NAME, TIME, load
-from riskloom.operators import evaluation, logistic
+from riskloom.diabetes import CLASS_NAMES, FEATURES, KEY, LABEL, MEASURES, MODEL_NAME, TIME
+from riskloom.operators import evaluation, lineage, logistic
 from riskloom.operators.model import score_table
 from riskloom.operators.preparation import complete_rows, labelled_rows, trainable_rows
 from riskloom.operators.retrieval import FeatureSelection
 from riskloom.plans import training
 from riskloom.plans.weekly_training import replay_weekly_training
-from riskloom.queries.inputs import latest_readings, predictors, served_model
+from riskloom.queries.inputs import latest_readings, load, predictors, served_model
 from riskloom.queries.run_times import RUN_TIME
 from riskloom.session import checkpoint, new_workspace, small_table, spread
 from riskloom.sources.registry import ModelRegistry, load_model, load_models
@@ -156,5 +156,17 @@ def live_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.withColumnRenamed("n_rows", "n_labels")
 
 
+def training_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The recorded runs with their tags, parameters and accuracies, ranked per experiment."""
+    return lineage.compare_runs(load(spark, sf_dir, "training_runs"))
+
+
+def model_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every model version with the run that made it and the predictions that it served."""
+    names = ("model_versions", "training_runs", "prediction_history")
+    traced = lineage.model_lineage(*(load(spark, sf_dir, name) for name in names), MODEL_NAME, KEY)
+    return traced.withColumnRenamed("n_entities", "n_patients")
+
+
 def _examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load(spark, sf_dir, "training_examples")

@@ -1,5 +1,6 @@
 """The results of the evaluation queries, stated in DuckDB SQL."""
 
+from riskloom.operators.lineage import NUMBER_PARAMETERS, TAGS, TEXT_PARAMETERS
 from riskloom.queries.common_sql import (
     BAND,
     COMPLETE,
@@ -9,7 +10,10 @@ from riskloom.queries.common_sql import (
     LATEST_READINGS,
     SERVED_LABEL,
     SERVED_VERSIONS,
+    each,
+    finite_decimal,
     score,
+    stripped,
 )
 
 _SCORED_EXAMPLES = f"""(
@@ -82,3 +86,51 @@ SELECT model_version, count(*) AS n_labels,
        (n_tn + n_tp) / n_labels AS accuracy
 FROM judged GROUP BY model_version
 """
+
+_LAST_TAG = "list_filter(tags, lambda e: e.name = '{0}')[-1].value AS {0}"
+_LAST_PARAMETER = "list_filter(params, lambda e: e.name = '{0}')[-1].value"
+_FINAL_METRIC = """(
+    SELECT m.value FROM unnest(metrics) entries(m) WHERE m.name = '{0}' AND isfinite(m.value)
+    ORDER BY m.step DESC, m.logged_at DESC, m.value DESC LIMIT 1) AS {0}"""
+_COUNTS = ("max_iter", "n_features", "n_train_samples", "n_test_samples")
+
+
+def _number(name: str) -> str:
+    return f"{finite_decimal(stripped(_LAST_PARAMETER.format(name)))} AS {name}"
+
+
+TRAINING_RUN_LOG = f"""
+WITH runs AS (
+    SELECT DISTINCT run_id, experiment_name, run_name, started_at, run_status,
+           {each(_LAST_TAG, TAGS)}, {each(_LAST_PARAMETER + " AS {0}", TEXT_PARAMETERS)},
+           {", ".join(map(_number, NUMBER_PARAMETERS))},
+           {each(_FINAL_METRIC, ["acc_train", "acc_test"])}
+    FROM training_runs WHERE lifecycle_stage IS DISTINCT FROM 'deleted')
+SELECT * REPLACE ({each("if({0} = floor({0}), TRY_CAST({0} AS BIGINT), NULL) AS {0}", _COUNTS)}),
+       acc_train - acc_test AS acc_gap,
+       if(run_status = 'FINISHED' AND acc_test IS NOT NULL,
+          rank() OVER (PARTITION BY experiment_name, run_status ORDER BY acc_test DESC), NULL)
+           AS test_rank
+FROM runs
+"""
+
+MODEL_LINEAGE = f"""
+WITH makers AS (
+    SELECT model_id, run_id, experiment_name, {_LAST_TAG.format("dataset")},
+           {_FINAL_METRIC.format("acc_test")}
+    FROM training_runs QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY run_id DESC) = 1),
+served AS (
+    SELECT 'diabetes_model' AS model_name, coalesce(model_version, -1) AS model_version,
+           count(*) AS n_predictions, count(DISTINCT batch_id) AS n_batches,
+           count(DISTINCT patient_id) AS n_patients, min(prediction_timestamp) AS first_prediction,
+           max(prediction_timestamp) AS last_prediction
+    FROM prediction_history GROUP BY 2)
+SELECT model_name, model_version, model_id, registered_at,
+       coalesce(model_id IN (SELECT arg_max(model_id, model_version) FROM model_versions
+                             GROUP BY model_name), false) AS is_latest,
+       run_id, experiment_name, dataset, acc_test,
+       {each("coalesce({0}, 0) AS {0}", ["n_predictions", "n_batches", "n_patients"])},
+       first_prediction, last_prediction
+FROM model_versions LEFT JOIN makers USING (model_id)
+FULL JOIN served USING (model_name, model_version)
+"""

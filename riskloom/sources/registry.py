@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.model import LogisticModel
@@ -14,26 +14,23 @@ from riskloom.sources.versioned import Version, VersionedFolder
 REGISTRY_SCHEMA = """
     model_id string, model_name string, model_version bigint, registered_at timestamp_ntz,
     feature_names array<string>, coefficients array<double>, intercept double"""
-MAX_LOADED_VERSIONS = 10_000
 
 
 def load_model(versions: DataFrame, name: str, version: int | None = None) -> LogisticModel:
     """The given version of a model, or its highest; ``LookupError`` if there is none."""
     if version is not None:
         versions = versions.where(F.col("model_version") == version)
-    found = _highest(versions, name, 1)
+    found = _highest_first(versions, name).first()
     if not found:
         wanted = "no version" if version is None else f"no version {version}"
         raise LookupError(f"model {name} has {wanted}")
-    return found[0][0]
+    return _model(found)
 
 
 def load_releases(versions: DataFrame, name: str) -> list[tuple[LogisticModel, datetime]]:
     """Every version of a model with the time it was registered, lowest version first."""
-    releases = _highest(versions, name, MAX_LOADED_VERSIONS + 1)
-    if len(releases) > MAX_LOADED_VERSIONS:
-        raise ValueError(f"model {name} has over {MAX_LOADED_VERSIONS} versions; pass fewer")
-    return releases[::-1]
+    rows = _highest_first(versions, name).collect()
+    return [(_model(row), row.registered_at) for row in reversed(rows)]
 
 
 def load_models(versions: DataFrame, name: str) -> list[LogisticModel]:
@@ -87,16 +84,10 @@ class ModelRegistry:
         return version.table("versions")
 
 
-def _highest(versions: DataFrame, name: str, count: int) -> list[tuple[LogisticModel, datetime]]:
-    rows = (
-        versions.where(F.col("model_name") == name)
-        .orderBy(F.desc("model_version"), F.desc("registered_at"), F.desc("model_id"))
-        .take(count)
-    )
-    return [
-        (
-            LogisticModel(row.feature_names, row.coefficients, row.intercept, row.model_version),
-            row.registered_at,
-        )
-        for row in rows
-    ]
+def _highest_first(versions: DataFrame, name: str) -> DataFrame:
+    own = versions.where(F.col("model_name") == name)
+    return own.orderBy(F.desc("model_version"), F.desc("registered_at"), F.desc("model_id"))
+
+
+def _model(row: Row) -> LogisticModel:
+    return LogisticModel(row.feature_names, row.coefficients, row.intercept, row.model_version)

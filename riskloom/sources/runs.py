@@ -54,5 +54,24 @@ class RunLog:
         """All runs as a table, for comparing them."""
         return self.spark.read.schema(_RUN_SCHEMA).json(self.root)
 
+    def tracked(self) -> DataFrame:
+        """The runs as a tracking server would log them, with a run's dataset as its experiment."""
+
+        def entries(column: str, value: str) -> str:
+            listed = f"map_entries(from_json(to_json({column}), 'map<string, string>'))"
+            return f"transform({listed}, entry -> struct(entry.key AS name, {value})) AS {column}"
+
+        return self.read().selectExpr(
+            "run_id",
+            "tags.dataset AS experiment_name",
+            "run_id AS run_name",
+            "CAST(_metadata.file_modification_time AS timestamp_ntz) AS started_at",
+            "'FINISHED' AS run_status",
+            "'active' AS lifecycle_stage",
+            entries("tags", "entry.value AS value"),
+            entries("params", "entry.value AS value"),
+            entries("metrics", "double(entry.value) AS value, 0 AS step, 0 AS logged_at"),
+        )
+
     def _path(self, run_id: str) -> str:
         return f"{self.root}/{checked_name(run_id)}.json"
