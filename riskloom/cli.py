@@ -9,19 +9,18 @@ from datetime import datetime, timedelta
 
 from riskloom import diabetes
 from riskloom.functions.times import Cadence
+from riskloom.operators.lineage import compare_runs
 from riskloom.operators.requests import MAX_INSTANCES
 from riskloom.plans import monitoring, serving
-from riskloom.plans.content_store import ContentStore
+from riskloom.plans.content_store import folder_lines
 from riskloom.plans.end_to_end import Deployment, bootstrap
-from riskloom.plans.ingest import ingest_exports
+from riskloom.plans.ingest import ingest_exports, load_by_header
 from riskloom.plans.profile import profile_dataset
-from riskloom.plans.retention import AUDIT_PERIOD, apply_retention
+from riskloom.plans.retention import AUDIT_PERIOD, AuditFolder, apply_retention
 from riskloom.plans.scoring import rescore_runs, run_daily_scoring
 from riskloom.plans.training import Recipe, train_model
 from riskloom.plans.training_set import build_training_set
 from riskloom.session import start_session
-from riskloom.sources import files
-from riskloom.sources.csv_files import read_lines
 from riskloom.sources.json_files import read_documents, write_json_lines
 from riskloom.sources.registry import load_model
 from riskloom.sources.tables import read_parquet
@@ -59,18 +58,35 @@ def _ingest(site: Deployment, args: Namespace) -> None:
     print(loaded.path, loaded.facts["n_lines"])
 
 
+def _load_by_header(site: Deployment, args: Namespace) -> None:
+    """Load CSV exports with differing headers into one table, and list those without the label."""
+    loaded = load_by_header(site.spark, args.exports, f"{site.root}/loaded", args.label)
+    loaded.table("unlabelled_files").show(truncate=False)
+    print(loaded.path)
+
+
 def _ingest_stream(site: Deployment, args: Namespace) -> None:
     """Load the CSV exports that land in a folder, each once."""
     output = StreamOutput(site.spark, f"{site.root}/export_stream", args.every)
-    with files.many_files(site.spark):
-        load_exports(args.exports, output).awaitTermination()
+    load_exports(args.exports, output).awaitTermination()
     load_records(output).show(truncate=False)
 
 
 def _version_files(site: Deployment, args: Namespace) -> None:
-    """Record the digests of raw files, and store each distinct content once."""
-    store = ContentStore(site.spark, f"{site.root}/contents")
-    store.add(read_lines(site.spark, args.exports)).show(truncate=False)
+    """Record a folder of raw files as the next version, storing each distinct content once."""
+    site.contents.add(folder_lines(site.spark, args.exports)).show(truncate=False)
+
+
+def _file_status(site: Deployment, args: Namespace) -> None:
+    """List the raw files that are new, modified or deleted since the last recorded version."""
+    status = site.contents.status(folder_lines(site.spark, args.exports))
+    changed = write_json_lines(status.where("file_status != 'unchanged'"), site.root, "file_status")
+    changed.select("file_name", "file_status", "is_stored").show(truncate=False)
+
+
+def _restore_files(site: Deployment, args: Namespace) -> None:
+    """Write a recorded version of the raw files into an empty folder, byte for byte."""
+    site.contents.restore(args.version, args.folder)
 
 
 def _training_set(site: Deployment, args: Namespace) -> None:
@@ -95,6 +111,11 @@ def _train(site: Deployment, args: Namespace) -> None:
     print(train_model(site.datasets, args.dataset, site.runs, args.run_id, recipe).metrics)
 
 
+def _runs(site: Deployment, args: Namespace) -> None:
+    """List the best recorded training runs with their tags, parameters and accuracies."""
+    compare_runs(site.runs.tracked(), args.dataset).orderBy("test_rank", "run_id").show(args.count)
+
+
 def _register(site: Deployment, args: Namespace) -> None:
     """Make a recorded run's model the next version."""
     run = site.runs.get(args.run_id)
@@ -110,6 +131,16 @@ def _score(site: Deployment, args: Namespace) -> None:
     run_daily_scoring(site.snapshot(), versions, *outputs, args.at, args.model, count).batch.show()
 
 
+def _daily(site: Deployment, args: Namespace) -> None:
+    """Score all patients, extend the history, and write the run's statistics and drift report."""
+    inputs = site.snapshot().view, site.registry.versions(), site.history
+    baseline = site.datasets.load(args.baseline)
+    _, drift = monitoring.score_and_monitor(
+        *inputs, baseline, site.monitoring_dir, args.at, args.model
+    )
+    drift.selectExpr("batch_id", "inline(features)").show()
+
+
 def _materialize(site: Deployment, args: Namespace) -> None:
     """Bring the snapshot up to the run time, and on request repair it with late readings."""
     snapshot = site.snapshot()
@@ -122,6 +153,7 @@ def _rescore(site: Deployment, args: Namespace) -> None:
     """Score the daily runs from a first time to the run time again, replacing their batches."""
     model = load_model(site.registry.versions(), args.model, args.version)
     rescore_runs(site.snapshot().view, model, site.history, Cadence(args.first, args.at))
+    print(*site.history.withdrawn_paths(), sep="\n")
 
 
 def _answer(site: Deployment, args: Namespace) -> None:
@@ -150,7 +182,7 @@ def _score_stream(site: Deployment, args: Namespace) -> None:
 
 def _monitor(site: Deployment, args: Namespace) -> None:
     """Log statistics, and given a baseline dataset also drift, for the batches not yet logged."""
-    history, folder = site.history.read(), f"{site.root}/monitoring"
+    history, folder = site.history.read(), site.monitoring_dir
     monitoring.log_monitoring(history, folder).drop("feature_stats").show()
     if args.baseline:
         monitoring.log_drift(history, site.datasets.load(args.baseline), folder)
@@ -158,16 +190,17 @@ def _monitor(site: Deployment, args: Namespace) -> None:
 
 def _analyse(site: Deployment, args: Namespace) -> None:
     """Regenerate the analysis reports, given a folder with one JSON Lines log per other site."""
-    lines = read_lines(site.spark, args.logs).withColumnRenamed("file_name", "site_name")
+    lines = folder_lines(site.spark, args.logs).withColumnRenamed("file_name", "site_name")
     reports = monitoring.analyse_histories(site.history.read(), lines, f"{site.root}/analysis")
     reports.table("weekly").show()
     print(reports.path)
 
 
 def _retain(site: Deployment, args: Namespace) -> None:
-    """Bring the audit folder to the batches of the last days."""
-    period = timedelta(days=args.days)
-    apply_retention(site.history.read(), f"{site.root}/audit", args.at, period).show()
+    """Add the last days' batches to the audit folder, and print the expired paths to delete."""
+    audit = AuditFolder(site.spark, f"{site.root}/audit")
+    apply_retention(site.history.read(), audit, args.at, timedelta(days=args.days)).show()
+    print(*audit.expired_paths(), sep="\n")
 
 
 def _seconds(text: str) -> timedelta:
@@ -195,7 +228,11 @@ def _parser() -> ArgumentParser:
     first.add_argument("--end", type=time, help="the date of the last line, if not the run time")
     for job in (first, command("ingest", _ingest, "exports")):
         job.add_argument("--step", type=_seconds, default="1", help="seconds between lines")
+    job = command("load-by-header", _load_by_header, "exports")
+    job.add_argument("--label", default=diabetes.LABEL)
     command("version-files", _version_files, "exports")
+    command("file-status", _file_status, "exports")
+    command("restore-files", _restore_files, "folder").add_argument("version", type=int)
 
     job = command("training-set", _training_set, "dataset")
     job.add_argument("--features", nargs="+", metavar="VIEW:FEATURE")
@@ -206,11 +243,15 @@ def _parser() -> ArgumentParser:
     job.add_argument("--exclude", nargs="*", default=diabetes.BOOKKEEPING)
 
     command("train", _train, "dataset", "run_id").add_argument("--features", nargs="+")
+    job = command("runs", _runs)
+    job.add_argument("--dataset")
+    job.add_argument("--count", type=int, default=20)
     command("register", _register, "run_id")
 
     job = command("score", _score)
     job.add_argument("--count", type=int, default=diabetes.PATIENTS_PER_RUN)
     job.add_argument("--all", action="store_true", help="score every complete patient")
+    command("daily", _daily, "baseline")
     command("materialize", _materialize).add_argument("--backfill-from", type=time)
     job = command("rescore", _rescore)
     job.add_argument("first", type=time)

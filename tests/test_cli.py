@@ -5,7 +5,7 @@ import pytest
 from riskloom.cli import main
 from riskloom.diabetes import FORM_DEFAULTS, SCHEMAS
 from riskloom.plans.end_to_end import Deployment
-from riskloom.plans.retention import audit_batches
+from riskloom.plans.retention import AuditFolder
 from riskloom.sources.versioned import VersionedFolder
 from tests.support import day, json_lines, table, write_export
 
@@ -15,7 +15,9 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     body = json.dumps(FORM_DEFAULTS)
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "one.json").write_text(body)
-    (tmp_path / "ward.jsonl").write_text('{"timestamp": "2025-01-02T00:00:00", "n_predictions": 3}')
+    (tmp_path / "logs").mkdir()
+    record = '{"timestamp": "2025-01-02T00:00:00", "n_predictions": 3}'
+    (tmp_path / "logs" / "ward.jsonl").write_text(record)
     logged = [(1, day(3), None, "/predict", "application/json", body)]
     table(spark, SCHEMAS["scoring_requests"], logged).write.parquet(f"{tmp_path}/requests")
 
@@ -23,13 +25,18 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
         main(["--root", str(root), "--at", day(number).isoformat(), *job.split()])
 
     run(1, f"version-files {exports}")
+    run(1, f"restore-files {tmp_path}/restored 1")
+    run(1, f"file-status {tmp_path}/restored")
+    run(1, f"load-by-header {exports}")
     run(1, f"ingest {exports} --step 60")
     run(1, "training-set january")
     run(1, "profile january")
     run(1, "train january small --features bmi glucose")
+    run(1, "runs --dataset january")
     run(1, "register small")
     run(2, "materialize --backfill-from 2024-12-01")
     run(2, "score --all")
+    run(2, "daily january")
     run(2, "rescore 2025-01-02")
     run(3, f"bootstrap {exports}")
     run(3, f"answer {tmp_path}/requests")
@@ -37,7 +44,7 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     run(3, f"score-stream {tmp_path}/requests")
     run(3, "monitor --baseline january")
     run(3, f"ingest-stream {exports}")
-    run(3, f"analyse {tmp_path}/ward.jsonl")
+    run(3, f"analyse {tmp_path}/logs")
     run(4, "retain --days 2")
 
     history = Deployment(spark, str(root)).history.read()
@@ -47,11 +54,14 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     verdicts = VersionedFolder(spark, f"{root}/request_stream").accumulated("verdicts")
     assert verdicts.first().model_version == 2
     assert len(json_lines(root / "monitoring" / "drift_history")) == 2
-    assert audit_batches(spark, f"{root}/audit").read().count() == 50
+    assert AuditFolder(spark, f"{root}/audit").read().count() == 50
     assert VersionedFolder(spark, f"{root}/export_stream").accumulated("rows").count() == 80
     [site] = VersionedFolder(spark, f"{root}/analysis").require().table("sites").collect()
     assert (site.site_name, site.n_predictions) == ("ward.jsonl", 3)
-    assert "acc_test" in capsys.readouterr().out
+    assert json_lines(root / "file_status") == []
+    assert VersionedFolder(spark, f"{root}/loaded").require().table("rows").count() == 80
+    printed = capsys.readouterr().out
+    assert "acc_test" in printed and "|logistic_regression|january|" in printed
 
 
 def test_a_refusal_is_one_plain_line(spark, tmp_path):

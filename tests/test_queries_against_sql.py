@@ -30,6 +30,9 @@ STATED = [
     (ingest.csv_type_inference, ingest_sql.CSV_TYPE_INFERENCE),
     (ingest.csv_rejected_lines, ingest_sql.CSV_REJECTED_LINES),
     (ingest.file_content_versions, ingest_sql.FILE_CONTENT_VERSIONS),
+    (ingest.file_version_status, ingest_sql.FILE_VERSION_STATUS),
+    (ingest.file_version_restore, ingest_sql.RESTORED_LINES),
+    (ingest.csv_load_by_header, ingest_sql.ROWS_BY_HEADER),
     (ingest.table_fingerprint, ingest_sql.TABLE_FINGERPRINT),
     (ingest.align_by_position, ingest_sql.ALIGN_BY_POSITION),
     (features.feature_view_select, features_sql.FEATURE_VIEW_SELECT),
@@ -67,7 +70,10 @@ STATED = [
     (training.accuracy_by_confidence_band, training_sql.ACCURACY_BY_CONFIDENCE_BAND),
     (training.version_disagreement, training_sql.VERSION_DISAGREEMENT),
     (training.live_accuracy, training_sql.LIVE_ACCURACY),
+    (training.training_run_log, training_sql.TRAINING_RUN_LOG),
+    (training.model_lineage, training_sql.MODEL_LINEAGE),
     (scoring.score_job, scoring_sql.DAILY_BATCH),
+    (scoring.score_and_monitor_job, scoring_sql.DAILY_MONITORING),
     (scoring.score_table, scoring_sql.SCORE_TABLE),
     (scoring.score_pinned_version, scoring_sql.SCORE_PINNED_VERSION),
     (scoring.score_all_patients, scoring_sql.SCORE_ALL_PATIENTS),
@@ -80,7 +86,6 @@ STATED = [
     (serving.batch_request_job, serving_sql.BATCH_RESPONSES),
     (serving.json_file_scoring, serving_sql.JSON_FILE_SCORING),
     (serving.form_entry_scoring, serving_sql.FORM_ENTRY_SCORING),
-    (serving.explode_batches, serving_sql.EXPLODE_BATCHES),
     (serving.validate_instances, serving_sql.VALIDATE_INSTANCES),
     (serving.validate_strict, serving_sql.VALIDATE_STRICT),
     (serving.validate_batches_strict, serving_sql.VALIDATE_BATCHES_STRICT),
