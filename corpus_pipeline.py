@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns they were given, extra ones included. An empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns they were given, extra ones included. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -58,10 +58,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result for the next to read."""
-    *early, (_, last_to_store), (_, final) = STAGES
+    *preparations, (_, encode) = STAGES
     docs = load(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
-        for _, apply in early:
-            docs = scratch.stage(apply(spark, docs, sf_dir))
-        docs = stage(last_to_store(spark, docs, sf_dir))
-    return final(spark, docs, sf_dir)
+        for _, prepare in preparations:
+            docs = scratch.stage(prepare(spark, docs, sf_dir))
+        return stage(encode(spark, docs, sf_dir))
