@@ -6,7 +6,8 @@ Neither role nor content may hold ``<|``, which opens every control string, and
 a line feed. In both, the parser resolves the escapes ``&lt;``, ``&#10;`` and ``&amp;``.
 
 Each turn is rendered as it is, parsed again and compared with its source. Only if the two differ is
-it escaped, first lightly and then fully, so ordinary text reaches the model unchanged.
+it escaped, first lightly and then fully, so ordinary text reaches the model unchanged. This happens
+before the turns are gathered, and so is spread evenly however long a conversation is.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.expressions import bind, excerpts, matches, running, text_or_empty
+from riskloom.functions.arrays import bind, running
+from riskloom.llm.expressions import excerpts, matches, text_or_empty
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # Each turn must start where the last one ended, and no quantifier gives anything back.
@@ -33,8 +35,8 @@ _UNESCAPED, _CONTROLS_ESCAPED, _FULLY_ESCAPED = range(3)
 class ChatFormat:
     """How the rows of a table of turns become training texts.
 
-    Turns are ordered by their number, null last, then by role and text. Repeated rows all stay. A
-    null role or text is empty, and rows without a conversation id form one conversation.
+    Turns are ordered by their number, null last, then by role and text as written. Repeated rows
+    all stay. A null role or text is empty, and rows without an id form one conversation.
 
     One text must fit a task. Where a conversation may not, set ``turns_per_part``: it is then cut
     by turn number into parts, each a row of its own.
@@ -56,32 +58,32 @@ class ChatFormat:
         part = F.floor(number / self.turns_per_part) if self.turns_per_part else F.lit(0)
         role, content = text_or_empty(self.role_column), text_or_empty(self.text_column)
         source = F.struct(role.alias("role"), content.alias("content"))
-        ordered = F.struct(number.isNull().alias("last"), number.alias("number"), source.alias("turn"))
+        turn = bind(source, _faithfully_escaped).alias("turn")
+        row = F.struct(number.isNull().alias("last"), number.alias("number"), turn)
         gathered = (
-            turns.select(F.col(self.id_column).alias("id"), part.alias("part"), ordered.alias("row"))
+            turns.select(F.col(self.id_column).alias("id"), part.alias("part"), row.alias("row"))
             .groupBy("id", "part")
-            .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+            .agg(F.sort_array(F.collect_list("row"))["turn"].alias("turns"))
         )
-        rendered = F.transform("rows", lambda row: _faithful_rendering(row.turn))
         return gathered.select(
             F.col("id").alias(self.id_column),
             F.col("part").cast("long"),
-            F.inline(F.array(bind(rendered, self._assembled))),
+            *self._assembled(F.col("turns")),
         )
 
-    def _assembled(self, turns: Column) -> Column:
+    def _assembled(self, turns: Column) -> list[Column]:
         def loss_span(turn: Column, turn_end: Column) -> Column:
             end = turn_end - len(TURN_END)
-            span = F.struct((end - turn.content_chars).alias("start"), end.alias("end"))
-            return F.when(turn.role.isin(*self.trained_roles), span)
+            span = F.struct((end - F.length(turn.content)).alias("start"), end.alias("end"))
+            return F.when(_unescape(turn.role).isin(*self.trained_roles), span)
 
-        lengths = F.transform(turns, lambda turn: F.length(turn.text))
+        lengths = F.transform(turns, lambda turn: F.length(_rendered(turn)))
         ends = running(lengths, lambda earlier, length: earlier + length)
-        return F.struct(
-            F.concat_ws("", F.transform(turns, lambda turn: turn.text)).alias("text"),
+        return [
+            F.concat_ws("", F.transform(turns, _rendered)).alias("text"),
             F.array_compact(F.zip_with(turns, ends, loss_span)).alias("loss_spans"),
             F.size(F.filter(turns, lambda turn: turn.escaped)).cast("long").alias("n_escaped"),
-        )
+        ]
 
 
 def parse(text: Column) -> Column:
@@ -89,7 +91,7 @@ def parse(text: Column) -> Column:
     turns = F.zip_with(
         matches(text, _TURN, 1),
         matches(text, _TURN, 2),
-        lambda role, body: F.struct(_unescape(role).alias("role"), _unescape(body).alias("content")),
+        lambda who, said: F.struct(_unescape(who).alias("role"), _unescape(said).alias("content")),
     )
     return F.when(F.regexp_replace(text, _TURN, "") == "", turns)
 
@@ -99,20 +101,21 @@ def trained_text(text: Column, loss_spans: Column) -> Column:
     return F.concat_ws("", F.transform(excerpts(text, loss_spans), _unescape))
 
 
-def _faithful_rendering(turn: Column) -> Column:
-    """The least escaped rendering that parses back to exactly this turn."""
+def _rendered(turn: Column) -> Column:
+    return F.concat(F.lit(TURN_START), turn.role, F.lit("\n"), turn.content, F.lit(TURN_END))
+
+
+def _faithfully_escaped(turn: Column) -> Column:
+    """The least escaped form of a turn whose rendering parses back to exactly that turn."""
 
     def attempt(level: int) -> Column:
         role, content = _escape(turn.role, level), _escape(turn.content, level)
         if level != _UNESCAPED:
             role = _replace(role, "\n", "&#10;")
-        rendering = F.struct(
-            F.concat(F.lit(TURN_START), role, F.lit("\n"), content, F.lit(TURN_END)).alias("text"),
-            turn.role.alias("role"),
-            F.length(content).alias("content_chars"),
-            F.lit(level != _UNESCAPED).alias("escaped"),
+        form = F.struct(
+            role.alias("role"), content.alias("content"), F.lit(level > _UNESCAPED).alias("escaped")
         )
-        return bind(rendering, lambda made: F.when(parse(made.text) == F.array(turn), made))
+        return bind(form, lambda own: F.when(bind(_rendered(own), parse) == F.array(turn), own))
 
     return F.coalesce(
         *map(attempt, (_UNESCAPED, _CONTROLS_ESCAPED, _FULLY_ESCAPED)),
