@@ -110,10 +110,11 @@ class EmbeddingDuplicates:
         grouped = tiles.with_groups(members, balls)
         mixed = tiles.bucket_tiles(grouped, tiles.mixed_buckets(grouped, scratch), self.block_size)
         confirm = partial(self._confirm, hashing)
-        return within.union(tiles.compare(mixed, indexed, ["signs"], self._screen, confirm, _TALLIES))
+        across = tiles.compare(mixed, indexed, ["signs"], self._screen, confirm, _TALLIES)
+        return within.union(across)
 
     def _balls(self, members: DataFrame, indexed: DataFrame) -> DataFrame:
-        """For each vector, the first pivot of its crowded cells that is close enough: ``centre``."""
+        """Each vector's ``centre``: the first pivot of its crowded cells that is close enough."""
         half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + _BALL_MARGIN
         vectors = indexed.select("id", "vector", "norm")
         products = F.zip_with("vector", "pivot_vector", lambda one, other: one * other)

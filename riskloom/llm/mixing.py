@@ -1,8 +1,8 @@
 """Mixing sources to target weights, with each source's budget met to the word.
 
-A source is taken whole as often as its target allows. The rest of the target is a subset-sum problem
-over the counts of its documents by exact length, solved by bounded-knapsack dynamic programming.
-Among the documents of one length, a seeded draw picks which are taken.
+A source is taken whole as often as its target allows. The rest of the target is a subset-sum
+problem over the counts of its documents by exact length, solved by bounded-knapsack dynamic
+programming. Among the documents of one length, a seeded draw picks which are taken.
 
 The plan has a row per source and length, however many documents there are, and is applied by
 looking each document up in it.
@@ -33,8 +33,8 @@ _KNAPSACK_WORDS = 1 << 16
 class Mixture:
     """A recipe: sources share ``share`` times the size of the corpus by ``weights``.
 
-    ``weights`` maps sources to weights, 0 for those it omits, or is a sequence that repeats over the
-    sources in code-point order, with the null source last. No document is taken more than
+    ``weights`` maps sources to weights, 0 for those it omits, or is a sequence that repeats over
+    the sources in code-point order, with the null source last. No document is taken more than
     ``max_epochs`` times; what a source can't supply is shared among the others by weight.
 
     A document's size is its number of words, or ``size_column`` if that is given. Documents of null
@@ -58,7 +58,7 @@ class Mixture:
 
     def allot(self, docs: DataFrame) -> DataFrame:
         """Per row: its id, ``size``, its source's size and ``target``, and what is taken of it."""
-        sized = stage(docs.select(self._sized().alias("doc")).select("doc.*"))
+        sized = stage(self._sizes(docs))
         planned = sized.join(broadcast_if_small(self._plan(sized)), ["source", "size"])
         copies = _copies(F.col("draw"), F.struct("epochs", "last_draw"))
         return planned.select(
@@ -73,7 +73,7 @@ class Mixture:
     def mix(self, docs: DataFrame) -> DataFrame:
         """Every row, with all its columns, as often as the mixture takes it."""
         with Scratch(docs.sparkSession) as scratch:
-            plan = self._plan(scratch.stage(docs.select(self._sized().alias("doc")).select("doc.*")))
+            plan = self._plan(scratch.stage(self._sizes(docs)))
         own, entry, copy = (unused_name(docs, name) for name in ("sized", "entry", "copy"))
         entries = broadcast_if_small(plan.select(F.struct("*").alias(entry)))
         same_length = [F.col(own)[key] == F.col(entry)[key] for key in ("source", "size")]
@@ -85,6 +85,9 @@ class Mixture:
             .drop(own, entry, copy)
         )
 
+    def _sizes(self, docs: DataFrame) -> DataFrame:
+        return docs.select(self._sized().alias("doc")).select("doc.*")
+
     def _sized(self) -> Column:
         if self.size_column:
             size = F.greatest(self.size_column, F.lit(0))
@@ -129,7 +132,7 @@ class Mixture:
         return numbered.withColumn("weight", F.lit(list(map(float, self.weights)))[place])
 
     def _targets(self, sources: DataFrame) -> DataFrame:
-        """Raise the words per unit of weight until the sources below their cap use up the budget."""
+        """Raise the words per unit of weight until the uncapped sources use up the budget."""
         cap, level = self.max_epochs * F.col("source_size"), 0.0
         while True:
             is_capped = cap <= level * F.col("weight")
@@ -174,7 +177,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0
 def _equal_shares(
     sizes: np.ndarray, counts: np.ndarray, share: float, random: np.random.Generator
 ) -> np.ndarray:
-    """Round ``share * counts``, carrying each error on, so that the sum is off by under one item."""
+    """Round ``share * counts``, carrying each error on, so that the sum stays within one item."""
     taken, owed = np.floor(share * counts).astype(np.int64), 0.0
     fractions = share * counts - taken
     for place in np.argsort(-sizes):

@@ -45,7 +45,7 @@ _MAX_CACHED_SHINGLES = 500_000
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """Links documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Links documents whose sets of word shingles reach a Jaccard similarity of ``threshold``.
 
     Words are divided by ASCII white space, and A-Z count as a-z. A text shorter than a shingle has
     its whole word sequence as its only shingle. A null or wordless text, and a row without an id,
@@ -69,7 +69,7 @@ class NearDuplicates:
             raise ValueError("shingles need a word, and the threshold must lie in (0, 1]")
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Per row: its id, ``n_shingles``, the smallest id it reaches, and whether that is its own."""
+        """Per row: its id, ``n_shingles``, the smallest id it reaches, and ``kept`` if its own."""
         texts = docs.select(
             F.col(self.id_column).cast("long").alias("id"),
             F.coalesce(self.text_column, F.lit("")).cast("binary").alias("text"),
@@ -102,7 +102,9 @@ class NearDuplicates:
     def _components(self, texts: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
         distinct = scratch.stage(
             sketches.groupBy("fingerprint", "n_shingles").agg(
-                F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.count("*").alias("n")
+                F.min("id").alias("id"),
+                F.first("buckets").alias("buckets"),
+                F.count("*").alias("n"),
             )
         )
         originals = distinct.where("n > 1").select("fingerprint", F.col("id").alias("original"))

@@ -1,7 +1,7 @@
 """Encoding and decoding with a SentencePiece BPE model, id for id as its own library does.
 
-The library only reads the model file. Tasks cut texts into words that no piece can span, encode each
-distinct word by vectorised merge rounds, and gather the ids with Arrow.
+The library only reads the model file. Tasks cut texts into words that no piece can span, encode
+each distinct word by vectorised merge rounds, and gather the ids with Arrow.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _BATCH_BYTES = 8 << 20
 _IDS_AT_ONCE = 1 << 20
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 # Shows any normalisation, trimming or other algorithm that a model asks for.
-_PROBE = "  Unbelievably ﬁne\tｔｅｘｔ, é 12345\n\U0001f9ec   ends  "
+_PROBE = "  Unbelievably ﬁne\tｔｅｘｔ,\u00a0e\u0301 12345\n\U0001f9ec   ends  "
 
 
 class PieceModel:
@@ -132,7 +132,8 @@ class PieceModel:
         starts_word[1:-1] = (is_space[1:] & ~is_space[:-1]) | alone[1:] | alone[:-1]
         starts_word[offsets] = True
         word_offsets = np.flatnonzero(starts_word)
-        return cache.encode(binary_array(data, word_offsets), np.searchsorted(word_offsets, offsets))
+        words = binary_array(data, word_offsets)
+        return cache.encode(words, np.searchsorted(word_offsets, offsets))
 
     def decode_ids(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of some lists of ids, given flat with the offsets that divide them."""
@@ -167,4 +168,4 @@ def _text(data: np.ndarray) -> str:
     try:
         return str(data, "utf-8")
     except UnicodeDecodeError:
-        return _UNDECODED_BYTE.sub("�", str(data, "utf-8", "surrogateescape"))
+        return _UNDECODED_BYTE.sub("\ufffd", str(data, "utf-8", "surrogateescape"))

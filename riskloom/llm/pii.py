@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.expressions import bind, excerpts, running, text_or_empty
+from riskloom.functions.arrays import bind, running
+from riskloom.llm.expressions import excerpts, text_or_empty
 from riskloom.llm.label_model import LabelModel, fit_classifier
 from riskloom.llm.pii_finders import EVIDENCE, FINDERS, VOTES_AGAINST, VOTES_FOR, candidates
 

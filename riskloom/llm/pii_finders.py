@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.llm.expressions import bind, matches, running
+from riskloom.functions.arrays import bind, running
+from riskloom.llm.expressions import matches
 
 _CONTEXT_CHARS = 40
 
 # Gazetteers and context words, each a list of alternatives divided by spaces.
 _GIVEN_NAMES = """Ahmed Alice Ana Andrea Anna Antonio Barbara Bob Carlos Carmen Charles Daniel David
-    Elizabeth Emily Emma Fatima Hans James Jane Jean Jennifer John José Joseph Juan Julia Laura Linda
-    Luis Maria María Marie Mary Michael Mohammed Olga Patricia Paul Peter Pierre Priya Richard Robert
-    Sarah Sophie Susan Thomas Wei William"""
+    Elizabeth Emily Emma Fatima Hans James Jane Jean Jennifer John José Joseph Juan Julia Laura
+    Linda Luis Maria María Marie Mary Michael Mohammed Olga Patricia Paul Peter Pierre Priya Richard
+    Robert Sarah Sophie Susan Thomas Wei William"""
 _SURNAMES = """Brown Chen Davis Doe Dubois Dupont Fernández Fischer Garcia García Johnson Jones Khan
     Kim López Martin Martínez Miller Müller Nguyen Patel Rodríguez Schmidt Schneider Singh Smith
     Taylor Wang Williams Wilson"""
@@ -60,8 +61,8 @@ def _digits(value: Column) -> Column:
 
 def _is_card_number(value: Column) -> Column:
     def luhn_term(digit: Column, place: Column) -> Column:
-        doubled = 2 * digit.cast("int")
-        return F.when(place % 2 == 0, digit.cast("int")).otherwise(doubled - 9 * (doubled > 9).cast("int"))
+        weighted = digit.cast("int") * (1 + place % 2)
+        return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
     def check(digits: Column) -> Column:
         terms = F.transform(matches(F.reverse(digits), "."), luhn_term)
@@ -112,7 +113,8 @@ _PHONE = {
 FINDERS = (
     Finder(
         **_EMAIL,
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+        r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         hint="@",
         is_valid=lambda value: F.lit(True),
         base=True,
@@ -219,7 +221,7 @@ EVIDENCE = {**VOTES_FOR, **VOTES_AGAINST, **TRAITS}
 
 
 def candidates(text: Column) -> Column:
-    """The matches of all finders: ``finder``, ``start``, ``end`` and a bit per piece of evidence."""
+    """All finders' matches: ``finder``, ``start``, ``end`` and a bit per piece of evidence."""
 
     def search(whole: Column, has_digit: Column) -> Column:
         found = [

@@ -15,7 +15,7 @@ BIT_PLANES, BYTE_PLANES = 1, 8
 
 
 def compress(ids: np.ndarray, plane_bits: int, level: int) -> list[bytes]:
-    """One zstandard frame, with a checksum, for each plane from the lowest to the highest in use."""
+    """A zstandard frame with a checksum for each plane, from the lowest to the highest in use."""
     n_planes = -(-max(int(ids.max()).bit_length(), 1) // plane_bits)
     planes = ((ids >> (place * plane_bits)).astype(np.uint8) for place in range(n_planes))
     if plane_bits == BIT_PLANES:

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import bind
 from riskloom.functions.columns import evaluated_once
-from riskloom.llm.expressions import WORD, bind, matches, text_or_empty
+from riskloom.llm.expressions import WORD, matches, text_or_empty
 
 # What makes a text fail each rule. A rule's place is its bit in stored ledgers: add at the end.
 RULES: dict[str, Callable[[Column], Column]] = {
@@ -143,7 +144,7 @@ def measure(text: Column) -> Column:
             "n_capitals": F.regexp_count(parts.text, F.lit(r"\p{Lu}")),
             "n_lettered_words": F.regexp_count(parts.text, F.lit(r"\p{L}\S*+")),
             "n_bullet_lines": _count(lines, lambda line: F.ltrim(line)[1:2].isin("- ", "* ", "• ")),
-            "n_ellipsis_lines": _count(lines, lambda line: line.endswith("...") | line.endswith("…")),
+            "n_ellipsis_lines": _count(lines, lambda s: s.endswith("...") | s.endswith("…")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in found.items()))
 
@@ -173,7 +174,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
     )
 
     def same(one: Column, other: Column) -> Column:
-        return (one.second == other.second) & (one.first == other.first) & (one.third == other.third)
+        same_start = (one.first == other.first) & (one.second == other.second)
+        return same_start & (one.third == other.third)
 
     def covered(ordered: Column) -> Column:
         repeated = F.filter(

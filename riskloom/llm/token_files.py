@@ -7,8 +7,8 @@ protocol covers retried tasks.
 ids, of which only a shard's last may be shorter: its ``planes``, each a zstandard frame, and the
 ``documents`` that reach into it, with their places in the shard.
 
-``index`` has a row per block: where it starts in the whole stream, which file holds it, and the size
-of each plane. It is written last, so a folder with an index is complete.
+``index`` has a row per block: where it starts in the whole stream, which file holds it, and the
+size of each plane. It is written last, so a folder with an index is complete.
 """
 
 from __future__ import annotations
@@ -100,7 +100,8 @@ class TokenFiles:
         Only the few documents that cross the border of a block are shuffled.
         """
         whole, divided = (
-            self._blocks().mapInArrow(partial(_read_pieces, fits), _PIECES) for fits in (True, False)
+            self._blocks().mapInArrow(partial(_read_pieces, fits), _PIECES)
+            for fits in (True, False)
         )
         pieces = F.sort_array(F.collect_list(F.struct("block_offset", "ids")))
         joined = divided.groupBy("shard", "id", "offset", "n_tokens").agg(
@@ -192,7 +193,9 @@ def _reaching_into(documents: pa.StructArray, start: int, stop: int) -> pa.Struc
     return documents[np.searchsorted(offsets, start, "right") - 1 : np.searchsorted(offsets, stop)]
 
 
-def _decompressed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, np.ndarray]]:
+def _decompressed(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.StructScalar, np.ndarray]]:
     for batch in batches:
         for block in batch.to_struct_array():
             stored = (block[name].as_py() for name in ("planes", "plane_bits", "n_ids"))

@@ -80,14 +80,14 @@ class ToxicityTraining:
     text_column: str = "text"
 
     def fit_documents(self, docs: DataFrame, labels: DataFrame, column: str) -> ToxicityTagger:
-        """Learn from ``labels`` whose ``column`` is 1 for a toxic document and 0 for a clean one."""
+        """Learn from ``labels`` whose ``column`` is 1 for toxic documents and 0 for clean ones."""
         marks = labels.select(self.id_column, F.col(column).cast("int") != 0, F.lit(None))
         rows, words, weights = self._sample(docs, marks)
         tags = _cue_words(words, np.array([row.toxic for row in rows], bool))
         return self._fit(rows, words, tags, weights)
 
     def fit_spans(self, docs: DataFrame, labels: DataFrame, column: str) -> ToxicityTagger:
-        """Learn from ``labels`` whose ``column`` lists toxic spans (``start``, ``end``), or none."""
+        """Learn from ``labels`` whose ``column`` lists any toxic spans (``start``, ``end``)."""
         marks = labels.select(self.id_column, F.array_size(column) > 0, column)
         rows, words, weights = self._sample(docs, marks)
         tags = _words_in_spans(words, [row.spans for row in rows])
@@ -135,8 +135,8 @@ def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
 def _cue_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
     """Tag the words of toxic texts that have a telling form, prefix or suffix.
 
-    Features are tried from the most specific on, each on the forms not yet tagged, so that an insult
-    casts no suspicion on ordinary words that merely start like it.
+    Features are tried from the most specific on, each on the forms not yet tagged, so that an
+    insult casts no suspicion on ordinary words that merely start like it.
     """
     in_toxic = toxic_texts[words.texts()]
     if in_toxic.all() or not in_toxic.any():

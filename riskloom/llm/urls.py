@@ -117,11 +117,11 @@ def judge(
     id_column: str = "page_id",
     url_column: str = "url",
 ) -> DataFrame:
-    """Per row: its id, ``host``, ``path``, the ``rule`` that decided, the ``verdict`` and the rates.
+    """Per row: its id, ``host``, ``path``, the deciding ``rule``, the ``verdict`` and the rates.
 
-    The longest fitting rule wins, and of equally long ones the first. Without one, a page is blocked
-    if even the lower bound of its site's bad rate is above ``max_bad_rate``. Unknown sites and URLs
-    without a host are allowed.
+    The longest fitting rule wins, and of equally long ones the first. Without one, a page is
+    blocked if even the lower bound of its site's bad rate is above ``max_bad_rate``. Unknown sites
+    and URLs without a host are allowed.
     """
     host, path = F.col("host"), F.col("path")
     decision = F.coalesce(

@@ -10,7 +10,8 @@ def documents(spark, texts):
 
 
 def made_up_words(random, count):
-    return ["".join(random.choices("abcdefghijklmnop", k=random.randint(4, 8))) for _ in range(count)]
+    letters = "abcdefghijklmnop"
+    return ["".join(random.choices(letters, k=random.randint(4, 8))) for _ in range(count)]
 
 
 def smallest_reachable(nodes, links):

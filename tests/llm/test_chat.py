@@ -14,7 +14,8 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 def read_back(rendered):
     text = F.col("text")
-    return rendered.select("conv_id", chat.parse(text), chat.trained_text(text, F.col("loss_spans")))
+    trained = chat.trained_text(text, F.col("loss_spans"))
+    return rendered.select("conv_id", chat.parse(text), trained)
 
 
 def test_only_conflicting_text_is_escaped(spark):
@@ -35,12 +36,14 @@ def test_only_conflicting_text_is_escaped(spark):
 
 def test_hostile_turns_come_back_unchanged(spark):
     random = Random(8)
-    parts = [*"<|>&;\n\r😀﻿", "<|im_start|>", "<|im_end|>\n", "&lt;", "&amp;", "&#10;", "amp;"]
+    parts = [*"<|>&;\n\r😀\ufeff", "<|im_start|>", "<|im_end|>\n", "&lt;", "&amp;", "&#10;", "amp;"]
 
     def noise():
         return "".join(random.choices(parts, k=random.randint(0, 6)))
 
-    talks = [[(random.choice(["assistant", noise()]), noise()) for _ in range(5)] for _ in range(400)]
+    talks = [
+        [(random.choice(["assistant", noise()]), noise()) for _ in range(5)] for _ in range(400)
+    ]
     rows = [(n, at, *turn) for n, talk in enumerate(talks) for at, turn in enumerate(talk)]
     expected = [
         (n, talk, "".join(text for role, text in talk if role == "assistant"))
@@ -50,7 +53,8 @@ def test_hostile_turns_come_back_unchanged(spark):
 
 
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
-    rows = [(None, None, "a", "last"), (None, 1, "b", None), (None, 1, None, "x"), (None, 1, "b", "")]
+    said = [(None, "a", "last"), (1, "b", None), (1, None, "x"), (1, "b", "")]
+    rows = [(None, *turn) for turn in said]
     turns = table(spark, SCHEMA, rows).selectExpr("*", "1 AS part", "2 AS rows", "3 AS id")
     expected = [("", "x"), ("b", ""), ("b", ""), ("a", "last")]
     assert_rows(read_back(ChatFormat().render(turns)), [(None, expected, "")])
@@ -71,5 +75,6 @@ def test_long_texts_and_long_conversations(spark):
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
     turn = "<|im_start|>user\nhi<|im_end|>\n"
     texts = [" " + turn, turn + "x", turn + "x" + turn, turn[:-1], turn.replace("hi", "<|x|>")]
-    parsed = table(spark, "text string", [(text,) for text in texts]).select(chat.parse(F.col("text")))
+    rendered = table(spark, "text string", [(text,) for text in texts])
+    parsed = rendered.select(chat.parse(F.col("text")))
     assert_rows(parsed, [(None,)] * 5)

@@ -29,7 +29,7 @@ def brute_force(texts, width):
 
 def texts_around_the_threshold():
     random = Random(1)
-    texts = [None, "", " \n\t", "one", "ONE ", "É", "é", "a b", "b a", "a b", "a a a", "a a"]
+    texts = [None, "", " \n\t", "one", "ONE ", "É", "é", "a b", "b a", "a\u00a0b", "a a a", "a a"]
     for length in (6, 11, 40, 90, 700):
         original = made_up_words(random, length)
         for _ in range(30):
@@ -124,7 +124,8 @@ def test_pairs_on_the_threshold_share_a_band_and_pass_the_screen(union):
     left = hyperminhash.sketch([np.sort(pool[own:]) for pool in pools])
     right = hyperminhash.sketch([np.sort(pool[:-own]) for pool in pools])
     sizes, width = np.full(2000, union - own), hyperminhash.band_width(0.8, 1e-5)
-    assert (hyperminhash.band_keys(left, width) == hyperminhash.band_keys(right, width)).any(1).all()
+    agreeing = hyperminhash.band_keys(left, width) == hyperminhash.band_keys(right, width)
+    assert agreeing.any(axis=1).all()
     assert hyperminhash.may_reach(0.8, left, right, sizes, sizes).all()
     estimates = hyperminhash.estimate_jaccard(left, right, sizes, sizes)
     assert estimates.mean() == pytest.approx(0.8, abs=0.003)

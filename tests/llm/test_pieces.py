@@ -32,9 +32,11 @@ def assert_like_the_library(spark, model, library, texts):
 
 def test_odd_texts_encode_like_the_library(spark, model, library):
     random = Random(9)
-    parts = [*"  ▁\n\r\t\x00aaeit.=-;)1é中😀🧬﻿�́", " " * 9, "<s>", "<0x41>", "the", "ing"]
+    parts = [*"  ▁\n\r\t\x00aaeit.=-;)1é中😀🧬\ufeff\ufffd\u0301"]
+    parts += [" " * 9, "<s>", "<0x41>", "the", "ing"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 40))) for _ in range(4000)]
-    assert_like_the_library(spark, model, library, [None, "", *(" " * n for n in range(70)), *texts])
+    blanks = [None, *(" " * n for n in range(70))]
+    assert_like_the_library(spark, model, library, blanks + texts)
 
 
 def test_very_long_words_encode_like_the_library(spark, model, library):
@@ -49,7 +51,8 @@ def test_any_ids_decode_like_the_library(spark, model, library):
     common = [0, 1, 2, 35, 259, 264, 28705, 28708, *(3 + byte for byte in "é😀▁".encode())]
     lists = [random.choices(common, k=random.randint(0, 8)) for _ in range(3000)]
     lists += [random.choices(range(32_000), k=50) for _ in range(100)]
-    encoded = table(spark, "doc_id long, ids array<int>", [*enumerate(lists), (-1, None), (-2, [None])])
+    rows = [*enumerate(lists), (-1, None), (-2, [None])]
+    encoded = table(spark, "doc_id long, ids array<int>", rows)
     expected = [(number, library.decode(ids) or "") for number, ids in enumerate(lists)]
     assert_rows(model.decode(encoded), [*expected, (-1, ""), (-2, "")])
 
@@ -76,5 +79,6 @@ def test_the_query_digests_what_the_library_gives(spark, tables, corpus, library
     for doc_id, text in corpus.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall():
         ids = library.encode(text, add_eos=True)
         forms = " ".join(map(str, ids)), library.decode(ids)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in forms)))
+        digests = (hashlib.sha256(form.encode()).hexdigest() for form in forms)
+        expected.append((doc_id, len(ids), *digests))
     assert_rows(queries.piece_digests(spark, tables), expected)

@@ -18,7 +18,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # A made-up address in place of the last word.
     texts[0] = texts[0].rpartition(" ")[0] + " someone@mail.example.com"
     rejected = [None, "", "too short", "again " * 100, texts[1], texts[2] + " more"]
-    rows = [(n, text, None, "a" if n < 5 else None, None, "x") for n, text in enumerate(texts + rejected)]
+    numbered = enumerate(texts + rejected)
+    rows = [(n, text, None, "a" if n < 5 else None, None, "x") for n, text in numbered]
     table(spark, SCHEMA, rows + rows[3:4]).write.parquet(str(tmp_path / "documents.parquet"))
 
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()

@@ -26,7 +26,7 @@ FAILURES = {
 
 
 def test_base_measures_by_hand(spark):
-    texts = ["a b c d\n \n \na b c d\né <|>", "x x x x", "x x x", "", None]
+    texts = ["a b c d\n \n \na b c d\né\u00a0<|>", "x x x x", "x x x", "", None]
     measured = quality.ledger(documents(spark, texts))
     assert_rows(
         measured.select(measured.columns[:6]),

@@ -74,10 +74,11 @@ def test_without_toxic_examples_nothing_is_toxic(spark, examples):
 
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).join(queries.load(spark, folder, "labels"), "doc_id")
+    labels = queries.load(spark, folder, "labels")
+    judged = queries.toxicity_scores(spark, folder).join(labels, "doc_id")
     precision, recall = (
         judged.where("held_out")
-        .selectExpr("sum(toxic * predicted) / sum(predicted)", "sum(toxic * predicted) / sum(toxic)")
+        .selectExpr(*(f"sum(toxic * predicted) / sum({name})" for name in ("predicted", "toxic")))
         .first()
     )
     assert precision > 0.95 and recall > 0.9

@@ -27,13 +27,14 @@ def reputation(spark):
 
 def test_hosts_paths_and_the_longest_rule(spark, reputation):
     expected = {
-        "HTTP://WWW.Example.NET/en/A?x=/de/": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTP://W.Example.NET/en/A?x=/de/": ("w.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "http://example.net?/x": ("example.net", "", None, "allow"),
         "http://example.com/de/#://a.org/fr/": ("example.com", "/de/", "example.com/de/", "block"),
         "://É.org/fr/\nx": ("É.org", "/fr/\nx", "org/fr/", "allow"),
         "http://internet/": ("internet", "/", None, "allow"),
+        f"a://{'b.' * 100_000}net/": ("b." * 100_000 + "net", "/", "net/", "block"),
         "example.net/en/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
