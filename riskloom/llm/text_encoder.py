@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import os
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,26 +12,39 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskloom.llm.arrays import bounded_batches, flat_lists, list_array, offsets_of, portions
+from riskloom.llm.arrays import (
+    binary_array,
+    bounded_batches,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    offsets_of,
+    portions,
+)
 from riskloom.llm.word_cache import WordCache, with_end_id
 
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 3 << 20
 _CHARS_PER_CALL = 1 << 16
 _WORDS_PER_LINE = 256
 _WORD_MARK = " \x01 "
-# Shows whether white space, or a word's neighbours, leave any trace in the ids.
-_PROBE = " It's  a\ttest,\n\nof 12 34\r\n(two) spaces 'll ́e\x0b\x0c. "
+# Shows whether white space, case or a word's neighbours leave any trace in the ids.
+_PROBE = " It's  a\tTest,\n\nof 12 34\r\n(two) Spaces.) x.y Z\u0301, 'll \u0301e\x0b\x0c. "
+_OTHER, _SPACE, _STOP, _SMALL, _CAPITAL = range(5)
+_BYTE_KINDS = np.full(256, _OTHER, np.uint8)
+_BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
+_BYTE_KINDS[list(b".,;:!?")] = _STOP
+_BYTE_KINDS[list(string.ascii_lowercase.encode())] = _SMALL
+_BYTE_KINDS[list(string.ascii_uppercase.encode())] = _CAPITAL
 
 
 @dataclass(frozen=True)
 class TextEncoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    A vocabulary that drops white space encodes each word by itself. The library is then asked only
-    about the words that a task hasn't met yet, which is several times faster.
+    A vocabulary that ignores white space and case encodes each word by itself. The library is then
+    asked only about the words that a task hasn't met yet, which is several times faster.
     """
 
     definition: str
@@ -44,21 +59,44 @@ class TextEncoder:
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Batches of rows, each with the ids of its ``text`` and the offsets that divide them."""
+        # Spark already runs a task per core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode_each = partial(_encode_each, tokenizer)
-        by_words = encode_each([_PROBE]).flatten() == encode_each(_PROBE.split()).flatten()
-        cache = WordCache(partial(_encode_words, tokenizer))
+        by_words, cache = _is_word_by_word(tokenizer), WordCache(partial(_encode_words, tokenizer))
         for batch in bounded_batches(batches, _BATCH_BYTES):
             if by_words:
-                words = pc.ascii_split_whitespace(batch["text"])
-                ids, offsets = cache.encode(words.flatten(), words.offsets.to_numpy())
+                ids, offsets = cache.encode(*_words(batch["text"]))
             else:
-                ids, offsets = flat_lists(encode_each(batch["text"].to_pylist()))
+                ids, offsets = flat_lists(_encode_each(tokenizer, batch["text"].to_pylist()))
             yield batch, *with_end_id(ids, offsets, self.end_id)
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before white space and closing punctuation, and lower each word's first letter.
+
+    So "Word", "word" and "word," need one encoding between them.
+    """
+    data, offsets = flat_bytes(texts)
+    kinds = _BYTE_KINDS[data]
+    is_space = kinds == _SPACE
+    data = np.where(is_space, np.uint8(ord(" ")), data)
+    data[1:][is_space[:-1] & (kinds[1:] == _CAPITAL)] += ord("a") - ord("A")
+    starts_word = np.append(is_space, True)
+    starts_word[1:-1] |= (kinds[1:] == _STOP) & (kinds[:-1] >= _SMALL)
+    starts_word[offsets] = True
+    word_offsets = np.flatnonzero(starts_word)
+    return binary_array(data, word_offsets), np.searchsorted(word_offsets, offsets)
+
+
+def _is_word_by_word(tokenizer: Tokenizer) -> bool:
+    added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = f"{_PROBE} {added} {added.title()}"
+    words = _words(pa.array([probe]))[0].cast(pa.string()).to_pylist()
+    return _encode_words(tokenizer, words).flatten() == _encode_each(tokenizer, [probe]).flatten()
+
+
 def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
     """A call per word costs more than the word itself, so words go in lines, each with an end mark.
 
