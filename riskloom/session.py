@@ -40,6 +40,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         REPEATED_KEYS_SETTING: "true",
         # Caching a table doesn't switch off the adaptive sizing of its last shuffle.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Batches of long texts stay small on their way to Python, as each is copied repeatedly.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
         # Listing a history takes a task per core, not one per batch folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
