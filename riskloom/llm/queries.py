@@ -21,7 +21,7 @@ from riskloom.llm.pii import PiiModel
 from riskloom.llm.text_encoder import TextEncoder
 from riskloom.llm.token_files import TokenFiles
 from riskloom.llm.toxicity import ToxicityTraining
-from riskloom.session import new_workspace
+from riskloom.session import new_workspace, prepare
 from riskloom.sources import files
 from riskloom.sources.tables import read_parquet
 
@@ -76,7 +76,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_file_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum from them."""
     encoder = TextEncoder.from_file(vocabulary_path(WORD_VOCABULARY), WORD_END_ID)
-    docs = read_parquet(spark, f"{sf_dir}/documents.parquet")
+    docs = read_parquet(prepare(spark), f"{sf_dir}/documents.parquet")
     stored = TokenFiles(spark, new_workspace(spark, "tokens")).write(docs, encoder)
     checksum = F.crc32("ids").alias("ids_crc32")
     return stored.documents().select("doc_id", "start", "n_tokens", checksum)
@@ -150,7 +150,7 @@ def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """Read a table. One small file, which would keep a single core busy, is dealt to all cores."""
     path = f"{sf_dir}/{name}.parquet"
-    table = read_parquet(spark, path)
+    table = read_parquet(prepare(spark), path)
     system, location = files.locate(spark, path)
     status = system.getFileStatus(location)
     if status.isFile() and status.getLen() <= _SMALL_FILE_BYTES:
