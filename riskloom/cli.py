@@ -133,7 +133,7 @@ def _score(site: Deployment, args: Namespace) -> None:
 
 def _daily(site: Deployment, args: Namespace) -> None:
     """Score all patients, extend the history, and write the run's statistics and drift report."""
-    inputs = site.snapshot().view, site.registry.versions(), site.history
+    inputs = site.snapshot().view, site.registry.versions(), site.batch_files, site.history
     baseline = site.datasets.load(args.baseline)
     _, drift = monitoring.score_and_monitor(
         *inputs, baseline, site.monitoring_dir, args.at, args.model

@@ -15,15 +15,17 @@ _BEFORE_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 # A string or key, a bare value, or any other single character.
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:[ \t\r\n]*+:)?|[\w.+-]++|.'
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
-# Safely below what Spark's parser takes: 1,000 digits, 1,000 levels and keys of 50,000 units.
-_MAX_DIGITS, _MAX_LEVELS, _MAX_KEY_CHARS = 900, 900, 24_000
+_STRING = r'\A"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+# Safely below what Spark's parser takes: 1,000 digits, 1,000 levels, and 50,000 and 20 million
+# UTF-16 units in a key and in a string.
+_MAX_DIGITS, _MAX_LEVELS, _MAX_KEY_CHARS, _MAX_STRING_CHARS = 900, 900, 24_000, 9_000_000
 
 
 def with_json(df: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant column ``name``: the parsed text, or null if it is null or malformed.
 
-    Of a repeated key the last counts. Numbers, keys and nesting may be of any size: a text that
-    Spark's parser refuses for that is rewritten within its limits and parsed again.
+    Of a repeated key the last counts. A text that Spark's parser refuses for the size of a
+    number, key or string, or for its nesting, is rewritten within those limits and parsed again.
     """
     if df.sparkSession.conf.get(REPEATED_KEYS_SETTING) != "true":
         raise RuntimeError("JSON needs a session that went through riskloom.session.prepare")
@@ -52,6 +54,7 @@ def _within_parser_limits(text: Column) -> Column:
 
     A long number becomes its double, and a long key a pair of entries that
     :func:`json_values.keys_of` undoes. What lies too deep becomes a list holding its own text.
+    A string of many millions of characters, of which only the type matters, becomes its digest.
     """
     may_be_outsized = (
         (F.length(text) > _MAX_KEY_CHARS)
@@ -113,6 +116,10 @@ def _shortened(token: Column) -> Column:
     return (
         F.when(F.length(token) <= _MAX_DIGITS, token)
         .when(token.rlike(_NUMBER), as_double)
+        .when(
+            F.length(token) > _MAX_STRING_CHARS,
+            F.regexp_replace(token, F.lit(_STRING), F.format_string('"#%s"', F.sha2(token, 256))),
+        )
         .when(
             token.endswith(":") & (F.length(key) > _MAX_KEY_CHARS),
             F.format_string('"%1$s?":%2$s,"%1$s":', alias, literal),

@@ -53,7 +53,8 @@ def ingest_exports(
     once. For ``aliases`` see :func:`number_lines`.
     """
     with Scratch(spark) as scratch:
-        checked = check_exports(scan_folder(spark, input_dir), input_dir, layout, scratch, aliases)
+        scanned = scan_folder(spark, input_dir, scratch)
+        checked = check_exports(scanned, input_dir, layout, scratch, aliases)
         verdict = F.expr(f"if(reason = '{csv_lines.WRONG_HEADER}', reason, status)")
         n_lines = dict(checked.groupBy(verdict).count().collect())
         if csv_lines.WRONG_HEADER in n_lines:
@@ -83,7 +84,7 @@ def load_by_header(
     """
     layout = ExportLayout({**diabetes.MEASURES, label: "bigint"}, label, exact_names=True)
     with Scratch(spark) as scratch:
-        checked = check_exports(scan_folder(spark, input_dir), input_dir, layout, scratch)
+        checked = check_exports(scan_folder(spark, input_dir, scratch), input_dir, layout, scratch)
         accepted = checked.where("status = 'accepted'")
         tables = {
             "rows": accepted.select("file_name", "line_no", "values.*", "other_values"),

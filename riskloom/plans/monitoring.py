@@ -66,19 +66,21 @@ def log_drift(
 def score_and_monitor(
     view: FeatureView,
     versions: DataFrame,
+    batch_files: BatchFolder,
     history: BatchFolder,
     baseline: DataFrame,
     monitoring_dir: str,
     run_time: datetime,
     model_name: str = diabetes.MODEL_NAME,
 ) -> tuple[DataFrame, DataFrame]:
-    """Score everyone into the history, and write the run's own statistics file and drift report.
+    """Score everyone, extend the history, and write the run's own statistics file and drift report.
 
     Both are named by the batch id, join their logs, and are returned as read back. A retry replaces
     the batch and these two files, and logs nothing twice. No earlier batch's rows are read.
     """
     spark, features, name = history.spark, list(view.features), batch_id_at(run_time)
-    batch = score_population(view, load_model(versions, model_name), history, run_time)
+    batch = score_population(view, load_model(versions, model_name), batch_files, run_time)
+    history.write(batch, gather=False, ids=[name])
 
     def statistics() -> DataFrame:
         n_rows = F.lit(history.read().count()).cast("bigint")

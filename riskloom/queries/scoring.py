@@ -44,6 +44,7 @@ def score_and_monitor_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     statistics, drift = score_and_monitor(
         site.snapshot().view,
         load(spark, sf_dir, "model_versions"),
+        site.batch_files,
         site.history,
         load(spark, sf_dir, "training_examples"),
         site.monitoring_dir,

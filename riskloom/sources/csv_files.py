@@ -49,13 +49,13 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """:func:`scan_lines` of all files that are in ``folder`` now, whatever their names."""
     files.require(spark, folder)
     scanned = scan_lines(spark.read, folder)
     if not files.has_hidden_files(spark, folder, raw_files.BOOKKEEPING):
         return scanned
-    names = raw_files.list_files(spark, folder)
+    names = raw_files.list_files(spark, folder, scratch.stage)
     hidden = names.where(F.col("file_name").rlike(f"(?:^|/){files.HIDDEN_NAME}"))
     path = F.concat(F.lit(f"{files.absolute_path(spark, folder)}/"), "file_name")
     uri = F.concat(F.lit("hidden:"), F.replace(path, F.lit("%"), F.lit("%25")))

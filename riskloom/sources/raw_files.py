@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -30,16 +30,19 @@ _READ_BYTES = 4 << 20
 _NAMES_PER_BATCH = 10_000
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(
+    spark: SparkSession, folder: str, store: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
     """The ``file_name`` of every file below a folder, dealt out to tasks for reading.
 
     Tasks list the folders of one level side by side, so no name reaches the submitting process.
+    ``store`` writes each level down, which fixes the listing for all who read it.
     """
     files.require(spark, folder)
     list_level = partial(_list, _uri(spark, folder))
     found = folders = spark.sql("SELECT '' AS file_name, true AS is_folder")
     while not folders.isEmpty():
-        level = stage(folders.hint("rebalance").mapInArrow(list_level, found.schema))
+        level = store(folders.hint("rebalance").mapInArrow(list_level, found.schema))
         found, folders = found.union(level), level.where("is_folder")
     names = found.where("NOT is_folder").select("file_name")
     return names.repartition(task_count(spark), "file_name")

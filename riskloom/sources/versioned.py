@@ -36,8 +36,8 @@ class Version:
     """Tables that were written together, and the facts recorded with them.
 
     ``layers`` lists, for a table that builds on earlier versions, its subfolders from the oldest,
-    each with the number of changed rows merged into it. ``abandoned`` lists the attempts that
-    appended rows but stopped before they were published.
+    each with the number of changed rows merged into it. ``accumulating`` has the schemas of the
+    tables that versions add to, and ``abandoned`` the attempts at that which were never published.
     """
 
     spark: SparkSession
@@ -47,6 +47,7 @@ class Version:
     schemas: dict[str, Any] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
     layers: dict[str, dict[str, int]] = field(default_factory=dict)
+    accumulating: dict[str, Any] = field(default_factory=dict)
     abandoned: list[str] = field(default_factory=list)
 
     @property
@@ -68,10 +69,12 @@ class Draft(Version):
     previous: Version | None = None
 
     def write(self, tables: Mapping[str, DataFrame]) -> Draft:
+        self.schemas.update({name: df.schema.jsonValue() for name, df in tables.items()})
         return self._save(tables, lambda name: f"{self.path}/{name}")
 
     def append(self, tables: Mapping[str, DataFrame]) -> Draft:
         """Add rows to accumulating tables."""
+        self.accumulating.update({name: df.schema.jsonValue() for name, df in tables.items()})
         part = f"_version={self.number}/_attempt={self.folder}"
         return self._save(tables, lambda name: f"{self.root}/{name}/{part}")
 
@@ -95,13 +98,14 @@ class Draft(Version):
 
         Facts of the previous version carry over unless they are given anew.
         """
-        schemas = {**(self.previous.schemas if self.previous else {}), **self.schemas}
+        accumulating = (self.previous.accumulating if self.previous else {}) | self.accumulating
         marker = {
             "folder": self.folder,
-            "schemas": schemas,
+            "schemas": self.schemas,
             "facts": {**(self.previous.facts if self.previous else {}), **facts},
             "layers": self.layers,
-            "abandoned": self._abandoned(schemas),
+            "accumulating": accumulating,
+            "abandoned": self._abandoned(accumulating),
         }
         files.create_text(self.spark, _marker(self.root, self.number), json.dumps(marker))
         return Version(self.spark, self.root, self.number, **marker)
@@ -115,7 +119,6 @@ class Draft(Version):
     def _save(self, tables: Mapping[str, DataFrame], path_of: Callable[[str], str]) -> Draft:
         writes = [partial(df.write.parquet, path_of(name)) for name, df in tables.items()]
         run_together(self.spark, *writes)
-        self.schemas.update({name: df.schema.jsonValue() for name, df in tables.items()})
         return self
 
     def _abandoned(self, tables: Iterable[str]) -> list[str]:
@@ -146,7 +149,7 @@ class VersionedFolder:
     def accumulated(self, name: str, with_version: bool = False) -> DataFrame:
         """All that published versions have appended to a table, optionally with ``_version``."""
         latest = self.require()
-        schema = StructType.fromJson(latest.schemas[name])
+        schema = StructType.fromJson(latest.accumulating[name])
         reader = self.spark.read.schema(schema.add("_version", "long").add("_attempt", "string"))
         rows = reader.parquet(f"{self.root}/{name}").where(f"_version <= {latest.number}")
         rows = rows.where(~is_among("_attempt", latest.abandoned)).drop("_attempt")

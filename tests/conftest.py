@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.diabetes import SCHEMAS
 from riskloom.operators.skew import MIN_HOT_ROWS_SETTING
-from riskloom.session import CALL_SITES_SETTING, prepare, settings
+from riskloom.session import CALL_SITES_SETTING, CHECKPOINT_SETTING, prepare, settings
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,15 @@ def spark():
     return prepare(session)
 
 
+@pytest.fixture
+def shared(spark, tmp_path_factory):
+    """A shared folder that only this test uses."""
+    folder = tmp_path_factory.mktemp("shared")
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {CHECKPOINT_SETTING: str(folder)}):
+            yield folder
+
+
 @pytest.fixture
 def small_hot_keys(spark):
     """Treat keys as hot however few rows they have, so that small tables are sliced and salted."""

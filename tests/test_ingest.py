@@ -17,7 +17,7 @@ from riskloom.session import settings
 from riskloom.sources import csv_files
 from riskloom.sources.scratch import Scratch
 from riskloom.sources.versioned import VersionedFolder
-from tests.support import assert_rows, day, scratch_folders, table
+from tests.support import assert_rows, day, table
 
 LAYOUT = ExportLayout({"n": "bigint", "x": "double", "y": "bigint"}, "y", "id", "at")
 HEADER = "n,x,y"
@@ -108,24 +108,23 @@ def test_lines_survive_the_trip_through_files_in_many_blocks(spark, tmp_path):
     lines, folder = lines_of(spark, files), f"{tmp_path}/my files"
     aliases = csv_files.unpack_archive(lines, folder)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}), Scratch(spark) as scratch:
-        scanned = csv_files.scan_folder(spark, folder)
+        scanned = csv_files.scan_folder(spark, folder, scratch)
         numbered = csv_files.number_lines(scanned, folder, scratch, aliases=aliases)
         assert in_order(numbered) == in_order(lines)
 
 
 @pytest.mark.parametrize("max_broadcast", [100, 0])
 def test_each_file_is_read_by_its_own_header_whatever_its_name(
-    spark, tmp_path, monkeypatch, max_broadcast
+    spark, tmp_path, shared, monkeypatch, max_broadcast
 ):
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_HEADERS", max_broadcast)
-    before = scratch_folders(spark)
     files = {"_1%+.csv": "\ufeffy,n\n0,1\n1,2,3\n"}
     files |= {"a.csv": "n,x,y\n2,2,1", "b.csv": "note,y,x\nhi,1,3"}
     tables = ingest(spark, tmp_path, {**files, "_SUCCESS": ""})
     loaded = tables.table("features").join(tables.table("labels"), "id").select("id", "n", "x", "y")
     assert_rows(loaded, [(0, 1, None, 0), (1, 2, 2.0, 1), (2, None, 3.0, 1)])
     assert_rows(tables.table("quarantine"), [("_1%+.csv", 3, "too_many_cells", None, "1,2,3")])
-    assert scratch_folders(spark) == before
+    assert not any(shared.rglob("part-*"))
 
 
 def test_loading_by_header_reports_unlabelled_files_and_keeps_other_cells(spark, tmp_path):

@@ -65,10 +65,11 @@ def test_a_retried_daily_run_adds_no_batch_file_or_record(spark, tmp_path):
     readings = table(spark, "key int, at timestamp_ntz, x double", rows)
     view = FeatureView("v", readings, ["key"], "at", {"x": "double"})
     versions = table(spark, REGISTRY_SCHEMA, [("id", "m", 1, day(0), ["x"], [1.0], 0.0)])
-    history, folder = BatchFolder(spark, f"{tmp_path}/history"), tmp_path / "logs"
+    outputs = [BatchFolder(spark, f"{tmp_path}/{name}") for name in ("batches", "history")]
+    folder = tmp_path / "logs"
     for run_time in (day(1), day(2), day(3), day(3)):
         statistics, shifts = monitoring.score_and_monitor(
-            view, versions, history, readings, str(folder), run_time, "m"
+            view, versions, *outputs, readings, str(folder), run_time, "m"
         )
     figures = "n_class_0", "n_class_1", "total_historical_predictions", "feature_stats.x.median"
     assert_rows(statistics.select(*figures), [(1, 1, 3, 2.0)])

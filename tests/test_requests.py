@@ -160,6 +160,14 @@ def test_outsized_instances_are_judged_like_any_other(spark):
     assert extras.first().extra_features == [long_key]
 
 
+def test_a_huge_note_passes_unless_it_is_malformed(spark):
+    bodies = [GOOD[:-1] + f', "note": "NOTE{ending}"}}' for ending in ("\\n", "\\x")]
+    huge = F.expr("replace(request_body, 'NOTE', repeat('a', int(20000001 + request_id)))")
+    unpacked = requests.request_instances(sent(spark, bodies).withColumn("request_body", huge))
+    validated = validation.validate_instances(unpacked.coalesce(1), MODEL.features)
+    assert_rows(validated.select("request_id", "error_code"), [(0, None), (1, "empty")])
+
+
 def test_a_fault_at_any_depth_makes_an_outsized_text_malformed(spark):
     faults = ["1,", "01", "tru", "{]", '"a\tb"', '"open', "1 2", "{1:2}", "9" * 1500 + "x"]
     bodies = ["[" * depth + fault + "]" * depth for fault in faults for depth in (1001, 1799, 1800)]

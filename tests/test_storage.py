@@ -4,10 +4,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.operators.model import LogisticModel
-from riskloom.session import CHECKPOINT_SETTING, new_workspace, settings, stage
+from riskloom.session import new_workspace, stage
 from riskloom.sources.batches import BatchFolder
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.registry import REGISTRY_SCHEMA, ModelRegistry, load_model, load_models
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.tables import SavedDatasets, read_parquet
 from riskloom.sources.versioned import VersionedFolder
 from tests.support import assert_rows, day, table
@@ -15,11 +16,16 @@ from tests.support import assert_rows, day, table
 MODEL = LogisticModel(["b", "a"], [1.0, -2.0], 0.5)
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
-            assert new_workspace(spark, "job").startswith(str(tmp_path))
-            assert str(tmp_path) in stage(spark.range(3)).inputFiles()[0]
+def test_intermediate_results_go_to_the_shared_folder(spark, shared):
+    assert new_workspace(spark, "job").startswith(str(shared))
+    assert str(shared) in stage(spark.range(3)).inputFiles()[0]
+
+
+def test_scratch_goes_even_after_a_failure_and_takes_nothing_else(spark, shared):
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        kept = stage(scratch.stage(spark.range(3)))
+        raise ZeroDivisionError
+    assert kept.count() == 3 and len(list(shared.glob("riskloom/*"))) == 1
 
 
 def test_readers_see_a_version_only_once_it_is_published(spark, tmp_path):

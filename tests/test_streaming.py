@@ -21,7 +21,7 @@ from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import parquet_stream, replay
 from riskloom.streaming.training_set import LiveTrainingSet
-from tests.support import assert_rows, day, scratch_folders, table
+from tests.support import assert_rows, day, table
 
 MODEL = LogisticModel(["x"], [1.0], 0.0, 1)
 READINGS = "key bigint, at timestamp_ntz, id bigint, x double"
@@ -215,7 +215,7 @@ def test_any_interleaving_gives_the_batch_training_set(spark, tmp_path, ttl):
 
 
 def test_a_delivery_opens_only_nearby_periods_and_leaves_no_scratch(
-    spark, tmp_path, output, monkeypatch
+    spark, tmp_path, output, shared, monkeypatch
 ):
     labels = Landing(spark, tmp_path / "labels", "key bigint, at timestamp_ntz, n int")
     readings = Landing(spark, tmp_path / "readings", READINGS)
@@ -224,7 +224,7 @@ def test_a_delivery_opens_only_nearby_periods_and_leaves_no_scratch(
     readings.deliver(*((1, day(7 * week - 1), week, 1.0) for week in range(50)))
     live.start().awaitTermination()
 
-    opened, stored, before = [], LiveTrainingSet._stored, scratch_folders(spark)
+    opened, stored = [], LiveTrainingSet._stored
 
     def watched(*arguments):
         rows = stored(*arguments)
@@ -235,7 +235,7 @@ def test_a_delivery_opens_only_nearby_periods_and_leaves_no_scratch(
     labels.deliver((1, day(343), 50))
     readings.deliver((1, day(343), 98, 1.0), (1, day(7), 99, 1.0))
     live.start().awaitTermination()
-    assert 0 < len(opened) <= 6 and scratch_folders(spark) == before
+    assert 0 < len(opened) <= 6 and not any(shared.rglob("part-*"))
     assert_rows(live.read().where("n != features.id").select("n"), [(1,), (49,), (50,)])
 
 
