@@ -21,7 +21,7 @@ from riskloom.llm.pii import PiiModel
 from riskloom.llm.text_encoder import TextEncoder
 from riskloom.llm.token_files import TokenFiles
 from riskloom.llm.toxicity import ToxicityTraining
-from riskloom.session import new_workspace, prepare
+from riskloom.session import new_workspace, prepare, stage
 from riskloom.sources import files
 from riskloom.sources.tables import read_parquet
 
@@ -132,9 +132,9 @@ def embedding_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's base measurements, the standard policy's verdict and the failure bits."""
+    """Store the ledger, and give each document's base measurements and verdicts from it."""
     bits = F.col("failure_bits")
-    return quality.ledger(load(spark, sf_dir, "documents")).select(
+    return stage(quality.ledger(load(spark, sf_dir, "documents"))).select(
         "doc_id",
         "n_words",
         "word_chars",
