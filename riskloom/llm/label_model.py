@@ -1,7 +1,7 @@
 """Learning a span classifier from the votes of unreliable labelers, without any true label.
 
 Spark reduces the corpus to a count per pattern of evidence, of which there can be only a few
-thousand. The arithmetic on that small table is done here.
+thousand per finder. The arithmetic on that small table is done here.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ _SHARE_OF_TRUE_SPANS = 0.2
 # These beliefs weigh as much as this many spans plus this share of the spans seen. A weight that
 # didn't grow would let a large corpus without personal data split its false spans into two classes.
 _PRIOR_SPANS, _PRIOR_SHARE = 20.0, 0.25
+# Every labeler is taken to be this much better than chance. Otherwise, two that each know their own
+# sort of true span, and so never vote together, would seem to contradict each other.
+_LEAST_ADVANTAGE = 3.0
 _UNSUPPORTED_LOG_ODDS = -8.0
 _MAX_STEPS, _TOLERANCE = 200, 1e-8
 
@@ -44,10 +47,12 @@ class LabelModel:
         belief = model.posterior(votes, certain)
         for _ in range(_MAX_STEPS):
             true, false = counts * belief, counts * (1 - belief)
+            on_true = _shrunk(true @ votes, true.sum(), if_true)
+            on_false = _shrunk(false @ votes, false.sum(), if_false)
             model = cls(
                 _shrunk(true.sum(), counts.sum(), _SHARE_OF_TRUE_SPANS),
-                _shrunk(true @ votes, true.sum(), if_true),
-                _shrunk(false @ votes, false.sum(), if_false),
+                np.where(in_favour, on_true, np.minimum(on_true, on_false / _LEAST_ADVANTAGE)),
+                np.where(in_favour, np.minimum(on_false, on_true / _LEAST_ADVANTAGE), on_false),
                 in_favour,
             )
             earlier, belief = belief, model.posterior(votes, certain)
