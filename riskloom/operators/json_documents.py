@@ -56,10 +56,11 @@ def _within_parser_limits(text: Column) -> Column:
     :func:`json_values.keys_of` undoes. What lies too deep becomes a list holding its own text.
     A string of many millions of characters, of which only the type matters, becomes its digest.
     """
+    structure = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', "")
     may_be_outsized = (
-        (F.length(text) > _MAX_KEY_CHARS)
-        | text.rlike(f"[0-9]{{{_MAX_DIGITS // 3}}}")
-        | (F.regexp_count(text, F.lit(r"[\[{]")) > _MAX_LEVELS)
+        text.rlike(f"[0-9]{{{_MAX_DIGITS // 3}}}")
+        | text.rlike(rf'(?<!\\)"(?:[^"\\]|\\.){{{_MAX_KEY_CHARS}}}+')
+        | (F.regexp_count(structure, F.lit(r"[\[{](?=[\[{])")) > _MAX_LEVELS)
     )
     tokens = bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _in_layers)
     rewritten = bind(tokens, lambda own: F.when(_deep_layers_parse(own), _top_layer(own)))
@@ -67,16 +68,20 @@ def _within_parser_limits(text: Column) -> Column:
 
 
 def _in_layers(tokens: Column) -> Column:
-    """Give each token its ``layer`` of nesting, and ``crossing``: 1 into that layer, -1 out."""
+    """Each token's ``short`` form, ``layer`` of nesting, and ``crossing``: 1 into it, -1 out."""
 
     def step(token: Column) -> Column:
         return token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
 
     def placed(token: Column, depth: Column) -> Column:
-        level = depth - F.least(step(token), F.lit(0))
-        crossing = F.when((level > 0) & (level % _MAX_LEVELS == 0), step(token))
-        layer = F.floor(level / _MAX_LEVELS)
-        return F.struct(token.alias("text"), layer.alias("layer"), crossing.alias("crossing"))
+        change = step(token)
+        level = depth - F.least(change, F.lit(0))
+        return F.struct(
+            token.alias("text"),
+            _shortened(token).alias("short"),
+            F.floor(level / _MAX_LEVELS).alias("layer"),
+            F.when((level > 0) & (level % _MAX_LEVELS == 0), change).alias("crossing"),
+        )
 
     return F.zip_with(tokens, running(F.transform(tokens, step), lambda a, b: a + b), placed)
 
@@ -87,7 +92,7 @@ def _top_layer(tokens: Column) -> Column:
         quoted = F.concat_ws(
             "", F.when(crossing == 1, '["'), _escaped(token.text), F.when(crossing == -1, '"]')
         )
-        return F.when(token.layer > 0, quoted).otherwise(_shortened(token.text))
+        return F.when(token.layer > 0, quoted).otherwise(token.short)
 
     return F.concat_ws("", F.transform(tokens, written))
 
@@ -100,7 +105,7 @@ def _deep_layers_parse(tokens: Column) -> Column:
             return F.struct(layer.alias("layer"), at.alias("at"), text.alias("text"))
 
         opens = token.crossing == 1
-        own = F.concat_ws("", F.when(opens, ","), _shortened(token.text))
+        own = F.concat_ws("", F.when(opens, ","), token.short)
         return F.array(piece(token.layer, own), piece(token.layer - 1, F.when(opens, "[]")))
 
     deep = F.filter(F.flatten(F.transform(tokens, pieces)), lambda piece: piece.layer > 0)

@@ -17,8 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Recording where each column expression was made costs more than building the plan.
-CALL_SITES_SETTING = "spark.python.sql.dataFrameDebugging.enabled"
+# Settings that only count as a session starts. They save time and change no result.
+STARTUP_SETTINGS = {
+    # Recording where each column expression was made costs more than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no classes of their own, so generated code needs no class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs and streams repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _MAX_CONCURRENT_ACTIONS = 8
 _MIN_LISTING_TASKS = 16
@@ -26,7 +33,7 @@ _MIN_LISTING_TASKS = 16
 
 def start_session(master: str | None = None) -> SparkSession:
     """Return the running session, or start one on the cluster that spark-submit names."""
-    builder = SparkSession.builder.appName("riskloom").config(CALL_SITES_SETTING, "false")
+    builder = SparkSession.builder.appName("riskloom").config(map=STARTUP_SETTINGS)
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -82,7 +82,10 @@ def with_header(scanned: DataFrame, header: Column, scratch: Scratch) -> DataFra
         .select("path", evaluated_once(header).alias("header"))
         .where("header IS NOT NULL")
     )
-    if unusual.count() <= MAX_BROADCAST_HEADERS:
+    n_unusual = unusual.count()
+    if not n_unusual:
+        return scanned.withColumn("header", F.lit(None).cast(unusual.schema["header"].dataType))
+    if n_unusual <= MAX_BROADCAST_HEADERS:
         return scanned.join(F.broadcast(unusual), "path", "left")
     rows = scanned.withColumn("row", F.monotonically_increasing_id())
     joined = rows.join(unusual, "path", "left").repartition("path", "block")

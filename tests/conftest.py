@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.diabetes import SCHEMAS
 from riskloom.operators.skew import MIN_HOT_ROWS_SETTING
-from riskloom.session import CALL_SITES_SETTING, CHECKPOINT_SETTING, prepare, settings
+from riskloom.session import CHECKPOINT_SETTING, STARTUP_SETTINGS, prepare, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config(CALL_SITES_SETTING, "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
