@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -25,16 +25,15 @@ from riskloom.llm.arrays import (
 )
 from riskloom.llm.word_cache import WordCache, with_end_id
 
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 5 << 20
 _CHARS_PER_CALL = 1 << 16
 _WORDS_PER_LINE = 256
-_WORD_MARK = " \x01 "
 # Shows whether white space, case or a word's neighbours leave any trace in the ids.
 _PROBE = " It's  a\tTest,\n\nof 12 34\r\n(two) Spaces.) x.y Z\u0301, 'll \u0301e\x0b\x0c. "
 _OTHER, _SPACE, _STOP, _SMALL, _CAPITAL = range(5)
 _BYTE_KINDS = np.full(256, _OTHER, np.uint8)
 _BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
-_BYTE_KINDS[list(b".,;:!?")] = _STOP
+_BYTE_KINDS[list(b".,;:!?#$%&*)")] = _STOP
 _BYTE_KINDS[list(string.ascii_lowercase.encode())] = _SMALL
 _BYTE_KINDS[list(string.ascii_uppercase.encode())] = _CAPITAL
 
@@ -43,8 +42,8 @@ _BYTE_KINDS[list(string.ascii_uppercase.encode())] = _CAPITAL
 class TextEncoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    A vocabulary that ignores white space and case encodes each word by itself. The library is then
-    asked only about the words that a task hasn't met yet, which is several times faster.
+    A vocabulary with word ends that ignores white space and case encodes each word by itself. The
+    library is then asked only about words that a task hasn't met yet, which is much faster.
     """
 
     definition: str
@@ -64,9 +63,10 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_words, cache = _is_word_by_word(tokenizer), WordCache(partial(_encode_words, tokenizer))
+        encode_words = _word_encoder(tokenizer)
+        cache = encode_words and WordCache(encode_words)
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            if by_words:
+            if cache:
                 ids, offsets = cache.encode(*_words(batch["text"]))
             else:
                 ids, offsets = flat_lists(_encode_each(tokenizer, batch["text"].to_pylist()))
@@ -90,32 +90,42 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, word_offsets), np.searchsorted(word_offsets, offsets)
 
 
-def _is_word_by_word(tokenizer: Tokenizer) -> bool:
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[Sequence[str]], pa.ListArray] | None:
+    """A function that encodes words, if this vocabulary gives the same ids word by word."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix:
+        return None
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    encode_words = partial(_encode_words, tokenizer, ends_word)
+
     added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     probe = f"{_PROBE} {added} {added.title()}"
     words = _words(pa.array([probe]))[0].cast(pa.string()).to_pylist()
-    return _encode_words(tokenizer, words).flatten() == _encode_each(tokenizer, [probe]).flatten()
+    agrees = encode_words(words).flatten() == _encode_each(tokenizer, [probe]).flatten()
+    return encode_words if agrees else None
 
 
-def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
-    """A call per word costs more than the word itself, so words go in lines, each with an end mark.
+def _encode_words(
+    tokenizer: Tokenizer, ends_word: np.ndarray, words: Sequence[str]
+) -> pa.ListArray:
+    """A call per word costs more than the word itself, so words of only letters go in lines.
 
-    Should any word contain that mark, the words are encoded one by one after all.
+    Each has one word-ending token, at which the ids are divided again.
     """
-    lines = [
-        _WORD_MARK.join(words[at : at + _WORDS_PER_LINE]) + _WORD_MARK
-        for at in range(0, len(words), _WORDS_PER_LINE)
-    ]
+    bare = np.array([word.lstrip(" ") for word in words], object)
+    is_plain = np.fromiter(map(str.isalpha, bare), bool)
+    lines = [" ".join(line) for line in itertools.batched(bare[is_plain], _WORDS_PER_LINE)]
     ids = _encode_each(tokenizer, lines).flatten().to_numpy()
-    mark = tokenizer.encode(_WORD_MARK, add_special_tokens=False).ids
-    marks = np.flatnonzero(np.isin(ids, mark))
-    if len(mark) != 1 or len(marks) != len(words):
+    plain = list_array(ids, np.append(0, np.flatnonzero(ends_word[ids]) + 1))
+    if len(plain) != is_plain.sum():
         return _encode_each(tokenizer, words)
-    return list_array(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+    encoded = pa.concat_arrays([_encode_each(tokenizer, bare[~is_plain].tolist()), plain])
+    return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
 
 def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
-    flat, counts = [], []
+    flat, counts = [np.zeros(0, np.int32)], []
     for part in portions(np.fromiter(map(len, texts), np.int64), _CHARS_PER_CALL):
         encodings = tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
         lists = [encoding.ids for encoding in encodings]

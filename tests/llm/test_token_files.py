@@ -48,11 +48,11 @@ def test_unused_planes_are_left_out_and_damage_is_noticed():
 )
 def test_files_hold_the_stream_in_order_of_id(spark, tmp_path, vocabulary, layout):
     random = Random(12)
-    parts = [*" \n\t\x0b\x1c\x85\u00a0\u0301aeİΣ😀'.,1§¦"]
+    parts = [*" \n\t\x0b\x1c\x85\u00a0\u0301aeİΣ😀'.,1#)"]
     parts += ["'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 25))) for _ in range(2000)]
     rows = [(-5, None), (-1, "a"), (-1, "a"), (-1, "b"), *enumerate(texts)]
-    rows += [(10**12, "long text " * 5000), (None, "last \x01 mark")]
+    rows += [(10**12, "long text " * 5000), (None, "last")]
     docs = table(spark, "doc_id long, text string", rows).selectExpr("*", "1 AS shard", "2 AS id")
     stored = TokenFiles(spark, str(tmp_path)).write(docs, encoder(vocabulary), layout)
 
