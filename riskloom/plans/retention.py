@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class AuditFolder:
         """Store the batches that are new or have changed, and leave all others as they are."""
         row_digest = F.xxhash64(*map(quoted, sorted(batches.columns))).cast("decimal(38,0)")
         digests = dict(batches.groupBy(BATCH).agg(F.sum(row_digest).cast("string")).collect())
-        held = self._fact("batches", {})
+        held = self._held()
         due = sorted(name for name in digests if digests[name] != held.get(name, {}).get("digest"))
         if not due and self._manifests.current():
             return
@@ -56,13 +57,20 @@ class AuditFolder:
 
     def keep_only(self, batch_ids: Collection[str]) -> None:
         """Expire every other batch."""
-        held = self._fact("batches", {})
+        held = self._held()
         if held.keys() - set(batch_ids):
             self._hold({name: entry for name, entry in held.items() if name in batch_ids})
 
     def expired_paths(self) -> list[str]:
-        """The folders of expired batches that are still there, and can be deleted."""
-        return [path for slot in self._fact("expired", []) for path in self._paths(slot)]
+        """The slots that the manifest doesn't name, those of stopped runs included."""
+        live = {entry["slot"] for entry in self._held().values()}
+        return [
+            f"{self.root}/{kind}/{run}/{name}"
+            for kind in _FORMATS
+            for run in files.names_in(self.spark, f"{self.root}/{kind}")
+            for name in files.names_in(self.spark, f"{self.root}/{kind}/{run}")
+            if name.startswith("_slot=") and f"{run}/{name}" not in live
+        ]
 
     def read(self, file_format: str = "parquet") -> DataFrame:
         """Every row that lies anywhere in the folder, whatever the manifest says of it."""
@@ -80,24 +88,17 @@ class AuditFolder:
             run_together(self.spark, lambda: save("parquet"), lambda: save("csv"))
 
     def _hold(self, batches: dict[str, dict[str, str]], **facts: object) -> None:
-        """Publish the manifest first, so that a stop can only leave files that it calls expired."""
-        before = {entry["slot"] for entry in self._fact("batches", {}).values()}
-        released = before - {entry["slot"] for entry in batches.values()}
-        lingering = [slot for slot in self._fact("expired", []) if self._paths(slot)]
-        expired = sorted([*lingering, *released])
-        self._manifests.draft().publish(batches=batches, expired=expired, **facts)
-        for slot in self._own_slots & released:
-            for path in self._paths(slot):
-                system, location = files.locate(self.spark, path)
-                system.delete(location, True)
-
-    def _paths(self, slot: str) -> list[str]:
-        paths = (f"{self.root}/{kind}/{slot}" for kind in _FORMATS)
-        return [path for path in paths if files.exists(self.spark, path)]
-
-    def _fact[T](self, name: str, default: T) -> T:
+        """Publish the manifest first, so that a stop can leave too many files but never too few."""
+        self._manifests.draft().publish(batches=batches, **facts)
+        released = self._own_slots - {entry["slot"] for entry in batches.values()}
+        for kind, slot in product(_FORMATS, released):
+            system, location = files.locate(self.spark, f"{self.root}/{kind}/{slot}")
+            system.delete(location, True)
+        self._own_slots -= released
+
+    def _held(self) -> dict[str, dict[str, str]]:
         manifest = self._manifests.current()
-        return manifest.facts[name] if manifest else default
+        return manifest.facts["batches"] if manifest else {}
 
 
 def apply_retention(
