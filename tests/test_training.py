@@ -125,7 +125,8 @@ def test_a_fit_needs_both_classes(spark):
         fit_logistic(as_table(spark, made_examples(30).assign(y=1)), NAMES, "y")
 
 
-def test_many_fits_at_once_equal_single_fits(spark):
+def test_many_fits_in_groups_equal_single_fits(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.logistic.MODELS_PER_PASS", 2)
     separable = made_examples(40, 1).assign(y=lambda frame: (frame.big > 5000).astype(int))
     wild = made_examples(200, 2)
     wild.loc[0, ["big", "y"]] = [1e7, 0]
