@@ -12,7 +12,7 @@ from riskloom.diabetes import FEATURES, KEY, LABEL, MEASURES, TIME, predictors_v
 from riskloom.plans.snapshots import Snapshot
 from riskloom.queries.inputs import load, predictors, served_model
 from riskloom.queries.run_times import RUN_TIME
-from riskloom.session import new_workspace
+from riskloom.session import new_workspace, prepare
 from riskloom.sources.csv_files import unpack_archive
 from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
@@ -103,7 +103,7 @@ def stream_batch_monitoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _arriving(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return replay(spark, diabetes.table_path(sf_dir, name), diabetes.SCHEMAS[name])
+    return replay(prepare(spark), diabetes.table_path(sf_dir, name), diabetes.SCHEMAS[name])
 
 
 def _output(spark: SparkSession, is_stateful: bool = False) -> StreamOutput:

@@ -15,6 +15,7 @@ from riskloom.operators.retrieval import FeatureSelection
 from riskloom.operators.views import FeatureView
 from riskloom.plans.ingest import ExportLayout
 from riskloom.plans.snapshots import Snapshot
+from riskloom.queries.streams import stream_model_refresh
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.versioned import Draft
 from riskloom.streaming import exports, features, predictions, requests
@@ -148,6 +149,10 @@ def test_a_running_stream_picks_up_new_versions(spark, tmp_path):
     )
 
 
+def test_a_ready_made_stream_prepares_its_session_before_it_starts(spark, data_root):
+    assert not stream_model_refresh(spark.newSession(), str(data_root / "sf0.001")).isEmpty()
+
+
 def test_hourly_figures_count_each_request_once(spark, tmp_path, output, run_with_failures):
     landing = Landing(spark, tmp_path / "in", SCHEMAS["scoring_requests"])
     first = [request(1, day(1, minutes=59)), request(2, day(9), "[]")]
