@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import bind
@@ -35,9 +35,6 @@ def excerpts(text: Column, spans: Column) -> Column:
     return bind(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda s: cut(wide, s)))
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has, in any case."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
+def content_hash(row: Column | str) -> Column:
+    """A hash of a struct with fields of any type, to choose among rows whatever their order."""
+    return F.xxhash64(F.to_json(row))

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.expressions import WORD, text_or_empty, unused_name
+from riskloom.llm.expressions import WORD, content_hash, text_or_empty
 from riskloom.operators.running import running_sum
 from riskloom.operators.skew import broadcast_if_small
 from riskloom.session import stage
 from riskloom.sources.scratch import Scratch
 
+_PLAN_KEYS = ["source", "size"]
 _QUOTAS = "source string, size long, source_size long, target double, epochs long, quota long"
 # The part of a budget that is fitted exactly. What lies before it is shared among all lengths.
 _KNAPSACK_WORDS = 1 << 16
@@ -38,8 +39,9 @@ class Mixture:
     ``max_epochs`` times; what a source can't supply is shared among the others by weight.
 
     A document's size is its number of words, or ``size_column`` if that is given. Documents of null
-    or no size are never taken. Rows equal in id, source and size share one draw, so they are taken
-    or left together. Reruns with one seed agree, however the table is partitioned.
+    or no size are never taken. Rows with a repeated or null id each count as a document, so a
+    target is met even among equal rows. Reruns with one seed agree, however the table is
+    partitioned.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -58,50 +60,37 @@ class Mixture:
 
     def allot(self, docs: DataFrame) -> DataFrame:
         """Per row: its id, ``size``, its source's size and ``target``, and what is taken of it."""
-        sized = stage(self._sizes(docs))
-        planned = sized.join(broadcast_if_small(self._plan(sized)), ["source", "size"])
-        copies = _copies(F.col("draw"), F.struct("epochs", "last_draw"))
-        return planned.select(
-            F.col("id").alias(self.id_column),
-            "size",
-            "source_size",
-            "target",
-            (copies * F.col("size")).alias("taken"),
-            copies.alias("copies"),
+        sized = stage(self._sized(docs, self.id_column))
+        return _with_copies(sized, self._plan(sized)).select(
+            "row.*", "size", "source_size", "target", F.expr("copies * size AS taken"), "copies"
         )
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """Every row, with all its columns, as often as the mixture takes it."""
+        sized = self._sized(docs, "*")
         with Scratch(docs.sparkSession) as scratch:
-            plan = self._plan(scratch.stage(self._sizes(docs)))
-        own, entry, copy = (unused_name(docs, name) for name in ("sized", "entry", "copy"))
-        entries = broadcast_if_small(plan.select(F.struct("*").alias(entry)))
-        same_length = [F.col(own)[key] == F.col(entry)[key] for key in ("source", "size")]
-        copies = _copies(F.col(own).draw, F.col(entry)).cast("int")
-        return (
-            docs.withColumn(own, self._sized())
-            .join(entries, same_length, "left")
-            .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
-            .drop(own, entry, copy)
-        )
-
-    def _sizes(self, docs: DataFrame) -> DataFrame:
-        return docs.select(self._sized().alias("doc")).select("doc.*")
+            plan = self._plan(scratch.stage(sized.drop("row")))
+        repeats = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
+        return _with_copies(sized, plan).withColumn("copy", F.explode(repeats)).select("row.*")
 
-    def _sized(self) -> Column:
+    def _sized(self, docs: DataFrame, carried: str) -> DataFrame:
+        """Each row's ``source``, ``size`` and ``draw``, and its ``carried`` columns as ``row``."""
         if self.size_column:
             size = F.greatest(self.size_column, F.lit(0))
         else:
             size = F.regexp_count(text_or_empty(self.text_column), F.lit(WORD))
-        return F.struct(
-            F.col(self.id_column).alias("id"),
+        return docs.select(
+            F.struct(carried).alias("row"),
             _source_key(F.col(self.source_column)).alias("source"),
             size.cast("long").alias("size"),
             F.xxhash64(self.id_column, F.lit(self.seed)).alias("draw"),
         )
 
     def _plan(self, sized: DataFrame) -> DataFrame:
-        """Per source and size: the whole ``epochs``, and the ``last_draw`` that gets one more."""
+        """Per source and size: the whole ``epochs``, and the ``last_draw`` that gets one more.
+
+        Where several rows share that draw, ``surplus`` is the number of them beyond the quota.
+        """
         with Scratch(sized.sparkSession) as scratch:
             lengths = scratch.stage(sized.groupBy("source", "size").count())
             sources = lengths.groupBy("source").agg(F.expr("sum(size * count) AS source_size"))
@@ -112,15 +101,14 @@ class Mixture:
                 .groupBy("source")
                 .applyInArrow(lambda own_lengths: self._quotas(own_lengths), _QUOTAS)
             )
-            keys = ["source", "size"]
-            ranked = running_sum(sized.withColumn("rank", F.lit(1)), keys, "draw", ["rank"])
+            ranked = running_sum(sized.withColumn("rank", F.lit(1)), _PLAN_KEYS, "draw", ["rank"])
             last_draws = (
-                ranked.join(broadcast_if_small(quotas.where("quota > 0")), keys)
-                .where("rank <= quota")
-                .groupBy(keys)
-                .agg(F.max("draw").alias("last_draw"))
+                ranked.join(broadcast_if_small(quotas.where("quota > 0")), _PLAN_KEYS)
+                .where("rank >= quota")
+                .groupBy(_PLAN_KEYS)
+                .agg(F.min("draw").alias("last_draw"), F.expr("min(rank - quota) AS surplus"))
             )
-            return stage(quotas.join(last_draws, keys, "left"))
+            return stage(quotas.join(last_draws, _PLAN_KEYS, "left"))
 
     def _weighted(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
@@ -223,5 +211,19 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
-def _copies(draw: Column, entry: Column) -> Column:
-    return entry.epochs + F.when(draw <= entry.last_draw, 1).otherwise(0)
+def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add each row's entry of the plan, and the number of ``copies`` that it gives the row.
+
+    Only rows tied on a last draw with a surplus are numbered, in slices if they are many.
+    """
+    copies = F.expr("epochs + if(draw <= last_draw, 1, 0)")
+    planned = sized.join(broadcast_if_small(plan), _PLAN_KEYS, "left").withColumn("copies", copies)
+    if plan.where("surplus > 0").isEmpty():
+        return planned
+    is_tied = F.expr("(surplus > 0 AND draw = last_draw) IS TRUE")
+    # The serial number separates only equal rows, and is stored so that retried tasks agree on it.
+    turn = F.struct(content_hash("row"), F.monotonically_increasing_id())
+    tied = stage(planned.where(is_tied).withColumns({"turn": turn, "rank": F.lit(1)}))
+    ranked = running_sum(tied, _PLAN_KEYS, "turn", ["rank"])
+    fitted = ranked.withColumn("copies", F.expr("copies - if(rank <= surplus, 1, 0)"))
+    return planned.where(~is_tied).unionByName(fitted.drop("turn", "rank"))

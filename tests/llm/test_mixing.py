@@ -70,6 +70,18 @@ def test_repeated_rows_null_ids_and_given_sizes(spark):
     assert_rows(Mixture([1], share=2, size_column="n_tokens").mix(docs), rows[:3] * 2)
 
 
+@pytest.mark.parametrize("repeated_id", [7, None])
+def test_a_target_that_ends_among_equal_rows_is_still_met(spark, either_plan, repeated_id):
+    rows = [(repeated_id, "a", f"text {n % 3}") for n in range(600)]
+    rows += [(n, "a", "two words") for n in range(100, 140)]
+    docs, mixture = table(spark, SCHEMA, rows), Mixture([1], share=0.5)
+    allotted = mixture.allot(docs).collect()
+    assert len(allotted) == 640 and sum(row.taken for row in allotted) == 640
+    mixed = mixture.mix(docs).collect()
+    assert Counter(row.doc_id for row in mixed) == Counter(r.doc_id for r in allotted if r.copies)
+    assert_rows(mixture.mix(table(spark, SCHEMA, rows[::-1], partitions=5)), mixed)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert Mixture([1]).allot(table(spark, SCHEMA, [])).count() == 0
 
