@@ -32,6 +32,7 @@ from riskloom.llm.arrays import (
     scramble,
 )
 from riskloom.llm.components import connected_components
+from riskloom.llm.expressions import content_hash
 from riskloom.operators.skew import broadcast_if_small
 from riskloom.session import stage
 from riskloom.sources.scratch import Scratch
@@ -88,7 +89,10 @@ class NearDuplicates:
             )
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        """Keep one row of each component, that with the smallest id, with all its columns."""
+        """Keep one row of each component, that with the smallest id, with all its columns.
+
+        Among rows that repeat that id, their content decides, so reruns keep the same one.
+        """
         key = self.id_column
         per_id = self.find(docs).groupBy(key, "kept").count()
         surplus = stage(per_id.where("NOT kept OR count > 1"))
@@ -96,7 +100,7 @@ class NearDuplicates:
         repeated = surplus.where("kept").select(key)
         if not repeated.isEmpty():
             copies = docs.join(broadcast_if_small(repeated), key, "left_semi")
-            single = single.union(copies.dropDuplicates([key]))
+            single = single.union(_one_row_per_id(copies, key))
         return single.to(docs.schema)
 
     def _components(self, texts: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
@@ -248,6 +252,11 @@ class _ShingleSets:
         return self._sets[text]
 
 
+def _one_row_per_id(docs: DataFrame, id_column: str) -> DataFrame:
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    return rows.groupBy("id").agg(F.min_by("row", content_hash("row")).alias("row")).select("row.*")
+
+
 def _root(parents: dict[int, int], node: int) -> int:
     """Follow the links from a node to their end, halving the path on the way."""
     while node in parents:

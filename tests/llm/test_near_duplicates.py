@@ -77,6 +77,14 @@ def test_dropping_keeps_one_row_of_each_group_and_every_column(spark):
     assert_rows(NearDuplicates(shingle_words=1).drop(docs), [rows[0], *rows[3:]])
 
 
+def test_the_row_kept_of_a_repeated_id_does_not_depend_on_row_order(spark):
+    rows = [(n % 5, f"text number {n % 10}", f"note {n}") for n in range(40)]
+    schema = "doc_id long, text string, row string"
+    kept = NearDuplicates().drop(table(spark, schema, rows, partitions=1)).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1, 2, 3, 4]
+    assert_rows(NearDuplicates().drop(table(spark, schema, rows[::-1], partitions=1)), kept)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert NearDuplicates().find(documents(spark, [])).count() == 0
 
