@@ -67,8 +67,8 @@ class ToxicityTraining:
 
     Of each class, the sample takes documents in a seeded order, up to ``max_documents`` and
     ``max_characters``. Texts are taken whole and copies once. Weights restore the share of each
-    class among all labels. Labels without an id, value or text are ignored, and without toxic
-    examples every score is close to 0.
+    class among all labels. A repeated label counts once, and one without an id, value or text is
+    ignored. Without toxic examples every score is close to 0.
     """
 
     max_documents: int = 5000
@@ -103,7 +103,7 @@ class ToxicityTraining:
         return ToxicityTagger(crf, best)
 
     def _sample(self, docs: DataFrame, marks: DataFrame) -> tuple[list[Row], Words, np.ndarray]:
-        marks = marks.toDF("id", "toxic", "spans").dropna(subset=["id", "toxic"])
+        marks = marks.toDF("id", "toxic", "spans").dropna(subset=["id", "toxic"]).distinct()
         marks = marks.withColumn("draw", F.xxhash64("id", F.lit(self.seed)))
         toxic, clean = (
             marks.where(F.col("toxic") == value).orderBy("draw").limit(self.max_documents)

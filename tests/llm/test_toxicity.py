@@ -65,6 +65,13 @@ def test_insults_are_found_with_their_offsets_even_at_the_end_of_a_long_text(
     assert rows[4].score == rows[5].score == 0
 
 
+def test_repeated_labels_do_not_crowd_others_out_of_the_sample(examples):
+    repeated = examples.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60))))
+    training = ToxicityTraining(max_documents=60)
+    once, often = (training.fit_documents(examples, own, "toxic") for own in (examples, repeated))
+    assert len(once.crf.weights) and often.crf.weights == pytest.approx(once.crf.weights)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, examples):
     for labels in (examples.limit(0), examples.where("toxic = 0")):
         tagger = ToxicityTraining().fit_documents(examples, labels, "toxic")
