@@ -2,10 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns they were given, extra ones included. An empty table stays empty.
+
+As a job that can be stopped and resumed: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +19,9 @@ from riskloom.llm.near_duplicates import NearDuplicates
 from riskloom.llm.pieces import PieceModel
 from riskloom.llm.pii import PiiModel
 from riskloom.llm.queries import MIXTURE, PIECE_MODEL, load, vocabulary_path
-from riskloom.session import stage
+from riskloom.session import stage, start_session
 from riskloom.sources.scratch import Scratch
+from riskloom.sources.versioned import Version, VersionedFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +70,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, prepare in preparations:
             docs = scratch.stage(prepare(spark, docs, sf_dir))
         return stage(encode(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, Version]:
+    """Like :func:`run`, but keep every stage's result, as the table ``docs``, under ``output``.
+
+    Stages that an earlier call finished aren't run again, so changed documents need a new output
+    folder. One that was filled from another folder of tables is refused.
+    """
+    docs, results = load(spark, sf_dir, "documents"), {}
+    for name, apply in STAGES:
+        folder = VersionedFolder(spark, f"{output}/{name}")
+        result = folder.current()
+        if result is None:
+            draft = folder.draft().write({"docs": apply(spark, docs, sf_dir)})
+            result = draft.publish(tables=sf_dir)
+        elif result.facts["tables"] != sf_dir:
+            raise ValueError(f"{output} holds the results for {result.facts['tables']}")
+        docs, results[name] = result.table("docs"), result
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    for name, result in run_into(start_session(), options.tables, options.output).items():
+        print(f"{name}: {result.table('docs').count()} rows in {result.path}/docs")
+
+
+if __name__ == "__main__":
+    main()
