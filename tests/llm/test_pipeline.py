@@ -1,6 +1,7 @@
 from collections import Counter
 from random import Random
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -34,6 +35,27 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert row.ids == library.encode(text, add_eos=True) and row.n_tokens == len(row.ids)
 
 
+def test_a_stopped_job_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    tables, output, calls = str(tmp_path), str(tmp_path / "output"), []
+    spark.range(3).write.parquet(f"{tables}/documents.parquet")
+
+    def selecting(expression):
+        return lambda spark, docs, sf_dir: calls.append(expression) or docs.selectExpr(expression)
+
+    double, fail, add = "2 * id AS id", "string(raise_error('stopped')) AS id", "id + 1 AS id"
+    first = ("first", selecting(double))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", selecting(fail))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([tables, output])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", selecting(add))])
+    result = corpus_pipeline.run_into(spark, tables, output)["second"].table("docs")
+    assert sorted(row.id for row in result.collect()) == [1, 3, 5] and calls == [double, fail, add]
+
+    spark.range(1).write.parquet(f"{tables}/other/documents.parquet")
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run_into(spark, f"{tables}/other", output)
+
+
 def test_an_empty_table_passes_through_with_its_columns(spark, tmp_path):
     docs = empty = table(spark, SCHEMA, [])
     for _, apply in corpus_pipeline.STAGES:
