@@ -31,6 +31,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "many_words": lambda m: m.n_words > 100_000,
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,7 @@ def measure(text: Column) -> Column:
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(parts.text, F.lit(r"\p{Lu}")),
-            "n_lettered_words": F.regexp_count(parts.text, F.lit(r"\p{L}\S*+")),
+            "n_lettered_words": F.size(words) - _words_without_letters(parts.text),
             "n_bullet_lines": _count(lines, lambda line: F.ltrim(line)[1:2].isin("- ", "* ", "• ")),
             "n_ellipsis_lines": _count(lines, lambda s: s.endswith("...") | s.endswith("…")),
         }
@@ -160,29 +161,49 @@ def _count(items: Column, test: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(items, test))
 
 
+def _words_without_letters(text: Column) -> Column:
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)"))
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a window of three that occurs twice or more.
 
-    Sorting brings equal windows together, so a text of n words takes n log n steps.
+    Sorting brings equal windows together, so a text of n words takes n log n steps. Only windows
+    that share a hash are sorted by their words, which keeps the count exact.
     """
-    n_windows = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.arrays_zip(
-        F.slice(words, 1, n_windows).alias("first"),
-        F.slice(words, 2, n_windows).alias("second"),
-        F.slice(words, 3, n_windows).alias("third"),
-        F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows).alias("place"),
-    )
 
-    def same(one: Column, other: Column) -> Column:
-        same_start = (one.first == other.first) & (one.second == other.second)
-        return same_start & (one.third == other.third)
+    def window(place: Column) -> Column:
+        triple = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
+        return F.struct(triple.alias("triple"), place.alias("place"))
 
     def covered(ordered: Column) -> Column:
         repeated = F.filter(
             ordered,
-            lambda w, at: same(w, F.get(ordered, at - 1)) | same(w, F.get(ordered, at + 1)),
+            lambda w, at: (w.triple == F.get(ordered, at - 1).triple)
+            | (w.triple == F.get(ordered, at + 1).triple),
         )
         places = F.transform(repeated, lambda w: F.array(w.place, w.place + 1, w.place + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return bind(F.sort_array(windows), covered)
+    return bind(F.sort_array(F.transform(_places_of_shared_hashes(words), window)), covered)
+
+
+def _places_of_shared_hashes(words: Column) -> Column:
+    """Where the windows of three words start whose hash another window has too."""
+
+    def hash_above_place(word: Column, at: Column) -> Column:
+        hashed = F.xxhash64(word, words[at + 1], words[at + 2])
+        return F.shiftleft(hashed, _PLACE_BITS).bitwiseOR(at.cast("long"))
+
+    def shared(keys: Column) -> Column:
+        def has_last_hash(at: Column) -> Column:
+            return F.shiftright(F.get(keys, at).bitwiseXOR(F.get(keys, at - 1)), _PLACE_BITS) == 0
+
+        like_the_last = F.filter(F.sequence(F.lit(0), F.size(keys)), has_last_hash)
+        both = F.flatten(F.transform(like_the_last, lambda at: F.array(keys[at - 1], keys[at])))
+        return F.transform(
+            F.array_distinct(both), lambda key: key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        )
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return bind(F.sort_array(F.transform(first_words, hash_above_place)), shared)

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import pytest
@@ -34,6 +35,22 @@ def test_base_measures_by_hand(spark):
     )
 
 
+@pytest.mark.parametrize("place_bits", [31, 62], ids=["rare collisions", "two-bit hashes"])
+def test_repeated_and_lettered_words_equal_brute_force(spark, monkeypatch, place_bits):
+    monkeypatch.setattr(quality, "_PLACE_BITS", place_bits)
+    random, parts = Random(6), ["a", "b", "1", "é", "😀", "𝒜", "\u00a0", *" \n\t\x0b" * 2]
+    texts = ["".join(random.choices(parts, k=length)) for length in range(400)]
+    expected = []
+    for number, text in enumerate(texts):
+        words = [word.decode() for word in text.encode().split()]
+        windows = list(zip(words, words[1:], words[2:]))
+        uses = Counter(windows)
+        covered = {at + n for at, own in enumerate(windows) if uses[own] > 1 for n in range(3)}
+        expected.append((number, len(covered), sum(any(map(str.isalpha, w)) for w in words)))
+    entries = quality.ledger(documents(spark, texts))
+    assert_rows(entries.select("doc_id", "n_repeat_words", "n_lettered_words"), expected)
+
+
 def test_each_rule_sets_its_own_bit(spark):
     expected = [sum(quality.BITS[rule] for rule in rules) for rules in FAILURES.values()]
     entries = quality.ledger(documents(spark, FAILURES))
@@ -70,7 +87,8 @@ def test_keeping_leaves_columns_and_repeated_rows_alone(spark):
 def test_the_ledger_measures_each_text_once_in_the_jvm_without_a_shuffle(spark, data_root):
     entries = quality.ledger(spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")))
     assert stays_in_the_jvm(entries) and "Exchange" not in plan_of(entries)
-    assert plan_of(entries).count("sort_array") == 1
+    # Measuring a text hashes its windows once, and sorts the hashes and then the suspects.
+    assert [plan_of(entries).count(step) for step in ("xxhash64", "sort_array")] == [1, 2]
 
 
 def test_the_query_matches_its_sql_and_the_labels(spark, tables, corpus):
