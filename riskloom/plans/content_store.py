@@ -13,7 +13,11 @@ from riskloom.sources.versioned import VersionedFolder
 
 
 def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All files of a folder, byte for byte, as a lines table without an order of delivery."""
+    """All files of a folder, byte for byte, as a lines table without an order of delivery.
+
+    Spark estimates its size from the file names alone. Give it the ``merge`` hint in a join, so
+    that it is never broadcast.
+    """
     lines = raw_files.read_lines(raw_files.list_files(spark, folder), folder)
     return lines.withColumn("line_id", F.lit(0).cast("bigint"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.diabetes import EXPORT_COLUMNS, KEY, TIME
 from riskloom.operators import csv_lines, fingerprints
 from riskloom.operators.positions import align_by_row
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.plans.content_store import ContentStore, folder_lines
 from riskloom.plans.ingest import ingest_exports, load_by_header
 from riskloom.queries.inputs import load
@@ -75,7 +76,10 @@ def file_version_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     def restored(version: int) -> DataFrame:
         folder = new_workspace(spark, "restored")
         store.restore(version, folder)
-        lines = folder_lines(spark, folder).join(store.manifest(version), "file_name")
+        manifest = broadcast_if_small(store.manifest(version).select("file_name", "first_version"))
+        # A small manifest is broadcast; otherwise the hint has both sides shuffled. Left to itself,
+        # Spark would broadcast the lines, which it takes to be as small as the list of their files.
+        lines = folder_lines(spark, folder).hint("merge").join(manifest, "file_name")
         return lines.selectExpr(
             f"{version}L AS data_version", "file_name", "line_no", "line_text", "first_version"
         )

@@ -5,14 +5,16 @@ import hashlib
 import io
 import math
 import random
+import re
 from datetime import timedelta
 
 import pytest
 
-from riskloom.operators import csv_lines, fingerprints
+from riskloom.operators import csv_lines, fingerprints, skew
 from riskloom.operators.preparation import split_target
 from riskloom.plans.content_store import ContentStore, folder_lines
 from riskloom.plans.ingest import ExportLayout, ingest_exports, load_by_header
+from riskloom.queries.ingest import file_version_restore
 from riskloom.session import settings
 from riskloom.sources import csv_files
 from riskloom.sources.scratch import Scratch
@@ -258,3 +260,25 @@ def test_every_version_of_a_folder_is_restored_byte_for_byte(spark, tmp_path):
     (tmp_path / "store" / "contents" / "_version=2").rename(tmp_path / "lost")
     with pytest.raises(FileNotFoundError, match="_a.csv"):
         store.restore(2, f"{tmp_path}/damaged")
+
+
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_restored_lines_are_never_broadcast(spark, tmp_path, monkeypatch, capsys, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
+    first = {f"{n}.csv": [HEADER, *[f"{n},1,0\r"] * 20, ""] for n in range(60)}
+    second = {**first, "0.csv": ["edited"], "copy.csv": first["0.csv"]}
+    lines_of(spark, first).write.parquet(f"{tmp_path}/intake_lines.parquet")
+    lines_of(spark, second).write.parquet(f"{tmp_path}/later_intake_lines.parquet")
+    restored = file_version_restore(spark, str(tmp_path))
+    expected = [
+        (version, name, *line, 2 if texts == ["edited"] else 1)
+        for version, files in enumerate([first, second], 1)
+        for name, texts in files.items()
+        for line in enumerate(texts, 1)
+    ]
+    assert_rows(restored, expected)
+
+    restored.explain("formatted")
+    broadcasts = re.findall(r"BroadcastExchange\nInput (.*)", capsys.readouterr().out)
+    assert [columns for columns in broadcasts if "line_text" in columns] == []
+    assert bool(broadcasts) == bool(max_broadcast)
