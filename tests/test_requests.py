@@ -162,7 +162,9 @@ def test_outsized_instances_are_judged_like_any_other(spark):
 
 def test_a_huge_note_passes_unless_it_is_malformed(spark):
     bodies = [GOOD[:-1] + f', "note": "NOTE{ending}"}}' for ending in ("\\n", "\\x")]
-    huge = F.expr("replace(request_body, 'NOTE', repeat('a', int(20000001 + request_id)))")
+    # Spark's replace would reserve 16 times the note in one piece, which a used heap may not have.
+    note = "repeat('a', int(20000001 + request_id))"
+    huge = F.expr(f"concat_ws({note}, split(request_body, 'NOTE'))")
     unpacked = requests.request_instances(sent(spark, bodies).withColumn("request_body", huge))
     validated = validation.validate_instances(unpacked.coalesce(1), MODEL.features)
     assert_rows(validated.select("request_id", "error_code"), [(0, None), (1, "empty")])
