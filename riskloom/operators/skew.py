@@ -147,12 +147,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
-def only_keys_of(asking: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def only_keys_of(
+    asking: DataFrame, keys: Sequence[str], n_rows: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A function that reduces a table, before any shuffle, to the keys that ``asking`` has.
 
     The keys are broadcast, so where a count shows too many, tables are left whole for the join.
+    A caller that has counted ``asking`` already passes ``n_rows``, and saves that scan.
     """
-    if asking.count() > MAX_BROADCAST_ROWS:
+    if (asking.count() if n_rows is None else n_rows) > MAX_BROADCAST_ROWS:
         return lambda table: table
     wanted = F.broadcast(asking.select(*keys))
     return lambda table: table.join(wanted, list(keys), "left_semi")

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,6 +30,15 @@ from riskloom.sources.versioned import Draft, Version
 from riskloom.streaming.runner import StreamOutput
 
 
+@dataclass(frozen=True)
+class _Arrived:
+    """A delivery's labels or readings, and the periods they can reach; None stands for all."""
+
+    rows: DataFrame
+    n_rows: int
+    periods: list[int] | None
+
+
 @dataclass(frozen=True)
 class LiveTrainingSet:
     """Each distinct label of a stream beside its point-in-time reading, the struct ``features``.
@@ -57,30 +66,54 @@ class LiveTrainingSet:
 
     def _take_in(self, delivery: DataFrame, draft: Draft) -> None:
         with Scratch(draft.spark) as scratch:
-            # A delivery can only be read whole, so it is written down before its halves are used.
-            events = scratch.stage(delivery)
-            labels, readings = _unpacked(events, "label"), _unpacked(events, "reading")
+            labels, readings = self._halves(delivery, scratch)
             if draft.previous:
                 changes = self._changes(labels, readings, draft.previous, scratch)
             else:
-                changes = self._matched(labels, readings, "features")
+                changes = self._matched(labels.rows, readings.rows, "features")
             run_together(
                 draft.spark,
                 partial(self._append, draft, "labels", changes, self.time),
-                partial(self._append, draft, "readings", readings, self.view.time),
+                partial(self._append, draft, "readings", readings.rows, self.view.time),
             )
 
+    def _halves(self, delivery: DataFrame, scratch: Scratch) -> tuple[_Arrived, _Arrived]:
+        """Write a delivery down, as it can only be read whole, and measure its halves on the way.
+
+        Parquet can't skip by a struct being null, but by ``kind`` it skips the other half's files.
+        """
+        reaches = {
+            "label_reach": self._reach(F.col("label")[self.time], -1),
+            "reading_reach": self._reach(F.col("reading")[self.view.time], 1),
+        }
+        marked = delivery.withColumn("kind", F.expr("if(label IS NULL, 'reading', 'label')"))
+        tallies = Observation()
+        watched = marked.withColumns(reaches).observe(tallies, _tally("label"), _tally("reading"))
+        events = scratch.stage(watched.drop(*reaches))
+
+        def half(kind: str) -> _Arrived:
+            n_rows, periods = tallies.get[kind]
+            expires = self.view.ttl is not None
+            return _Arrived(_unpacked(events, kind), n_rows, periods if expires else None)
+
+        return half("label"), half("reading")
+
+    def _reach(self, at: Column, direction: int) -> Column:
+        """The periods from a time up to a lifetime, if there is one, after or before it."""
+        lifetime = self.view.ttl or timedelta(0)
+        return F.sequence(self._period(at), self._period(at + direction * lifetime))
+
     def _changes(
-        self, labels: DataFrame, readings: DataFrame, stored: Version, scratch: Scratch
+        self, labels: _Arrived, readings: _Arrived, stored: Version, scratch: Scratch
     ) -> DataFrame:
         """The new labels with their matches, and the stored ones that a new reading improves."""
         revisable, usable = run_together(
             stored.spark,
-            lambda: scratch.stage(self._near(stored, "labels", readings, self.view.time, 1)),
-            lambda: scratch.stage(self._near(stored, "readings", labels, self.time, -1)),
+            partial(self._near, stored, "labels", readings, scratch),
+            partial(self._near, stored, "readings", labels, scratch),
         )
-        spine = labels.unionByName(revisable.withColumn("_stored", F.lit(True)), True)
-        matched = self._matched(spine, readings.unionByName(usable), "_found")
+        spine = labels.rows.unionByName(revisable.withColumn("_stored", F.lit(True)), True)
+        matched = self._matched(spine, readings.rows.unionByName(usable), "_found")
         is_better = "_found IS NOT NULL AND (features IS NULL OR _found > features)"
         changes = matched.where(f"_stored IS NULL OR {is_better}").selectExpr(
             "* EXCEPT (_stored, _found, features)", "_found AS features"
@@ -91,16 +124,12 @@ class LiveTrainingSet:
         timeline = replace(self.view, source=readings).timeline()
         return as_of_join(spine, self.view.keys, self.time, {name: timeline})
 
-    def _near(
-        self, stored: Version, name: str, new: DataFrame, new_time: str, direction: int
-    ) -> DataFrame:
-        """The stored rows of the new rows' keys, in periods up to a lifetime after or before."""
-        periods = None
-        if self.view.ttl is not None:
-            at = F.col(new_time)
-            reach = F.sequence(self._period(at), self._period(at + direction * self.view.ttl))
-            periods = [row[0] for row in new.select(F.explode(reach)).distinct().collect()]
-        return only_keys_of(new, self.view.keys)(self._stored(stored, name, periods))
+    def _near(self, stored: Version, name: str, new: _Arrived, scratch: Scratch) -> DataFrame:
+        """The stored rows of the new rows' keys, in the periods that these can reach."""
+        in_reach = self._stored(stored, name, new.periods)
+        reduced = only_keys_of(new.rows, self.view.keys, new.n_rows)(in_reach)
+        # Periods that stay whole need no copy: their files are listed before this delivery's come.
+        return in_reach if reduced is in_reach else scratch.stage(reduced)
 
     def _stored(self, stored: Version, name: str, periods: list[int] | None = None) -> DataFrame:
         schema, folder = StructType.fromJson(stored.schemas[name]), f"{stored.root}/{name}"
@@ -120,5 +149,11 @@ class LiveTrainingSet:
         return steps_between(instant(datetime.min), time, self.period)
 
 
+def _tally(kind: str) -> Column:
+    """The number of events of one kind, and all the periods that they reach."""
+    periods = F.array_distinct(F.flatten(F.collect_set(f"{kind}_reach")))
+    return F.struct(F.count(kind), periods).alias(kind)
+
+
 def _unpacked(events: DataFrame, kind: str) -> DataFrame:
-    return events.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+    return events.where(F.col("kind") == kind).select(f"{kind}.*")

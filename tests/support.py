@@ -86,6 +86,20 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_run_by(spark, action):
+    """Spark's own counters of each stage that an action ran, in whichever thread or stream."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    known = filter(
+        spark.sparkContext.statusTracker().getStageInfo,
+        range(first, context.dagScheduler().nextStageId()),
+    )
+    stages = map(context.statusStore().lastStageAttempt, known)
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def logistic(margin):
     return 0.5 * (1 + np.tanh(margin / 2))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.diabetes import SCHEMAS
+from riskloom.operators import skew
 from riskloom.operators.model import LogisticModel
 from riskloom.operators.monitoring import running_statistics
 from riskloom.operators.retrieval import FeatureSelection
@@ -22,7 +23,7 @@ from riskloom.streaming import exports, features, predictions, requests
 from riskloom.streaming.runner import StreamOutput
 from riskloom.streaming.sources import parquet_stream, replay
 from riskloom.streaming.training_set import LiveTrainingSet
-from tests.support import assert_rows, day, table
+from tests.support import assert_rows, day, stages_run_by, table
 
 MODEL = LogisticModel(["x"], [1.0], 0.0, 1)
 READINGS = "key bigint, at timestamp_ntz, id bigint, x double"
@@ -244,6 +245,48 @@ def test_a_delivery_opens_only_nearby_periods_and_leaves_no_scratch(
     assert_rows(live.read().where("n != features.id").select("n"), [(1,), (49,), (50,)])
 
 
+def test_a_large_delivery_is_neither_scanned_to_be_measured_nor_copies_the_store(
+    spark, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 999)
+    labels = Landing(spark, tmp_path / "labels", "key bigint, at timestamp_ntz, n int")
+    readings = Landing(spark, tmp_path / "readings", READINGS)
+    live = LiveTrainingSet(labels.stream, ["n"], "at", view_of(readings.stream), output)
+    for first in (0, 1000):
+        labels.deliver(*((key, day(5), first + key) for key in range(1000)))
+        readings.deliver(*((key, day(4), first + key, 1.0) for key in range(1000)))
+        stages = stages_run_by(spark, lambda: live.start().awaitTermination())
+
+    written_down, sampled, joined, appended = 2000, 4000, 4000, 1000
+    n_read = sum(stage.inputRecords() for stage in stages)
+    assert n_read == pytest.approx(written_down + sampled + joined + appended, abs=100)
+    expected = [(n, 1000 + n % 1000) for n in range(2000)]
+    assert_rows(live.read().select("n", "features.id"), expected)
+
+
+@pytest.mark.parametrize("most_keys", [0, 100], ids=["whole periods", "reduced to keys"])
+def test_deliveries_may_be_empty_one_sided_or_full_of_odd_rows(
+    spark, tmp_path, output, monkeypatch, most_keys
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_keys)
+    labels = Landing(spark, tmp_path / "labels", "key bigint, at timestamp_ntz, n int")
+    readings = Landing(spark, tmp_path / "readings", READINGS)
+    live = LiveTrainingSet(labels.stream, ["n"], "at", view_of(readings.stream), output)
+    odd_labels = [(1, day(5), 1), (None, day(5), 2), (1, None, 3), (None, None, None)]
+    odd_readings = [(1, day(3), 7, None), (None, day(5), 8, 1.0), (1, None, 9, 1.0), (None,) * 4]
+    for landing, rows in [
+        (labels, []),
+        (labels, odd_labels * 2),
+        (readings, odd_readings * 2),
+        (readings, []),
+        (labels, [*odd_labels, (1, day(4), 4)]),
+    ]:
+        landing.deliver(*rows)
+        live.start().awaitTermination()
+    expected = [(1, 7), (2, None), (3, None), (None, None), (4, 7)]
+    assert_rows(live.read().select("n", "features.id"), expected)
+
+
 def test_a_fresh_progress_folder_never_loses_rows_silently(spark, tmp_path):
     first, second = (Landing(spark, tmp_path / name, READINGS) for name in ("first", "second"))
     first.deliver((1, day(1), 1, 1.0))
