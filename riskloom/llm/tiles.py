Shuffle band keys only once in hyperminhash_dedup

Symptom: The shuffle of hyperminhash_dedup grew faster than its input: 200 MB for 0.10 GB of documents and 1,263 MB for 0.51 GB, a power of 1.14.
Evidence: All band keys were shuffled to count their buckets. Once the shared buckets were too many to broadcast, all 9.9 million keys were shuffled again (157 MB) to be joined with those counts.
Fix: Take each bucket's size and first member from one window. Hot buckets stay out of the window and get their few totals by broadcast, so none lands in one task.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 634 -> 617 s, shuffle 1.15 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.90 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3417 -> 2495 s, shuffle 14.78 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 19.02 -> 19.02 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 0.6 GB of input CPU 3244 -> 1040 s, shuffle 1.63 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.86 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,11 +12,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import portions, ranges
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.skew import broadcast_if_small, find_hot_keys
 from riskloom.sources.scratch import Scratch
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -31,13 +31,20 @@ _PAIRS_AT_ONCE = 4096
 def shared_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The entries (``bucket``, ``id``) that aren't alone in their bucket.
 
-    Each gains its bucket's ``n_members`` and smallest id, ``pivot``.
+    Each gains its bucket's ``n_members`` and smallest id, ``pivot``. A window gives both in one
+    shuffle, however many buckets are shared. Buckets too large for a task stay out of it: they are
+    few, so their totals are combined before a shuffle and broadcast.
     """
-    sizes = entries.groupBy("bucket").agg(
-        F.min("id").alias("pivot"), F.count("*").alias("n_members")
-    )
-    shared = scratch.stage(sizes.where("n_members > 1"))
-    return scratch.stage(entries.join(broadcast_if_small(shared), "bucket"))
+    totals = {"pivot": F.min("id"), "n_members": F.count("*")}
+    hot = find_hot_keys(entries, ["bucket"])
+    calm = entries.where(~hot.contains_row()) if hot else entries
+    in_bucket = Window.partitionBy("bucket")
+    members = calm.withColumns({name: total.over(in_bucket) for name, total in totals.items()})
+    if hot:
+        crowd = entries.where(hot.contains_row())
+        sizes = crowd.groupBy("bucket").agg(*(total.alias(name) for name, total in totals.items()))
+        members = members.unionByName(crowd.join(F.broadcast(sizes), "bucket"))
+    return scratch.stage(members.where("bucket IS NOT NULL AND n_members > 1"))
 
 
 def with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from riskloom.llm import hyperminhash, queries, queries_sql, tiles
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_duplicates import NearDuplicates, shingle_hashes
+from riskloom.operators import skew
+from riskloom.session import settings
 from riskloom.sources.scratch import Scratch
 from tests.llm.support import documents, made_up_words, smallest_reachable
-from tests.support import assert_matches_sql, assert_rows, table
+from tests.support import assert_matches_sql, assert_rows, stages_run_by, table
 
 
 def brute_force(texts, width):
@@ -98,6 +100,27 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
         assert_rows(found, [pair for pair in roots.items() if pair[0] != pair[1]])
 
 
+def test_shared_buckets_count_repeated_and_null_ids_but_no_null_bucket(spark, either_plan):
+    odd = [(1, 5), (2, 5), (2, 5), (3, None), (3, -4), (None, 6), (None, 7)]
+    entries = table(spark, "bucket long, id long", odd + [(9, n) for n in range(3, 203)])
+    expected = [(2, 5, 5, 2), (2, 5, 5, 2), (3, None, -4, 2), (3, -4, -4, 2)]
+    with Scratch(spark) as scratch:
+        members = tiles.shared_buckets(entries, scratch)
+        assert_rows(members, expected + [(9, n, 3, 200) for n in range(3, 203)])
+        assert tiles.shared_buckets(entries.limit(0), scratch).isEmpty()
+
+
+def test_entries_are_shuffled_once_and_those_of_a_hot_bucket_never(
+    spark, small_hot_keys, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    entries = spark.range(30_000).selectExpr("least(id div 2, 10000) AS bucket", "id")
+    no_broadcast = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, Scratch(spark) as scratch:
+        stages = stages_run_by(spark, lambda: tiles.shared_buckets(entries, scratch))
+    assert 20_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 30_000
+
+
 def test_a_bucket_of_known_copies_gives_bounded_tiles_and_linear_rows(spark):
     members = spark.range(20_000).selectExpr(
         "0L AS bucket", "id", "1 AS weight", "if(id < 3, id, 3) AS group"
