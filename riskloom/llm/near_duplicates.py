Compare a pair only in its first band in hyperminhash_dedup

Symptom: The second comparison pass of hyperminhash_dedup took about a third of its task time and 40 % of its shuffle, grew faster than the input, and added very few links.
Evidence: A close pair shares many bands and was compared again in each, even after it had met as member and pivot. That sent 142,699 texts (327 MB) to the exact comparison, which ran for 41 s.
Fix: Leave each bucket's pivot out of that pass, and compare a pair only in the first band that it shares.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 634 -> 617 s, shuffle 1.15 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.90 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3417 -> 2495 s, shuffle 14.78 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 19.02 -> 19.02 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 0.6 GB of input CPU 3244 -> 1040 s, shuffle 1.63 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.86 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,7 +5,8 @@
 2. Documents that agree in a band of registers share a bucket. Each is compared with the first
    document of its buckets, which joins even a huge group of near copies in linear work.
 3. Whatever still shares a bucket with another component is compared in bounded tiles, so no link
-   that could change a component is left out.
+   that could change a component is left out. Of the many bands that a close pair shares, only the
+   first compares it.
 
 A pair is always screened by its estimated similarity, and then confirmed on the full sets.
 """
@@ -40,6 +41,7 @@ from riskloom.sources.scratch import Scratch
 _SKETCHES = "id long, n_shingles long, fingerprint binary, buckets array<long>"
 _CANDIDATES = "id long, n_shingles long, registers binary, text binary"
 _BATCH_BYTES = 2 << 20
+_SKETCHES_AT_ONCE = 1024
 _SHINGLES_PER_WEIGHT = 512
 _MAX_CACHED_SHINGLES = 500_000
 
@@ -120,16 +122,20 @@ class NearDuplicates:
         member_texts = texts.join(member_ids, "id", "left_semi").distinct()
         candidates = scratch.stage(member_texts.mapInArrow(self._with_registers, _CANDIDATES))
 
-        to_pivots = self._links(tiles.pivot_tiles(members), candidates)
+        to_pivots = self._links(tiles.pivot_tiles(members), candidates, self._screen)
         so_far = connected_components(copies.union(to_pivots), scratch)
-        others = self._links(self._open_tiles(members, so_far, candidates, scratch), candidates)
+        unsettled = self._open_tiles(members, so_far, candidates, scratch)
+        others = self._links(unsettled, candidates, self._screen_in_first_band, self._with_buckets)
         return connected_components(so_far.union(others), scratch)
 
     def _open_tiles(
         self, members: DataFrame, components: DataFrame, candidates: DataFrame, scratch: Scratch
     ) -> DataFrame:
-        """Tiles for the documents that share a bucket but not yet a component."""
-        grouped = tiles.with_groups(members, components)
+        """Tiles for the documents that share a bucket but not yet a component.
+
+        A bucket's pivot has met all its members by now, and is left out.
+        """
+        grouped = tiles.with_groups(members.where("id != pivot"), components)
         mixed = tiles.mixed_buckets(grouped, scratch)
         crowded = mixed.where(F.col("rest_weight") > self.block_size * self.max_blocks)
         if not crowded.isEmpty():
@@ -162,10 +168,16 @@ class NearDuplicates:
         weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(self.block_size))
         return entries.select("bucket", "id", weight.alias("weight"))
 
-    def _links(self, tile_rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _links(
+        self,
+        tile_rows: DataFrame,
+        candidates: DataFrame,
+        screen: tiles.Screen,
+        derive: tiles.Derive | None = None,
+    ) -> DataFrame:
         sketch_columns = ["n_shingles", "registers"]
         return tiles.compare(
-            tile_rows, candidates, sketch_columns, self._screen, self._confirm, "a long, b long"
+            tile_rows, candidates, sketch_columns, screen, self._confirm, "a long, b long", derive
         )
 
     def _sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +217,28 @@ class NearDuplicates:
         )
         return plausible
 
+    def _with_buckets(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        width = hyperminhash.band_width(self.threshold, self.max_miss_rate)
+        registers = matrix_of(rows["registers"], np.uint16)
+        parts = np.array_split(registers, len(rows) // _SKETCHES_AT_ONCE + 1)
+        keys = np.concatenate([hyperminhash.band_keys(part, width) for part in parts])
+        return rows.append_column("buckets", list_array(*rows_of(keys)))
+
+    def _screen_in_first_band(
+        self, rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
+        """Like :meth:`_screen`, without the pairs that the bucket of an earlier band settles.
+
+        The bucket of a rare shingle is none of a pair's bands, and so counts as its first.
+        """
+        keys = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
+        left_keys = keys[left]
+        shared = left_keys == keys[right]
+        shared_here = shared & (left_keys == rows["bucket"].to_numpy()[left, None])
+        wanted = shared_here.argmax(axis=1) <= shared.argmax(axis=1)
+        wanted[wanted] = self._screen(rows, left[wanted], right[wanted])
+        return wanted
+
     def _confirm(self, rows: pa.RecordBatch, pairs: tiles.Pairs) -> pa.RecordBatch:
         """Links between groups. Pairs that earlier links already connect aren't compared."""
         needed, out_of = Fraction(str(self.threshold)).as_integer_ratio()

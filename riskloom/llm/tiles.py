@@ -21,6 +21,7 @@ from riskloom.sources.scratch import Scratch
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 Screen = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
+Derive = Callable[[pa.RecordBatch], pa.RecordBatch]
 Confirm = Callable[[pa.RecordBatch, Pairs], pa.RecordBatch]
 
 _TILE = ["bucket", "low_block", "high_block"]
@@ -111,23 +112,29 @@ def compare(
     screen: Screen,
     confirm: Confirm,
     schema: str,
+    derive: Derive | None = None,
 ) -> DataFrame:
     """Screen the pairs of every tile on small sketches, and confirm the survivors on whole items.
 
     ``screen`` gets rows and two arrays of row numbers, and tells which of these pairs are
     plausible. Only members with a plausible partner are joined to the other columns of ``items``.
     ``confirm`` gets those rows and their plausible pairs, and returns rows of ``schema``.
+    ``derive`` first adds the columns for ``screen`` that are cheaper to compute than to shuffle.
     """
 
+    def prepared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = _whole_tiles(batches)
+        return map(derive, whole) if derive else whole
+
     def with_partner(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
+        for rows in prepared(batches):
             needed = np.zeros(len(rows), bool)
             for left, right in _plausible_pairs(rows, screen):
                 needed[left] = needed[right] = True
             yield rows.select(_TILE_ROW).filter(needed)
 
     def confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
+        for rows in prepared(batches):
             yield confirm(rows, _plausible_pairs(rows, screen))
 
     sketched = _by_tile(tiles.join(items.select("id", *sketch_columns), "id"))

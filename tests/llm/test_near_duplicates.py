@@ -1,4 +1,5 @@
 import itertools
+import math
 from random import Random
 
 import numpy as np
@@ -87,6 +88,33 @@ def test_the_row_kept_of_a_repeated_id_does_not_depend_on_row_order(spark):
     assert_rows(NearDuplicates().drop(table(spark, schema, rows[::-1], partitions=1)), kept)
 
 
+def test_a_pair_is_confirmed_only_with_a_pivot_and_in_its_first_band(spark):
+    random, n_pairs = Random(3), spark.sparkContext.accumulator(0)
+
+    class Counting(NearDuplicates):
+        def _confirm(self, rows, pairs):
+            pairs = list(pairs)
+            n_pairs.add(sum(len(lefts) for lefts, _ in pairs))
+            return super()._confirm(rows, pairs)
+
+    # Any two texts share 78 of 100 words: enough for the screen, but not for a link.
+    passage = made_up_words(random, 78)
+    texts = [" ".join(passage + made_up_words(random, 11)) for _ in range(12)]
+    assert_rows(Counting(shingle_words=1).find(documents(spark, texts)), brute_force(texts, 1))
+    assert math.comb(12, 2) <= n_pairs.value <= 2 * math.comb(12, 2)
+
+
+def test_a_repeated_id_has_the_links_of_all_its_texts(spark):
+    random, texts = Random(4), texts_around_the_threshold()
+    texts = [*texts, *random.sample(texts, 20), None, ""]
+    ids = [random.randrange(n) if n % 8 == 7 else n for n in range(len(texts))]
+    per_text = brute_force(texts, 2)
+    roots = smallest_reachable(ids, [(ids[n], ids[root]) for n, _, root, _ in per_text])
+    expected = [(ids[n], size, roots[ids[n]], ids[n] == roots[ids[n]]) for n, size, *_ in per_text]
+    docs = table(spark, "doc_id long, text string", [*zip(ids, texts), (None, "a b")] * 2)
+    assert_rows(NearDuplicates(shingle_words=2).find(docs), [*expected, (None, 1, None, True)] * 2)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert NearDuplicates().find(documents(spark, [])).count() == 0
 
