Cache and sort the batches of daily_scoring_backfill once

Symptom: daily_scoring_backfill read its readings once, but repeated work on the 1.9 million scored rows while storing them.
Evidence: The Parquet and CSV writers both began to fill the same cache (199 MB of shuffle read for 190 MB written), each sorted all rows by batch, and a third pass looked for emptied batches although none was stored yet.
Fix: Sort before caching, let the Parquet writer fill the cache alone, and look for emptied batches only among those already stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 449 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2094 -> 1559 s, shuffle 11.85 -> 11.85 GB, spill 0.00 -> 0.00 GB, read 32.69 -> 15.88 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 424 -> 436 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.26 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -47,13 +47,20 @@ class BatchFolder:
             for field in schema
             if field.name not in batches.columns
         }
-        with cached(gathered.withColumns(absent).select(*map(quoted, schema.names))) as rows:
-            run_together(
+        aligned = gathered.withColumns(absent).select(*map(quoted, schema.names))
+        withdrawn = self._withdrawn()
+        in_doubt = self._stored_among(withdrawn | set(ids))
+        # Both writers need the rows sorted by batch. The first fills the cache alone, as jobs that
+        # start together can each compute the same partition.
+        with cached(aligned.sortWithinPartitions(BATCH)) as rows:
+            replacing_batches(rows).parquet(f"{self.root}/parquet")
+            _, emptied = run_together(
                 self.spark,
-                lambda: replacing_batches(rows).parquet(f"{self.root}/parquet"),
                 lambda: replacing_batches(rows).options(**CSV_OPTIONS).csv(f"{self.root}/csv"),
+                lambda: _missing_from(rows, in_doubt),
             )
-            self._withdraw_missing(rows, ids)
+        if emptied != withdrawn:
+            self._columns.draft().publish(withdrawn=sorted(emptied))
 
     def withdrawn_paths(self) -> list[str]:
         """The folders of withdrawn batches. Reading skips them, and their owner may delete them."""
@@ -84,19 +91,10 @@ class BatchFolder:
         version = self._columns.current()
         return set(version.facts.get("withdrawn", []) if version else [])
 
-    def _withdraw_missing(self, written: DataFrame, ids: Collection[str]) -> None:
-        """Withdraw the stored batches among ``ids`` that got no rows; reinstate any that did."""
-        before = self._withdrawn()
-        in_doubt = before | set(ids)
-        if in_doubt:
-            filled = written.where(is_among(BATCH, in_doubt)).select(BATCH).distinct().collect()
-            after = {
-                name
-                for name in in_doubt - {row[BATCH] for row in filled}
-                if files.exists(self.spark, f"{self.root}/parquet/{BATCH}={name}")
-            }
-            if after != before:
-                self._columns.draft().publish(withdrawn=sorted(after))
+    def _stored_among(self, ids: set[str]) -> set[str]:
+        """The batches that have a folder already; no other can need withdrawing."""
+        folder = f"{self.root}/parquet"
+        return {name for name in ids if files.exists(self.spark, f"{folder}/{BATCH}={name}")}
 
     def _admit(self, incoming: StructType) -> StructType:
         """Add the new columns to the known ones, and return them all."""
@@ -120,3 +118,10 @@ def replacing_batches(batches: DataFrame) -> DataFrameWriter:
     """A writer that replaces the partitions of these batches and leaves all others alone."""
     writer = batches.write.partitionBy(BATCH).mode("overwrite")
     return writer.option("partitionOverwriteMode", "dynamic")
+
+
+def _missing_from(batches: DataFrame, ids: set[str]) -> set[str]:
+    if not ids:
+        return set()
+    filled = batches.where(is_among(BATCH, ids)).select(BATCH).distinct().collect()
+    return ids - {row[BATCH] for row in filled}

@@ -11,7 +11,7 @@ from riskloom.sources.registry import REGISTRY_SCHEMA, ModelRegistry, load_model
 from riskloom.sources.scratch import Scratch
 from riskloom.sources.tables import SavedDatasets, read_parquet
 from riskloom.sources.versioned import VersionedFolder
-from tests.support import assert_rows, day, table
+from tests.support import assert_rows, day, stages_run_by, table
 
 MODEL = LogisticModel(["b", "a"], [1.0, -2.0], 0.5)
 
@@ -130,6 +130,31 @@ def test_writing_no_rows_leaves_an_empty_readable_folder(spark, tmp_path):
     assert history.read().count() == history.read_csv().count() == 0
 
 
+def test_new_batches_are_gathered_and_sorted_once_for_both_formats(spark, tmp_path):
+    history = BatchFolder(spark, str(tmp_path))
+    batches = spark.range(900).selectExpr("concat('day', id % 3) AS batch_id", "id")
+    stages = stages_run_by(spark, lambda: history.write(batches, ids=["day0", "day1", "day2"]))
+    gathering, caching, *writers = stages
+    assert gathering.shuffleWriteRecords() == caching.shuffleReadRecords() == 900
+    written = [(stage.outputRecords(), stage.peakExecutionMemory()) for stage in writers]
+    assert written == [(900, 0), (900, 0)]
+
+
+def test_odd_rows_are_stored_and_only_stored_batches_are_withdrawn(spark, tmp_path):
+    history, schema = BatchFolder(spark, str(tmp_path)), "batch_id string, a int, b int"
+    history.write(table(spark, schema, [("old", 0, 0)]))
+    rows = [(None, 1, 1), ("new", None, 2), ("new", None, 2), (None, 1, 1)]
+    history.write(table(spark, schema, [*rows, ("", 3, 3)]), ids=["old", "new", "never"])
+    history.write(table(spark, schema, []), ids=["never"])
+    for stored in (history.read(), history.read_csv()):
+        assert_rows(stored.where("batch_id IS NOT NULL"), rows[1:3])
+    assert [path.rpartition("=")[2] for path in history.withdrawn_paths()] == ["old", "old"]
+
+    history.write(table(spark, schema, [("old", 4, 4)]))
+    for stored in (history.read(), history.read_csv()):
+        assert_rows(stored, [*rows, (None, 3, 3), ("old", 4, 4)])
+
+
 def versions_table(spark):
     listed = [("m", 2), ("m", 10), ("m", 9), ("other", 40)]
     rows = [(f"{name}{n}", name, n, day(1), ["a"], [float(n)], 0.0) for name, n in listed]
